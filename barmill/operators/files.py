@@ -1,0 +1,37 @@
+"""Checks of landing files that load nothing. Files are rows with an id, a feed and content."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barmill.operators.partitioning import spread
+from barmill.operators.windows import with_group_totals
+from barmill.sources.csv_files import judge_files, parse_bars
+from barmill.storage import Scratch
+
+_FILE = ("file_id", "feed_id")
+
+
+def validate_files(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """A verdict on each file, and ``feed_loads``: whether all files of its feed are in order."""
+    records = parse_bars(spread(files.select(*_FILE, "content")))
+    verdicts = scratch.save(judge_files(records, _FILE).drop("unstorable_close"))
+    feed_loads = {"feed_loads": ("min", F.col("verdict") == "ok")}
+    return with_group_totals(verdicts, ["feed_id"], feed_loads, salt_by=["file_id"])
+
+
+def duplicate_files(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The files that are not empty and share their bytes with another. Only digests are shuffled."""
+    size = F.octet_length("content").cast("long")
+    digests = scratch.save(
+        files.where(size > 0).select(
+            *_FILE, size.alias("size_bytes"), F.unhex(F.sha2("content", 256)).alias("digest")
+        )
+    )
+    totals = {"first_file_id": ("min", "file_id"), "copies": ("sum", F.lit(1))}
+    return (
+        with_group_totals(digests, ["digest", "size_bytes"], totals, salt_by=["file_id"])
+        .where(F.col("copies") > 1)
+        .select(*_FILE, *totals, "size_bytes")
+    )

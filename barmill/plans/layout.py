@@ -1,0 +1,48 @@
+"""A copy of the raw table in plain ``bar_day=...`` folders, which any Parquet reader can prune."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barmill.functions.clock import day_of, hours
+from barmill.schemas import DAY, TRACED_RAW, columns
+from barmill.storage import Folder, Location
+
+
+class DayFolders:
+    """Bars of the given schema under ``location``; those without a time share one folder."""
+
+    def __init__(
+        self, spark: SparkSession, location: Location, schema: StructType = TRACED_RAW.schema
+    ):
+        self.spark = spark
+        self.folder = Folder.at(spark, location)
+        self._schema = schema
+
+    def write(self, bars: DataFrame) -> None:
+        """Replace the folder of every day that ``bars`` has rows for, and no other.
+
+        Rebalancing gives each day few, large files, and still splits a day that is too large for
+        one task.
+        """
+        (
+            bars.select(*self._schema.names, day_of("datetime").alias("bar_day"))
+            .hint("rebalance", "bar_day")
+            .write.partitionBy("bar_day")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.folder.uri, mode="overwrite")
+        )
+
+    def backfill(self, bars: DataFrame, day: date) -> None:
+        """Replace one day by its rows in ``bars``, with a filter that reaches the scan."""
+        start = F.lit(day.isoformat()).cast("timestamp_ntz")
+        time = F.col("datetime")
+        self.write(bars.where((time >= start) & (time < start + hours(24))))
+
+    def read(self) -> DataFrame:
+        schema = StructType([*self._schema, *columns(bar_day=DAY)])
+        return self.spark.read.schema(schema).parquet(self.folder.uri)

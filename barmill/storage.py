@@ -1,0 +1,143 @@
+"""Folders on the storage that an application shares with its executors."""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import re
+import tempfile
+import uuid
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?")
+# Hadoop's names for file systems that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class Folder:
+    """A folder that Spark reaches by ``uri``, and Python code through Arrow.
+
+    Spark's own file sources hide empty files and names that start with ``_`` or ``.``, and read
+    brackets as patterns. This class takes every name literally. It can be sent to executors.
+    """
+
+    def __init__(self, uri: str, filesystem: fs.FileSystem, path: str):
+        self.uri = uri
+        self._filesystem = filesystem
+        self._path = path
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: Location) -> Folder:
+        """Resolve a URI, or a bare path on Spark's default file system."""
+        if isinstance(location, Folder):
+            return location
+        uri = os.fspath(location)
+        if not _URI.fullmatch(uri):
+            default = _URI.fullmatch(spark.sql("SET fs.defaultFS").first().value)
+            uri = f"{default['scheme']}://{default['host'] or ''}{os.path.abspath(uri)}"
+        scheme, host, path = _URI.fullmatch(uri).groups("")
+        if scheme == "file":
+            filesystem, root = fs.LocalFileSystem(), ""
+        else:
+            filesystem, root = fs.FileSystem.from_uri(
+                f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+            )
+        return cls(uri.rstrip("/"), filesystem, root.rstrip("/") + path.rstrip("/"))
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(f"{self.uri}/{name}", self._filesystem, f"{self._path}/{name}")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def create(self) -> None:
+        self._filesystem.create_dir(self._path)
+
+    def exists(self) -> bool:
+        return self._filesystem.get_file_info(self._path).type == fs.FileType.Directory
+
+    def has_file(self, name: str) -> bool:
+        return self._filesystem.get_file_info(f"{self._path}/{name}").is_file
+
+    def files(self) -> list[fs.FileInfo]:
+        """The files directly inside; none if the folder is absent."""
+        return [entry for entry in self._entries() if entry.is_file]
+
+    def subfolders(self) -> list[str]:
+        return [entry.base_name for entry in self._entries() if entry.type == fs.FileType.Directory]
+
+    def open(self, name: str):
+        """Open a file for reading at any position."""
+        return self._filesystem.open_input_file(f"{self._path}/{name}")
+
+    def read(self, name: str) -> bytes:
+        with self.open(name) as source:
+            return source.read()
+
+    def write(self, name: str, content: bytes) -> None:
+        """Put a whole file in place in one step, so that a lost task leaves no half of one."""
+        target = f"{self._path}/{name}"
+        self._filesystem.create_dir(posixpath.dirname(target))
+        draft = f"{self._path}/.{uuid.uuid4().hex}.partial"
+        with self._filesystem.open_output_stream(draft, compression=None) as sink:
+            sink.write(content)
+        try:
+            self._filesystem.move(draft, target)
+        except OSError:
+            self._filesystem.delete_file(draft)
+            raise
+
+    def new_subfolder(self, prefix: str = "") -> OwnFolder:
+        """A subfolder under a name that nobody has used before."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        return OwnFolder(child.uri, child._filesystem, child._path)
+
+    def _entries(self) -> list[fs.FileInfo]:
+        return self._filesystem.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+
+
+class OwnFolder(Folder):
+    """A folder that this process made up itself: the only kind that can be removed."""
+
+    def remove(self) -> None:
+        if self.exists():
+            self._filesystem.delete_dir(self._path)
+
+
+Location = str | os.PathLike | Folder
+
+
+def work_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``, which outlives any executor."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="barmill-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return Folder.at(spark, shared).new_subfolder(f"{label}-")
+
+
+class Scratch:
+    """Intermediate results of one job, as Parquet in the shared checkpoint folder.
+
+    A saved frame is computed once, survives the loss of executors and has a true size, from which
+    Spark decides whether a join may broadcast it. Leaving a ``with`` block removes the files;
+    without one they stay, as they must when a lazy result still reads them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = work_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        uri = self._folder.new_subfolder().uri
+        rows.write.parquet(uri)
+        return rows.sparkSession.read.schema(rows.schema).parquet(uri)
