@@ -117,8 +117,10 @@ def _index(days: DataFrame, matches: int, scratch: Scratch) -> tuple[np.ndarray,
     cells = min(_MAX_CELLS, max(2, math.isqrt(day_count)))
     share = min(1.0, _TRAINING_DAYS_PER_CELL * cells / day_count)
     points = days.withColumn("features", array_to_vector("shape"))
-    k_means = KMeans(k=cells, predictionCol="cell", initMode="random", maxIter=5, seed=1)
-    model = k_means.fit(points.sample(share, seed=1))
+    # Only the row solver copes with fewer distinct points than cells.
+    model = KMeans(
+        k=cells, predictionCol="cell", initMode="random", maxIter=5, solver="row", seed=1
+    ).fit(points.sample(share, seed=1))
     # Of identical days, the earliest few serve every search as well as all of them would.
     age = F.row_number().over(Window.partitionBy("shape").orderBy("bar_day", *SERIES))
     needed = model.transform(points.withColumn("age", age).where(F.col("age") <= matches))

@@ -116,11 +116,12 @@ def _shortest_whole_number(value: Column) -> Column:
 
     From 2**53 on, Java 17 prints more digits than a double needs, and Spark's cast keeps them.
     Remainders of doubles are exact, and a step leads to the same double exactly when adding it
-    changes nothing, so the search needs no decimal arithmetic.
+    changes nothing, so the search needs no decimal arithmetic. It runs over an array because this
+    rare case, if unrolled, would make the generated code too large for the JVM to compile.
     """
-    tail = value % 1e5
-    steps = [F.rint(tail / unit) * unit - tail for unit in (1e5, 1e4, 1e3, 1e2, 1e1)]
-    step = F.coalesce(*[F.when(value + step == value, step) for step in steps], F.lit(0.0))
+    tail, units = value % 1e5, F.lit([1e5, 1e4, 1e3, 1e2, 1e1, 1.0])
+    steps = F.transform(units, lambda unit: F.rint(tail / unit) * unit - tail)
+    step = F.get(F.filter(steps, lambda step: value + step == value), 0)
     upper = (value / 1024).cast("long").cast(DecimalType(WHOLE_DIGITS, 0))
     return upper * 1024 + (value % 1024 + step).cast("long")
 

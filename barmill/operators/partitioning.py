@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from barmill.functions.numbers import as_column
 
 
-def core_count(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to occupy every core, also on a cluster that has yet to grow to its size."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local["):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of the rows, which Spark would keep together for their few bytes."""
-    return rows.repartition(core_count(rows), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, unless their files already occupy every core."""
-    return deal(rows) if len(rows.inputFiles()) < core_count(rows) else rows
+    return deal(rows) if len(rows.inputFiles()) < task_count(rows) else rows
 
 
 def expand_range(

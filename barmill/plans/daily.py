@@ -10,20 +10,11 @@ from pyspark.sql import functions as F
 
 from barmill.operators.snapshots import judge_archives, parse_entries
 from barmill.plans.curate import try_refresh
-from barmill.plans.extract import REJECTED_ARCHIVES, newest_files
+from barmill.plans.extract import REJECTED_ARCHIVES, Archives, newest_files, unpack_new
 from barmill.plans.load import append_bars, stores_decimals
 from barmill.plans.reports import logger, report
 from barmill.plans.runs import Runs
-from barmill.schemas import (
-    ARCHIVES,
-    CURATED,
-    LONG,
-    TEXT,
-    TIME,
-    TRACED_RAW,
-    TableDefinition,
-    columns,
-)
+from barmill.schemas import CURATED, LONG, TEXT, TIME, TRACED_RAW, TableDefinition, columns
 from barmill.sources.archives import (
     DOWNLOAD,
     DOWNLOAD_ORDER,
@@ -31,13 +22,11 @@ from barmill.sources.archives import (
     MEMBER,
     downloads_in,
     files_in,
-    unpack,
 )
 from barmill.sources.csv_files import is_bar, parse_bars
-from barmill.sources.downloads import Downloads
 from barmill.sources.landing import Landing, discover_csv, symbol_of
 from barmill.storage import Location, Scratch
-from barmill.tables import Mark, Store, Warehouse
+from barmill.tables import Mark, Table, Warehouse
 
 RUN_LOG = TableDefinition(
     columns(
@@ -52,15 +41,12 @@ RUN_LOG = TableDefinition(
     )
 )
 
-# Archives as ZIP files on storage, as a frame of their bytes, or as that frame's Parquet location.
-Archives = Downloads | DataFrame | Location
-
 
 class DailyJob:
     """The job over one landing area and one warehouse, whose tables it creates if absent.
 
-    ``store`` puts the raw and curated tables elsewhere, such as in a relational database. The run
-    log and the job's progress always stay in the warehouse.
+    Pass ``raw`` and ``curated`` to use tables of another form or place, such as in a relational
+    database. The run log and the job's progress always stay in the warehouse.
     """
 
     def __init__(
@@ -68,15 +54,14 @@ class DailyJob:
         spark: SparkSession,
         landing: Location,
         warehouse: Location,
-        store: Store | None = None,
-        raw: tuple[str, TableDefinition] = ("raw", TRACED_RAW),
-        curated: tuple[str, TableDefinition] = ("curated", CURATED),
+        raw: Table | None = None,
+        curated: Table | None = None,
         formats: Sequence[str] = (),
     ):
         self.spark, self._formats = spark, formats
         self.landing, self.warehouse = Landing(spark, landing), Warehouse(spark, warehouse)
-        self.raw = (store or self.warehouse).table(*raw)
-        self.curated = (store or self.warehouse).table(*curated)
+        self.raw = raw or self.warehouse.table("raw", TRACED_RAW)
+        self.curated = curated or self.warehouse.table("curated", CURATED)
         self.log = self.warehouse.table("run_log", RUN_LOG)
         self._backlog = self.warehouse.table("backlog", TableDefinition(ENTRIES))
         # A job that starts over with a new log must not take an earlier job's marks for its own.
@@ -97,7 +82,7 @@ class DailyJob:
         if self._backlog.has(Mark("unpacked", self._next_batch())):
             self._work_off(self._next_batch())
         with Scratch(self.spark) as scratch:
-            entries = self._unpack(archives, scratch, skip=self.log.read().select("archive_id"))
+            entries = unpack_new(self.spark, archives, scratch, known=self.log.read())
             if entries is None:
                 return self.log.read()
             self._backlog.replace(entries, Mark("unpacked", self._next_batch()))
@@ -114,28 +99,10 @@ class DailyJob:
         if self.raw.definition.schema.names != TRACED_RAW.schema.names:
             raise ValueError(f"{self.raw} does not tell which feed a row belongs to")
         with Scratch(self.spark) as scratch:
-            if (entries := self._unpack(archives, scratch)) is not None:
+            if (entries := unpack_new(self.spark, archives, scratch)) is not None:
                 self._replace_feeds(scratch.save(entries), scratch)
         return try_refresh(self.raw, self.curated)
 
-    def _unpack(
-        self, archives: Archives, scratch: Scratch, skip: DataFrame | None = None
-    ) -> DataFrame | None:
-        """The entries of the archives whose ids are not in ``skip``; None if there are none."""
-        if isinstance(archives, Downloads):
-            listing = scratch.save(archives.list())
-        elif isinstance(archives, DataFrame):
-            listing = archives
-        else:
-            listing = self.spark.read.schema(ARCHIVES).parquet(str(archives))
-        if skip is not None:
-            listing = listing.join(skip, "archive_id", "left_anti")
-        if listing.isEmpty():
-            return None
-        if isinstance(archives, Downloads):
-            return archives.unpack(listing, scratch)
-        return unpack(listing)
-
     def _next_batch(self) -> int:
         return self.log.last_step(self._name) + 1
 
@@ -153,8 +120,7 @@ class DailyJob:
                 loading, mark = runs.loading(spoiled), Mark(self._name, 2 * batch + spoiled)
                 if loading.isEmpty():
                     continue
-                if not self.raw.has(mark):
-                    append_bars(runs.bars_of(loading), self.raw, scratch, mark)
+                append_bars(runs.bars_of(loading), self.raw, scratch, mark)
                 if try_refresh(self.raw, self.curated, mark):
                     refreshed.append(spoiled)
             self._log_runs(runs.describe(), refreshed, Mark(self._name, batch), scratch)

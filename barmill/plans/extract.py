@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.plans.reports import report
-from barmill.schemas import LONG, TEXT, TIME, TableDefinition, columns
-from barmill.sources.archives import DOWNLOAD_ORDER, MEMBER, downloads_in, files_in
+from barmill.schemas import ARCHIVES, LONG, TEXT, TIME, TableDefinition, columns
+from barmill.sources.archives import DOWNLOAD_ORDER, MEMBER, downloads_in, files_in, unpack
+from barmill.sources.downloads import Downloads
 from barmill.sources.landing import Landing
-from barmill.storage import Scratch
+from barmill.storage import Location, Scratch
 from barmill.tables import Table
 
 REJECTED_ARCHIVES = TableDefinition(
@@ -19,12 +20,33 @@ LANDED_FILES = TableDefinition(
     columns(feed_id=LONG, path=TEXT, archive_id=LONG, size_bytes=LONG, sha256=TEXT)
 )
 
+# Archives as ZIP files on storage, as a frame of their bytes, or as that frame's Parquet location.
+Archives = Downloads | DataFrame | Location
 
-def extract_archives(entries: DataFrame, landing: Landing, landed: Table, rejected: Table) -> None:
+
+def unpack_new(
+    spark: SparkSession, archives: Archives, scratch: Scratch, known: DataFrame | None = None
+) -> DataFrame | None:
+    """The entries of the archives whose ``archive_id`` is not ``known``; None if there are none."""
+    if isinstance(archives, Downloads):
+        listing = scratch.save(archives.list())
+    elif isinstance(archives, DataFrame):
+        listing = archives
+    else:
+        listing = spark.read.schema(ARCHIVES).parquet(str(archives))
+    if known is not None:
+        listing = listing.join(known, "archive_id", "left_anti")
+    if listing.isEmpty():
+        return None
+    return archives.unpack(listing, scratch) if isinstance(archives, Downloads) else unpack(listing)
+
+
+def extract_archives(entries: DataFrame, landing: Landing, landed: Table, rejected: Table) -> int:
     """Leave the folders as if the unpacked archives had been extracted one after the other.
 
     Files of the same name are overwritten and others stay. Each file written is added to
     ``landed``, and each archive that changed nothing because it is damaged to ``rejected``.
+    Returns the number of those archives.
     """
     with Scratch(entries.sparkSession) as scratch:
         entries = scratch.save(entries)
@@ -35,8 +57,9 @@ def extract_archives(entries: DataFrame, landing: Landing, landed: Table, reject
                 {"size_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)}
             )
         )
-        damaged = downloads_in(entries).where(F.col("error").isNotNull())
-        report(damaged.withColumnRenamed("error", "problem"), "archives were rejected", rejected)
+        downloads = downloads_in(entries).withColumnRenamed("error", "problem")
+        damaged = downloads.where(F.col("problem").isNotNull())
+        return report(damaged, "archives were rejected", rejected)
 
 
 def newest_files(files: DataFrame) -> DataFrame:

@@ -41,15 +41,14 @@ def load_landing(
     loaded_at: datetime | None = None,
     formats: Sequence[str] = (),
     mark: Mark | None = None,
-) -> None:
+) -> int:
     """Append the bar files of every landing folder to ``raw``, all or nothing per folder.
 
     The files are read once. A folder with a faulty file adds no row, and that file is added to
     ``faulty_files``; the rows of all other folders appear in one commit. Nothing is deduplicated,
-    so a second call appends the same bars again unless it repeats the ``mark``.
+    so a second call appends the same bars again unless it repeats the ``mark``. Returns the number
+    of faulty files.
     """
-    if raw.has(mark):
-        return
     load_time = _load_time(loaded_at)
     with Scratch(raw.spark) as scratch:
         files = landing.read(discover_csv(landing.list()).select(*_FILE))
@@ -63,9 +62,9 @@ def load_landing(
         # Records are matched by file, not by feed, so a feed of any size spreads over all tasks.
         held_back = scratch.save(verdicts.where("feed_fails").withColumn("loaded_at", load_time))
         bars = records.where(is_bar()).join(held_back, _FILE, "left_anti")
-        faulty = held_back.where(F.col("verdict") != "ok")
-        report(faulty, "files failed the load of their folder", faulty_files, mark)
         append_bars(bars.withColumn("loaded_at", load_time), raw, scratch, mark)
+        faulty = held_back.where(F.col("verdict") != "ok")
+        return report(faulty, "files failed the load of their folder", faulty_files, mark)
 
 
 def load_with_quarantine(
@@ -88,6 +87,8 @@ def load_with_quarantine(
 
 def append_bars(bars: DataFrame, raw: Table, scratch: Scratch, mark: Mark | None = None) -> None:
     """Append parsed bars in the form that ``raw`` has, making decimals and ids if it needs them."""
+    if raw.has(mark):
+        return
     schema, key = raw.definition.schema, raw.definition.key
     bars = bars.withColumn("symbol", symbol_of("path")).select(
         *[name for name in schema.names if name != key]

@@ -11,8 +11,9 @@ from barmill.tables import Mark, Table
 logger = logging.getLogger("barmill")
 
 
-def report(problems: DataFrame, what: str, table: Table, mark: Mark | None = None) -> None:
-    """Store every problem in ``table`` and log how many there are."""
+def report(problems: DataFrame, what: str, table: Table, mark: Mark | None = None) -> int:
+    """Store every problem in ``table``, and log and return how many there are."""
     if count := problems.count():
         table.append(problems, mark)
         logger.warning("%d %s, listed in %s", count, what, table)
+    return count

@@ -13,7 +13,7 @@ from barmill.functions.conversions import (
     try_to_price,
 )
 from barmill.functions.numbers import count_of
-from barmill.queries.dataset import read_table
+from barmill.queries.dataset import for_measures, read_table
 from barmill.schemas import MEASURES
 
 
@@ -50,11 +50,6 @@ def _doubles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("row_id", *[try_to_measure(name).alias(name) for name in MEASURES])
 
 
-def for_measures(template: str, separator: str = ", ") -> str:
-    """A piece of SQL once per measure, with ``{0}`` standing for its name."""
-    return separator.join(template.format(name) for name in MEASURES)
-
-
 TIME_FROM_TEXT_SQL = r"""
 CASE WHEN regexp_full_match(trim(datetime, ' '),
         '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?'

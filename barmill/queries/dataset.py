@@ -1,4 +1,4 @@
-"""Where the queries find their input and put their output."""
+"""What the queries share: their input tables, and a place for their output."""
 
 from __future__ import annotations
 
@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(data_dir, name))
 
 
+def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_bars")
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse on the cluster's shared storage."""
     return Warehouse(spark, work_folder(spark, "warehouse"))
+
+
+def for_measures(template: str, separator: str = ", ") -> str:
+    """A piece of SQL once per measure, with ``{0}`` standing for its name."""
+    return separator.join(template.format(name) for name in schemas.MEASURES)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.analytics import copies, correlations, market, similarity
 from barmill.operators.versions import closes
-from barmill.queries.cells import for_measures
-from barmill.queries.raw import raw_bars
+from barmill.queries.dataset import for_measures, raw_bars
 from barmill.queries.series import CLOSES_SQL, HOURLY_RETURNS_SQL, SOUND_BARS_SQL
 from barmill.storage import Scratch
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.models import close, day_shapes, unusual, volume
 from barmill.operators.versions import closes, latest_bars, sound_bars
-from barmill.queries.raw import raw_bars
+from barmill.queries.dataset import raw_bars
 from barmill.storage import Scratch
 
 

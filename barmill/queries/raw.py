@@ -9,8 +9,8 @@ from barmill.functions.clock import day_of
 from barmill.operators import bars, keys, quality, versions
 from barmill.plans import merge
 from barmill.plans.layout import DayFolders
-from barmill.queries.cells import CONVERTED_COLUMNS_SQL, for_measures
-from barmill.queries.dataset import new_warehouse, read_table
+from barmill.queries.cells import CONVERTED_COLUMNS_SQL
+from barmill.queries.dataset import for_measures, new_warehouse, raw_bars, read_table
 from barmill.schemas import BAR_KEY, LATEST_BARS, TableDefinition
 from barmill.storage import Scratch, work_folder
 
@@ -93,11 +93,6 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_quantiles(raw_bars(spark, data_dir))
 
 
-def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table as it is."""
-    return read_table(spark, data_dir, "raw_bars")
-
-
 # Within one load, the row with the greatest measures comes first.
 GREATEST_FIRST_SQL = """close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
     low DESC NULLS LAST, volume DESC NULLS LAST"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.analytics import series, smoothing
 from barmill.operators.versions import closes, sound_bars
-from barmill.queries.cells import for_measures
-from barmill.queries.raw import GREATEST_FIRST_SQL, raw_bars
+from barmill.queries.dataset import for_measures, raw_bars
+from barmill.queries.raw import GREATEST_FIRST_SQL
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:

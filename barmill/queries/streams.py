@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.plans.extract import REJECTED_ARCHIVES
 from barmill.plans.load import RECORD_RAW
-from barmill.queries.dataset import new_warehouse, read_table
+from barmill.queries.dataset import new_warehouse, raw_bars, read_table
 from barmill.queries.landing import PARSED_FILES_SQL
-from barmill.queries.raw import raw_bars
 from barmill.queries.series import ROLLED_UP_COLUMNS_SQL, SOUND_BARS_SQL
 from barmill.schemas import LATEST_BARS, TRACED_RAW
 from barmill.storage import work_folder

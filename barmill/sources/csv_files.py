@@ -29,6 +29,8 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_REST_OF_FIELD}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+# Steps through a quoted field: some text, then a doubled quote, or the closing one and all after it.
+_QUOTES = r'(?s)(?:\A"|\G)([^"]*+)"(?:(")|(.*))'
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -183,7 +185,4 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
-    after = F.regexp_extract(field, rf'(?s)\A"{_INSIDE_QUOTES}"(.*)', 1)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTES, "$1$2$3")).otherwise(field)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 from zipfile import ZipFile
@@ -23,18 +24,19 @@ from barmill.sources.archives import (
 )
 from barmill.sources.landing import Landing
 from barmill.sources.tasks import flat_map_rows
-from barmill.storage import Location, Scratch
+from barmill.storage import Folder, Location, Scratch
 
 _SHARES = columns(
     archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, members=ArrayType(LONG)
 )
+_SMALL_BYTES = 1 << 20
 
 
 class Downloads:
     """The ``.zip`` files under ``location``, in one folder per feed that is named by its number.
 
-    Archives are opened in place and never held whole. Their members are unpacked in shares of
-    about ``share_bytes``, so the cores of the whole cluster can work on a single archive.
+    Large archives are opened in place and never held whole. Their members are unpacked in shares
+    of about ``share_bytes``, so the cores of the whole cluster can work on a single archive.
     """
 
     def __init__(self, spark: SparkSession, location: Location, share_bytes: int = 64 << 20):
@@ -59,7 +61,7 @@ class Downloads:
         root, share_bytes = self._folders.root, self._share_bytes
 
         def divide(row: dict) -> Iterator[dict]:
-            with (root / str(row["feed_id"])).open(row["name"]) as source:
+            with _open(root, row) as source:
                 try:
                     sizes = [member.file_size for member in ZipFile(source).infolist()]
                 except DAMAGE:
@@ -73,7 +75,7 @@ class Downloads:
         def unpack_share(row: dict) -> Iterator[dict]:
             download = {name: row[name] for name in DOWNLOAD}
             # An OSError comes from the storage here, so it fails the task and not the archive.
-            with (root / str(row["feed_id"])).open(row["name"]) as source:
+            with _open(root, row) as source:
                 try:
                     archive = ZipFile(source)
                     files = members_by_path(archive)
@@ -92,3 +94,12 @@ class Downloads:
         rejected = scratch.save(verdicts.where(F.col("error").isNotNull()).select("archive_id"))
         files = files_in(parts).join(rejected, "archive_id", "left_anti")
         return verdicts.unionByName(files, allowMissingColumns=True)
+
+
+def _open(root: Folder, download: dict):
+    """Open an archive for random access. A small one is fetched with a single request."""
+    source = (root / str(download["feed_id"])).open(download["name"])
+    if source.size() > _SMALL_BYTES:
+        return source
+    with source:
+        return io.BytesIO(source.read())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.numbers import as_column
-from barmill.operators.partitioning import deal
+from barmill.operators.partitioning import deal, spread
 from barmill.schemas import BYTES, LONG, TEXT, TIME, columns
 from barmill.sources.tasks import flat_map_rows
 from barmill.storage import Folder, Location
@@ -80,10 +80,19 @@ class Landing:
             _put(root / str(file[folder_by]), file["path"], file["content"])
             yield {"path": file["path"]}
 
-        files = deal(files.select(folder_by, "path", "content"))
+        files = spread(files.select(folder_by, "path", "content"))
         written = flat_map_rows(files, write_file, columns(path=TEXT))
         written.write.format("noop").mode("append").save()
 
+    def restore(self, files: DataFrame) -> None:
+        """Write out a table of files. Those that share a name get their ``file_id`` before it."""
+        shared = files.groupBy("feed_id", "path").count().where(F.col("count") > 1)
+        if not shared.isEmpty():
+            prefix = F.when(F.col("count").isNotNull(), F.col("file_id"))
+            files = files.join(shared, ["feed_id", "path"], "left")
+            files = files.withColumn("path", F.concat_ws("~", prefix, "path"))
+        self.write(files)
+
 
 def _put(folder: Folder, path: str, content: bytes) -> None:
     """Write a file under its own name, or under a stand-in if the folder cannot hold that name.
