@@ -60,8 +60,9 @@ def scan_csv(files: DataFrame) -> DataFrame:
     repeated name the first counts. Malformed files give no rows.
     """
     records = _cells(_split(files), F.when(F.col("_header").isNotNull(), F.col("_records")))
+    cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in BAR_COLUMNS]
     return records.where(F.col("record_no") > 0).select(
-        *_carried(files), "record_no", "surplus", *BAR_COLUMNS
+        *_carried(files), "record_no", "surplus", *cells
     )
 
 
@@ -151,7 +152,7 @@ def _split(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("_text", F.regexp_replace(decoded, "\\A\ufeff", ""))
         .withColumn("_records", F.array_remove(lines, ""))
-        .withColumn("_header", F.when(complete, F.transform(_fields(F.get(records, 0)), _unquote)))
+        .withColumn("_header", F.when(complete, _fields(F.get(records, 0))))
         .withColumn("_missing", F.array_except(F.lit(list(BAR_COLUMNS)), header))
         .withColumn(
             "_fault", F.when(header.isNull(), "malformed").when(lacks_column, "missing_column")
@@ -168,21 +169,23 @@ def _cells(split: DataFrame, records: Column) -> DataFrame:
         split.withColumns({**positions, "_width": F.size("_header")})
         .select("*", F.posexplode_outer(records).alias("_position", "_record"))
         .withColumn("_fields", _fields(F.col("_record")))
-        .withColumns({name: F.get("_fields", f"_{name}_at") for name in BAR_COLUMNS})
         .withColumns(
             {
                 "record_no": F.coalesce("_position", F.lit(0)).cast("long"),
                 "surplus": F.size("_fields") > F.col("_width"),
-                **{name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in BAR_COLUMNS},
+                **{name: F.get("_fields", f"_{name}_at") for name in BAR_COLUMNS},
             }
         )
     )
 
 
 def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CLOSED_FIELD}),"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The unquoted fields of a record. One without any quote, the usual case, needs no pattern."""
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CLOSED_FIELD}),"))
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTES, "$1$2$3")).otherwise(field)
+    inside = F.regexp_replace(field, _QUOTES, "$1$2$3")
+    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -60,7 +61,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def database(spark):
     with Database.embedded(spark) as embedded:
-        yield embedded
+        yield replace(embedded, writers=4)
 
 
 @pytest.fixture(params=["warehouse", "database"])

@@ -140,7 +140,7 @@ def test_a_failure_after_the_delete_rolls_it_back(spark, database, monkeypatch):
 def test_a_split_read_gives_every_row_once(spark, database, connections):
     given = bars(spark, None, *[at(quarter / 4) for quarter in range(113)])
     database.table("raw", RAW).append(given)
-    result = replace(database, connections=connections).table("raw").read()
+    result = replace(database, readers=connections).table("raw").read()
     assert_same(result, given)
     assert result.select(F.spark_partition_id()).distinct().count() == connections
 
