@@ -108,7 +108,7 @@ def _archives(spark: SparkSession, options: argparse.Namespace) -> extract.Archi
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Table, Table]:
-    store: Store = Warehouse(spark, options.warehouse)
+    store: Store = Warehouse(spark, options.warehouse, options.catalog_name)
     if options.database:
         store = Database(spark, **json.loads(options.database.read_text()))
     return (
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument(
         "--database", type=Path, help="JSON settings of a database to hold raw and curated instead"
     )
+    tables.add_argument("--catalog-name", help="database in Spark's catalog that shows the tables")
     tables.add_argument("--raw", default="raw", help="name of the raw table")
     tables.add_argument("--curated", default="curated", help="name of the curated table")
     tables.add_argument("--raw-form", choices=RAW_FORMS, default="traced", help="if it is new")

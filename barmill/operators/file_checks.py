@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.partitioning import spread
 from barmill.operators.windows import with_group_totals
 from barmill.sources.csv_files import judge_files, parse_bars
 from barmill.storage import Scratch
@@ -15,7 +14,7 @@ _FILE = ("file_id", "feed_id")
 
 def validate_files(files: DataFrame, scratch: Scratch) -> DataFrame:
     """A verdict on each file, and ``feed_loads``: whether all files of its feed are in order."""
-    records = parse_bars(spread(files.select(*_FILE, "content")))
+    records = parse_bars(files.select(*_FILE, "content"))
     verdicts = scratch.save(judge_files(records, _FILE).drop("unstorable_close"))
     feed_loads = {"feed_loads": ("min", F.col("verdict") == "ok")}
     return with_group_totals(verdicts, ["feed_id"], feed_loads, salt_by=["file_id"])

@@ -95,8 +95,9 @@ def load_audit(raw: DataFrame) -> DataFrame:
         include_own=False,
     )
     rows = F.col("rows")
+    first_values = _first_load(dated.withColumn("rows", F.lit(1)), *BAR_KEY, *MEASURES)
     first_bars = (
-        _first_load(dated, *BAR_KEY)
+        _first_load(first_values, *BAR_KEY)
         .join(reached, [*SERIES, "loaded_at"])
         .select(
             *_LOAD,
@@ -104,12 +105,9 @@ def load_audit(raw: DataFrame) -> DataFrame:
             F.when(F.col("datetime") < F.col("reached"), rows).alias("late"),
         )
     )
-    first_values = _first_load(dated, *BAR_KEY, *MEASURES).select(
-        *_LOAD, rows.alias("first_values")
-    )
     tallies = (
         raw.select(*_LOAD, F.lit(1).alias("all"), is_dated().cast("int").alias("dated"))
-        .unionByName(first_values, allowMissingColumns=True)
+        .unionByName(first_values.select(*_LOAD, rows.alias("first_values")), True)
         .unionByName(first_bars, allowMissingColumns=True)
     )
 
@@ -130,7 +128,7 @@ def _first_load(rows: DataFrame, *keys: str) -> DataFrame:
     """Per value of ``keys``: the first load that held it, and in how many ``rows``."""
     return (
         rows.groupBy(*keys, "loaded_at")
-        .count()
+        .agg(F.sum("rows").alias("rows"))
         .groupBy(*keys)
-        .agg(F.min_by("count", "loaded_at").alias("rows"), F.min("loaded_at").alias("loaded_at"))
+        .agg(F.min_by("rows", "loaded_at").alias("rows"), F.min("loaded_at").alias("loaded_at"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from barmill.plans.curate import try_refresh
 from barmill.plans.extract import REJECTED_ARCHIVES, Archives, newest_files, unpack_new
 from barmill.plans.load import append_bars, stores_decimals
 from barmill.plans.reports import logger, report
-from barmill.plans.runs import Runs
+from barmill.plans.runs import OUTCOMES, Runs, with_feed_rows, with_phase
 from barmill.schemas import CURATED, LONG, TEXT, TIME, TRACED_RAW, TableDefinition, columns
 from barmill.sources.archives import (
     DOWNLOAD,
@@ -64,6 +65,7 @@ class DailyJob:
         self.curated = curated or self.warehouse.table("curated", CURATED)
         self.log = self.warehouse.table("run_log", RUN_LOG)
         self._backlog = self.warehouse.table("backlog", TableDefinition(ENTRIES))
+        self._outcomes = self.warehouse.table("backlog_outcomes", TableDefinition(OUTCOMES))
         # A job that starts over with a new log must not take an earlier job's marks for its own.
         if not self.log.folder.has_file("job_id"):
             self.log.folder.write("job_id", f"daily-{uuid.uuid4().hex}".encode())
@@ -109,22 +111,30 @@ class DailyJob:
     def _work_off(self, batch: int) -> None:
         self._extract(batch)
         with Scratch(self.spark) as scratch:
-            entries = self._backlog.read()
-            files = discover_csv(files_in(entries)).select(*MEMBER, "content")
-            records = parse_bars(files, stores_decimals(self.raw), self._formats).drop("original")
-            runs = Runs(downloads_in(entries), scratch.save(records), scratch)
-
-            # Only the last refresh that works leaves a trace, so it is the only one carried out.
-            refreshed = []
-            for spoiled in (False, True):
-                loading, mark = runs.loading(spoiled), Mark(self._name, 2 * batch + spoiled)
-                if loading.isEmpty():
-                    continue
-                append_bars(runs.bars_of(loading), self.raw, scratch, mark)
-                if try_refresh(self.raw, self.curated, mark):
-                    refreshed.append(spoiled)
-            self._log_runs(runs.describe(), refreshed, Mark(self._name, batch), scratch)
+            # After a restart, the files are only parsed again if a step still needs them.
+            runs = cache(lambda: self._parse(scratch))
+            if not self._outcomes.has(Mark("checked", batch)):
+                self._outcomes.replace(runs().outcomes(), Mark("checked", batch))
+            outcomes, phases = with_phase(self._outcomes.read())
+
+            # Of the refreshes in a phase only the last leaves a trace, so it alone is carried out.
+            unrefreshed = []
+            for phase in phases:
+                mark = Mark(self._name, 2 * batch + phase)
+                if not self.raw.has(mark):
+                    bars = runs().bars_of(outcomes.where(F.col("phase") == phase))
+                    append_bars(bars, self.raw, scratch, mark)
+                if not try_refresh(self.raw, self.curated, mark):
+                    unrefreshed.append(phase)
+        self._log_runs(outcomes, unrefreshed, Mark(self._name, batch))
         self._backlog.clear()
+        self._outcomes.clear()
+
+    def _parse(self, scratch: Scratch) -> Runs:
+        entries = self._backlog.read()
+        files = discover_csv(files_in(entries)).select(*MEMBER, "content")
+        records = parse_bars(files, stores_decimals(self.raw), self._formats).drop("original")
+        return Runs(downloads_in(entries), scratch.save(records), scratch)
 
     def _extract(self, batch: int) -> None:
         """Write the backlog's files to the folders, after noting what they held before."""
@@ -156,27 +166,17 @@ class DailyJob:
             {"fetched_at": F.lit(None), "error": F.lit(None)}
         )
 
-    def _log_runs(
-        self, runs: DataFrame, refreshed: list[bool], mark: Mark, scratch: Scratch
-    ) -> None:
-        earlier = self.log.read().groupBy("feed_id").agg(F.max("feed_rows").alias("earlier_rows"))
-        status = (
-            F.when(~F.col("extracts"), "extract_failed")
-            .when(~F.col("loads"), "load_failed")
-            .when(~F.col("spoiled").isin(refreshed), "refresh_failed")
-            .otherwise("ok")
-        )
-        feed_rows = F.col("feed_rows") + F.coalesce("earlier_rows", F.lit(0))
-        # Saved totals reach the join by a plain shuffle, the kind whose hot keys Spark can split.
-        earlier = scratch.save(earlier) if mark.step else earlier
-        self.log.append(
-            runs.join(earlier, "feed_id", "left").withColumns(
-                {"status": status, "feed_rows": feed_rows}
-            ),
-            mark,
+    def _log_runs(self, outcomes: DataFrame, unrefreshed: list[int], mark: Mark) -> None:
+        stale = F.col("phase").isin(unrefreshed)
+        runs = outcomes.withColumns(
+            {
+                "status": F.when(stale, "refresh_failed").otherwise(F.col("status")),
+                "problem": F.when(stale, "a raw close is unstorable").otherwise(F.col("problem")),
+            }
         )
-        if failed := self.log.read().where(F.col("status") != "ok").count():
-            logger.warning("%d runs have failed so far, listed in %s", failed, self.log)
+        self.log.append(with_feed_rows(runs, self.log.read()), mark)
+        if failed := runs.where(F.col("status") != "ok").count():
+            logger.warning("%d runs failed, listed with their archives in %s", failed, self.log)
 
     def _replace_feeds(self, entries: DataFrame, scratch: Scratch) -> None:
         fresh = Landing(self.spark, self.landing.root.new_subfolder("snapshots-"))

@@ -11,11 +11,20 @@ from pyspark.sql.types import DecimalType
 
 from barmill.functions.conversions import to_price
 from barmill.operators.keys import number_rows
-from barmill.operators.partitioning import spread
+from barmill.operators.partitioning import deal
 from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import report
-from barmill.schemas import BYTES, LONG, MEASURES, RAW, TEXT, TIME, TableDefinition, columns
-from barmill.sources.csv_files import is_bar, judge_files, parse_bars
+from barmill.schemas import (
+    BYTES,
+    DOUBLE_MEASURES,
+    LONG,
+    MEASURES,
+    TEXT,
+    TIME,
+    TableDefinition,
+    columns,
+)
+from barmill.sources.csv_files import Distribute, is_bar, judge_files, parse_bars
 from barmill.sources.landing import Landing, discover_csv, symbol_of
 from barmill.storage import Scratch
 from barmill.tables import Mark, Table
@@ -25,12 +34,14 @@ FAULTY_FILES = TableDefinition(
 )
 # A raw table that keeps the file and record which each bar came from.
 RECORD_RAW = TableDefinition(
-    columns(file_id=LONG, record_no=LONG, **{field.name: field.dataType for field in RAW.schema})
+    columns(file_id=LONG, record_no=LONG, datetime=TIME, **DOUBLE_MEASURES)
 )
 QUARANTINE = TableDefinition(
     columns(file_id=LONG, feed_id=LONG, path=TEXT, record_no=LONG, reason=TEXT, original=BYTES)
 )
 
+LARGE_FILE_BYTES = 2 << 20
+
 _FILE = ["feed_id", "path"]
 
 
@@ -38,11 +49,12 @@ def load_landing(
     landing: Landing,
     raw: Table,
     faulty_files: Table,
+    feeds: DataFrame | None = None,
     loaded_at: datetime | None = None,
     formats: Sequence[str] = (),
     mark: Mark | None = None,
 ) -> int:
-    """Append the bar files of every landing folder to ``raw``, all or nothing per folder.
+    """Append the bar files of ``feeds``, by default all, to ``raw``, all or nothing per folder.
 
     The files are read once. A folder with a faulty file adds no row, and that file is added to
     ``faulty_files``; the rows of all other folders appear in one commit. Nothing is deduplicated,
@@ -51,8 +63,8 @@ def load_landing(
     """
     load_time = _load_time(loaded_at)
     with Scratch(raw.spark) as scratch:
-        files = landing.read(discover_csv(landing.list()).select(*_FILE))
-        records = scratch.save(parse_bars(files, stores_decimals(raw), formats).drop("original"))
+        listing = scratch.save(discover_csv(landing.list(feeds)))
+        records = scratch.save(_read_records(landing, listing, stores_decimals(raw), formats))
         verdicts = with_group_totals(
             judge_files(records, _FILE),
             ["feed_id"],
@@ -77,7 +89,7 @@ def load_with_quarantine(
 ) -> None:
     """Append every good record to ``raw``, and keep bad records and files in ``quarantine``."""
     with Scratch(raw.spark) as scratch:
-        files = spread(discover_csv(files).select("file_id", *_FILE, "content"))
+        files = discover_csv(files).select("file_id", *_FILE, "content")
         records = scratch.save(parse_bars(files, stores_decimals(raw), formats))
         refused = records.where(F.col("reason").isNotNull())
         report(refused, "records and files were quarantined", quarantine, mark)
@@ -106,6 +118,20 @@ def stores_decimals(raw: Table) -> bool:
     return isinstance(raw.definition.schema["close"].dataType, DecimalType)
 
 
+def _read_records(
+    landing: Landing, listing: DataFrame, exact: bool, formats: Sequence[str]
+) -> DataFrame:
+    """Parse each listed file in the task that reads it, but share out the slices of large ones."""
+
+    def parse(files: DataFrame, distribute: Distribute) -> DataFrame:
+        contents = landing.read(files.select(*_FILE))
+        return parse_bars(contents, exact, formats, distribute).drop("original")
+
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    records, large = parse(listing.where(~is_large), lambda slices: slices), listing.where(is_large)
+    return records if large.isEmpty() else records.unionByName(parse(large, deal))
+
+
 def _load_time(loaded_at: datetime | None) -> Column:
     """The given wall-clock time, or the present one in UTC."""
     return F.lit((loaded_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")

@@ -1,12 +1,14 @@
-"""Merging delivered records into the table of latest bars."""
+"""Changing some days of a table that is split by day: by merging records, or by a backfill."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.clock import hours
 from barmill.operators.bars import convert_records
 from barmill.operators.partitioning import spread
 from barmill.plans.reports import report
@@ -53,17 +55,24 @@ def upsert_bars(
 
     valid = records.where(F.col("reason").isNull())
     newest = F.max(F.struct(F.col("received_at").alias("loaded_at"), "row_id", *MEASURES))
-    stored = bars.read_days(bars.days_in(valid)).select(*key, F.col("loaded_at").alias("stored_at"))
+    stored = bars.read_periods(bars.periods_in(valid))
     is_new = F.col("stored_at").isNull()
     changes = scratch.save(
         valid.groupBy(*key)
         .agg(newest.alias("row"))
         .select(*key, "row.*")
-        .join(stored, key, "left")
+        .join(stored.select(*key, F.col("loaded_at").alias("stored_at")), key, "left")
         .where(is_new | (F.col("loaded_at") > F.col("stored_at")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
     )
-    if days := bars.days_in(changes):
-        untouched = bars.read_days(days).join(changes, key, "left_anti")
-        bars.replace_days(days, untouched.unionByName(changes.select(*untouched.columns)))
+    bars.upsert(changes, key)
     return changes.select(*key, "outcome")
+
+
+def backfill_day(source: DataFrame, bars: ParquetTable, day: date) -> None:
+    """Replace one day of ``bars`` by its rows in ``source``, whose scan the filter reaches."""
+    if (bars.definition.split_by, bars.definition.period) != ("datetime", "day"):
+        raise ValueError(f"{bars} is not split by day")
+    time, start = F.col("datetime"), F.lit(day.isoformat()).cast("timestamp_ntz")
+    rows = source.where((time >= start) & (time < start + hours(24)))
+    bars.replace_periods({day.isoformat()}, rows)

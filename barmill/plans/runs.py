@@ -8,81 +8,84 @@ many runs load it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from barmill.functions.clock import epoch_micros, floor_div
 from barmill.operators.keys import assign_ids
 from barmill.operators.partitioning import deal, expand_range
 from barmill.operators.windows import accumulate, with_group_totals
-from barmill.schemas import BAR_COLUMNS
+from barmill.schemas import BAR_COLUMNS, LONG, TEXT, TIME, columns
 from barmill.sources.archives import DOWNLOAD, DOWNLOAD_ORDER, MEMBER
 from barmill.sources.csv_files import is_bar, judge_files
 from barmill.storage import Scratch
 
-_POSITION = ("micros", "archive_id")
+# No task handles more runs of one feed or one file than this.
+RUNS_PER_BLOCK = 1024
+
+OUTCOMES = columns(
+    run_no=LONG,
+    archive_id=LONG,
+    feed_id=LONG,
+    fetched_at=TIME,
+    status=TEXT,
+    csv_files=LONG,
+    rows_appended=LONG,
+    problem=TEXT,
+    unstorable_close=BooleanType(),
+)
 
 
 class Runs:
-    """The runs of some ``downloads``, given the parsed ``records`` of their bar files.
+    """The runs of some ``downloads``, given the parsed ``records`` of their bar files."""
 
-    No task handles more than ``block_size`` runs of one feed or one file.
-    """
+    def __init__(self, downloads: DataFrame, records: DataFrame, scratch: Scratch):
+        self._records = records
+        order = ["feed_id", *DOWNLOAD_ORDER]
+        self._runs = assign_ids(downloads, order, into="run_no", scratch=scratch)
+        self._files = scratch.save(self._with_run_range(judge_files(records, MEMBER)))
+        self._folders = expand_range(self._files, "first_run", "last_run", "run_no")
 
-    def __init__(
-        self, downloads: DataFrame, records: DataFrame, scratch: Scratch, block_size: int = 1024
-    ):
-        self._records, self._block_size = records, block_size
-        runs = assign_ids(downloads, ["feed_id", *DOWNLOAD_ORDER], into="run_no", scratch=scratch)
-        files = scratch.save(self._file_ranges(judge_files(records, MEMBER), runs))
-        self._folders = expand_range(files, "first_run", "last_run", "run_no")
-        outcomes = scratch.save(self._outcomes(runs))
-
-        position = F.struct(epoch_micros("fetched_at").alias("micros"), "archive_id")
-        first_spoiled, self._run_count = outcomes.agg(
-            F.min(F.when(F.col("loads") & F.col("unstorable_close"), position)), F.count("*")
-        ).first()
-        spoiled = F.lit(False)
-        if first_spoiled:
-            fields = [F.lit(first_spoiled[name]).cast("long").alias(name) for name in _POSITION]
-            spoiled = position >= F.struct(*fields)
-        self._described = outcomes.withColumn("spoiled", spoiled)
-
-    def loading(self, spoiled: bool) -> DataFrame:
-        """The runs whose load succeeds, before or from the first that loads an unstorable close.
-
-        The raw table keeps that close, so every refresh from then on fails.
-        """
-        return self._described.where(F.col("loads") & (F.col("spoiled") == spoiled))
+    def outcomes(self) -> DataFrame:
+        """One row per run, whose ``status`` is "extract_failed", "load_failed" or so far "ok"."""
+        fault = F.when(F.col("verdict") != "ok", F.concat_ws(": ", "path", "verdict"))
+        folders = self._folders.groupBy("run_no").agg(
+            F.count("*").alias("files"),
+            F.sum("record_count").alias("records"),
+            F.bool_or("unstorable_close").alias("unstorable_close"),
+            F.min(fault).alias("fault"),
+        )
+        extracts = F.col("error").isNull()
+        loads = extracts & F.col("fault").isNull()
+        status = F.when(loads, "ok").when(extracts, "load_failed").otherwise("extract_failed")
+        return self._runs.join(folders, "run_no", "left").select(
+            "run_no",
+            *DOWNLOAD,
+            status.alias("status"),
+            F.when(extracts, F.coalesce("files", F.lit(0))).alias("csv_files"),
+            F.coalesce(F.when(loads, F.col("records")), F.lit(0)).alias("rows_appended"),
+            F.coalesce("error", "fault").alias("problem"),
+            (loads & F.col("unstorable_close")).alias("unstorable_close"),
+        )
 
     def bars_of(self, runs: DataFrame) -> DataFrame:
-        """The rows that ``runs`` append, with their feed, file and load time."""
+        """The rows that some successful ``runs`` append, with their feed, file and load time."""
         loads = runs.select("run_no", "feed_id", F.col("fetched_at").alias("loaded_at"))
         copies = self._folders.select("run_no", *MEMBER).join(loads, "run_no")
         bars, keys = self._records.where(is_bar()).select(*MEMBER, *BAR_COLUMNS), list(MEMBER)
-        if self._run_count > self._block_size:
-            copies = copies.withColumn("block", floor_div("run_no", self._block_size))
+        long_lived = self._files.where(F.col("last_run") - F.col("first_run") >= RUNS_PER_BLOCK)
+        if not long_lived.isEmpty():
+            copies = copies.withColumn("block", _block("run_no"))
             bars = bars.join(copies.select(*keys, "block").distinct(), keys)
             keys.append("block")
             bars = deal(bars, *keys)
         return bars.join(copies, keys)
 
-    def describe(self) -> DataFrame:
-        """One row per run: how far it gets, and the ``feed_rows`` its feed has gained by then."""
-        return accumulate(
-            self._described,
-            "sum",
-            "rows_appended",
-            "feed_rows",
-            keys=["feed_id"],
-            order="run_no",
-            block=floor_div("run_no", self._block_size),
-        )
-
-    def _file_ranges(self, files: DataFrame, runs: DataFrame) -> DataFrame:
+    def _with_run_range(self, files: DataFrame) -> DataFrame:
         """Add to each file the first and the last run that find it in the folder."""
         runs = with_group_totals(
-            runs.select("archive_id", "feed_id", F.col("run_no").alias("first_run")),
+            self._runs.select("archive_id", "feed_id", F.col("run_no").alias("first_run")),
             ["feed_id"],
             {"final_run": ("max", "first_run")},
             salt_by=["archive_id"],
@@ -94,30 +97,47 @@ class Runs:
             "overwritten_by",
             keys=["feed_id", "path"],
             order="first_run",
-            block=floor_div("first_run", self._block_size),
+            block=_block("first_run"),
             include_own=False,
             backwards=True,
         )
         last_run = F.coalesce(F.col("overwritten_by") - 1, "final_run")
         return overwritten.select(*files.columns, "first_run", last_run.alias("last_run"))
 
-    def _outcomes(self, runs: DataFrame) -> DataFrame:
-        fault = F.when(F.col("verdict") != "ok", F.concat_ws(": ", "path", "verdict"))
-        folders = self._folders.groupBy("run_no").agg(
-            F.count("*").alias("files"),
-            F.sum("record_count").alias("records"),
-            F.bool_or("unstorable_close").alias("unstorable_close"),
-            F.min(fault).alias("fault"),
-        )
-        extracts = F.col("error").isNull()
-        loads = extracts & F.col("fault").isNull()
-        return runs.join(folders, "run_no", "left").select(
-            "run_no",
-            *DOWNLOAD,
-            extracts.alias("extracts"),
-            loads.alias("loads"),
-            "unstorable_close",
-            F.when(extracts, F.coalesce("files", F.lit(0))).alias("csv_files"),
-            F.coalesce(F.when(loads, F.col("records")), F.lit(0)).alias("rows_appended"),
-            F.coalesce("error", "fault").alias("problem"),
-        )
+
+def with_phase(outcomes: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Give each run that loads a ``phase``, and list the phases that occur.
+
+    Phase 1 begins with the first run, of any feed, that loads a close which no decimal can hold.
+    The raw table keeps that close, so no refresh after phase 0 can work.
+    """
+    position = F.array(epoch_micros("fetched_at"), "archive_id")
+    loads = F.col("status") == "ok"
+    first, spoiling = outcomes.agg(
+        F.min(F.when(loads, position)), F.min(F.when(F.col("unstorable_close"), position))
+    ).first()
+    turn = F.lit(spoiling).cast("array<bigint>")
+    phase = (position >= turn).cast("int") if spoiling else F.lit(0)
+    occurs = {0: first != spoiling, 1: spoiling is not None}
+    return outcomes.withColumn("phase", F.when(loads, phase)), [n for n in occurs if occurs[n]]
+
+
+def with_feed_rows(outcomes: DataFrame, earlier_runs: DataFrame) -> DataFrame:
+    """Add ``feed_rows``: all that a run's feed has appended up to and including that run."""
+    before = earlier_runs.groupBy("feed_id").agg(
+        F.lit(0).alias("run_no"), F.sum("rows_appended").alias("rows_appended")
+    )
+    totals = accumulate(
+        outcomes.unionByName(before, allowMissingColumns=True),
+        "sum",
+        "rows_appended",
+        "feed_rows",
+        keys=["feed_id"],
+        order="run_no",
+        block=_block("run_no"),
+    )
+    return totals.where(F.col("archive_id").isNotNull())
+
+
+def _block(run_no: str) -> Column:
+    return floor_div(run_no, RUNS_PER_BLOCK)

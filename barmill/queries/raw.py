@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from barmill.functions.clock import day_of
 from barmill.operators import bars, keys, quality, versions
 from barmill.plans import merge
-from barmill.plans.layout import DayFolders
 from barmill.queries.cells import CONVERTED_COLUMNS_SQL
 from barmill.queries.dataset import for_measures, new_warehouse, raw_bars, read_table
-from barmill.schemas import BAR_KEY, LATEST_BARS, TableDefinition
-from barmill.storage import Scratch, work_folder
+from barmill.schemas import BAR_KEY, LATEST_BARS, RAW_BY_DAY, TableDefinition
+from barmill.storage import Scratch
 
 
 def select_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +65,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as read back from one folder per day, after a backfill of the latest day."""
-    raw, folders = raw_bars(spark, data_dir), DayFolders(spark, work_folder(spark, "days"))
-    folders.write(raw)
+    raw, table = raw_bars(spark, data_dir), new_warehouse(spark).table("raw_by_day", RAW_BY_DAY)
+    table.replace(raw)
     if latest_day := raw.agg(day_of(F.max("datetime"))).first()[0]:
-        folders.backfill(raw, latest_day)
-    return folders.read()
+        merge.backfill_day(raw, table, latest_day)
+    return table.read().withColumn("bar_day", day_of("datetime"))
 
 
 def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from barmill.plans.load import RECORD_RAW
 from barmill.queries.dataset import new_warehouse, raw_bars, read_table
 from barmill.queries.landing import PARSED_FILES_SQL
 from barmill.queries.series import ROLLED_UP_COLUMNS_SQL, SOUND_BARS_SQL
-from barmill.schemas import LATEST_BARS, TRACED_RAW
+from barmill.schemas import TRACED_RAW
 from barmill.storage import work_folder
 from barmill.streaming import bars, ingest
 from barmill.streaming.runner import replay
@@ -63,7 +63,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars of each series."""
     warehouse = new_warehouse(spark)
     daily = warehouse.table("daily_bars", bars.DAILY_BARS)
-    hourly = warehouse.table("hourly_bars", LATEST_BARS)
+    hourly = warehouse.table("hourly_versions", bars.HOURLY_VERSIONS)
     job = partial(bars.keep_daily_bars, hourly=hourly, daily=daily)
     replay(raw_bars(spark, data_dir), "loaded_at", job, work_folder(spark, "stream"))
     return daily.read()

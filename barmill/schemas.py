@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql.types import (
     BinaryType,
@@ -37,16 +38,17 @@ def columns(**types: DataType) -> StructType:
 class TableDefinition:
     """What a stored table holds.
 
-    ``key`` names a bigint primary key that draws on the table's sequence. ``split_by_day`` names
-    a time column; each calendar day of it can then be read and replaced on its own.
+    ``key`` names a bigint primary key that draws on the table's sequence. ``split_by`` names a
+    time column; each calendar ``period`` of it can then be read and replaced on its own.
     """
 
     schema: StructType
     key: str | None = None
-    split_by_day: str | None = None
+    split_by: str | None = None
+    period: Literal["day", "week", "month"] = "day"
 
 
-_DOUBLES = dict.fromkeys(MEASURES, DOUBLE)
+DOUBLE_MEASURES = dict.fromkeys(MEASURES, DOUBLE)
 
 ARCHIVES = columns(archive_id=LONG, feed_id=LONG, fetched_at=TIME, content=BYTES)
 LANDING_FILES = columns(file_id=LONG, feed_id=LONG, path=TEXT, modified_at=TIME, content=BYTES)
@@ -57,13 +59,14 @@ STAGED_PRICES = columns(batch_id=LONG, id=LONG, date=TIME, price_usd=EXACT)
 
 # The raw table comes in three forms, and the loaders fill whichever one they are given: bare
 # bars, bars with a key and exact decimals, and bars traced to their feed, file and load.
-RAW = TableDefinition(columns(datetime=TIME, **_DOUBLES))
+RAW = TableDefinition(columns(datetime=TIME, **DOUBLE_MEASURES))
 KEYED_RAW = TableDefinition(
     columns(id=LONG, datetime=TIME, **dict.fromkeys(MEASURES, EXACT)), key="id"
 )
 TRACED_RAW = TableDefinition(
-    columns(feed_id=LONG, symbol=TEXT, loaded_at=TIME, datetime=TIME, **_DOUBLES)
+    columns(feed_id=LONG, symbol=TEXT, loaded_at=TIME, datetime=TIME, **DOUBLE_MEASURES)
 )
+RAW_BY_DAY = TableDefinition(TRACED_RAW.schema, split_by="datetime")
 
 CURATED = TableDefinition(columns(id=LONG, date=TIME, price_usd=EXACT), key="id")
 # Some databases stop at 31 digits, which leaves 11 for the fraction.
@@ -72,6 +75,6 @@ PORTABLE_CURATED = TableDefinition(
 )
 
 LATEST_BARS = TableDefinition(
-    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **_DOUBLES, loaded_at=TIME),
-    split_by_day="datetime",
+    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **DOUBLE_MEASURES, loaded_at=TIME),
+    split_by="datetime",
 )

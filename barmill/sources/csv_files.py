@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds all files of a scan by position, cannot number records, and lets bad
 encodings and open quotes pass. So files arrive here as rows with a binary ``content`` and are
-taken apart by built-in string functions, with no shuffle and no Python. Every function passes the
-other columns of a file on to its result.
+taken apart by built-in string functions, without Python. Every function passes the other columns
+of a file on to its result.
 
 Text is UTF-8 with an optional byte-order mark. LF or CRLF ends a record, and empty lines are
 skipped. A field that starts with a double quote may hold commas, line breaks and doubled quotes.
@@ -12,7 +12,7 @@ A file is *malformed* if it is not UTF-8, has no header or leaves a quote open.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import conversion_fault, converted_cells
 from barmill.operators.evaluation import compute_once
+from barmill.operators.partitioning import spread
 from barmill.schemas import BAR_COLUMNS
 
+# A longer file is cut into slices of this many records, which separate tasks can convert.
+SLICE_RECORDS = 16_384
+
+Distribute = Callable[[DataFrame], DataFrame]
+
 # All repetition is possessive, so matching takes linear time and no stack, however long a cell.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _REST_OF_FIELD = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -59,21 +65,28 @@ def scan_csv(files: DataFrame) -> DataFrame:
     A cell is null if it is empty, its record is too short or the header lacks its name. Of a
     repeated name the first counts. Malformed files give no rows.
     """
-    records = _cells(_split(files), F.when(F.col("_header").isNotNull(), F.col("_records")))
+    readable = F.when(F.col("_header").isNotNull(), F.col("_records"))
+    records = _cells(_split(files), readable, spread)
     cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in BAR_COLUMNS]
     return records.where(F.col("record_no") > 0).select(
         *_carried(files), "record_no", "surplus", *cells
     )
 
 
-def parse_bars(files: DataFrame, exact: bool = False, formats: Sequence[str] = ()) -> DataFrame:
+def parse_bars(
+    files: DataFrame,
+    exact: bool = False,
+    formats: Sequence[str] = (),
+    distribute: Distribute = spread,
+) -> DataFrame:
     """Convert and check every record.
 
     Each file gives a row with ``record_no`` 0 that holds its ``record_count`` and, if the file is
     unusable, the ``reason`` "malformed" or "missing_column". A usable file also gives a row per
     record: either a bar, or the reason "surplus_fields", "bad_time" or "bad_measure". Rows with a
     reason keep the ``original`` bytes. With ``exact``, a measure that no decimal column can hold
-    is a bad one too. ``formats`` are further patterns for the time.
+    is a bad one too. ``formats`` are further patterns for the time. ``distribute`` may repartition
+    the files' slices before they are converted.
     """
     fault, is_record = F.col("_fault"), F.col("record_no") > 0
     split = _split(files).withColumns(
@@ -82,9 +95,8 @@ def parse_bars(files: DataFrame, exact: bool = False, formats: Sequence[str] = (
             "_unusable": F.when(fault.isNotNull(), F.col("content")),
         }
     )
-    converted = _cells(split, F.when(fault.isNull(), F.col("_records"))).withColumns(
-        converted_cells(formats)
-    )
+    usable = F.when(fault.isNull(), F.col("_records"))
+    converted = _cells(split, usable, distribute).withColumns(converted_cells(formats))
     reason = (
         F.when(~is_record, fault)
         .when(F.col("surplus"), "surplus_fields")
@@ -160,18 +172,23 @@ def _split(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(split: DataFrame, records: Column) -> DataFrame:
+def _cells(split: DataFrame, records: Column, distribute: Distribute) -> DataFrame:
     """Explode records, the header as number 0, and pick the six cells by the header's names."""
     positions = {
         f"_{name}_at": F.array_position("_header", name).cast("int") - 1 for name in BAR_COLUMNS
     }
+    starts = F.sequence(F.lit(1), F.array_size(records), F.lit(SLICE_RECORDS))
+    slices = F.transform(starts, lambda start: F.slice(records, start, SLICE_RECORDS))
+    position = F.col("_slice_no").cast("long") * SLICE_RECORDS + F.col("_position")
     return (
         split.withColumns({**positions, "_width": F.size("_header")})
-        .select("*", F.posexplode_outer(records).alias("_position", "_record"))
+        .select("*", F.posexplode_outer(slices).alias("_slice_no", "_slice"))
+        .transform(distribute)
+        .select("*", F.posexplode_outer("_slice").alias("_position", "_record"))
         .withColumn("_fields", _fields(F.col("_record")))
         .withColumns(
             {
-                "record_no": F.coalesce("_position", F.lit(0)).cast("long"),
+                "record_no": F.coalesce(position, F.lit(0)),
                 "surplus": F.size("_fields") > F.col("_width"),
                 **{name: F.get("_fields", f"_{name}_at") for name in BAR_COLUMNS},
             }

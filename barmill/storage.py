@@ -52,6 +52,10 @@ class Folder:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self._path)
+
     def create(self) -> None:
         self._filesystem.create_dir(self._path)
 

@@ -1,8 +1,9 @@
 """Tables kept current from a stream of raw rows that may be re-sent, restated or late.
 
 No row is ever too late, so no watermark could trim what must be remembered about a bar. That memory
-therefore lives in tables split by day, of which a batch reads only the days it touches. Spark's
-state store holds only what stays small: one row per series.
+therefore lives in tables that are split by week and only appended to. A batch reads the weeks it
+touches, and shuffles only the stored rows of its own series and days. Spark's state store holds
+just what stays small: one row per series.
 """
 
 from __future__ import annotations
@@ -12,55 +13,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.analytics.series import daily_bars
+from barmill.functions.clock import day_of
 from barmill.operators.versions import has_close, is_sound, latest_bars
 from barmill.schemas import (
     DAY,
     DOUBLE,
+    DOUBLE_MEASURES,
     LONG,
-    MEASURES,
     SERIES,
     TEXT,
     TIME,
+    TRACED_RAW,
     TableDefinition,
     columns,
 )
 from barmill.storage import Scratch
 from barmill.streaming.runner import Progress, start
-from barmill.tables import Mark, ParquetTable, Table
-
-_DOUBLES = dict.fromkeys(MEASURES, DOUBLE)
+from barmill.tables import Mark, ParquetTable
 
 DISTINCT_BARS = TableDefinition(
-    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **_DOUBLES), split_by_day="datetime"
+    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **DOUBLE_MEASURES),
+    split_by="datetime",
+    period="week",
 )
 LATEST_PRICES = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, datetime=TIME, loaded_at=TIME, close=DOUBLE, rows_seen=LONG)
 )
+HOURLY_VERSIONS = TableDefinition(TRACED_RAW.schema, split_by="datetime", period="week")
 DAILY_BARS = TableDefinition(
-    columns(feed_id=LONG, symbol=TEXT, bar_day=DAY, **_DOUBLES, bar_count=LONG),
-    split_by_day="bar_day",
+    columns(feed_id=LONG, symbol=TEXT, bar_day=DAY, **DOUBLE_MEASURES, bar_count=LONG),
+    split_by="bar_day",
+    period="week",
 )
 
+_SERIES_DAY = [*SERIES, "bar_day"]
+
 
 def keep_distinct_bars(raw: DataFrame, progress: Progress, bars: ParquetTable) -> StreamingQuery:
     """Append each row to ``bars`` unless an earlier one had the same series, time and measures."""
 
     def append_new(batch: DataFrame, mark: Mark) -> None:
-        if days := bars.days_in(batch):
-            bars.append(batch.subtract(bars.read_days(days)), mark)
+        if periods := bars.periods_in(batch):
+            with Scratch(bars.spark) as scratch:
+                known = _on_same_days(bars.read_periods(periods), batch, scratch)
+                new = (
+                    known.withColumn("is_new", F.lit(False))
+                    .unionByName(batch.withColumn("is_new", F.lit(True)))
+                    .groupBy(*batch.columns)
+                    .agg(F.bool_and("is_new").alias("is_new"))
+                    .where("is_new")
+                )
+                bars.append(new, mark)
+        bars.compact()
 
     return start(raw.select(*bars.definition.schema.names), progress, append_new)
 
 
-def keep_latest_prices(raw: DataFrame, progress: Progress, prices: Table) -> StreamingQuery:
+def keep_latest_prices(raw: DataFrame, progress: Progress, prices: ParquetTable) -> StreamingQuery:
     """Keep one row per series in ``prices``: its newest close, and how many rows it has had."""
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
         with Scratch(prices.spark) as scratch:
-            # The batch must be read to its end exactly once, for that is what commits its state.
-            changed = scratch.save(batch)
-            unchanged = prices.read().join(changed, list(SERIES), "left_anti")
-            prices.replace(unchanged.unionByName(changed), mark)
+            # Even a repeated batch must be read to its end, for that is what commits its state.
+            prices.upsert(scratch.save(batch), SERIES, mark)
 
     newest = F.max(F.struct("datetime", "loaded_at", "close"))
     latest = (
@@ -75,14 +90,24 @@ def keep_latest_prices(raw: DataFrame, progress: Progress, prices: Table) -> Str
 def keep_daily_bars(
     raw: DataFrame, progress: Progress, hourly: ParquetTable, daily: ParquetTable
 ) -> StreamingQuery:
-    """Keep the newest sound version of each bar in ``hourly``, and its days rolled up in ``daily``.
+    """Keep one bar per series and day in ``daily``, and the versions behind it in ``hourly``.
 
     A touched day is rolled up anew, so a superseded version leaves no trace in its high or low.
     """
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
-        if days := hourly.days_in(batch):
-            hourly.replace_days(days, latest_bars(hourly.read_days(days).unionByName(batch)), mark)
-            daily.replace_days(days, daily_bars(hourly.read_days(days)), mark)
+        if periods := hourly.periods_in(batch):
+            hourly.append(latest_bars(batch), mark)
+            with Scratch(daily.spark) as scratch:
+                versions = _on_same_days(hourly.read_periods(periods), batch, scratch)
+                daily.upsert(scratch.save(daily_bars(latest_bars(versions))), _SERIES_DAY, mark)
+        hourly.compact(merge=latest_bars)
+
+    return start(raw.where(is_sound()), progress, upsert)
+
 
-    return start(raw.where(is_sound()).select(*hourly.definition.schema.names), progress, upsert)
+def _on_same_days(stored: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored rows of the series and days for which rows have arrived, undated ones included."""
+    series_day = F.struct(*SERIES, day_of("datetime").alias("bar_day"))
+    touched = scratch.save(arrived.select(series_day.alias("series_day")).distinct())
+    return stored.join(touched, series_day == touched["series_day"], "left_semi")

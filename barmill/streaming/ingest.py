@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import close_prices
 from barmill.operators.keys import number_rows
-from barmill.operators.partitioning import spread
 from barmill.operators.snapshots import judge_archives, parse_entries
 from barmill.plans.curate import price_scale
 from barmill.plans.load import append_bars, stores_decimals
@@ -73,7 +72,7 @@ def files_to_raw(
 
     def load(batch: DataFrame, mark: Mark) -> None:
         with Scratch(raw.spark) as scratch:
-            parsed = parse_bars(spread(batch), stores_decimals(raw), formats)
+            parsed = parse_bars(batch, stores_decimals(raw), formats)
             records = scratch.save(parsed.drop("original"))
             refused = scratch.save(judge_files(records, identity).where(F.col("verdict") != "ok"))
             report(refused, "files were set aside", rejected, mark)

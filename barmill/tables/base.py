@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +71,15 @@ class Table(ABC):
             *[F.col(field.name).cast(field.dataType) for field in self.definition.schema]
         )
 
-    def _checked_last_id(self, added: DataFrame, staying: DataFrame | None) -> int:
+    def _checked_last_id(self, added: DataFrame, staying: Callable[[], DataFrame]) -> int:
         """Enforce the primary key on a write, and return where the sequence stands after it."""
         key, last_id = self.definition.key, self.next_id() - 1
         if key is None:
             return last_id
         offending, lowest, highest = summarize_key(added, key)
         # Ids beyond the sequence cannot meet an old one, so most appends read no old row.
-        if not offending and staying is not None and lowest is not None and lowest <= last_id:
-            nearby = staying.where(F.col(key).between(lowest, highest))
+        if not offending and lowest is not None and lowest <= last_id:
+            nearby = staying().where(F.col(key).between(lowest, highest))
             offending = added.join(nearby, key, "left_semi").count()
         if offending:
             raise KeyViolation(f"{offending} rows for {self} have a null or repeated {key}")

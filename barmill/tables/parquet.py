@@ -9,11 +9,11 @@ for the readers that are still on them.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,6 @@ from barmill.schemas import TableDefinition
 from barmill.storage import Folder, Location, OwnFolder, Scratch
 from barmill.tables.base import Mark, Table
 
-Days = Collection[date | None]
-
 
 @dataclass
 class _Commit:
@@ -34,22 +32,27 @@ class _Commit:
 
 
 class ParquetTable(Table):
-    """The table at ``location``, created with ``definition`` if there is none yet."""
+    """The table at ``location``, created with ``definition`` if there is none yet.
+
+    ``view`` names a view in Spark's catalog that is kept on the table's committed rows.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: Location, definition: TableDefinition | None = None
+        self,
+        spark: SparkSession,
+        location: Location,
+        definition: TableDefinition | None = None,
+        view: str | None = None,
     ):
-        self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.spark, self.folder, self._view = spark, Folder.at(spark, location), view
         self._data, self._commits = self.folder / "data", self.folder / "commits"
         self._written: list[OwnFolder] = []
         if definition and not self.folder.has_file("definition.json"):
             described = {**vars(definition), "schema": definition.schema.jsonValue()}
             self.folder.write("definition.json", json.dumps(described).encode())
         stored = json.loads(self.folder.read("definition.json"))
-        self.definition = TableDefinition(
-            **{**stored, "schema": StructType.fromJson(stored["schema"])}
-        )
+        self.definition = TableDefinition(StructType.fromJson(stored.pop("schema")), **stored)
+        self._update_view()
 
     def __str__(self) -> str:
         return self.folder.uri
@@ -57,15 +60,6 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self._scan(self._head().folders)
 
-    def read_days(self, days: Days) -> DataFrame:
-        """The rows of some days of a table that is split by day; no other folder is listed."""
-        return self._scan(self._folders_of(days, self._head()))
-
-    def days_in(self, rows: DataFrame) -> list[date | None]:
-        """The days of this table that ``rows`` belong to. The calendar bounds their number."""
-        days = rows.select(day_of(self.definition.split_by_day)).distinct()
-        return [day for (day,) in days.collect()]
-
     def snapshot(self, scratch: Scratch, *columns: str) -> DataFrame:
         return self.read().select(*columns)
 
@@ -76,27 +70,51 @@ class ParquetTable(Table):
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         self._publish(self._head(), [], rows, mark)
 
-    def replace_days(self, days: Days, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Swap the rows of ``days`` for ``rows``, leaving the files of other days alone."""
-        head = self._head()
-        staying = set(head.folders).difference(self._folders_of(days, head))
-        self._publish(head, sorted(staying), rows, mark)
-
     def amend(self, deleted_keys: DataFrame, rows: DataFrame) -> None:
         head = self._head()
         kept = self._scan(head.folders).join(deleted_keys, self.definition.key, "left_anti")
         self._publish(head, [], kept.unionByName(self._conform(rows)), None)
 
+    def next_id(self) -> int:
+        return self._head().last_id + 1
+
+    def last_step(self, writer: str) -> int:
+        return self._head().steps.get(writer, -1)
+
     def record(self, mark: Mark) -> None:
         """Commit a mark without any rows."""
         head = self._head()
         self._commit(head, head.folders, head.last_id, mark)
 
-    def next_id(self) -> int:
-        return self._head().last_id + 1
+    def periods_in(self, rows: DataFrame) -> set[str]:
+        """The periods that ``rows`` fall into, by first day. The calendar bounds their number."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def last_step(self, writer: str) -> int:
-        return self._head().steps.get(writer, -1)
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods; no other folder is even listed."""
+        return self._scan([name for name in self._head().folders if _period_of(name) in periods])
+
+    def replace_periods(
+        self, periods: Collection[str], rows: DataFrame, mark: Mark | None = None
+    ) -> None:
+        """Swap the rows of ``periods`` for ``rows``, leaving the files of other periods alone."""
+        head = self._head()
+        staying = [name for name in head.folders if _period_of(name) not in periods]
+        self._publish(head, staying, rows, mark)
+
+    def upsert(self, saved: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
+        """Let ``saved`` rows replace or join the stored ones. Only their periods are rewritten."""
+        if periods := self.periods_in(saved):
+            others = self.read_periods(periods).join(saved, list(keys), "left_anti")
+            self.replace_periods(periods, others.unionByName(self._conform(saved)), mark)
+
+    def compact(
+        self, max_folders: int = 16, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite, through ``merge``, each period that appends have scattered over many folders."""
+        counts = Counter(map(_period_of, self._head().folders))
+        if scattered := {period for period in counts if counts[period] > max_folders}:
+            self.replace_periods(scattered, merge(self.read_periods(scattered)))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention policy to clear away."""
@@ -115,14 +133,11 @@ class ParquetTable(Table):
     ) -> None:
         if self.has(mark):
             return
-        target = self._data.new_subfolder()
+        target, last_id = self._data.new_subfolder(), head.last_id
         try:
             added = self._write(self._conform(rows), target)
-            last_id = head.last_id
             if self.definition.key:
-                last_id = self._checked_last_id(
-                    self._scan(added), self._scan(staying) if staying else None
-                )
+                last_id = self._checked_last_id(self._scan(added), lambda: self._scan(staying))
         except Exception:
             target.remove()
             raise
@@ -130,27 +145,35 @@ class ParquetTable(Table):
         self._commit(head, staying + added, last_id, mark)
 
     def _write(self, rows: DataFrame, target: Folder) -> list[str]:
-        name = target.uri.rpartition("/")[2]
-        if self.definition.split_by_day is None:
+        if self.definition.split_by is None:
             rows.write.parquet(target.uri)
-            return [name]
-        day = F.coalesce(day_of(self.definition.split_by_day).cast("string"), F.lit("None"))
-        by_day = rows.withColumn("day", day).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(target.uri)
-        return [f"{name}/{day_folder}" for day_folder in target.subfolders()]
+            return [target.name]
+        # Rebalancing gives a period few, large files, yet splits one too large for a single task.
+        unit = self.definition.period
+        split = rows.withColumn(unit, self._period()).hint("rebalance", unit)
+        split.write.partitionBy(unit).parquet(target.uri)
+        return [f"{target.name}/{period}" for period in target.subfolders()]
+
+    def _period(self) -> Column:
+        """The first day of a row's period. A table that is not split is one unnamed period."""
+        if self.definition.split_by is None:
+            return F.lit("")
+        day, unit = day_of(self.definition.split_by), self.definition.period
+        first_day = day if unit == "day" else F.trunc(day, unit)
+        return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self.definition.schema
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*[(self._data / f).uri for f in folders])
+            return self.spark.sql(self._no_rows())
+        uris = [(self._data / name).uri for name in folders]
+        return self.spark.read.schema(self.definition.schema).parquet(*uris)
 
-    def _folders_of(self, days: Days, head: _Commit) -> list[str]:
-        if self.definition.split_by_day is None:
-            raise ValueError(f"{self} is not split by day")
-        wanted = {f"day={day}" for day in days}
-        return [folder for folder in head.folders if folder.partition("/")[2] in wanted]
+    def _no_rows(self) -> str:
+        nulls = [
+            f"CAST(NULL AS {column.dataType.simpleString()}) AS {_quoted(column.name)}"
+            for column in self.definition.schema
+        ]
+        return f"SELECT {', '.join(nulls)} WHERE FALSE"
 
     def _head(self) -> _Commit:
         names = [file.base_name for file in self._commits.files() if file.extension == "json"]
@@ -163,25 +186,38 @@ class ParquetTable(Table):
         if self._commits.has_file(name):
             raise RuntimeError(f"another writer changed {self} during this write")
         self._commits.write(name, json.dumps(asdict(commit)).encode())
+        self._update_view()
+
+    def _update_view(self) -> None:
+        if self._view:
+            folders = ",".join(self._head().folders)
+            files = _quoted(f"{self._data.uri}/{{{folders}}}")
+            rows = f"SELECT * FROM parquet.{files}" if folders else self._no_rows()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
 
 class Warehouse:
-    """A database of Parquet tables: one folder, created if absent, with a subfolder per table."""
+    """A database of Parquet tables: one folder, created if absent, with a subfolder per table.
 
-    def __init__(self, spark: SparkSession, location: Location):
-        self.spark = spark
-        self.folder = Folder.at(spark, location)
+    With a ``name``, it is a database in Spark's catalog too, where SQL finds each table as a view.
+    """
+
+    def __init__(self, spark: SparkSession, location: Location, name: str | None = None):
+        self.spark, self.folder, self.name = spark, Folder.at(spark, location), name
         self.folder.create()
+        if name:
+            catalog_folder = (self.folder / "_catalog").uri
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {catalog_folder!r}")
 
     def table(self, name: str, definition: TableDefinition | None = None) -> ParquetTable:
         """Open a table, creating it if absent. An existing table keeps its own definition."""
-        return ParquetTable(self.spark, self.folder / name, definition)
+        view = self.name and f"{_quoted(self.name)}.{_quoted(name)}"
+        return ParquetTable(self.spark, self.folder / name, definition, view)
+
+
+def _period_of(folder: str) -> str:
+    return folder.partition("=")[2]
 
-    def table_names(self) -> list[str]:
-        names = self.folder.subfolders()
-        return sorted(name for name in names if (self.folder / name).has_file("definition.json"))
 
-    def register_views(self) -> None:
-        """Let ``spark.sql`` query every table by its name, as the table stands now."""
-        for name in self.table_names():
-            self.table(name).read().createOrReplaceTempView(f"`{name}`")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -9,9 +9,8 @@ from itertools import count
 
 import pytest
 
-from barmill.plans import daily
+from barmill.plans import runs
 from barmill.plans.daily import DailyJob
-from barmill.plans.runs import Runs
 from barmill.queries import archives as queries
 from barmill.schemas import ARCHIVES, BAR_COLUMNS, KEYED_RAW, PORTABLE_CURATED, RAW
 from barmill.tables import ParquetTable
@@ -82,7 +81,7 @@ def test_archives_may_arrive_over_several_calls(spark, new_job):
 
 
 def test_a_feed_with_more_runs_than_a_block(spark, new_job, monkeypatch):
-    monkeypatch.setattr(daily, "Runs", partial(Runs, block_size=4))
+    monkeypatch.setattr(runs, "RUNS_PER_BLOCK", 4)
     archives = random_downloads(seed=2, size=80)
     new_job().run(frame(spark, archives, ARCHIVES))
     assert_state(new_job(), archives)

@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 
 from barmill.plans import curate, load, merge
-from barmill.plans.layout import DayFolders
 from barmill.queries import curated as curated_queries
 from barmill.schemas import (
     BAR_CELLS,
@@ -17,6 +16,7 @@ from barmill.schemas import (
     LANDING_FILES,
     LATEST_BARS,
     PORTABLE_CURATED,
+    RAW_BY_DAY,
     STAGED_PRICES,
     TRACED_RAW,
 )
@@ -64,7 +64,7 @@ def test_listing_shows_the_files_that_spark_would_hide(landing):
 def test_a_faulty_file_holds_back_its_folder_only_and_is_reported_once(landing, warehouse):
     raw, faulty = warehouse.table("raw", TRACED_RAW), warehouse.table("faulty", load.FAULTY_FILES)
     for _ in range(2):
-        assert load.load_landing(landing, raw, faulty, at(26.5), mark=Mark("nightly", 0)) == 2
+        load.load_landing(landing, raw, faulty, loaded_at=at(26.5), mark=Mark("nightly", 0))
     assert rows(raw.read().select("feed_id", "symbol", "loaded_at", "close")) == [
         (1, ".B [2]%20", at(26.5), 2),
         (1, "_A", at(26.5), 1),
@@ -75,6 +75,18 @@ def test_a_faulty_file_holds_back_its_folder_only_and_is_reported_once(landing,
     ]
 
 
+def test_a_large_file_loads_in_slices_beside_small_ones(landing, warehouse, tmp_path):
+    (tmp_path / "landing/1/large.csv").write_bytes(csv_of(*range(3, 70_000)))
+    (tmp_path / "landing/2/large.csv").write_bytes(csv_of(*range(69_999), "halted"))
+    assert (tmp_path / "landing/1/large.csv").stat().st_size > load.LARGE_FILE_BYTES
+    raw, faulty = warehouse.table("raw", TRACED_RAW), warehouse.table("faulty", load.FAULTY_FILES)
+
+    assert load.load_landing(landing, raw, faulty) == 3
+
+    assert values(raw.read(), "close") == list(range(1, 70_000))
+    assert values(faulty.read(), "first_bad") == [None, 2, 70_000]
+
+
 def test_restoring_keeps_files_that_share_a_name_and_none_escapes(spark, tmp_path):
     names = ["a.csv", "a.csv", "../../b.csv"]
     files = frame(spark, [(n, 1, name, at(0), b"") for n, name in enumerate(names)], LANDING_FILES)
@@ -155,15 +167,15 @@ def test_merging_quarantines_bad_records_and_can_be_repeated(spark, warehouse, s
     assert bars.read().inputFiles() == files
 
 
-def test_a_backfill_rewrites_one_day_only(spark, tmp_path):
+def test_a_backfill_rewrites_one_day_only(spark, warehouse):
     def days(close):
         records = [row for time in (at(0), at(26.5), None) for row in raw_rows(close, time=time)]
         return frame(spark, records, TRACED_RAW.schema)
 
-    folders = DayFolders(spark, tmp_path / "days")
-    folders.write(days(1.0))
-    before = set(folders.read().inputFiles())
-    folders.backfill(days(2.0), date(2024, 3, 10))
+    table = warehouse.table("raw", RAW_BY_DAY)
+    table.append(days(1.0))
+    before = set(table.read().inputFiles())
+    merge.backfill_day(days(2.0), table, date(2024, 3, 10))
 
-    assert rows(folders.read().select("datetime", "close")) == [(None, 1), (at(0), 1), (at(26.5), 2)]
-    assert len(before & set(folders.read().inputFiles())) == 2
+    assert rows(table.read().select("datetime", "close")) == [(None, 1), (at(0), 1), (at(26.5), 2)]
+    assert len(before & set(table.read().inputFiles())) == 2

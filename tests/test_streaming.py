@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from functools import partial
+from functools import partial, partialmethod
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +13,7 @@ from barmill.plans.extract import REJECTED_ARCHIVES
 from barmill.plans.load import RECORD_RAW
 from barmill.queries import streams
 from barmill.queries.dataset import INPUT_TABLES
-from barmill.schemas import BAR_COLUMNS, LATEST_BARS, TRACED_RAW
+from barmill.schemas import BAR_COLUMNS, TRACED_RAW
 from barmill.streaming import bars, ingest
 from barmill.streaming.runner import Progress, read_inbox
 from barmill.tables import ParquetTable
@@ -23,7 +23,7 @@ from tests.support import arrow_table, assert_fresh_ids, assert_same, run_sql, s
 
 @pytest.fixture
 def deliver(spark, tmp_path, awkward_dir, monkeypatch):
-    """Stream a table in two shuffled halves, with a failure right after every commit."""
+    """Stream a table in two shuffled halves, compacting eagerly and failing after every commit."""
     commit = ParquetTable._commit
 
     def commit_and_fail(*arguments):
@@ -48,6 +48,7 @@ def deliver(spark, tmp_path, awkward_dir, monkeypatch):
         assert restarts >= 2
 
     monkeypatch.setattr(ParquetTable, "_commit", commit_and_fail)
+    monkeypatch.setattr(ParquetTable, "compact", partialmethod(ParquetTable.compact, max_folders=1))
     return run
 
 
@@ -109,6 +110,7 @@ def test_latest_prices(deliver, warehouse, awkward_dir):
 
 
 def test_daily_bars(deliver, warehouse, awkward_dir):
-    hourly, daily = warehouse.table("hourly", LATEST_BARS), warehouse.table("daily", bars.DAILY_BARS)
+    hourly = warehouse.table("hourly", bars.HOURLY_VERSIONS)
+    daily = warehouse.table("daily", bars.DAILY_BARS)
     deliver(partial(bars.keep_daily_bars, hourly=hourly, daily=daily), "raw_bars")
     assert_same(daily.read(), run_sql(awkward_dir, streams.DAILY_BARS_SQL), tolerance=1e-9)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barmill.schemas import KEYED_RAW, PORTABLE_CURATED, RAW
-from barmill.tables import KeyViolation, Mark
+from barmill.tables import KeyViolation, Mark, Warehouse
 from barmill.tables.database import Transaction
 from tests.support import assert_same, at, frame, rows, values
 
-BY_DAY = replace(RAW, split_by_day="datetime")
+BY_WEEK = replace(RAW, split_by="datetime", period="week")
 
 
 def prices(spark, *ids):
@@ -96,21 +95,38 @@ def test_a_reader_keeps_its_version_through_a_replacement(spark, warehouse):
     assert len(table.unused_folders()) == 1
 
 
-def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
-    table = warehouse.table("raw", BY_DAY)
+def test_upserting_leaves_the_files_of_other_periods(spark, warehouse):
+    table = warehouse.table("raw", BY_WEEK)
     table.append(bars(spark, at(0), at(24), at(48), None))
-    untouched = table.read_days([date(2024, 3, 9)]).inputFiles()
+    others = {"2024-03-11", "undated"}
+    untouched = set(table.read_periods(others).inputFiles())
 
-    table.replace_days([date(2024, 3, 10), None], bars(spark, at(26.5), close=2.0))
+    table.upsert(bars(spark, at(24), at(26.5), close=2.0), ["datetime"])
 
-    assert rows(table.read().select("datetime", "close")) == [(at(0), 1), (at(26.5), 2), (at(48), 1)]
-    assert table.read_days([date(2024, 3, 9)]).inputFiles() == untouched
+    assert values(table.read().where("close = 1"), "datetime") == [None, at(0), at(48)]
+    assert values(table.read().where("close = 2"), "datetime") == [at(24), at(26.5)]
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
 
 
-def test_tables_can_be_queried_in_sql(spark, warehouse):
-    warehouse.table("curated", PORTABLE_CURATED).append(prices(spark, 1, 2))
-    warehouse.register_views()
-    assert rows(spark.sql("SELECT sum(price_usd) FROM curated")) == [(Decimal("0.2"),)]
+def test_compacting_rewrites_only_scattered_periods(spark, warehouse):
+    table = warehouse.table("raw", BY_WEEK)
+    for time in (at(0), at(1), at(2), at(48), at(49)):
+        table.append(bars(spark, time))
+    before = table.read()
+    table.compact(max_folders=2)
+    assert_same(table.read(), before)
+    assert len(table.read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize("definition", [RAW, BY_WEEK])
+def test_sql_sees_every_commit_of_a_named_warehouse(spark, tmp_path, definition):
+    table = Warehouse(spark, tmp_path, "market").table("raw", definition)
+    assert spark.table("market.raw").isEmpty()
+    table.append(bars(spark, at(0), at(48)))
+    table.append(bars(spark, None))
+    assert_same(spark.table("market.raw"), bars(spark, None, at(0), at(48)))
+    table.replace(bars(spark))
+    assert spark.table("market.raw").isEmpty()
 
 
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database, monkeypatch):
