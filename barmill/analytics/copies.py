@@ -16,10 +16,11 @@ from barmill.functions.numbers import all_of, is_finite
 from barmill.operators.components import connected_components
 from barmill.operators.versions import is_dated
 from barmill.operators.windows import with_group_totals
-from barmill.schemas import BAR_COLUMNS, MEASURES, SERIES
+from barmill.schemas import MEASURES, SERIES
 from barmill.storage import Scratch
 
-_BAR = list(BAR_COLUMNS)
+# A measure comes first because it tells bars apart soonest when they are sorted.
+_BAR = [*MEASURES, "datetime"]
 
 
 def copied_series_groups(
@@ -32,7 +33,7 @@ def copied_series_groups(
     """
     series = F.struct(*SERIES).alias("series")
     traded = all_of([is_dated(), F.col("volume") > 0, *map(is_finite, MEASURES)])
-    holdings = raw.where(traded).select(*SERIES, *_BAR).distinct().select(series, *_BAR)
+    holdings = _shared_bars(raw.where(traded), scratch).select(series, *_BAR)
     members = raw.select(*SERIES).distinct().select(series)
     grouped = _with_group(members, _link_up(holdings, scratch, min_shared, fan_out))
     size = {"group_size": ("sum", F.lit(1))}
@@ -44,16 +45,26 @@ def copied_series_groups(
     )
 
 
+def _shared_bars(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each series' distinct bars, leaving out the great majority that no other series has."""
+    shared = scratch.save(
+        rows.groupBy(*_BAR)
+        .agg((F.min(F.struct(*SERIES)) < F.max(F.struct(*SERIES))).alias("is_shared"))
+        .where("is_shared")
+    )
+    return scratch.save(rows.join(shared, _BAR, "left_semi").select(*SERIES, *_BAR).distinct())
+
+
 def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: int) -> DataFrame:
     """The ``root`` of every linked series that is not one itself."""
     holders = {"holders": ("sum", F.lit(1))}
-    shared = with_group_totals(holdings, _BAR, holders, salt_by=["series"])
-    holdings = scratch.save(shared.where(F.col("holders") > 1)).withColumn("group", F.col("series"))
+    counted = with_group_totals(holdings, _BAR, holders, salt_by=["series"])
+    holdings = holdings.withColumn("group", F.col("series"))
     roots = None
     while True:
         is_pivot = F.pmod(F.xxhash64("series", F.lit(fan_out)), F.max("holders")) < fan_out
         contenders = scratch.save(
-            holdings.groupBy("series")
+            counted.groupBy("series")
             .agg(F.count("*").alias("bars"), is_pivot.alias("is_pivot"))
             .where(F.col("bars") >= min_shared)
         )
@@ -65,7 +76,7 @@ def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: in
 
         waiting = _with_group(holdings.where(~F.col("is_pivot")).select("series", *_BAR), roots)
         groups = {**holders, "least": ("min", "group"), "greatest": ("max", "group")}
-        holdings = scratch.save(
+        holdings = counted = scratch.save(
             with_group_totals(waiting, _BAR, groups, salt_by=["series"])
             .where(F.col("least") != F.col("greatest"))
             .drop("least", "greatest")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.series import clean_returns
 from barmill.functions.clock import HOUR_MICROS, epoch_micros, hour_number
+from barmill.operators.evaluation import never_null
 from barmill.operators.partitioning import deal
 from barmill.operators.windows import BLOCK_HOURS, time_block, with_group_totals
 
@@ -28,7 +29,7 @@ _CONSTANT = 1e-12
 def return_correlations(closes: DataFrame, min_shared: int = 24, tile_size: int = 512) -> DataFrame:
     """The Pearson correlation of each two symbols' hourly returns, over the hours both have."""
     slot = F.pmod(hour_number("datetime"), BLOCK_HOURS).cast("int")
-    offset = F.pmod(epoch_micros("datetime"), HOUR_MICROS)
+    offset = never_null(F.pmod(epoch_micros("datetime"), HOUR_MICROS))
     strips = (
         clean_returns(closes)
         .groupBy("feed_id", time_block("datetime").alias("block"), offset.alias("offset"), "symbol")

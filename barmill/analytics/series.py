@@ -20,6 +20,7 @@ from barmill.operators.windows import (
     hours_earlier,
     time_block,
     trailing,
+    with_group_totals,
     with_neighbours,
 )
 from barmill.schemas import BAR_KEY, SERIES
@@ -79,6 +80,17 @@ def missing_hours(raw: DataFrame) -> DataFrame:
     )
 
 
+def stale_series(raw: DataFrame, max_lag_hours: int = 24) -> DataFrame:
+    """The series whose newest bar lags far behind their feed's newest: the gaps that have no end."""
+    newest = raw.where(is_dated()).groupBy(*SERIES).agg(F.max("datetime").alias("last_bar_time"))
+    feed_newest = {"feed_bar_time": ("max", "last_bar_time")}
+    return (
+        with_group_totals(newest, ["feed_id"], feed_newest, salt_by=["symbol"])
+        .withColumn("hours_behind", hour_number("feed_bar_time") - hour_number("last_bar_time"))
+        .where(F.col("hours_behind") > max_lag_hours)
+    )
+
+
 def fill_hourly_closes(closes: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """The last known close at every whole hour of a series, while it is young enough.
 

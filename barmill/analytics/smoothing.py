@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import floor_div
+from barmill.operators.partitioning import deal
 from barmill.operators.windows import time_block
 from barmill.schemas import BAR_KEY, SERIES
 
@@ -62,7 +63,7 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (12, 26)) ->
 
     return (
         steps.withColumn("sums", F.array(*[weighted_sum(decay).over(so_far) for decay in decays]))
-        .join(_starting_averages(summaries, np.array(decays)), _BLOCK)
+        .join(_starting_averages(summaries, np.array(decays)), _BLOCK, "left")
         .select(
             *BAR_KEY,
             "close",
@@ -88,7 +89,7 @@ def _starting_averages(summaries: DataFrame, decays: np.ndarray) -> DataFrame:
 
     schema = "feed_id long, symbol string, block long, stretch long, start array<double>"
     return (
-        summaries.repartition(*SERIES)
+        deal(summaries, *SERIES)
         .sortWithinPartitions(*_BLOCK, "stretch")
         .mapInPandas(carry, schema)
         .groupBy(*_BLOCK)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,12 @@ def compute_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
+def never_null(number: Column) -> Column:
+    """Declare a computed join key as never null.
+
+    Otherwise Spark pushes a null test for it down just one side of a self-join. The two sides then
+    differ, and the scan and shuffle they have in common run twice.
+    """
+    return F.coalesce(number, F.lit(0))

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.numbers import all_of, is_finite, is_positive
+from barmill.functions.numbers import all_of, is_finite, is_positive, sum_of
 from barmill.operators.windows import accumulate, time_block
 from barmill.schemas import BAR_KEY, MEASURES, PRICES, SERIES
 
 # Among the rows of one load, the greatest in this order counts.
 TIE_BREAK = ("close", "open", "high", "low", "volume")
-_LOAD = ("feed_id", "loaded_at")
+_LOAD = ["feed_id", "loaded_at"]
 
 
 def is_dated() -> Column:
@@ -80,55 +80,41 @@ def bar_history(raw: DataFrame) -> DataFrame:
 def load_audit(raw: DataFrame) -> DataFrame:
     """Per load, how many rows were undated, repeated, restated, late or new.
 
-    No row is compared with its predecessors. Two aggregates find the load that first brought each
-    set of values and each bar, and the other counts follow by subtraction.
+    No row is compared with its predecessors. Aggregates find the load that first brought each set of
+    values; only those rows are classed further, and all other dated rows are repeats.
     """
-    dated = raw.where(is_dated())
+    dated, loaded_at = raw.where(is_dated()), F.col("loaded_at")
     reached = accumulate(
-        dated.groupBy(*SERIES, "loaded_at").agg(F.max("datetime").alias("newest")),
+        dated.groupBy(*SERIES, loaded_at).agg(F.max("datetime").alias("newest")),
         "max",
         "newest",
         "reached",
         keys=SERIES,
         order="loaded_at",
-        block=time_block("loaded_at"),
+        block=time_block(loaded_at),
         include_own=False,
     )
-    rows = F.col("rows")
-    first_values = _first_load(dated.withColumn("rows", F.lit(1)), *BAR_KEY, *MEASURES)
-    first_bars = (
-        _first_load(first_values, *BAR_KEY)
-        .join(reached, [*SERIES, "loaded_at"])
-        .select(
-            *_LOAD,
-            rows.alias("first_bars"),
-            F.when(F.col("datetime") < F.col("reached"), rows).alias("late"),
-        )
+    kind = (
+        F.when(loaded_at > F.col("bar_first_loaded_at"), "restated_rows")
+        .when(F.col("datetime") < F.col("reached"), "late_rows")
+        .otherwise("new_rows")
     )
-    tallies = (
-        raw.select(*_LOAD, F.lit(1).alias("all"), is_dated().cast("int").alias("dated"))
-        .unionByName(first_values.select(*_LOAD, rows.alias("first_values")), True)
-        .unionByName(first_bars, allowMissingColumns=True)
-    )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
-    return tallies.groupBy(*_LOAD).agg(
-        total("all").alias("row_count"),
-        (total("all") - total("dated")).alias("undated_rows"),
-        (total("dated") - total("first_values")).alias("repeated_rows"),
-        (total("first_values") - total("first_bars")).alias("restated_rows"),
-        total("late").alias("late_rows"),
-        (total("first_bars") - total("late")).alias("new_rows"),
+    kinds = ["restated_rows", "late_rows", "new_rows"]
+    novelties = (
+        dated.groupBy(*BAR_KEY, *MEASURES, loaded_at)
+        .count()
+        .groupBy(*BAR_KEY, *MEASURES)
+        .agg(F.min_by("count", loaded_at).alias("rows"), F.min(loaded_at).alias("loaded_at"))
+        .withColumn("bar_first_loaded_at", F.min(loaded_at).over(Window.partitionBy(*BAR_KEY)))
+        .join(reached, [*SERIES, "loaded_at"])
+        .groupBy(*_LOAD)
+        .agg(*[F.sum(F.when(kind == name, F.col("rows"))).alias(name) for name in kinds])
     )
-
-
-def _first_load(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per value of ``keys``: the first load that held it, and in how many ``rows``."""
+    repeated = F.col("row_count") - sum_of(map(F.col, ["undated_rows", *kinds]))
     return (
-        rows.groupBy(*keys, "loaded_at")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy(*keys)
-        .agg(F.min_by("rows", "loaded_at").alias("rows"), F.min("loaded_at").alias("loaded_at"))
+        raw.groupBy(*_LOAD)
+        .agg(F.count("*").alias("row_count"), F.count_if(~is_dated()).alias("undated_rows"))
+        .join(novelties, _LOAD, "left")
+        .fillna(0, kinds)
+        .select(*_LOAD, "row_count", "undated_rows", repeated.alias("repeated_rows"), *kinds)
     )

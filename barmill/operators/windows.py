@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.clock import HOUR_MICROS, epoch_micros, floor_div, hour_number
 from barmill.functions.numbers import as_column
+from barmill.operators.evaluation import never_null
 from barmill.schemas import SERIES
 
 BLOCK_HOURS = 1024
@@ -31,7 +32,7 @@ _FOLDS = {
 
 def time_block(time: Column | str) -> Column:
     """The number of the six-week block that holds ``time``."""
-    return floor_div(hour_number(time), BLOCK_HOURS)
+    return never_null(floor_div(hour_number(time), BLOCK_HOURS))
 
 
 def with_neighbours(
@@ -93,7 +94,7 @@ def accumulate(
     across = Window.partitionBy(*keys).orderBy(direction("_block"))
     within = Window.partitionBy(*keys, "_block").orderBy(direction(order))
 
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", never_null(block))
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(aggregate(value).alias("_carried"))
@@ -123,7 +124,7 @@ def with_group_totals(
     Rows are totalled and joined back per key and salt, the hash of ``salt_by``. Only those partial
     totals meet in one task, and they are never more than ``salts``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
+    salted = rows.withColumn("_salt", never_null(F.pmod(F.xxhash64(*salt_by), salts)))
     group = Window.partitionBy(*keys)
     per_salt = (
         salted.groupBy(*keys, "_salt")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import close_prices
 from barmill.operators.keys import number_rows
 from barmill.operators.partitioning import expand_range
-from barmill.operators.windows import accumulate, with_group_totals
+from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import logger, report
 from barmill.schemas import DOUBLE, LONG, TableDefinition, columns
 from barmill.storage import Location, Scratch
@@ -117,17 +117,25 @@ def _storable_closes(raw: RawSource, curated: Table, scratch: Scratch) -> DataFr
 
 
 def _surplus_ids(old: DataFrame, differences: DataFrame) -> DataFrame:
-    """The ids of the old rows beyond the wanted number of their date and price."""
-    # As a struct, a pair with a null in it still equals itself.
-    pair = F.struct("date", "price_usd").alias("pair")
+    """The ids of the old rows beyond the wanted number of their date and price.
+
+    The copies of a pair are ranked within blocks of ids, each with the ``room`` that the blocks
+    before it leave. As a struct, a pair with a null in it still equals itself.
+    """
+    pair, block = F.struct("date", "price_usd").alias("pair"), ["pair", "block"]
     shrinking = differences.where(F.col("held") > F.col("wanted")).select(pair, "wanted")
-    ranked = accumulate(
-        old.select("id", pair).join(shrinking, "pair"),
-        "sum",
-        F.lit(1),
-        "rank",
-        keys=["pair"],
-        order="id",
-        block=F.shiftright("id", 20),
+    rows = old.select("id", pair, F.shiftright("id", 20).alias("block"))
+    taken = F.sum("count").over(Window.partitionBy("pair").orderBy("block")) - F.col("count")
+    crowded = (
+        rows.groupBy(*block)
+        .count()
+        .join(shrinking, "pair")
+        .withColumn("room", F.col("wanted") - taken)
+        .where(F.col("room") < F.col("count"))
+    )
+    return (
+        rows.join(crowded, block)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*block).orderBy("id")))
+        .where(F.col("rank") > F.col("room"))
+        .select("id")
     )
-    return ranked.where(F.col("rank") > F.col("wanted")).select("id")

@@ -20,6 +20,11 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_hours(raw_bars(spark, data_dir))
 
 
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that have fallen more than a day behind the rest of their feed."""
+    return series.stale_series(raw_bars(spark, data_dir))
+
+
 def fill_hourly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly grid of closes, carried across gaps of up to a day."""
     return series.fill_hourly_closes(closes(raw_bars(spark, data_dir)))
@@ -90,6 +95,13 @@ FROM (
 WHERE hours_missing > 0
 """
 
+STALE_SERIES_SQL = """
+SELECT feed_id, symbol, max(datetime) AS last_bar_time,
+       max(max(datetime)) OVER (PARTITION BY feed_id) AS feed_bar_time,
+       date_diff('hour', last_bar_time, feed_bar_time) AS hours_behind
+FROM raw_bars GROUP BY feed_id, symbol QUALIFY hours_behind > 24
+"""
+
 HOURLY_GRID_SQL = f"""
 WITH closes AS ({CLOSES_SQL}), grid AS (
     SELECT feed_id, symbol, unnest(generate_series(

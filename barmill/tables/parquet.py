@@ -34,7 +34,9 @@ class _Commit:
 class ParquetTable(Table):
     """The table at ``location``, created with ``definition`` if there is none yet.
 
-    ``view`` names a view in Spark's catalog that is kept on the table's committed rows.
+    ``view`` names a view in Spark's catalog that is kept on the table's committed rows. ``audit``
+    is shown the rows of each write when they are on storage but not yet visible, and may raise to
+    keep them so.
     """
 
     def __init__(
@@ -43,8 +45,10 @@ class ParquetTable(Table):
         location: Location,
         definition: TableDefinition | None = None,
         view: str | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
     ):
-        self.spark, self.folder, self._view = spark, Folder.at(spark, location), view
+        self.spark, self.folder = spark, Folder.at(spark, location)
+        self._view, self._audit = view, audit
         self._data, self._commits = self.folder / "data", self.folder / "commits"
         self._written: list[OwnFolder] = []
         if definition and not self.folder.has_file("definition.json"):
@@ -138,6 +142,8 @@ class ParquetTable(Table):
             added = self._write(self._conform(rows), target)
             if self.definition.key:
                 last_id = self._checked_last_id(self._scan(added), lambda: self._scan(staying))
+            if self._audit:
+                self._audit(self._scan(added))
         except Exception:
             target.remove()
             raise

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 
@@ -72,6 +73,14 @@ def test_run_log(spark, data_dir):
     assert_same(queries.daily_run_status(spark, data_dir), expected)
 
 
+def test_the_recovery_drill_stops_twice_and_ends_like_one_run(spark, data_dir, monkeypatch):
+    stop = Mock(side_effect=queries._stop)
+    monkeypatch.setattr(queries, "_stop", stop)
+    result = queries.daily_run_restart(spark, data_dir)
+    assert_same(result, plain.DailyRuns(stored(data_dir, "snapshot_archives")).raw)
+    assert stop.call_count == 2
+
+
 def test_archives_may_arrive_over_several_calls(spark, new_job):
     archives = random_downloads(seed=1, size=45)
     archives[25] = (25, 4, at(8), zip_of({"a.csv": csv_of("inf")}))

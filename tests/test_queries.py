@@ -37,6 +37,7 @@ EXACT = [
     (raw.partition_raw_by_day, raw.BARS_BY_DAY_SQL),
     (raw.implausible_bars, raw.IMPLAUSIBLE_BARS_SQL),
     (series.missing_hours, series.MISSING_HOURS_SQL),
+    (series.stale_series, series.STALE_SERIES_SQL),
     (series.fill_hourly_closes, series.HOURLY_GRID_SQL),
     (series.max_drawdown, series.MAX_DRAWDOWN_SQL),
     (market.top_movers, market.TOP_MOVERS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barmill.schemas import KEYED_RAW, PORTABLE_CURATED, RAW
-from barmill.tables import KeyViolation, Mark, Warehouse
+from barmill.tables import KeyViolation, Mark, ParquetTable, Warehouse
 from barmill.tables.database import Transaction
 from tests.support import assert_same, at, frame, rows, values
 
@@ -95,6 +95,19 @@ def test_a_reader_keeps_its_version_through_a_replacement(spark, warehouse):
     assert len(table.unused_folders()) == 1
 
 
+def test_an_audit_can_refuse_a_write(spark, tmp_path):
+    def require_times(written):
+        if not written.where("datetime IS NULL").isEmpty():
+            raise ValueError("undated rows")
+
+    table = ParquetTable(spark, tmp_path, RAW, audit=require_times)
+    table.append(bars(spark, at(0)))
+    with pytest.raises(ValueError, match="undated rows"):
+        table.replace(bars(spark, at(1), None))
+    assert values(table.read(), "datetime") == [at(0)]
+    assert table.unused_folders() == []
+
+
 def test_upserting_leaves_the_files_of_other_periods(spark, warehouse):
     table = warehouse.table("raw", BY_WEEK)
     table.append(bars(spark, at(0), at(24), at(48), None))
