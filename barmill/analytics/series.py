@@ -81,7 +81,7 @@ def missing_hours(raw: DataFrame) -> DataFrame:
 
 
 def stale_series(raw: DataFrame, max_lag_hours: int = 24) -> DataFrame:
-    """The series whose newest bar lags far behind their feed's newest: the gaps that have no end."""
+    """The series whose newest bar lags far behind their feed's newest: gaps without an end."""
     newest = raw.where(is_dated()).groupBy(*SERIES).agg(F.max("datetime").alias("last_bar_time"))
     feed_newest = {"feed_bar_time": ("max", "last_bar_time")}
     return (
@@ -113,7 +113,8 @@ def fill_hourly_closes(closes: DataFrame, max_age_hours: int = 24) -> DataFrame:
         hour_number(F.coalesce(F.col("next_time") - microsecond(), time)),
         hour_number(time) + max_age_hours,
     )
-    return bars.withColumn("hour", F.explode(F.when(first <= last, F.sequence(first, last)))).select(
+    served = F.when(first <= last, F.sequence(first, last))
+    return bars.withColumn("hour", F.explode(served)).select(
         *SERIES, hour_start("hour").alias("grid_time"), "close", time.alias("source_time")
     )
 
@@ -181,10 +182,10 @@ def price_spikes(
         (F.size("nearby") >= min_bars)
         & ((close > F.array_min("nearby") * factor) | (close < F.array_max("nearby") / factor))
     )
-    judged = suspects.select(
+    measured = suspects.select(
         *BAR_KEY, "close", middle_of(F.sort_array("nearby")).alias("median_close")
     )
-    return compute_once(judged, "median_close").where(
+    return compute_once(measured, "median_close").where(
         (close > median * factor) | (close < median / factor)
     )
 

@@ -38,7 +38,7 @@ _ROWS_AT_ONCE = 256
 
 
 def day_shapes(closes: DataFrame) -> DataFrame:
-    """The 23 hourly log returns, as ``shape``, of each day that has all 24 hours and is not flat."""
+    """The 23 hourly log returns, as ``shape``, of each day with all 24 hours that is not flat."""
     prices = F.col("prices")
 
     def step(hour: int):
@@ -143,7 +143,10 @@ def _probes_needed(
 
 
 def _tiled(rows: DataFrame, splits: DataFrame, own: str, other: str):
-    """Put each row in one part of its side of a cell, beside every part of the other side."""
+    """Put each row in one part of its side of a cell, beside every part of the other side.
+
+    ``splits`` has one row per cell, so at most ``_MAX_CELLS``.
+    """
     tile = ["cell", "search_part", "day_part"]
     parts = (
         rows.join(F.broadcast(splits), "cell")

@@ -161,5 +161,5 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="new folder for the result; by default a few rows are shown")
+    query.add_argument("--output", help="new folder for the result; else a few rows are shown")
     return parser

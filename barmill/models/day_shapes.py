@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of
+from barmill.functions.numbers import sum_of
 from barmill.schemas import PRICES, SERIES
 from barmill.storage import Scratch
 
 _LEVELS = ("open_level", "close_level")
 _MAX_CELLS = 8192
+# The share of the clustering's cost that the grid may hide inside its cells.
+_MAX_BLUR = 0.01
 _RESTARTS, _MAX_ITERATIONS = 12, 100
 
 
 def day_levels(bars: DataFrame) -> DataFrame:
-    """For each series and day with a range: its open and close, from 0 at the low to 1 at the top."""
+    """Per series and day with a range: its open and close, from 0 at the low to 1 at the high."""
     low, high = F.col("low"), F.col("high")
     return (
         bars.groupBy(*SERIES, day_of("datetime").alias("bar_day"))
@@ -46,37 +49,38 @@ def day_levels(bars: DataFrame) -> DataFrame:
 def cluster_trading_days(bars: DataFrame, scratch: Scratch, clusters: int = 6) -> DataFrame:
     """The levels of each day with its ``cluster_no``; clusters go by rising open level."""
     days = scratch.save(day_levels(bars))
-    cells = _grid(days)
-    if not len(cells):
+    if days.isEmpty():
         return days.withColumn("cluster_no", F.lit(0))
-    random = np.random.default_rng(0)
-    fits = [_k_means(cells[:, :2], cells[:, 2], clusters, random) for _ in range(_RESTARTS)]
-    centres = sorted(min(fits, key=lambda fit: fit[0])[1].tolist())
+    centres = sorted(_fit_centres(days, clusters).tolist())
     opened, closed = map(F.col, _LEVELS)
     distances = F.array(*[F.hypot(opened - x, closed - y) for x, y in centres])
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return days.withColumn("cluster_no", nearest.cast("int"))
 
 
-def _grid(days: DataFrame) -> np.ndarray:
-    """The mean levels and the count of each occupied cell, of which there are ``_MAX_CELLS`` at most.
-
-    While few cells are occupied and some still mix different points, they are subdivided.
-    """
-    side = math.isqrt(_MAX_CELLS) - 1
-    varies = [F.min(level) < F.max(level) for level in _LEVELS]
+def _fit_centres(days: DataFrame, clusters: int) -> np.ndarray:
+    """The best of several fits, on a grid that is refined for as long as it blurs the result."""
+    random, side = np.random.default_rng(0), math.isqrt(_MAX_CELLS) - 1.0
     while True:
-        grouped = days.groupBy(*[F.rint(F.col(level) * float(side)) for level in _LEVELS]).agg(
-            *map(F.avg, _LEVELS), F.count("*"), varies[0] | varies[1]
-        )
-        cells = np.array(sorted(grouped.collect()), dtype=float).reshape(-1, 6)[:, 2:]
-        # An odd factor keeps the new cells inside the old ones.
-        factor = (math.isqrt(_MAX_CELLS // max(len(cells), 1)) - 1) | 1
-        if factor < 3 or side > 1e300 or not cells[:, 3].any():
-            return cells[:, :3]
+        cells = _grid(days, side)
+        points, weights, variances = cells[:, :2], cells[:, 2], cells[:, 3]
+        fits = [_k_means(points, weights, clusters, random) for _ in range(_RESTARTS)]
+        cost, centres = min(fits, key=lambda fit: fit[0])
+        factor = math.isqrt(_MAX_CELLS // len(cells))
+        if weights @ variances <= _MAX_BLUR * cost or factor < 2:
+            return centres
         side *= factor
 
 
+def _grid(days: DataFrame, side: float) -> np.ndarray:
+    """For each occupied cell: its days' two mean levels, their number and their variance."""
+    cell = F.struct(*[F.col(level) - F.col(level) % (1 / side) for level in _LEVELS])
+    cells = days.groupBy(cell.alias("cell")).agg(
+        *map(F.avg, _LEVELS), F.count("*"), sum_of(map(F.var_pop, _LEVELS))
+    )
+    return np.array(sorted(cells.drop("cell").collect()))
+
+
 def _k_means(
     points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:

@@ -62,7 +62,10 @@ def _describe(bars: DataFrame) -> DataFrame:
     )
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {"before": hours_earlier("close", window), "after": hours_earlier("open", window, -1)}
+        return {
+            "before": hours_earlier("close", window, 1),
+            "after": hours_earlier("open", window, -1),
+        }
 
     opening, closing = F.col("open"), F.col("close")
     gaps = F.abs(opening - F.col("before")), F.abs(closing - F.col("after"))

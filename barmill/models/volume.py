@@ -47,7 +47,7 @@ def _features(bars: DataFrame) -> DataFrame:
     """Describe each bar by its time and by strictly earlier bars of its series."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        # Logarithms are small, so a difference of running sums is precise, and takes one step a row.
+        # Logarithms are small, so a difference of running sums is precise as well as fast.
         def within(total: Column, count: int) -> Column:
             now = window.rangeBetween(Window.unboundedPreceding, -1)
             then = window.rangeBetween(Window.unboundedPreceding, -1 - count * HOUR_MICROS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -18,7 +18,7 @@ from barmill.functions.conversions import (
 )
 from barmill.functions.numbers import any_of
 from barmill.operators.evaluation import compute_once
-from barmill.schemas import BAR_COLUMNS, MEASURES
+from barmill.schemas import BAR_COLUMNS, MEASURES, RAW
 
 
 def select_bars(rows: DataFrame, *also: str) -> DataFrame:
@@ -29,7 +29,7 @@ def select_bars(rows: DataFrame, *also: str) -> DataFrame:
 
 
 def union_bars(*tables: DataFrame) -> DataFrame:
-    """All rows of raw tables in any form, by column name: doubles, and ``id`` where there is one."""
+    """All rows of raw tables of any form, by column name, as doubles and with any ``id``."""
 
     def align(table: DataFrame) -> DataFrame:
         key = F.col("id") if "id" in table.columns else F.lit(None)
@@ -37,6 +37,7 @@ def union_bars(*tables: DataFrame) -> DataFrame:
             {name: F.col(name).cast("double") for name in MEASURES}
         )
 
+    tables = tables or [SparkSession.active().createDataFrame([], RAW.schema)]
     return reduce(DataFrame.unionByName, map(align, tables))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.windows import with_group_totals
-from barmill.sources.csv_files import judge_files, parse_bars
+from barmill.sources.csv_files import file_verdicts, parse_bars
 from barmill.storage import Scratch
 
 _FILE = ("file_id", "feed_id")
@@ -15,13 +15,13 @@ _FILE = ("file_id", "feed_id")
 def validate_files(files: DataFrame, scratch: Scratch) -> DataFrame:
     """A verdict on each file, and ``feed_loads``: whether all files of its feed are in order."""
     records = parse_bars(files.select(*_FILE, "content"))
-    verdicts = scratch.save(judge_files(records, _FILE).drop("unstorable_close"))
+    verdicts = scratch.save(file_verdicts(records, _FILE).drop("unstorable_close"))
     feed_loads = {"feed_loads": ("min", F.col("verdict") == "ok")}
     return with_group_totals(verdicts, ["feed_id"], feed_loads, salt_by=["file_id"])
 
 
 def duplicate_files(files: DataFrame, scratch: Scratch) -> DataFrame:
-    """The files that are not empty and share their bytes with another. Only digests are shuffled."""
+    """The non-empty files that share their bytes with another. Only digests are shuffled."""
     size = F.octet_length("content").cast("long")
     digests = scratch.save(
         files.where(size > 0).select(

@@ -30,11 +30,11 @@ def parse_entries(
     return (
         parse_bars(entries.where(is_archive | is_bar_file()), exact, formats)
         .withColumn("reason", F.when(is_archive, F.col("error")).otherwise(F.col("reason")))
-        .drop("error", "original", "record_count")
+        .drop("error", "size_bytes", "original", "record_count")
     )
 
 
-def judge_archives(records: DataFrame) -> DataFrame:
+def archive_verdicts(records: DataFrame) -> DataFrame:
     """From :func:`parse_entries`, one row per archive with its first ``problem``, if it has one."""
     has_reason = F.col("reason").isNotNull()
     problem = F.when(has_reason, F.concat_ws(": ", "path", "reason"))
@@ -47,9 +47,7 @@ def judge_archives(records: DataFrame) -> DataFrame:
 
 def file_changes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The files that each accepted archive added, modified or removed."""
-    state = F.struct(
-        F.octet_length("content").cast("long").alias("size"), F.sha2("content", 256).alias("digest")
-    )
+    state = F.struct("size_bytes", F.sha2("content", 256).alias("digest"))
     saved = scratch.save(entries.withColumn("state", state).drop("content"))
     accepted = downloads_in(saved).where(F.col("error").isNull())
     return (
@@ -60,8 +58,8 @@ def file_changes(entries: DataFrame, scratch: Scratch) -> DataFrame:
             "path",
             "feed_id",
             _change_type("added", "removed", "modified"),
-            F.col("old.size").alias("old_size"),
-            F.col("new.size").alias("new_size"),
+            F.col("old.size_bytes").alias("old_size"),
+            F.col("new.size_bytes").alias("new_size"),
         )
     )
 
@@ -72,7 +70,7 @@ def bar_changes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     A bar is named by its file and time. Of a repeated time, the file's last record counts.
     """
     records = scratch.save(parse_entries(entries))
-    loadable = judge_archives(records).where(F.col("problem").isNull())
+    loadable = archive_verdicts(records).where(F.col("problem").isNull())
     bars = records.where(is_bar()).withColumn(
         "state", F.struct("record_no", F.struct(*MEASURES).alias("measures"))
     )

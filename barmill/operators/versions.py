@@ -80,8 +80,8 @@ def bar_history(raw: DataFrame) -> DataFrame:
 def load_audit(raw: DataFrame) -> DataFrame:
     """Per load, how many rows were undated, repeated, restated, late or new.
 
-    No row is compared with its predecessors. Aggregates find the load that first brought each set of
-    values; only those rows are classed further, and all other dated rows are repeats.
+    No row is compared with its predecessors. Aggregates find the load that first brought each set
+    of values; only those rows are classed further, and all other dated rows are repeats.
     """
     dated, loaded_at = raw.where(is_dated()), F.col("loaded_at")
     reached = accumulate(

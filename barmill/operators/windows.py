@@ -92,15 +92,14 @@ def accumulate(
     aggregate, combine = _FOLDS[fold]
     value, direction = as_column(value), F.desc if backwards else F.asc
     across = Window.partitionBy(*keys).orderBy(direction("_block"))
+    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*keys, "_block").orderBy(direction(order))
 
     blocked = rows.withColumn("_block", never_null(block))
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(aggregate(value).alias("_carried"))
-        .withColumn(
-            "_carried", aggregate("_carried").over(across.rowsBetween(Window.unboundedPreceding, -1))
-        )
+        .withColumn("_carried", aggregate("_carried").over(earlier_blocks))
     )
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     return (
@@ -126,9 +125,10 @@ def with_group_totals(
     """
     salted = rows.withColumn("_salt", never_null(F.pmod(F.xxhash64(*salt_by), salts)))
     group = Window.partitionBy(*keys)
+    aggregates = {name: _FOLDS[fold][0] for name, (fold, _) in totals.items()}
     per_salt = (
         salted.groupBy(*keys, "_salt")
-        .agg(*[_FOLDS[fold][0](value).alias(name) for name, (fold, value) in totals.items()])
-        .withColumns({name: _FOLDS[fold][0](name).over(group) for name, (fold, _) in totals.items()})
+        .agg(*[aggregates[name](value).alias(name) for name, (_, value) in totals.items()])
+        .withColumns({name: aggregates[name](name).over(group) for name in totals})
     )
     return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)

@@ -1,4 +1,4 @@
-"""Maintaining the curated table of closing prices: in full, by difference, or by checked batches."""
+"""Maintaining the curated table of closing prices: in full, by difference or by batches."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import close_prices
-from barmill.operators.keys import number_rows
 from barmill.operators.partitioning import expand_range
 from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import logger, report
@@ -33,8 +32,7 @@ def refresh_curated(raw: RawSource, curated: Table, mark: Mark | None = None) ->
     if curated.has(mark):
         return
     with Scratch(curated.spark) as scratch:
-        bars = number_rows(_storable_closes(raw, curated, scratch), curated.next_id())
-        curated.replace(close_prices(bars, "id", scale=price_scale(curated)), mark)
+        curated.replace(new_prices(_storable_closes(raw, curated, scratch), curated), mark)
 
 
 def try_refresh(raw: RawSource, curated: Table, mark: Mark | None = None) -> bool:
@@ -55,7 +53,7 @@ def refresh_changes(raw: RawSource, curated: Table) -> None:
     """
     with Scratch(curated.spark) as scratch:
         bars = _storable_closes(raw, curated, scratch)
-        wanted = close_prices(bars, scale=price_scale(curated)).withColumn("is_old", F.lit(False))
+        wanted = close_prices(bars, scale=_price_scale(curated)).withColumn("is_old", F.lit(False))
         old = curated.read()
         differences = scratch.save(
             wanted.unionByName(old.select("date", "price_usd", F.lit(True).alias("is_old")))
@@ -66,7 +64,7 @@ def refresh_changes(raw: RawSource, curated: Table) -> None:
         if differences.isEmpty():
             return
         lacking = expand_range(differences, F.col("held") + 1, "wanted", "copy_no")
-        inserted = number_rows(scratch.save(lacking.select("date", "price_usd")), curated.next_id())
+        inserted = curated.with_new_ids(scratch.save(lacking.select("date", "price_usd")))
         deleted = scratch.save(_surplus_ids(old, differences))
         if deleted.isEmpty():
             curated.append(inserted)
@@ -97,7 +95,13 @@ def append_checked_batches(staged: DataFrame, curated: Table, refused: Table) ->
         report(offenders, "batches were refused", refused)
 
 
-def price_scale(curated: Table) -> int:
+def new_prices(stored: DataFrame, curated: Table) -> DataFrame:
+    """Turn a Parquet scan of times and closes into new rows for ``curated``."""
+    bars = curated.with_new_ids(stored)
+    return close_prices(bars, *bars.drop("datetime", "close").columns, scale=_price_scale(curated))
+
+
+def _price_scale(curated: Table) -> int:
     return curated.definition.schema["price_usd"].dataType.scale
 
 

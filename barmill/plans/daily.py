@@ -9,7 +9,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.snapshots import judge_archives, parse_entries
+from barmill.operators.partitioning import spread
+from barmill.operators.snapshots import archive_verdicts, parse_entries
 from barmill.plans.curate import try_refresh
 from barmill.plans.extract import REJECTED_ARCHIVES, Archives, newest_files, unpack_new
 from barmill.plans.load import append_bars, stores_decimals
@@ -24,7 +25,7 @@ from barmill.sources.archives import (
     downloads_in,
     files_in,
 )
-from barmill.sources.csv_files import is_bar, parse_bars
+from barmill.sources.csv_files import is_bar, parse_listed_bars
 from barmill.sources.landing import Landing, discover_csv, symbol_of
 from barmill.storage import Location, Scratch
 from barmill.tables import Mark, Table, Warehouse
@@ -132,8 +133,12 @@ class DailyJob:
 
     def _parse(self, scratch: Scratch) -> Runs:
         entries = self._backlog.read()
-        files = discover_csv(files_in(entries)).select(*MEMBER, "content")
-        records = parse_bars(files, stores_decimals(self.raw), self._formats).drop("original")
+        records = parse_listed_bars(
+            discover_csv(files_in(entries)),
+            lambda files: spread(files.select(*MEMBER, "content")),
+            stores_decimals(self.raw),
+            self._formats,
+        )
         return Runs(downloads_in(entries), scratch.save(records), scratch)
 
     def _extract(self, batch: int) -> None:
@@ -182,7 +187,7 @@ class DailyJob:
         fresh = Landing(self.spark, self.landing.root.new_subfolder("snapshots-"))
         fresh.write(files_in(entries), folder_by="archive_id")
         records = scratch.save(parse_entries(entries, formats=self._formats))
-        verdicts = scratch.save(judge_archives(records))
+        verdicts = scratch.save(archive_verdicts(records))
         rejected = self.warehouse.table("rejected_archives", REJECTED_ARCHIVES)
         report(verdicts.where(F.col("problem").isNotNull()), "archives were rejected", rejected)
 

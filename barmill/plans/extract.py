@@ -52,11 +52,7 @@ def extract_archives(entries: DataFrame, landing: Landing, landed: Table, reject
         entries = scratch.save(entries)
         files = newest_files(files_in(entries))
         landing.write(files)
-        landed.append(
-            files.withColumns(
-                {"size_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)}
-            )
-        )
+        landed.append(files.withColumn("sha256", F.sha2("content", 256)))
         downloads = downloads_in(entries).withColumnRenamed("error", "problem")
         damaged = downloads.where(F.col("problem").isNotNull())
         return report(damaged, "archives were rejected", rejected)

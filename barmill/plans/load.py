@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from barmill.functions.conversions import to_price
-from barmill.operators.keys import number_rows
-from barmill.operators.partitioning import deal
 from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import report
 from barmill.schemas import (
@@ -24,7 +22,7 @@ from barmill.schemas import (
     TableDefinition,
     columns,
 )
-from barmill.sources.csv_files import Distribute, is_bar, judge_files, parse_bars
+from barmill.sources.csv_files import file_verdicts, is_bar, parse_bars, parse_listed_bars
 from barmill.sources.landing import Landing, discover_csv, symbol_of
 from barmill.storage import Scratch
 from barmill.tables import Mark, Table
@@ -40,8 +38,6 @@ QUARANTINE = TableDefinition(
     columns(file_id=LONG, feed_id=LONG, path=TEXT, record_no=LONG, reason=TEXT, original=BYTES)
 )
 
-LARGE_FILE_BYTES = 2 << 20
-
 _FILE = ["feed_id", "path"]
 
 
@@ -63,10 +59,11 @@ def load_landing(
     """
     load_time = _load_time(loaded_at)
     with Scratch(raw.spark) as scratch:
-        listing = scratch.save(discover_csv(landing.list(feeds)))
-        records = scratch.save(_read_records(landing, listing, stores_decimals(raw), formats))
+        listing = scratch.save(discover_csv(landing.list(feeds)).select(*_FILE, "size_bytes"))
+        parsed = parse_listed_bars(listing, landing.read, stores_decimals(raw), formats)
+        records = scratch.save(parsed.drop("size_bytes"))
         verdicts = with_group_totals(
-            judge_files(records, _FILE),
+            file_verdicts(records, _FILE),
             ["feed_id"],
             {"feed_fails": ("max", F.col("verdict") != "ok")},
             salt_by=["path"],
@@ -106,7 +103,7 @@ def append_bars(bars: DataFrame, raw: Table, scratch: Scratch, mark: Mark | None
         *[name for name in schema.names if name != key]
     )
     if key:
-        bars = number_rows(scratch.save(bars), raw.next_id(), key)
+        bars = raw.with_new_ids(scratch.save(bars))
     if stores_decimals(raw):
         bars = bars.withColumns(
             {name: to_price(name, schema[name].dataType.scale) for name in MEASURES}
@@ -118,20 +115,6 @@ def stores_decimals(raw: Table) -> bool:
     return isinstance(raw.definition.schema["close"].dataType, DecimalType)
 
 
-def _read_records(
-    landing: Landing, listing: DataFrame, exact: bool, formats: Sequence[str]
-) -> DataFrame:
-    """Parse each listed file in the task that reads it, but share out the slices of large ones."""
-
-    def parse(files: DataFrame, distribute: Distribute) -> DataFrame:
-        contents = landing.read(files.select(*_FILE))
-        return parse_bars(contents, exact, formats, distribute).drop("original")
-
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    records, large = parse(listing.where(~is_large), lambda slices: slices), listing.where(is_large)
-    return records if large.isEmpty() else records.unionByName(parse(large, deal))
-
-
 def _load_time(loaded_at: datetime | None) -> Column:
     """The given wall-clock time, or the present one in UTC."""
     return F.lit((loaded_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")

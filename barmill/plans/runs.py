@@ -18,7 +18,7 @@ from barmill.operators.partitioning import deal, expand_range
 from barmill.operators.windows import accumulate, with_group_totals
 from barmill.schemas import BAR_COLUMNS, LONG, TEXT, TIME, columns
 from barmill.sources.archives import DOWNLOAD, DOWNLOAD_ORDER, MEMBER
-from barmill.sources.csv_files import is_bar, judge_files
+from barmill.sources.csv_files import file_verdicts, is_bar
 from barmill.storage import Scratch
 
 # No task handles more runs of one feed or one file than this.
@@ -44,7 +44,7 @@ class Runs:
         self._records = records
         order = ["feed_id", *DOWNLOAD_ORDER]
         self._runs = assign_ids(downloads, order, into="run_no", scratch=scratch)
-        self._files = scratch.save(self._with_run_range(judge_files(records, MEMBER)))
+        self._files = scratch.save(self._with_run_range(file_verdicts(records, MEMBER)))
         self._folders = expand_range(self._files, "first_run", "last_run", "run_no")
 
     def outcomes(self) -> DataFrame:

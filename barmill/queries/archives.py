@@ -76,10 +76,9 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     Landing(spark, folder).write(saved.withColumn("path", F.format_string("%d.zip", "archive_id")))
     downloads, scratch = Downloads(spark, folder), Scratch(spark)
     listing = scratch.save(downloads.list())
-    size = F.octet_length("content").cast("long").alias("size_bytes")
     return (
         files_in(downloads.unpack(listing, scratch))
-        .select("archive_id", "path", size)
+        .select("archive_id", "path", "size_bytes")
         .join(listing, "archive_id")
         .select("feed_id", F.col("name").alias("archive"), "path", "size_bytes")
     )

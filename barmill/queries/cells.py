@@ -70,9 +70,8 @@ CASE WHEN coalesce(trim({{0}}, ' '), '') IN {MISSING_TOKENS} THEN 'NaN'::DOUBLE
 DECIMAL_FROM_DOUBLE_SQL = """
 CASE WHEN abs({0}) < 5e-19 THEN 0 ELSE try_cast({0}::VARCHAR AS DECIMAL(38, 18)) END"""
 
-CONVERTED_COLUMNS_SQL = (
-    f"* REPLACE ({TIME_FROM_TEXT_SQL} AS datetime, {for_measures(DOUBLE_FROM_TEXT_SQL + ' AS {0}')})"
-)
+CONVERTED_COLUMNS_SQL = f"""
+* REPLACE ({TIME_FROM_TEXT_SQL} AS datetime, {for_measures(DOUBLE_FROM_TEXT_SQL + " AS {0}")})"""
 
 BAR_TIMES_SQL = f"""
 SELECT row_id, {TIME_FROM_TEXT_SQL} AS bar_time, bar_time IS NOT NULL AS valid FROM bar_cells

@@ -52,8 +52,8 @@ WITH days AS (
     WHERE today.bar_day = before.bar_day + 1
 )
 SELECT bar_day, side, (row_number() OVER (
-           PARTITION BY bar_day, side ORDER BY direction * day_return, feed_id, symbol))::INT AS place,
-       feed_id, symbol, day_return
+           PARTITION BY bar_day, side ORDER BY direction * day_return, feed_id, symbol
+       ))::INT AS place, feed_id, symbol, day_return
 FROM moves QUALIFY place <= 10
 """
 

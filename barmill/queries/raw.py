@@ -156,7 +156,8 @@ WITH kinds AS (
         WHEN datetime IS NULL THEN 'undated'
         WHEN loaded_at > min(loaded_at) OVER (
             PARTITION BY feed_id, symbol, datetime, open, high, low, close, volume) THEN 'repeated'
-        WHEN loaded_at > min(loaded_at) OVER (PARTITION BY feed_id, symbol, datetime) THEN 'restated'
+        WHEN loaded_at > min(loaded_at) OVER (
+            PARTITION BY feed_id, symbol, datetime) THEN 'restated'
         WHEN datetime < max(datetime) OVER (
             PARTITION BY feed_id, symbol ORDER BY loaded_at
             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) THEN 'late'

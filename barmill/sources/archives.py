@@ -26,7 +26,13 @@ DOWNLOAD = ("archive_id", "feed_id", "fetched_at")
 DOWNLOAD_ORDER = ("fetched_at", "archive_id")
 MEMBER = ("archive_id", "path")
 ENTRIES = columns(
-    archive_id=LONG, feed_id=LONG, fetched_at=TIME, error=TEXT, path=TEXT, content=BYTES
+    archive_id=LONG,
+    feed_id=LONG,
+    fetched_at=TIME,
+    error=TEXT,
+    path=TEXT,
+    size_bytes=LONG,
+    content=BYTES,
 )
 
 # What the ZIP reader raises on damaged bytes. Running out of memory is not among them, so that it
@@ -55,7 +61,7 @@ def downloads_in(entries: DataFrame) -> DataFrame:
 
 def files_in(entries: DataFrame) -> DataFrame:
     """One row per file of an accepted archive."""
-    return entries.where(F.col("path").isNotNull()).select(*DOWNLOAD, "path", "content")
+    return entries.where(F.col("path").isNotNull()).drop("error")
 
 
 def members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
@@ -68,6 +74,11 @@ def members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
     return {member.filename: member for member in archive.infolist() if not member.is_dir()}
 
 
+def unpacked(archive: ZipFile, member: ZipInfo) -> dict:
+    content = archive.read(member)
+    return {"path": member.filename, "size_bytes": len(content), "content": content}
+
+
 def verify(archive: ZipFile, member: ZipInfo) -> None:
     """Read a member to its end, where the checksum is compared, without keeping it."""
     with archive.open(member) as stream:
@@ -83,8 +94,8 @@ def _entries(row: dict) -> Iterator[dict]:
         for member in archive.infolist():
             verify(archive, member)
     except (*DAMAGE, OSError) as damage:
-        yield {**download, "error": repr(damage)}
+        yield dict(download, error=repr(damage))
         return
     yield download
-    for path, member in files.items():
-        yield {**download, "path": path, "content": archive.read(member)}
+    for member in files.values():
+        yield download | unpacked(archive, member)

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import conversion_fault, converted_cells
 from barmill.operators.evaluation import compute_once
-from barmill.operators.partitioning import spread
+from barmill.operators.partitioning import deal, spread
 from barmill.schemas import BAR_COLUMNS
 
 # A longer file is cut into slices of this many records, which separate tasks can convert.
 SLICE_RECORDS = 16_384
+LARGE_FILE_BYTES = 2 << 20
 
-Distribute = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 # All repetition is possessive, so matching takes linear time and no stack, however long a cell.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -35,7 +36,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_REST_OF_FIELD}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-# Steps through a quoted field: some text, then a doubled quote, or the closing one and all after it.
+# Steps through a quoted field: some text, then a doubled quote, or the closing one and the rest.
 _QUOTES = r'(?s)(?:\A"|\G)([^"]*+)"(?:(")|(.*))'
 
 
@@ -77,7 +78,7 @@ def parse_bars(
     files: DataFrame,
     exact: bool = False,
     formats: Sequence[str] = (),
-    distribute: Distribute = spread,
+    distribute: Transform = spread,
 ) -> DataFrame:
     """Convert and check every record.
 
@@ -114,12 +115,27 @@ def parse_bars(
     return compute_once(bars, "reason", *BAR_COLUMNS, "original")
 
 
+def parse_listed_bars(
+    listing: DataFrame, read: Transform, exact: bool = False, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`parse_bars`, for files whose ``size_bytes`` a stored listing tells beforehand.
+
+    ``read`` turns listed files into rows with content. Each is parsed in the task that reads it,
+    except that the slices of large files are dealt out. The original bytes are not kept.
+    """
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    records = parse_bars(read(listing.where(~is_large)), exact, formats, lambda slices: slices)
+    if not (large := listing.where(is_large)).isEmpty():
+        records = records.unionByName(parse_bars(read(large), exact, formats, deal))
+    return records.drop("original")
+
+
 def is_bar() -> Column:
     """Whether a row of :func:`parse_bars` is a converted bar."""
     return (F.col("record_no") > 0) & F.col("reason").isNull()
 
 
-def judge_files(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+def file_verdicts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the rows of :func:`parse_bars` up to a ``verdict`` per file.
 
     It is "malformed", "missing_column", "bad_records" or "ok". ``unstorable_close`` tells that a
@@ -172,7 +188,7 @@ def _split(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(split: DataFrame, records: Column, distribute: Distribute) -> DataFrame:
+def _cells(split: DataFrame, records: Column, distribute: Transform) -> DataFrame:
     """Explode records, the header as number 0, and pick the six cells by the header's names."""
     positions = {
         f"_{name}_at": F.array_position("_header", name).cast("int") - 1 for name in BAR_COLUMNS

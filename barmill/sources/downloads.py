@@ -20,6 +20,7 @@ from barmill.sources.archives import (
     downloads_in,
     files_in,
     members_by_path,
+    unpacked,
     verify,
 )
 from barmill.sources.landing import Landing
@@ -81,7 +82,7 @@ class Downloads:
                     files = members_by_path(archive)
                     for member in (archive.infolist()[number] for number in row["members"]):
                         if files.get(member.filename) is member:
-                            yield dict(download, path=member.filename, content=archive.read(member))
+                            yield download | unpacked(archive, member)
                         else:
                             verify(archive, member)
                     yield download

@@ -9,7 +9,7 @@ import tempfile
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?")
 # Hadoop's names for file systems that Arrow knows by another name.
@@ -124,6 +124,14 @@ def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     return Folder.at(spark, shared).new_subfolder(f"{label}-")
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that checks the size of its buffer every few rows if each row is a whole file."""
+    if "content" not in rows.columns:
+        return rows.write
+    check = "parquet.page.size.row.check"
+    return rows.write.option(f"{check}.min", 1).option(f"{check}.max", 4)
+
+
 class Scratch:
     """Intermediate results of one job, as Parquet in the shared checkpoint folder.
 
@@ -143,5 +151,5 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         uri = self._folder.new_subfolder().uri
-        rows.write.parquet(uri)
+        parquet_writer(rows).parquet(uri)
         return rows.sparkSession.read.schema(rows.schema).parquet(uri)

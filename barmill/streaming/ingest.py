@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.conversions import is_unstorable
-from barmill.operators.bars import close_prices
-from barmill.operators.keys import number_rows
-from barmill.operators.snapshots import judge_archives, parse_entries
-from barmill.plans.curate import price_scale
+from barmill.operators.snapshots import archive_verdicts, parse_entries
+from barmill.plans.curate import new_prices
 from barmill.plans.load import append_bars, stores_decimals
 from barmill.plans.reports import report
 from barmill.schemas import EXACT, LONG, TEXT, TIME, TableDefinition, columns
 from barmill.sources.archives import unpack
-from barmill.sources.csv_files import is_bar, judge_files, parse_bars
+from barmill.sources.csv_files import file_verdicts, is_bar, parse_bars
 from barmill.sources.landing import discover_csv
 from barmill.storage import Scratch
 from barmill.streaming.runner import Progress, start
@@ -51,15 +49,13 @@ def archives_to_curated(
             reason = F.coalesce("reason", F.when(is_unstorable("close"), "unstorable_close"))
             parsed = parse_entries(unpack(batch), stores_decimals(raw), formats)
             records = scratch.save(parsed.withColumn("reason", reason))
-            refused = scratch.save(judge_archives(records).where(F.col("problem").isNotNull()))
+            refused = scratch.save(archive_verdicts(records).where(F.col("problem").isNotNull()))
             report(refused, "archives were set aside", rejected, mark)
 
             bars = records.where(is_bar()).join(refused, "archive_id", "left_anti")
             append_bars(bars.withColumn("loaded_at", F.col("fetched_at")), raw, scratch, mark)
             closes = scratch.save(bars.select("archive_id", "datetime", "close"))
-            numbered = number_rows(closes, curated.next_id())
-            prices = close_prices(numbered, "id", "archive_id", scale=price_scale(curated))
-            curated.append(prices, mark)
+            curated.append(new_prices(closes, curated), mark)
 
     return start(archives, progress, load)
 
@@ -74,7 +70,7 @@ def files_to_raw(
         with Scratch(raw.spark) as scratch:
             parsed = parse_bars(batch, stores_decimals(raw), formats)
             records = scratch.save(parsed.drop("original"))
-            refused = scratch.save(judge_files(records, identity).where(F.col("verdict") != "ok"))
+            refused = scratch.save(file_verdicts(records, identity).where(F.col("verdict") != "ok"))
             report(refused, "files were set aside", rejected, mark)
             bars = records.where(is_bar()).join(refused, "file_id", "left_anti")
             append_bars(bars, raw, scratch, mark)

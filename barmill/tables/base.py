@@ -9,7 +9,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.keys import summarize_key
+from barmill.operators.keys import number_rows, summarize_key
 from barmill.schemas import TableDefinition
 from barmill.storage import Scratch
 
@@ -66,15 +66,18 @@ class Table(ABC):
     def has(self, mark: Mark | None) -> bool:
         return mark is not None and self.last_step(mark.writer) >= mark.step
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.definition.schema]
-        )
+    def with_new_ids(self, stored: DataFrame) -> DataFrame:
+        """Prepare a Parquet scan for the next write, by giving its rows ids from the sequence."""
+        return number_rows(stored, self.next_id(), self.definition.key)
+
+    def _conform(self, rows: DataFrame, omit: str | None = None) -> DataFrame:
+        fields = [field for field in self.definition.schema if field.name != omit]
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
     def _checked_last_id(self, added: DataFrame, staying: Callable[[], DataFrame]) -> int:
         """Enforce the primary key on a write, and return where the sequence stands after it."""
         key, last_id = self.definition.key, self.next_id() - 1
-        if key is None:
+        if key not in added.columns:
             return last_id
         offending, lowest, highest = summarize_key(added, key)
         # Ids beyond the sequence cannot meet an old one, so most appends read no old row.

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.clock import day_of
 from barmill.schemas import TableDefinition
-from barmill.storage import Folder, Location, OwnFolder, Scratch
+from barmill.storage import Folder, Location, OwnFolder, Scratch, parquet_writer
 from barmill.tables.base import Mark, Table
 
 
@@ -56,6 +56,9 @@ class ParquetTable(Table):
             self.folder.write("definition.json", json.dumps(described).encode())
         stored = json.loads(self.folder.read("definition.json"))
         self.definition = TableDefinition(StructType.fromJson(stored.pop("schema")), **stored)
+        # The commits are listed only here; from the last one on, newer ones are found by number.
+        names = [file.base_name.removesuffix(".json") for file in self._commits.files()]
+        self._known = _Commit(max(map(int, filter(str.isdigit, names)), default=1) - 1)
         self._update_view()
 
     def __str__(self) -> str:
@@ -152,12 +155,12 @@ class ParquetTable(Table):
 
     def _write(self, rows: DataFrame, target: Folder) -> list[str]:
         if self.definition.split_by is None:
-            rows.write.parquet(target.uri)
+            parquet_writer(rows).parquet(target.uri)
             return [target.name]
         # Rebalancing gives a period few, large files, yet splits one too large for a single task.
         unit = self.definition.period
         split = rows.withColumn(unit, self._period()).hint("rebalance", unit)
-        split.write.partitionBy(unit).parquet(target.uri)
+        parquet_writer(split).partitionBy(unit).parquet(target.uri)
         return [f"{target.name}/{period}" for period in target.subfolders()]
 
     def _period(self) -> Column:
@@ -182,13 +185,14 @@ class ParquetTable(Table):
         return f"SELECT {', '.join(nulls)} WHERE FALSE"
 
     def _head(self) -> _Commit:
-        names = [file.base_name for file in self._commits.files() if file.extension == "json"]
-        return _Commit(**json.loads(self._commits.read(max(names)))) if names else _Commit()
+        while self._commits.has_file(name := f"{self._known.number + 1}.json"):
+            self._known = _Commit(**json.loads(self._commits.read(name)))
+        return self._known
 
     def _commit(self, head: _Commit, folders: list[str], last_id: int, mark: Mark | None) -> None:
         steps = {**head.steps, mark.writer: mark.step} if mark else head.steps
         commit = _Commit(head.number + 1, folders, last_id, steps)
-        name = f"{commit.number:012d}.json"
+        name = f"{commit.number}.json"
         if self._commits.has_file(name):
             raise RuntimeError(f"another writer changed {self} during this write")
         self._commits.write(name, json.dumps(asdict(commit)).encode())
@@ -196,8 +200,9 @@ class ParquetTable(Table):
 
     def _update_view(self) -> None:
         if self._view:
-            folders = ",".join(self._head().folders)
-            files = _quoted(f"{self._data.uri}/{{{folders}}}")
+            folders = self._head().folders
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            files = _quoted((self._data / pattern).uri)
             rows = f"SELECT * FROM parquet.{files}" if folders else self._no_rows()
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 

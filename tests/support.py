@@ -42,9 +42,8 @@ def zip_of(members, compression=zipfile.ZIP_DEFLATED) -> bytes:
 
 
 def arrow_table(records, schema) -> pa.Table:
-    return pa.Table.from_pylist(
-        [dict(zip(schema.names, record, strict=True)) for record in records], to_arrow_schema(schema)
-    )
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def frame(spark, records, schema) -> DataFrame:

@@ -83,7 +83,8 @@ def test_copy_groups_are_exact_whatever_the_fan_out(spark, tmp_path, scratch, fa
     for number in range(40):
         bars += chance.sample(stretch("by chance", number, 3000, 60), 35)
     for number in range(2):
-        bars += stretch("restated", number, 4000, 12) + flat_bars("restated", [1] * 12, number, 4000)
+        bars += stretch("restated", number, 4000, 12)
+        bars += flat_bars("restated", [1] * 12, number, 4000)
     folder = write_dataset(tmp_path, raw_bars=bars)
 
     result = copied_series_groups(raw_bars(spark, folder), scratch, fan_out=fan_out)

@@ -19,7 +19,7 @@ from barmill.functions.conversions import (
     try_to_measure,
     try_to_price,
 )
-from barmill.operators.bars import select_bars
+from barmill.operators.bars import select_bars, union_bars
 from barmill.schemas import DOUBLE, RAW, TEXT, TIME, columns
 from tests import plain
 from tests.awkward_data import NUMBER_TEXTS, TIME_TEXTS
@@ -111,6 +111,11 @@ def test_clock_hours_ignore_daylight_saving_and_the_epoch(spark):
     assert_same(result, [(time, time.replace(minute=0, second=0, microsecond=0)) for time in times])
 
 
+def test_the_union_of_no_tables_is_an_empty_table(spark):
+    assert union_bars().isEmpty()
+    assert union_bars().drop("id").schema == RAW.schema
+
+
 def test_bar_columns_must_match_in_case(spark):
     with pytest.raises(ValueError, match="missing: close"):
         select_bars(frame(spark, [], RAW.schema).withColumnRenamed("close", "Close"))

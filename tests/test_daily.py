@@ -135,7 +135,7 @@ def test_a_start_without_new_archives_writes_nothing(spark, new_job, tmp_path):
 def test_rows_are_traced_and_failures_name_their_cause(spark, new_job):
     archives = downloads({"ABC.csv": csv_of(1)}, {"b.csv": b""}, {"../x.csv": b""})
     log = new_job().run(frame(spark, archives, ARCHIVES))
-    assert rows(new_job().raw.read().select("feed_id", "symbol", "loaded_at")) == [(1, "ABC", at(0))]
+    assert rows(new_job().raw.read().drop(*BAR_COLUMNS)) == [(1, "ABC", at(0))]
     problems = dict(rows(log.select("archive_id", "problem")))
     assert (problems[0], problems[1]) == (None, "b.csv: malformed")
     assert "../x.csv" in problems[2]

@@ -20,6 +20,7 @@ from barmill.schemas import (
     STAGED_PRICES,
     TRACED_RAW,
 )
+from barmill.sources.csv_files import LARGE_FILE_BYTES
 from barmill.sources.landing import Landing, discover_csv
 from barmill.tables import Mark
 from tests.support import assert_same, at, csv_of, frame, rows, values, write_dataset
@@ -78,7 +79,7 @@ def test_a_faulty_file_holds_back_its_folder_only_and_is_reported_once(landing,
 def test_a_large_file_loads_in_slices_beside_small_ones(landing, warehouse, tmp_path):
     (tmp_path / "landing/1/large.csv").write_bytes(csv_of(*range(3, 70_000)))
     (tmp_path / "landing/2/large.csv").write_bytes(csv_of(*range(69_999), "halted"))
-    assert (tmp_path / "landing/1/large.csv").stat().st_size > load.LARGE_FILE_BYTES
+    assert (tmp_path / "landing/1/large.csv").stat().st_size > LARGE_FILE_BYTES
     raw, faulty = warehouse.table("raw", TRACED_RAW), warehouse.table("faulty", load.FAULTY_FILES)
 
     assert load.load_landing(landing, raw, faulty) == 3
@@ -93,7 +94,8 @@ def test_restoring_keeps_files_that_share_a_name_and_none_escapes(spark, tmp_pat
     area = Landing(spark, tmp_path / "landing")
     area.restore(files)
     assert values(discover_csv(area.list()), "path") == ["0~a.csv", "1~a.csv"]
-    assert {path.parent for path in tmp_path.rglob("*") if path.is_file()} == {tmp_path / "landing/1"}
+    written_to = {path.parent for path in tmp_path.rglob("*") if path.is_file()}
+    assert written_to == {tmp_path / "landing/1"}
 
 
 @pytest.mark.parametrize("refresh", [curate.refresh_curated, curate.refresh_changes])
@@ -128,6 +130,19 @@ def test_refresh_queries_return_the_old_rows_after_a_failure(spark, tmp_path, ca
     assert "too large" in caplog.text
 
 
+def test_a_table_with_its_own_sequence_issues_the_ids(spark, database):
+    with database.transaction() as transaction:
+        transaction.execute(
+            """CREATE TABLE "prices" (
+                "id" INTEGER GENERATED ALWAYS AS IDENTITY (START WITH 70) PRIMARY KEY,
+                "date" TIMESTAMP, "price_usd" NUMERIC(12, 2))"""
+        )
+    curated = database.table("prices", PORTABLE_CURATED)
+    for _ in range(2):
+        curate.refresh_curated(raw_frame(spark, 1.005, 1.005), curated)
+    assert rows(curated.read()) == [(72, at(0), Decimal("1.01")), (73, at(0), Decimal("1.01"))]
+
+
 def test_refreshing_by_difference_twice_writes_once(spark, warehouse):
     curated, raw = warehouse.table("curated", CURATED), raw_frame(spark, 1.0, 1.0, None)
     curate.refresh_changes(raw, curated)
@@ -161,7 +176,8 @@ def test_merging_quarantines_bad_records_and_can_be_repeated(spark, warehouse, s
     changes = merge.upsert_bars(cells, bars, quarantine, scratch)
 
     assert rows(changes.select("datetime", "outcome")) == [(at(0), "updated"), (at(24), "inserted")]
-    assert rows(quarantine.read().select("reason", "original.datetime")) == [("bad_time", "pending")]
+    refused = quarantine.read().select("reason", "original.datetime")
+    assert rows(refused) == [("bad_time", "pending")]
     files = bars.read().inputFiles()
     assert merge.upsert_bars(cells, bars, quarantine, scratch).isEmpty()
     assert bars.read().inputFiles() == files

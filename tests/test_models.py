@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out data and on planted patterns."""
+"""The learned models, assessed on held-out data and on planted patterns."""
 
 from __future__ import annotations
 

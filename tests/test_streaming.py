@@ -36,7 +36,8 @@ def deliver(spark, tmp_path, awkward_dir, monkeypatch):
         (tmp_path / "inbox").mkdir()
         restarts = 0
         for half in range(2):
-            pq.write_table(arrow_table(records[half::2], schema), tmp_path / f"inbox/{half}.parquet")
+            delivery = arrow_table(records[half::2], schema)
+            pq.write_table(delivery, tmp_path / f"inbox/{half}.parquet")
             while True:
                 try:
                     arriving = read_inbox(spark, tmp_path / "inbox", schema)
@@ -87,7 +88,8 @@ def test_each_archive_is_appended_or_set_aside_once(deliver, warehouse, awkward_
 
 
 def test_each_file_is_appended_or_set_aside_once(deliver, warehouse, awkward_dir):
-    raw, rejected = warehouse.table("raw", RECORD_RAW), warehouse.table("bad", ingest.REJECTED_FILES)
+    raw = warehouse.table("raw", RECORD_RAW)
+    rejected = warehouse.table("rejected", ingest.REJECTED_FILES)
     deliver(partial(ingest.files_to_raw, raw=raw, rejected=rejected), "landing_files")
     assert_same(raw.read(), run_sql(awkward_dir, streams.BARS_OF_GOOD_FILES_SQL))
     assert values(rejected.read(), "file_id") == [
