@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import as_column
+from barmill.session import is_local
 
 
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to occupy every core, also on a cluster that has yet to grow to its size."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local["):
+    if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

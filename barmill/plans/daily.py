@@ -26,7 +26,7 @@ from barmill.sources.archives import (
     files_in,
 )
 from barmill.sources.csv_files import is_bar, parse_listed_bars
-from barmill.sources.landing import Landing, discover_csv, symbol_of
+from barmill.sources.landing import Landing, discover_csv, stand_in_name, symbol_of
 from barmill.storage import Location, Scratch
 from barmill.tables import Mark, Table, Warehouse
 
@@ -82,14 +82,14 @@ class DailyJob:
         Every step commits a mark along with its result. After a stop at any point, the next call
         resumes at the first step that has none.
         """
-        if self._backlog.has(Mark("unpacked", self._next_batch())):
-            self._work_off(self._next_batch())
+        if self._backlog.has(self._mark("unpacked")):
+            self._work_off_backlog()
         with Scratch(self.spark) as scratch:
             entries = unpack_new(self.spark, archives, scratch, known=self.log.read())
             if entries is None:
                 return self.log.read()
-            self._backlog.replace(entries, Mark("unpacked", self._next_batch()))
-        self._work_off(self._next_batch())
+            self._backlog.replace(entries, self._mark("unpacked"))
+        self._work_off_backlog()
         return self.log.read()
 
     def replace(self, archives: Archives) -> bool:
@@ -106,28 +106,29 @@ class DailyJob:
                 self._replace_feeds(scratch.save(entries), scratch)
         return try_refresh(self.raw, self.curated)
 
-    def _next_batch(self) -> int:
-        return self.log.last_step(self._name) + 1
+    def _mark(self, step: str) -> Mark:
+        """The mark of a step for the current backlog, which is the first that is not logged."""
+        return Mark(f"{self._name} {step}", self.log.last_step(f"{self._name} logged") + 1)
 
-    def _work_off(self, batch: int) -> None:
-        self._extract(batch)
+    def _work_off_backlog(self) -> None:
+        self._extract()
         with Scratch(self.spark) as scratch:
             # After a restart, the files are only parsed again if a step still needs them.
             runs = cache(lambda: self._parse(scratch))
-            if not self._outcomes.has(Mark("checked", batch)):
-                self._outcomes.replace(runs().outcomes(), Mark("checked", batch))
+            if not self._outcomes.has(self._mark("checked")):
+                self._outcomes.replace(runs().outcomes(), self._mark("checked"))
             outcomes, phases = with_phase(self._outcomes.read())
 
             # Of the refreshes in a phase only the last leaves a trace, so it alone is carried out.
             unrefreshed = []
             for phase in phases:
-                mark = Mark(self._name, 2 * batch + phase)
+                mark = self._mark(f"phase {phase}")
                 if not self.raw.has(mark):
                     bars = runs().bars_of(outcomes.where(F.col("phase") == phase))
                     append_bars(bars, self.raw, scratch, mark)
                 if not try_refresh(self.raw, self.curated, mark):
                     unrefreshed.append(phase)
-        self._log_runs(outcomes, unrefreshed, Mark(self._name, batch))
+        self._log_runs(outcomes, unrefreshed)
         self._backlog.clear()
         self._outcomes.clear()
 
@@ -141,9 +142,9 @@ class DailyJob:
         )
         return Runs(downloads_in(entries), scratch.save(records), scratch)
 
-    def _extract(self, batch: int) -> None:
+    def _extract(self) -> None:
         """Write the backlog's files to the folders, after noting what they held before."""
-        noted, landed = Mark("leftovers", batch), Mark("landed", batch)
+        noted, landed = self._mark("leftovers noted"), self._mark("landed")
         if not self._backlog.has(noted):
             if self.landing.root.exists():
                 self._backlog.append(self._leftovers(self._backlog.read()), noted)
@@ -166,12 +167,20 @@ class DailyJob:
             .groupBy("feed_id")
             .agg(first.alias("archive_id"))
         )
-        staying = discover_csv(self.landing.list(feeds)).join(entries, list(MEMBER), "left_anti")
+        # A file that lies under a stand-in name is overwritten by a member of its true name.
+        delivered = discover_csv(files_in(entries)).withColumnRenamed("path", "true_name")
+        names = delivered.select("feed_id", "true_name", stand_in_name("true_name").alias("path"))
+        staying = (
+            discover_csv(self.landing.list(feeds))
+            .join(names.distinct(), ["feed_id", "path"], "left")
+            .withColumn("true_name", F.coalesce("true_name", "path"))
+            .join(delivered, ["archive_id", "true_name"], "left_anti")
+        )
         return self.landing.read(staying).withColumns(
-            {"fetched_at": F.lit(None), "error": F.lit(None)}
+            {"path": F.col("true_name"), "fetched_at": F.lit(None), "error": F.lit(None)}
         )
 
-    def _log_runs(self, outcomes: DataFrame, unrefreshed: list[int], mark: Mark) -> None:
+    def _log_runs(self, outcomes: DataFrame, unrefreshed: list[int]) -> None:
         stale = F.col("phase").isin(unrefreshed)
         runs = outcomes.withColumns(
             {
@@ -179,7 +188,7 @@ class DailyJob:
                 "problem": F.when(stale, "a raw close is unstorable").otherwise(F.col("problem")),
             }
         )
-        self.log.append(with_feed_rows(runs, self.log.read()), mark)
+        self.log.append(with_feed_rows(runs, self.log.read()), self._mark("logged"))
         if failed := runs.where(F.col("status") != "ok").count():
             logger.warning("%d runs failed, listed with their archives in %s", failed, self.log)
 

@@ -140,6 +140,14 @@ WINDOW one_day AS (PARTITION BY feed_id, symbol ORDER BY epoch_us(datetime)
                     RANGE 168 * 3600000000 - 1 PRECEDING)
 """
 
+EXPONENTIAL_AVERAGES_SQL = f"""
+SELECT * EXCLUDE (history),
+       list_reduce(history, lambda average, price: (2 * price + 11 * average) / 13) AS ema_12,
+       list_reduce(history, lambda average, price: (2 * price + 25 * average) / 27) AS ema_26
+FROM (SELECT *, list(close) OVER (PARTITION BY feed_id, symbol ORDER BY datetime) AS history
+      FROM ({CLOSES_SQL}))
+"""
+
 PRICE_SPIKES_SQL = f"""
 SELECT *, median(close) OVER around AS median_close FROM ({CLOSES_SQL})
 WINDOW around AS (PARTITION BY feed_id, symbol ORDER BY datetime

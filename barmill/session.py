@@ -23,3 +23,8 @@ def get_session(
     """Return the running session, or start one. Results never depend on these settings."""
     builder = SparkSession.builder.appName("barmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

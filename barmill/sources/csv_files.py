@@ -142,14 +142,9 @@ def file_verdicts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     bar has a close which the curated table could not hold.
     """
     is_bad = (F.col("record_no") > 0) & F.col("reason").isNotNull()
-    fault = F.max(F.when(F.col("record_no") == 0, F.col("reason") == "malformed"))
+    fault = F.max(F.when(F.col("record_no") == 0, F.col("reason")))
     bad_count = F.count_if(is_bad)
-    verdict = (
-        F.when(fault, "malformed")
-        .when(~fault, "missing_column")
-        .when(bad_count > 0, "bad_records")
-        .otherwise("ok")
-    )
+    verdict = F.coalesce(fault, F.when(bad_count > 0, "bad_records").otherwise("ok"))
     return (
         records.where(~is_bar() | is_unstorable("close"))
         .groupBy(*keys)

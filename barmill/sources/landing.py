@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from itertools import accumulate
@@ -33,6 +32,15 @@ def symbol_of(path: Column | str = "path") -> Column:
     return F.left(path, F.length(path) - len(_SUFFIX))
 
 
+def stand_in_name(path: Column | str = "path") -> Column:
+    """The name under which a file is written if its folder cannot hold the true one.
+
+    That is so for overlong names, and where one name is needed for both a file and a subfolder.
+    A load picks the stand-in up exactly if it would have picked up the original.
+    """
+    return F.concat_ws("", F.lit("~"), F.sha2(path, 256), F.when(is_bar_file(path), _SUFFIX))
+
+
 def discover_csv(files: DataFrame) -> DataFrame:
     """Keep the rows of a file listing that a load picks up."""
     return files.where(is_bar_file())
@@ -77,11 +85,11 @@ class Landing:
         root = self.root
 
         def write_file(file: dict) -> Iterator[dict]:
-            _put(root / str(file[folder_by]), file["path"], file["content"])
+            _put(root / str(file[folder_by]), file["path"], file["stand_in"], file["content"])
             yield {"path": file["path"]}
 
-        files = spread(files.select(folder_by, "path", "content"))
-        written = flat_map_rows(files, write_file, columns(path=TEXT))
+        files = files.select(folder_by, "path", stand_in_name().alias("stand_in"), "content")
+        written = flat_map_rows(spread(files), write_file, columns(path=TEXT))
         written.write.format("noop").mode("append").save()
 
     def restore(self, files: DataFrame) -> None:
@@ -94,12 +102,7 @@ class Landing:
         self.write(files)
 
 
-def _put(folder: Folder, path: str, content: bytes) -> None:
-    """Write a file under its own name, or under a stand-in if the folder cannot hold that name.
-
-    That is so for overlong names, and where one name is needed for both a file and a subfolder.
-    A load picks the stand-in up exactly if it would have picked up the original.
-    """
+def _put(folder: Folder, path: str, stand_in: str, content: bytes) -> None:
     segments = path.encode().split(b"/")
     if len(path.encode()) <= _MAX_PATH_BYTES and all(map(_is_plain_name, segments)):
         try:
@@ -109,8 +112,7 @@ def _put(folder: Folder, path: str, content: bytes) -> None:
             parents = accumulate(path.split("/")[:-1], "{}/{}".format)
             if not ((folder / path).exists() or any(map(folder.has_file, parents))):
                 raise
-    suffix = _SUFFIX if len(segments) == 1 and path.endswith(_SUFFIX) else ""
-    folder.write(f"~{hashlib.sha256(path.encode()).hexdigest()}{suffix}", content)
+    folder.write(stand_in, content)
 
 
 def _is_plain_name(name: bytes) -> bool:

@@ -26,7 +26,7 @@ from barmill.tables.base import Mark, Table
 @dataclass
 class _Commit:
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     last_id: int = 0
     steps: dict[str, int] = field(default_factory=dict)
 
@@ -65,22 +65,28 @@ class ParquetTable(Table):
         return self.folder.uri
 
     def read(self) -> DataFrame:
-        return self._scan(self._head().folders)
+        return self._scan(self._head().paths)
 
     def snapshot(self, scratch: Scratch, *columns: str) -> DataFrame:
         return self.read().select(*columns)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         head = self._head()
-        self._publish(head, head.folders, rows, mark)
+        self._publish(head, head.paths, rows, mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         self._publish(self._head(), [], rows, mark)
 
     def amend(self, deleted_keys: DataFrame, rows: DataFrame) -> None:
-        head = self._head()
-        kept = self._scan(head.folders).join(deleted_keys, self.definition.key, "left_anti")
-        self._publish(head, [], kept.unionByName(self._conform(rows)), None)
+        """Only the files that hold a deleted row are rewritten."""
+        head, key = self._head(), self.definition.key
+        stored = self._scan(head.paths)
+        files, hit = set(map(_relative, stored.inputFiles())), set()
+        if files:
+            deleted = stored.select(key, "_metadata.file_path").join(deleted_keys, key, "left_semi")
+            hit = {_relative(uri) for (uri,) in deleted.select("file_path").distinct().collect()}
+        kept = self._scan(sorted(hit)).join(deleted_keys, key, "left_anti")
+        self._publish(head, sorted(files - hit), kept.unionByName(self._conform(rows)), None)
 
     def next_id(self) -> int:
         return self._head().last_id + 1
@@ -91,7 +97,7 @@ class ParquetTable(Table):
     def record(self, mark: Mark) -> None:
         """Commit a mark without any rows."""
         head = self._head()
-        self._commit(head, head.folders, head.last_id, mark)
+        self._commit(head, head.paths, head.last_id, mark)
 
     def periods_in(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall into, by first day. The calendar bounds their number."""
@@ -99,14 +105,14 @@ class ParquetTable(Table):
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The rows of some periods; no other folder is even listed."""
-        return self._scan([name for name in self._head().folders if _period_of(name) in periods])
+        return self._scan([name for name in self._head().paths if _period_of(name) in periods])
 
     def replace_periods(
         self, periods: Collection[str], rows: DataFrame, mark: Mark | None = None
     ) -> None:
         """Swap the rows of ``periods`` for ``rows``, leaving the files of other periods alone."""
         head = self._head()
-        staying = [name for name in head.folders if _period_of(name) not in periods]
+        staying = [name for name in head.paths if _period_of(name) not in periods]
         self._publish(head, staying, rows, mark)
 
     def upsert(self, saved: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
@@ -119,13 +125,13 @@ class ParquetTable(Table):
         self, max_folders: int = 16, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         """Rewrite, through ``merge``, each period that appends have scattered over many folders."""
-        counts = Counter(map(_period_of, self._head().folders))
+        counts = Counter(map(_period_of, self._head().paths))
         if scattered := {period for period in counts if counts[period] > max_folders}:
             self.replace_periods(scattered, merge(self.read_periods(scattered)))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention policy to clear away."""
-        used = {folder.partition("/")[0] for folder in self._head().folders}
+        used = {path.partition("/")[0] for path in self._head().paths}
         return sorted((self._data / name).uri for name in set(self._data.subfolders()) - used)
 
     def clear(self) -> None:
@@ -171,10 +177,10 @@ class ParquetTable(Table):
         first_day = day if unit == "day" else F.trunc(day, unit)
         return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.sql(self._no_rows())
-        uris = [(self._data / name).uri for name in folders]
+        uris = [(self._data / name).uri for name in paths]
         return self.spark.read.schema(self.definition.schema).parquet(*uris)
 
     def _no_rows(self) -> str:
@@ -189,9 +195,9 @@ class ParquetTable(Table):
             self._known = _Commit(**json.loads(self._commits.read(name)))
         return self._known
 
-    def _commit(self, head: _Commit, folders: list[str], last_id: int, mark: Mark | None) -> None:
+    def _commit(self, head: _Commit, paths: list[str], last_id: int, mark: Mark | None) -> None:
         steps = {**head.steps, mark.writer: mark.step} if mark else head.steps
-        commit = _Commit(head.number + 1, folders, last_id, steps)
+        commit = _Commit(head.number + 1, paths, last_id, steps)
         name = f"{commit.number}.json"
         if self._commits.has_file(name):
             raise RuntimeError(f"another writer changed {self} during this write")
@@ -200,10 +206,10 @@ class ParquetTable(Table):
 
     def _update_view(self) -> None:
         if self._view:
-            folders = self._head().folders
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            paths = self._head().paths
+            pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
             files = _quoted((self._data / pattern).uri)
-            rows = f"SELECT * FROM parquet.{files}" if folders else self._no_rows()
+            rows = f"SELECT * FROM parquet.{files}" if paths else self._no_rows()
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
 
@@ -226,8 +232,12 @@ class Warehouse:
         return ParquetTable(self.spark, self.folder / name, definition, view)
 
 
-def _period_of(folder: str) -> str:
-    return folder.partition("=")[2]
+def _relative(uri: str) -> str:
+    return uri.rpartition("/data/")[2]
+
+
+def _period_of(path: str) -> str:
+    return path.partition("=")[2].partition("/")[0]
 
 
 def _quoted(name: str) -> str:

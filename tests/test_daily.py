@@ -16,6 +16,7 @@ from barmill.queries import archives as queries
 from barmill.schemas import ARCHIVES, BAR_COLUMNS, KEYED_RAW, PORTABLE_CURATED, RAW
 from barmill.tables import ParquetTable
 from tests import plain
+from tests.awkward_data import GOOD_FILES
 from tests.support import (
     assert_fresh_ids,
     assert_same,
@@ -89,6 +90,13 @@ def test_archives_may_arrive_over_several_calls(spark, new_job):
         assert_state(new_job(), archives[:arrived])
 
 
+def test_awkwardly_named_leftovers_are_overwritten_in_a_later_call(spark, new_job):
+    archives = downloads(GOOD_FILES, GOOD_FILES, {}, GOOD_FILES)
+    for arrived in (1, 2, 4):
+        new_job().run(frame(spark, archives[:arrived], ARCHIVES))
+    assert_state(new_job(), archives)
+
+
 def test_a_feed_with_more_runs_than_a_block(spark, new_job, monkeypatch):
     monkeypatch.setattr(runs, "RUNS_PER_BLOCK", 4)
     archives = random_downloads(seed=2, size=80)

@@ -54,6 +54,7 @@ SUMMED = [
     (series.hourly_returns, series.HOURLY_RETURNS_SQL),
     (series.daily_volatility, series.DAILY_VOLATILITY_SQL),
     (series.moving_average, series.MOVING_AVERAGES_SQL),
+    (series.exponential_averages, series.EXPONENTIAL_AVERAGES_SQL),
     (series.price_spikes, series.PRICE_SPIKES_SQL),
     (market.consolidated_prices, market.CONSOLIDATED_PRICES_SQL),
     (market.market_beta, market.MARKET_BETA_SQL),

@@ -95,6 +95,16 @@ def test_a_reader_keeps_its_version_through_a_replacement(spark, warehouse):
     assert len(table.unused_folders()) == 1
 
 
+def test_amending_leaves_the_files_without_deleted_rows(spark, warehouse):
+    table = warehouse.table("curated", PORTABLE_CURATED)
+    table.append(prices(spark, *range(30)).repartition(3))
+    before = set(table.read().inputFiles())
+    table.amend(prices(spark, 7).select("id"), prices(spark, 30))
+    assert values(table.read(), "id") == [n for n in range(31) if n != 7]
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert table.unused_folders() == []
+
+
 def test_an_audit_can_refuse_a_write(spark, tmp_path):
     def require_times(written):
         if not written.where("datetime IS NULL").isEmpty():
