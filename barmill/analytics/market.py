@@ -11,6 +11,7 @@ from barmill.operators.keys import assign_ids
 from barmill.operators.versions import has_close, sound_bars
 from barmill.operators.windows import hours_earlier, with_group_totals, with_neighbours
 from barmill.schemas import SERIES
+from barmill.storage import Scratch
 
 _QUOTE = ["symbol", "datetime"]
 
@@ -43,7 +44,9 @@ def top_movers(raw: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def consolidated_prices(raw: DataFrame, max_feeds_in_memory: int = 10_000) -> DataFrame:
+def consolidated_prices(
+    raw: DataFrame, scratch: Scratch, max_feeds_in_memory: int = 10_000
+) -> DataFrame:
     """All feeds' quotes of a symbol at one time: their exact median, range and weighted mean.
 
     A median aggregate holds its group in memory, and a group has one bar per feed. With more than
@@ -62,7 +65,7 @@ def consolidated_prices(raw: DataFrame, max_feeds_in_memory: int = 10_000) -> Da
     if raw.select("feed_id").distinct().count() <= max_feeds_in_memory:
         return bars.groupBy(*_QUOTE).agg(count, F.median("close").alias("median_close"), *spread)
 
-    ranked = assign_ids(bars, [*_QUOTE, "close"], into="rank")
+    ranked = assign_ids(bars, [*_QUOTE, "close"], scratch, into="rank")
     ends = F.min("rank") + F.max("rank")
     middle_ranks = F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1))
     return (

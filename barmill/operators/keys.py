@@ -52,11 +52,7 @@ def number_rows(stored: DataFrame, start: int = 1, into: str = "id") -> DataFram
 
 
 def assign_ids(
-    rows: DataFrame,
-    order_by: Sequence[str],
-    start: int = 1,
-    into: str = "id",
-    scratch: Scratch | None = None,
+    rows: DataFrame, order_by: Sequence[str], scratch: Scratch, start: int = 1, into: str = "id"
 ) -> DataFrame:
     """Add consecutive ids that follow ``order_by``, whatever the order or split of the input.
 
@@ -68,7 +64,7 @@ def assign_ids(
         .orderBy(*order_by, "_origin")
         .drop("_origin")
     )
-    return number_rows((scratch or Scratch(rows.sparkSession)).save(ordered), start, into)
+    return number_rows(scratch.save(ordered), start, into)
 
 
 def check_key(rows: DataFrame, key: str = "id", batch: str | None = None) -> DataFrame:

@@ -94,7 +94,7 @@ def _old_and_new(
 ) -> DataFrame:
     """Per snapshot and key, the greatest ``state`` in the snapshot before and in this one."""
     numbered = assign_ids(
-        snapshots.select(*DOWNLOAD), ["feed_id", *DOWNLOAD_ORDER], into="number", scratch=scratch
+        snapshots.select(*DOWNLOAD), ["feed_id", *DOWNLOAD_ORDER], scratch, into="number"
     )
     successors = numbered.select(
         "feed_id", (F.col("number") - 1).alias("number"), F.col("archive_id").alias("successor")

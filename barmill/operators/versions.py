@@ -1,4 +1,4 @@
-"""Making sense of a raw table in which every reload repeats or restates bars.
+"""Finding the current version of each bar in a raw table that reloads have swollen.
 
 A bar is one ``feed_id``, ``symbol`` and ``datetime``. Rows are compared as structs, which order
 null below and NaN above every number and treat each of the two as equal to itself. Every operator
@@ -7,16 +7,14 @@ starts with an aggregate, so the copies of a bar merge before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.numbers import all_of, is_finite, is_positive, sum_of
-from barmill.operators.windows import accumulate, time_block
-from barmill.schemas import BAR_KEY, MEASURES, PRICES, SERIES
+from barmill.functions.numbers import all_of, is_finite, is_positive
+from barmill.schemas import BAR_KEY, MEASURES, PRICES
 
 # Among the rows of one load, the greatest in this order counts.
 TIE_BREAK = ("close", "open", "high", "low", "volume")
-_LOAD = ["feed_id", "loaded_at"]
 
 
 def is_dated() -> Column:
@@ -53,68 +51,3 @@ def closes(raw: DataFrame) -> DataFrame:
     """The newest finite, positive ``close`` of each bar."""
     newest = F.max(F.struct("loaded_at", "close"))
     return raw.where(has_close()).groupBy(*BAR_KEY).agg(newest["close"].alias("close"))
-
-
-def bar_history(raw: DataFrame) -> DataFrame:
-    """Every version of each bar, with the span of loads in which it was current.
-
-    The window sees one row per load of a single bar, however often that load repeats it.
-    """
-    loads = Window.partitionBy(*BAR_KEY).orderBy("loaded_at")
-    return (
-        raw.where(is_dated())
-        .groupBy(*BAR_KEY, "loaded_at")
-        .agg(F.max(F.struct(*TIE_BREAK)).alias("row"))
-        .withColumn("before", F.lag("row").over(loads))
-        .where(~F.col("row").eqNullSafe(F.col("before")))
-        .select(
-            *BAR_KEY,
-            F.row_number().over(loads).alias("version_no"),
-            *[f"row.{name}" for name in MEASURES],
-            F.col("loaded_at").alias("valid_from"),
-            F.lead("loaded_at").over(loads).alias("valid_to"),
-        )
-    )
-
-
-def load_audit(raw: DataFrame) -> DataFrame:
-    """Per load, how many rows were undated, repeated, restated, late or new.
-
-    No row is compared with its predecessors. Aggregates find the load that first brought each set
-    of values; only those rows are classed further, and all other dated rows are repeats.
-    """
-    dated, loaded_at = raw.where(is_dated()), F.col("loaded_at")
-    reached = accumulate(
-        dated.groupBy(*SERIES, loaded_at).agg(F.max("datetime").alias("newest")),
-        "max",
-        "newest",
-        "reached",
-        keys=SERIES,
-        order="loaded_at",
-        block=time_block(loaded_at),
-        include_own=False,
-    )
-    kind = (
-        F.when(loaded_at > F.col("bar_first_loaded_at"), "restated_rows")
-        .when(F.col("datetime") < F.col("reached"), "late_rows")
-        .otherwise("new_rows")
-    )
-    kinds = ["restated_rows", "late_rows", "new_rows"]
-    novelties = (
-        dated.groupBy(*BAR_KEY, *MEASURES, loaded_at)
-        .count()
-        .groupBy(*BAR_KEY, *MEASURES)
-        .agg(F.min_by("count", loaded_at).alias("rows"), F.min(loaded_at).alias("loaded_at"))
-        .withColumn("bar_first_loaded_at", F.min(loaded_at).over(Window.partitionBy(*BAR_KEY)))
-        .join(reached, [*SERIES, "loaded_at"])
-        .groupBy(*_LOAD)
-        .agg(*[F.sum(F.when(kind == name, F.col("rows"))).alias(name) for name in kinds])
-    )
-    repeated = F.col("row_count") - sum_of(map(F.col, ["undated_rows", *kinds]))
-    return (
-        raw.groupBy(*_LOAD)
-        .agg(F.count("*").alias("row_count"), F.count_if(~is_dated()).alias("undated_rows"))
-        .join(novelties, _LOAD, "left")
-        .fillna(0, kinds)
-        .select(*_LOAD, "row_count", "undated_rows", repeated.alias("repeated_rows"), *kinds)
-    )

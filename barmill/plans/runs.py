@@ -43,7 +43,7 @@ class Runs:
     def __init__(self, downloads: DataFrame, records: DataFrame, scratch: Scratch):
         self._records = records
         order = ["feed_id", *DOWNLOAD_ORDER]
-        self._runs = assign_ids(downloads, order, into="run_no", scratch=scratch)
+        self._runs = assign_ids(downloads, order, scratch, into="run_no")
         self._files = scratch.save(self._with_run_range(file_verdicts(records, MEMBER)))
         self._folders = expand_range(self._files, "first_run", "last_run", "run_no")
 

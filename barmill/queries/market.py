@@ -18,7 +18,7 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per symbol and time from all feeds' quotes, and how far they disagree."""
-    return market.consolidated_prices(raw_bars(spark, data_dir))
+    return market.consolidated_prices(raw_bars(spark, data_dir), Scratch(spark))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

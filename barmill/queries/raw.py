@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of
-from barmill.operators import bars, keys, quality, versions
+from barmill.operators import bars, history, keys, quality, versions
 from barmill.plans import merge
 from barmill.queries.cells import CONVERTED_COLUMNS_SQL
 from barmill.queries.dataset import for_measures, new_warehouse, raw_bars, read_table
@@ -28,7 +28,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars, numbered in order of their values from where the keyed table's ids end."""
     (last_id,) = read_table(spark, data_dir, "keyed_bars").agg(F.max("id")).first()
     rows = select_bars(spark, data_dir)
-    return keys.assign_ids(rows, rows.columns, start=(last_id or 0) + 1)
+    return keys.assign_ids(rows, rows.columns, Scratch(spark), start=(last_id or 0) + 1)
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each bar, with the period in which it was current."""
-    return versions.bar_history(raw_bars(spark, data_dir))
+    return history.bar_history(raw_bars(spark, data_dir), Scratch(spark))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load really added: new, late, restated or merely repeated bars."""
-    return versions.load_audit(raw_bars(spark, data_dir))
+    return history.load_audit(raw_bars(spark, data_dir), Scratch(spark))
 
 
 def partition_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from barmill.analytics.market import consolidated_prices
 from barmill.analytics.similarity import similar_days
 from barmill.analytics.smoothing import exponential_averages
 from barmill.functions.clock import hour_start
+from barmill.operators.history import bar_history
 from barmill.operators.quality import approx_distinct_bars
 from barmill.operators.versions import closes
 from barmill.queries import market, raw, series
@@ -55,11 +56,16 @@ def test_exponential_averages_remember_the_whole_history(spark):
     assert_same(result, recurrence(rows(given), [2, 26, 5000]), tolerance=1e-11)
 
 
-def test_the_sorted_median_equals_the_one_in_memory(spark, data_dir):
-    result = consolidated_prices(raw_bars(spark, data_dir), max_feeds_in_memory=1)
+def test_the_sorted_median_equals_the_one_in_memory(spark, data_dir, scratch):
+    result = consolidated_prices(raw_bars(spark, data_dir), scratch, max_feeds_in_memory=1)
     assert_same(result, run_sql(data_dir, market.CONSOLIDATED_PRICES_SQL), tolerance=1e-12)
 
 
+def test_the_sorted_history_equals_the_windowed_one(spark, data_dir, scratch):
+    result = bar_history(raw_bars(spark, data_dir), scratch, max_loads_per_task=1)
+    assert_same(result, run_sql(data_dir, raw.BAR_HISTORY_SQL))
+
+
 def test_correlations_do_not_depend_on_the_tiles(spark, data_dir):
     result = return_correlations(closes(raw_bars(spark, data_dir)), tile_size=3)
     assert_same(result, run_sql(data_dir, market.RETURN_CORRELATIONS_SQL), tolerance=1e-9)

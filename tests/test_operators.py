@@ -34,7 +34,7 @@ def test_only_stored_rows_can_be_numbered(spark):
 def test_a_huge_group_of_equal_rows_is_numbered_by_many_tasks(spark, scratch):
     given = spark.range(0, 9000, 1, 16).select(F.greatest(F.col("id"), F.lit(8000)).alias("value"))
     with configured(spark, {**UNMERGED_PARTITIONS, "spark.sql.files.maxRecordsPerFile": "90"}):
-        numbered = assign_ids(given, ["value"], start=7, scratch=scratch)
+        numbered = assign_ids(given, ["value"], scratch, start=7)
     assert rows(numbered) == list(enumerate(values(given, "value"), start=7))
     assert len({name.rpartition("/")[2][:10] for name in numbered.inputFiles()}) == 8
 
