@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -184,6 +185,21 @@ def test_a_split_read_gives_every_row_once(spark, database, connections):
     assert result.select(F.spark_partition_id()).distinct().count() == connections
 
 
+def test_stored_times_do_not_depend_on_the_zone_of_the_jvm(spark, database):
+    zones, raw = spark._jvm.java.util.TimeZone, database.table("raw", RAW)
+    given = bars(spark, at(26.5), *[datetime(2024, 11, 3, hour, 30, 0, 120) for hour in range(8)])
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        raw.append(given)
+        assert_same(raw.read(), given)
+        with database.transaction() as transaction:
+            newest = transaction.value('SELECT MAX("datetime") FROM "raw"')
+    finally:
+        zones.setDefault(before)
+    assert newest == "2024-11-03 07:30:00.00012"
+
+
 def test_settings_do_not_show_credentials(database):
     # This password is made up for the test.
     assert "sesame" not in repr(replace(database, properties={"password": "sesame"}))
