@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import all_of, is_finite
 from barmill.operators.components import connected_components
+from barmill.operators.joins import look_up
 from barmill.operators.versions import is_dated
 from barmill.operators.windows import with_group_totals
 from barmill.schemas import MEASURES, SERIES
@@ -52,7 +53,7 @@ def _shared_bars(rows: DataFrame, scratch: Scratch) -> DataFrame:
         .agg((F.min(F.struct(*SERIES)) < F.max(F.struct(*SERIES))).alias("is_shared"))
         .where("is_shared")
     )
-    return scratch.save(rows.join(shared, _BAR, "left_semi").select(*SERIES, *_BAR).distinct())
+    return scratch.save(rows.select(*SERIES, *_BAR).distinct().join(shared, _BAR, "left_semi"))
 
 
 def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: int) -> DataFrame:
@@ -68,7 +69,7 @@ def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: in
             .agg(F.count("*").alias("bars"), is_pivot.alias("is_pivot"))
             .where(F.col("bars") >= min_shared)
         )
-        holdings = holdings.join(contenders, "series")
+        holdings = look_up(holdings, contenders, ["series"], salt_by=["datetime"])
         links = _links_of_pivots(holdings, min_shared)
         roots = connected_components(links if roots is None else links.union(roots), scratch)
         if contenders.where(~F.col("is_pivot")).count() < 2:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import all_of, sum_of
 from barmill.models.moments import linear, moments
+from barmill.operators.joins import look_up
 from barmill.operators.versions import is_sound
 from barmill.operators.windows import hours_earlier, with_neighbours
 from barmill.schemas import BAR_KEY, PRICES, SERIES
@@ -97,7 +98,7 @@ def _relative_to_series(described: DataFrame, scratch: Scratch) -> DataFrame:
     def evened(name: str) -> Column:
         return F.signum(name) * F.sqrt(F.abs(scaled(name)))
 
-    return described.join(typical, list(SERIES)).select(
+    return look_up(described, typical, SERIES, salt_by=["datetime"]).select(
         *BAR_KEY,
         *[scaled(name).alias(name) for name in ("body", "price_level")],
         *[evened(name).alias(name) for name in ("upper_wick", "lower_wick")],

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.operators.joins import look_up
 from barmill.operators.keys import assign_ids
 from barmill.operators.versions import TIE_BREAK, is_dated
 from barmill.operators.windows import accumulate, time_block, with_group_totals
@@ -57,9 +58,9 @@ def load_audit(raw: DataFrame, scratch: Scratch) -> DataFrame:
         include_own=False,
     )
     late = F.when(F.col("datetime") < F.col("reached"), F.col("rows"))
+    first_bars = _first_load(first_values, *BAR_KEY)
     bar_counts = (
-        _first_load(first_values, *BAR_KEY)
-        .join(reached, [*SERIES, "loaded_at"])
+        look_up(first_bars, scratch.save(reached), [*SERIES, "loaded_at"], salt_by=["datetime"])
         .groupBy(*_LOAD)
         .agg(F.sum("rows").alias("first_bars"), F.sum(late).alias("late"))
     )

@@ -1,13 +1,18 @@
-"""Spreading work over tasks where a few small rows stand for much of it."""
+"""Spreading work over tasks where one key, or a few small rows, stand for much of it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import as_column
+from barmill.operators.evaluation import never_null
 from barmill.session import is_local
 
+SALTS = 4096
+
 
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to occupy every core, also on a cluster that has yet to grow to its size."""
@@ -28,6 +33,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return deal(rows) if len(rows.inputFiles()) < task_count(rows) else rows
 
 
+def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
+    """A number that splits a hot key. It comes from the row, so a retried task draws the same."""
+    return never_null(F.pmod(F.xxhash64(*columns), salts))
+
+
 def expand_range(
     rows: DataFrame, first: Column | str, last: Column | str, into: str, piece: int = 65_536
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barmill.functions.clock import HOUR_MICROS, epoch_micros, floor_div, hour_number
 from barmill.functions.numbers import as_column
 from barmill.operators.evaluation import never_null
+from barmill.operators.partitioning import SALTS, salt
 from barmill.schemas import SERIES
 
 BLOCK_HOURS = 1024
@@ -116,14 +117,14 @@ def with_group_totals(
     totals: Mapping[str, tuple[Fold, Column | str]],
     *,
     salt_by: Sequence[str],
-    salts: int = 4096,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Add to each row the minimum, maximum or sum over all rows of its key, which is not null.
 
     Rows are totalled and joined back per key and salt, the hash of ``salt_by``. Only those partial
     totals meet in one task, and they are never more than ``salts``.
     """
-    salted = rows.withColumn("_salt", never_null(F.pmod(F.xxhash64(*salt_by), salts)))
+    salted = rows.withColumn("_salt", salt(salt_by, salts))
     group = Window.partitionBy(*keys)
     aggregates = {name: _FOLDS[fold][0] for name, (fold, _) in totals.items()}
     per_salt = (

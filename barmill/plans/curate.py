@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import close_prices
+from barmill.operators.joins import look_up
 from barmill.operators.partitioning import expand_range
 from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import logger, report
@@ -91,7 +92,8 @@ def append_checked_batches(staged: DataFrame, curated: Table, refused: Table) ->
             .groupBy("batch_id")
             .agg(F.sum("count").alias("offending_rows"), F.min("key.id").alias("first_bad_id"))
         )
-        curated.append(staged.join(offenders, "batch_id", "left_anti"))
+        accepted = look_up(staged, offenders, ["batch_id"], "left_anti", salt_by=["id", "date"])
+        curated.append(accepted)
         report(offenders, "batches were refused", refused)
 
 

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.operators.joins import look_up
 from barmill.operators.partitioning import spread
 from barmill.operators.snapshots import archive_verdicts, parse_entries
 from barmill.plans.curate import try_refresh
@@ -215,5 +216,5 @@ class DailyJob:
             .join(winners, "archive_id", "left_semi")
             .withColumns({"symbol": symbol_of("path"), "loaded_at": F.col("fetched_at")})
         )
-        kept = old.join(winners, "feed_id", "left_anti")
+        kept = look_up(old, winners, ["feed_id"], "left_anti", salt_by=["symbol", "datetime"])
         self.raw.replace(kept.unionByName(new.select(*old.columns)))

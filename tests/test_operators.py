@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import floor_div
+from barmill.operators import joins
 from barmill.operators.components import connected_components
 from barmill.operators.keys import assign_ids, check_key, number_rows, summarize_key
 from barmill.operators.partitioning import expand_range
 from barmill.operators.windows import accumulate, with_group_totals
 from barmill.schemas import LONG, columns
-from tests.support import assert_same, configured, frame, rows, values
+from tests.support import assert_same, configured, frame, plan_of, rows, values
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -79,6 +80,17 @@ def test_group_totals_cover_all_salts(spark):
     assert rows(result) == [(0, 0, 1, 0), (1, 1, 1, 1), *[(n, 2, 98, 99) for n in range(2, 100)]]
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, is_salted", [(2, False), (1, True)])
+def test_a_look_up_is_salted_when_too_large_to_broadcast(spark, monkeypatch, how, limit, is_salted):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    given = spark.range(100).withColumn("key", F.least("id", F.lit(2)))
+    per_key = frame(spark, [(2, 20), (3, 30)], columns(key=LONG, value=LONG))
+    result = joins.look_up(given, per_key, ["key"], how, salt_by=["id"])
+    assert ("_salt" in plan_of(result)) == is_salted
+    assert_same(result, given.join(per_key, "key", how))
+
+
 def test_a_long_range_is_expanded_by_many_tasks(spark):
     given = frame(spark, [(1, 1000), (5, 5), (3, 2)], columns(first=LONG, last=LONG))
     result = expand_range(given, "first", "last", "number", piece=30)
