@@ -19,9 +19,9 @@ from barmill.operators.windows import (
     accumulate,
     hours_earlier,
     time_block,
-    trailing,
     with_group_totals,
     with_neighbours,
+    with_trailing_totals,
 )
 from barmill.schemas import BAR_KEY, SERIES
 
@@ -153,18 +153,22 @@ def daily_volatility(closes: DataFrame) -> DataFrame:
 
 def moving_averages(closes: DataFrame, short: int = 24, long: int = 168) -> DataFrame:
     """The mean close over two trailing spans of hours, and the count and range of the shorter."""
-
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        recent = trailing(window, short)
-        return {
-            f"bars_{short}h": F.count("*").over(recent),
-            f"mean_{short}h": F.avg("close").over(recent),
-            f"min_{short}h": F.min("close").over(recent),
-            f"max_{short}h": F.max("close").over(recent),
-            f"mean_{long}h": F.avg("close").over(trailing(window, long)),
-        }
-
-    return with_neighbours(closes, averages, max(short, long)).drop("close")
+    one = F.lit(1)
+    recent = {
+        "count": ("sum", one),
+        "sum": ("sum", "close"),
+        "min": ("min", "close"),
+        "max": ("max", "close"),
+    }
+    longer = {"long_count": ("sum", one), "long_sum": ("sum", "close")}
+    return with_trailing_totals(with_trailing_totals(closes, long, longer), short, recent).select(
+        *BAR_KEY,
+        F.col("count").alias(f"bars_{short}h"),
+        (F.col("sum") / F.col("count")).alias(f"mean_{short}h"),
+        F.col("min").alias(f"min_{short}h"),
+        F.col("max").alias(f"max_{short}h"),
+        (F.col("long_sum") / F.col("long_count")).alias(f"mean_{long}h"),
+    )
 
 
 def price_spikes(

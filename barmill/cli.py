@@ -1,6 +1,6 @@
-"""Run the batch jobs, or any query, from a shell or a scheduler.
+"""Run the jobs, or any query, from a shell or a scheduler.
 
-The exit status is 1 if the job set something aside or could not refresh the curated table.
+The exit status is 1 if a batch job set something aside or could not refresh the curated table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from barmill.session import get_session
 from barmill.sources.downloads import Downloads
 from barmill.sources.landing import Landing
 from barmill.storage import Scratch
+from barmill.streaming.jobs import STREAM_JOBS
 from barmill.tables import Database, Store, Table, Warehouse
 
 RAW_FORMS = {"traced": TRACED_RAW, "plain": RAW, "keyed": KEYED_RAW}
@@ -93,6 +94,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Keep warehouse tables up to date from the Parquet files that arrive in a folder."""
+    warehouse = Warehouse(spark, options.warehouse)
+    STREAM_JOBS[options.name].start(options.inbox, warehouse, options.every).awaitTermination()
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a query over a folder of input tables."""
     result = all_queries()[options.name](spark, options.data_dir)
@@ -158,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, warehouse, tables).add_argument(
         "--changes-only", action="store_true", help="let unchanged rows keep their ids"
     )
+    stream = add(_stream, warehouse)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder in which the input arrives")
+    stream.add_argument("--every", help='such as "1 minute"; else it stops when it has caught up')
     query = add(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.analytics.series import BAD_TICK
-from barmill.functions.clock import hour_number, hour_start, hours
+from barmill.functions.clock import HOUR_MICROS, hour_number, hour_start, hours
 from barmill.operators.windows import hours_earlier, time_block, with_group_totals, with_neighbours
 from barmill.schemas import BAR_KEY, SERIES
 
@@ -21,6 +21,8 @@ _MIN_RETURNS = 24
 # An estimate counts once it lies this many standard errors from zero.
 _EVIDENCE = 3.0
 _MAX_MOMENTUM = 0.9
+# Volatility comes in spells, so the last day says more about the next than the whole history does.
+_LAST_DAY_WEIGHT = 0.7
 # The last close is checked against this many, so that a bad tick does not start the forecast.
 _ANCHOR_BARS = 5
 
@@ -33,23 +35,24 @@ def fit_close_models(closes: DataFrame) -> DataFrame:
 
     def returns(window: WindowSpec) -> dict[str, Column]:
         one, two = hours_earlier("level", window, 1), hours_earlier("level", window, 2)
-        return {"now": _clean(F.col("level") - one), "before": _clean(one - two)}
+        now, last_day = _clean(F.col("level") - one), window.rangeBetween(-23 * HOUR_MICROS, 0)
+        return {"now": now, "before": _clean(one - two), "lately": F.variance(now).over(last_day)}
 
     levels = closes.select(*BAR_KEY, F.ln("close").alias("level"))
     count, pairs, spread = F.count("now"), F.regr_count("now", "before"), F.stddev("now")
     momentum = _shrunk(F.regr_slope("now", "before"), F.try_divide(F.lit(1), F.sqrt(pairs)), pairs)
+    momentum = F.least(F.greatest(momentum, F.lit(-_MAX_MOMENTUM)), F.lit(_MAX_MOMENTUM))
+    lately = F.coalesce(F.max_by("lately", "datetime"), spread**2)
+    variance = _LAST_DAY_WEIGHT * lately + (1 - _LAST_DAY_WEIGHT) * spread**2
     return (
-        with_neighbours(levels, returns, 2)
+        with_neighbours(levels, returns, 24)
         .groupBy(*SERIES)
         .agg(
             count.alias("return_count"),
             _shrunk(F.avg("now"), F.try_divide(spread, F.sqrt(count)), count).alias("drift"),
-            F.least(F.greatest(momentum, F.lit(-_MAX_MOMENTUM)), F.lit(_MAX_MOMENTUM)).alias(
-                "momentum"
-            ),
-            spread.alias("noise"),
+            momentum.alias("momentum"),
+            F.sqrt(variance * (1 - momentum**2)).alias("noise"),
         )
-        .withColumn("noise", F.col("noise") * F.sqrt(1 - F.col("momentum") ** 2))
     )
 
 

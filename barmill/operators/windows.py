@@ -1,8 +1,9 @@
 """Window computations that never put all rows of one key into one task.
 
-All of them cut a key's rows into blocks. :func:`with_neighbours` serves windows of limited reach by
-copying the rows near an edge into the next block. :func:`accumulate` serves running values by
-passing one summary per block along the key, and :func:`with_group_totals` serves whole groups.
+All of them cut a key's rows into blocks. :func:`with_neighbours` and :func:`with_trailing_totals`
+serve windows of limited reach by copying rows into the next block. :func:`accumulate` serves
+running values by passing one summary per block along the key, and :func:`with_group_totals` serves
+whole groups.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from barmill.schemas import SERIES
 BLOCK_HOURS = 1024
 
 Fold = Literal["min", "max", "sum"]
+# Columns to add, each with its fold and the value to fold.
+Totals = Mapping[str, tuple[Fold, Column | str]]
 
 # For each fold: its aggregate, and how two partial results combine when either may be null.
 _FOLDS = {
@@ -67,9 +70,31 @@ def hours_earlier(value: Column | str, window: WindowSpec, count: int = 1) -> Co
     return F.max(value).over(window.rangeBetween(-count * HOUR_MICROS, -count * HOUR_MICROS))
 
 
-def trailing(window: WindowSpec, count: int) -> WindowSpec:
-    """Within :func:`with_neighbours`: the last ``count`` hours, ending with the row itself."""
-    return window.rangeBetween(1 - count * HOUR_MICROS, Window.currentRow)
+def with_trailing_totals(bars: DataFrame, hours: int, totals: Totals) -> DataFrame:
+    """Add totals over each series' last ``hours``, which end with the bar itself.
+
+    With blocks as long as the window, a window is the tail of one block and the head of the next.
+    Both are running totals. So a bar costs the same however many its window holds, where a sliding
+    frame would add them all up again, and nothing is subtracted that could cost precision.
+    """
+    length, at, is_own = hours * HOUR_MICROS, epoch_micros("datetime"), F.col("_shift") == 0
+    block, so_far = Window.partitionBy(*SERIES, "_block"), (Window.unboundedPreceding, 0)
+    tail = block.orderBy(F.desc("_offset"), "_shift").rowsBetween(*so_far)
+    head = block.orderBy("_offset").rowsBetween(*so_far)
+    tails, wholes = {}, {}
+    for name, (fold, value) in totals.items():
+        aggregate, combine = _FOLDS[fold]
+        tails[name] = aggregate(F.when(~is_own, as_column(value))).over(tail)
+        wholes[name] = combine(F.col(name), aggregate(value).over(head))
+    return (
+        bars.withColumns({"_block": floor_div(at, length), "_offset": F.pmod(at, length)})
+        .withColumn("_shift", F.explode(F.lit([0, 1])))
+        .withColumn("_block", F.col("_block") + F.col("_shift"))
+        .withColumns(tails)
+        .where(is_own)
+        .withColumns(wholes)
+        .select(*bars.columns, *totals)
+    )
 
 
 def accumulate(
@@ -114,7 +139,7 @@ def accumulate(
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    totals: Mapping[str, tuple[Fold, Column | str]],
+    totals: Totals,
     *,
     salt_by: Sequence[str],
     salts: int = SALTS,

@@ -2,71 +2,44 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.plans.extract import REJECTED_ARCHIVES
-from barmill.plans.load import RECORD_RAW
 from barmill.queries.dataset import new_warehouse, raw_bars, read_table
 from barmill.queries.landing import PARSED_FILES_SQL
 from barmill.queries.series import ROLLED_UP_COLUMNS_SQL, SOUND_BARS_SQL
-from barmill.schemas import TRACED_RAW
 from barmill.storage import work_folder
-from barmill.streaming import bars, ingest
-from barmill.streaming.runner import replay
+from barmill.streaming.jobs import STREAM_JOBS
 
 
 def stream_archives_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after every good archive has been appended to it once."""
-    warehouse = new_warehouse(spark)
-    curated = warehouse.table("curated", ingest.ARCHIVE_CURATED)
-    job = partial(
-        ingest.archives_to_curated,
-        raw=warehouse.table("raw", TRACED_RAW),
-        curated=curated,
-        rejected=warehouse.table("rejected_archives", REJECTED_ARCHIVES),
-    )
-    archives = read_table(spark, data_dir, "snapshot_archives")
-    replay(archives, "fetched_at", job, work_folder(spark, "stream"))
-    return curated.read()
+    return _streamed(read_table(spark, data_dir, "snapshot_archives"), "archives", "curated")
 
 
 def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every good landing file has been appended to it once."""
-    warehouse = new_warehouse(spark)
-    raw = warehouse.table("raw", RECORD_RAW)
-    rejected = warehouse.table("rejected_files", ingest.REJECTED_FILES)
-    job = partial(ingest.files_to_raw, raw=raw, rejected=rejected)
-    files = read_table(spark, data_dir, "landing_files")
-    replay(files, "modified_at", job, work_folder(spark, "stream"))
-    return raw.read()
+    return _streamed(read_table(spark, data_dir, "landing_files"), "files", "raw")
 
 
 def stream_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different version of each bar, once."""
-    distinct = new_warehouse(spark).table("distinct_bars", bars.DISTINCT_BARS)
-    job = partial(bars.keep_distinct_bars, bars=distinct)
-    replay(raw_bars(spark, data_dir), "loaded_at", job, work_folder(spark, "stream"))
-    return distinct.read()
+    return _streamed(raw_bars(spark, data_dir), "distinct_bars", "distinct_bars")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close of each series."""
-    prices = new_warehouse(spark).table("latest_prices", bars.LATEST_PRICES)
-    job = partial(bars.keep_latest_prices, prices=prices)
-    replay(raw_bars(spark, data_dir), "loaded_at", job, work_folder(spark, "stream"))
-    return prices.read()
+    return _streamed(raw_bars(spark, data_dir), "latest_prices", "latest_prices")
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars of each series."""
-    warehouse = new_warehouse(spark)
-    daily = warehouse.table("daily_bars", bars.DAILY_BARS)
-    hourly = warehouse.table("hourly_versions", bars.HOURLY_VERSIONS)
-    job = partial(bars.keep_daily_bars, hourly=hourly, daily=daily)
-    replay(raw_bars(spark, data_dir), "loaded_at", job, work_folder(spark, "stream"))
-    return daily.read()
+    return _streamed(raw_bars(spark, data_dir), "daily_bars", "daily_bars")
+
+
+def _streamed(history: DataFrame, job: str, table: str) -> DataFrame:
+    warehouse = new_warehouse(history.sparkSession)
+    STREAM_JOBS[job].backfill(history, work_folder(warehouse.spark, "inbox"), warehouse)
+    return warehouse.table(table).read()
 
 
 BARS_OF_GOOD_FILES_SQL = f"""{PARSED_FILES_SQL}

@@ -6,12 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barmill.functions.clock import epoch_micros
-from barmill.storage import Folder, Location
+from barmill.storage import Location
 from barmill.tables import Mark
 
 
@@ -65,27 +63,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def replay(
-    history: DataFrame,
-    arrived_at: str,
-    job: Callable[[DataFrame, Progress], StreamingQuery],
-    folder: Folder,
-    deliveries: int = 3,
-) -> None:
-    """Backfill a streaming job with a stored table, in the order in which its rows once arrived.
-
-    The table is delivered to an inbox under ``folder`` in parts of similar size. The job is started
-    for each part, resuming from its saved progress, and stops when it has caught up.
-    """
-    inbox, progress = folder / "inbox", Progress(folder / "progress")
-    arrival = F.coalesce(epoch_micros(arrived_at), F.lit(0))
-    shares = [(part + 1) / deliveries for part in range(deliveries)]
-    cuts = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    waiting = history
-    for cut in [*sorted(set(cuts[:-1])), None]:
-        due = waiting if cut is None else waiting.where(arrival < cut)
-        due.write.parquet(inbox.uri, mode="append")
-        job(read_inbox(history.sparkSession, inbox, history.schema), progress).awaitTermination()
-        waiting = history.where(arrival >= cut)

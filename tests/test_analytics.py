@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barmill.analytics.copies import copied_series_groups
 from barmill.analytics.correlations import return_correlations
 from barmill.analytics.market import consolidated_prices
+from barmill.analytics.series import moving_averages
 from barmill.analytics.similarity import similar_days
 from barmill.analytics.smoothing import exponential_averages
 from barmill.functions.clock import hour_start
@@ -56,6 +57,13 @@ def test_exponential_averages_remember_the_whole_history(spark):
     assert_same(result, recurrence(rows(given), [2, 26, 5000]), tolerance=1e-11)
 
 
+def test_a_huge_close_leaves_no_trace_in_later_moving_averages(spark):
+    given = closes(frame(spark, flat_bars("A", [1e30] + [1] * 400), TRACED_RAW.schema))
+    means = [(row[4], row[7]) for row in rows(moving_averages(given))]
+    assert [day == 1 for day, _ in means] == [hour >= 24 for hour in range(401)]
+    assert [week == 1 for _, week in means] == [hour >= 168 for hour in range(401)]
+
+
 def test_the_sorted_median_equals_the_one_in_memory(spark, data_dir, scratch):
     result = consolidated_prices(raw_bars(spark, data_dir), scratch, max_feeds_in_memory=1)
     assert_same(result, run_sql(data_dir, market.CONSOLIDATED_PRICES_SQL), tolerance=1e-12)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from barmill.cli import main
-from tests.support import csv_of, values, zip_of
+from barmill.schemas import ARCHIVES
+from tests.support import arrow_table, at, csv_of, rows, values, zip_of
 
 
 @pytest.fixture
@@ -61,6 +63,15 @@ def test_the_steps_run_alone_against_a_database(download, run, tmp_path, databas
     assert run("refresh", "warehouse", more=target) == 1
 
 
+def test_a_stream_goes_on_from_its_last_start(run, tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    for day in range(2):
+        archive = (day, 1, at(24 * day), zip_of({"A.csv": csv_of(day)}))
+        pq.write_table(arrow_table([archive], ARCHIVES), tmp_path / "inbox" / f"{day}.parquet")
+        assert run("stream", "inbox", "warehouse", more=["archives"]) == 0
+    assert rows(warehouse.table("curated").read().select("id", "price_usd")) == [(1, 0), (2, 1)]
+
+
 def test_a_query_writes_its_result(spark, run, sample_dir, tmp_path):
     assert run("query", "output", more=["check_key", f"--data-dir={sample_dir}"]) == 0
     assert spark.read.parquet(str(tmp_path / "output")).count() > 0
