@@ -99,7 +99,7 @@ def _old_and_new(
     successors = numbered.select(
         "feed_id", (F.col("number") - 1).alias("number"), F.col("archive_id").alias("successor")
     )
-    chain = numbered.join(successors, ["feed_id", "number"], "left")
+    chain = scratch.save(numbered.join(successors, ["feed_id", "number"], "left"))
     is_own = F.col("compared_in") == F.col("archive_id")
     return (
         items.select("archive_id", *keys, "state")

@@ -112,8 +112,8 @@ class DailyJob:
         return Mark(f"{self._name} {step}", self.log.last_step(f"{self._name} logged") + 1)
 
     def _work_off_backlog(self) -> None:
-        self._extract()
         with Scratch(self.spark) as scratch:
+            self._extract(scratch)
             # After a restart, the files are only parsed again if a step still needs them.
             runs = cache(lambda: self._parse(scratch))
             if not self._outcomes.has(self._mark("checked")):
@@ -143,7 +143,7 @@ class DailyJob:
         )
         return Runs(downloads_in(entries), scratch.save(records), scratch)
 
-    def _extract(self) -> None:
+    def _extract(self, scratch: Scratch) -> None:
         """Write the backlog's files to the folders, after noting what they held before."""
         noted, landed = self._mark("leftovers noted"), self._mark("landed")
         if not self._backlog.has(noted):
@@ -153,7 +153,7 @@ class DailyJob:
                 self._backlog.record(noted)
         if not self._backlog.has(landed):
             delivered = files_in(self._backlog.read()).where(F.col("fetched_at").isNotNull())
-            self.landing.write(newest_files(delivered))
+            self.landing.write(newest_files(delivered, scratch))
             self._backlog.record(landed)
 
     def _leftovers(self, entries: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def extract_archives(entries: DataFrame, landing: Landing, landed: Table, reject
     """
     with Scratch(entries.sparkSession) as scratch:
         entries = scratch.save(entries)
-        files = newest_files(files_in(entries))
+        files = newest_files(files_in(entries), scratch)
         landing.write(files)
         landed.append(files.withColumn("sha256", F.sha2("content", 256)))
         downloads = downloads_in(entries).withColumnRenamed("error", "problem")
@@ -58,8 +58,12 @@ def extract_archives(entries: DataFrame, landing: Landing, landed: Table, reject
         return report(damaged, "archives were rejected", rejected)
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """Of each name in a feed's archives, the file from the last one: all that needs writing."""
+def newest_files(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of each name in a feed's archives, the file from the last one: all that needs writing.
+
+    Unless there is a long backlog, few files are superseded, and no content is shuffled.
+    """
     last = F.max(F.struct(*DOWNLOAD_ORDER))["archive_id"]
     newest = files.groupBy("feed_id", "path").agg(last.alias("archive_id"))
-    return files.join(newest, list(MEMBER), "left_semi")
+    superseded = scratch.save(files.select(*MEMBER).join(newest, list(MEMBER), "left_anti"))
+    return files.join(superseded, list(MEMBER), "left_anti")

@@ -41,7 +41,7 @@ class Runs:
     """The runs of some ``downloads``, given the parsed ``records`` of their bar files."""
 
     def __init__(self, downloads: DataFrame, records: DataFrame, scratch: Scratch):
-        self._records = records
+        self._records, self._scratch = records, scratch
         order = ["feed_id", *DOWNLOAD_ORDER]
         self._runs = assign_ids(downloads, order, scratch, into="run_no")
         self._files = scratch.save(self._with_run_range(file_verdicts(records, MEMBER)))
@@ -72,7 +72,7 @@ class Runs:
     def bars_of(self, runs: DataFrame) -> DataFrame:
         """The rows that some successful ``runs`` append, with their feed, file and load time."""
         loads = runs.select("run_no", "feed_id", F.col("fetched_at").alias("loaded_at"))
-        copies = self._folders.select("run_no", *MEMBER).join(loads, "run_no")
+        copies = self._scratch.save(self._folders.select("run_no", *MEMBER).join(loads, "run_no"))
         bars, keys = self._records.where(is_bar()).select(*MEMBER, *BAR_COLUMNS), list(MEMBER)
         long_lived = self._files.where(F.col("last_run") - F.col("first_run") >= RUNS_PER_BLOCK)
         if not long_lived.isEmpty():
