@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the hot partitions of a join even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep streaming state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A job or a micro-batch compiles more classes than the default of 100 would keep for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs more than planning the query.
