@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of, is_whole_hour
@@ -26,6 +27,8 @@ from barmill.storage import Scratch
 
 _STEPS = 23
 _DAY = [*SERIES, "bar_day"]
+_MATCH = ["match_feed_id", "match_symbol", "match_day"]
+_PROBES = "feed_id long, symbol string, bar_day date, shape array<double>, cell int"
 _MATCHES = (
     "feed_id long, symbol string, bar_day date, "
     "match_feed_id long, match_symbol string, match_day date, cell int, distance double"
@@ -37,11 +40,19 @@ _TRAINING_DAYS_PER_CELL = 40
 _ROWS_AT_ONCE = 256
 
 
+class _Cells(NamedTuple):
+    """Per cell: its centre, its number of days, and the earliest of them as a day number."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    first_days: np.ndarray
+
+
 def day_shapes(closes: DataFrame) -> DataFrame:
     """The 23 hourly log returns, as ``shape``, of each day with all 24 hours that is not flat."""
     prices = F.col("prices")
 
-    def step(hour: int):
+    def step(hour: Column) -> Column:
         now, before = prices[hour], prices[hour - 1]
         return F.coalesce(finite_or_null(F.ln(now / before)), F.ln(now) - F.ln(before))
 
@@ -65,84 +76,87 @@ def similar_days(
     """For each series' latest full day, the nearest full days of any series on earlier dates.
 
     Distances are exact. About ``recall`` of the true nearest days are found; the others give way
-    to the next best. A task compares about ``tile_size`` searches with as many days at most.
+    to the next best. A cell with more than ``tile_size`` days or searches is split between tasks.
     """
     days = scratch.save(day_shapes(closes))
-    searches = scratch.save(
-        days.groupBy(*SERIES).agg(
-            F.max("bar_day").alias("bar_day"), F.max_by("shape", "bar_day").alias("shape")
-        )
-    )
-    search_count = searches.count()
-    if not search_count:
+    latest = [F.max("bar_day").alias("bar_day"), F.max_by("shape", "bar_day").alias("shape")]
+    searches = scratch.save(days.groupBy(*SERIES).agg(*latest))
+    if not (search_count := searches.count()):
         return _best(closes.sparkSession.createDataFrame([], _MATCHES), matches).drop("cell")
 
-    centres, indexed = _index(days, matches, scratch)
-    sizes, first_days = np.zeros(len(centres)), np.full(len(centres), np.inf)
-    extents = indexed.groupBy("cell").agg(F.count("*"), F.unix_date(F.min("bar_day")))
-    for cell, size, first_day in extents.collect():
-        sizes[cell], first_days[cell] = size, first_day
-
-    trials = searches.orderBy(F.xxhash64(*SERIES)).limit(_TRIAL_SEARCHES).toArrow()
-    ranks = _remoteness(trials, centres, first_days).argsort(axis=1).argsort(axis=1)
-    probes = max(matches, _probes_needed(trials, ranks, indexed, matches, recall))
-    demand = search_count * ((ranks < probes).sum(axis=0) + 1) / trials.num_rows
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part for batch in batches for part in _slices(batch)):
-            row, cell = _smallest(_remoteness(rows, centres, first_days), probes)
-            yield rows.take(row).append_column("cell", pa.array(cell, pa.int32()))
-
-    probed = searches.mapInArrow(probe, searches.withColumn("cell", F.lit(0)).schema)
+    cells, indexed = _build_index(days, matches, scratch)
+    probes, popularity = _calibrate(searches, cells, indexed, matches, recall)
     splits = closes.sparkSession.createDataFrame(
         pa.table(
             {
-                "cell": np.arange(len(centres), dtype="int32"),
-                "day_parts": (sizes // tile_size + 1).astype("int64"),
-                "search_parts": (demand // tile_size + 1).astype("int64"),
+                "cell": np.arange(len(cells.sizes), dtype="int32"),
+                "day_parts": cells.sizes // tile_size + 1,
+                "search_parts": (search_count * popularity).astype("int64") // tile_size + 1,
             }
         )
     )
     found = (
-        _tiled(probed, splits, "search_part", "day_part")
+        _tiled(_probe(searches, cells, probes), splits, "search_part", "day_part")
         .cogroup(_tiled(indexed, splits, "day_part", "search_part"))
-        .applyInArrow(lambda left, right: _nearest(left, right, matches), _MATCHES)
+        .applyInArrow(lambda left, right: _nearest_days(left, right, matches), _MATCHES)
     )
     return _best(found, matches).drop("cell")
 
 
-def _index(days: DataFrame, matches: int, scratch: Scratch) -> tuple[np.ndarray, DataFrame]:
-    """The cells' centres, and the days worth finding with their ``cell``."""
+def _build_index(days: DataFrame, matches: int, scratch: Scratch) -> tuple[_Cells, DataFrame]:
+    """The cells, and the days worth finding with their ``cell``."""
     day_count = days.count()
-    cells = min(_MAX_CELLS, max(2, math.isqrt(day_count)))
-    share = min(1.0, _TRAINING_DAYS_PER_CELL * cells / day_count)
+    wanted = min(_MAX_CELLS, max(2, math.isqrt(day_count)))
     points = days.withColumn("features", array_to_vector("shape"))
     # Only the row solver copes with fewer distinct points than cells.
     model = KMeans(
-        k=cells, predictionCol="cell", initMode="random", maxIter=5, solver="row", seed=1
-    ).fit(points.sample(share, seed=1))
+        k=wanted, predictionCol="cell", initMode="random", maxIter=5, solver="row", seed=1
+    ).fit(points.sample(min(1.0, _TRAINING_DAYS_PER_CELL * wanted / day_count), seed=1))
+
     # Of identical days, the earliest few serve every search as well as all of them would.
     age = F.row_number().over(Window.partitionBy("shape").orderBy("bar_day", *SERIES))
     needed = model.transform(points.withColumn("age", age).where(F.col("age") <= matches))
-    return np.array(model.clusterCenters()), scratch.save(needed.drop("age", "features"))
+    indexed = scratch.save(needed.drop("age", "features"))
 
+    centres = np.array(model.clusterCenters())
+    cells = _Cells(centres, np.zeros(len(centres), "int64"), np.full(len(centres), np.inf))
+    extents = indexed.groupBy("cell").agg(F.count("*"), F.unix_date(F.min("bar_day")))
+    for cell, size, first_day in extents.collect():
+        cells.sizes[cell], cells.first_days[cell] = size, first_day
+    return cells, indexed
 
-def _probes_needed(
-    trials: pa.Table, ranks: np.ndarray, indexed: DataFrame, matches: int, recall: float
-) -> int:
-    """How many of its nearest cells a search must visit to meet ``recall`` of its true matches."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _calibrate(
+    searches: DataFrame, cells: _Cells, indexed: DataFrame, matches: int, recall: float
+) -> tuple[int, np.ndarray]:
+    """How many cells a search must visit, and about what share of searches each cell will get."""
+    trials = searches.orderBy(F.xxhash64(*SERIES)).limit(_TRIAL_SEARCHES).toArrow()
+
+    def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _nearest(trials, pa.table(batch), matches).to_batches()
+            yield from _nearest_days(trials, pa.table(batch), matches).to_batches()
 
+    truth = _best(indexed.mapInArrow(search_exactly, _MATCHES), matches).collect()
+    ranks = _remoteness(trials, cells.centres, cells.first_days).argsort(axis=1).argsort(axis=1)
     row_of = {tuple(row.values()): n for n, row in enumerate(trials.select(SERIES).to_pylist())}
-    truth = _best(indexed.mapInArrow(search, _MATCHES), matches).select(*SERIES, "cell").collect()
-    needed = [ranks[row_of[feed_id, symbol], cell] + 1 for feed_id, symbol, cell in truth]
-    return int(np.quantile(needed, recall, method="higher")) if needed else ranks.shape[1]
+    needed = [ranks[row_of[match.feed_id, match.symbol], match.cell] + 1 for match in truth]
+    # Every visited cell has an earlier day, so as many cells as matches always fill the result.
+    probes = max(matches, int(np.quantile(needed or [ranks.shape[1]], recall, method="higher")))
+    return probes, ((ranks < probes).sum(axis=0) + 1) / trials.num_rows
+
+
+def _probe(searches: DataFrame, cells: _Cells, probes: int) -> DataFrame:
+    """Repeat each search for its nearest cells among those that hold an earlier day."""
+
+    def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, cell in _nearest(pa.table(batch), cells.centres, cells.first_days, probes):
+                yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))
+
+    return searches.mapInArrow(choose_cells, _PROBES)
 
 
-def _tiled(rows: DataFrame, splits: DataFrame, own: str, other: str):
+def _tiled(rows: DataFrame, splits: DataFrame, own: str, other: str) -> GroupedData:
     """Put each row in one part of its side of a cell, beside every part of the other side.
 
     ``splits`` has one row per cell, so at most ``_MAX_CELLS``.
@@ -157,52 +171,48 @@ def _tiled(rows: DataFrame, splits: DataFrame, own: str, other: str):
 
 
 def _best(found: DataFrame, matches: int) -> DataFrame:
-    match = ["match_feed_id", "match_symbol", "match_day"]
-    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("distance", *match))
-    ranked = found.select(*SERIES, place.alias("place"), "bar_day", *match, "distance", "cell")
+    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("distance", *_MATCH))
+    ranked = found.select(*SERIES, place.alias("place"), "bar_day", *_MATCH, "distance", "cell")
     return ranked.where(F.col("place") <= matches)
 
 
-def _nearest(searches: pa.Table, days: pa.Table, matches: int) -> pa.Table:
-    """For each search, its nearest ``days`` on earlier dates."""
-    shapes, dates = _shapes(days), _dates(days)
-    pairs = [np.empty((2, 0), dtype=int)]
-    for number, part in enumerate(_slices(searches) if days.num_rows else ()):
-        row, day = _smallest(_remoteness(part, shapes, dates), matches)
-        pairs.append([row + number * _ROWS_AT_ONCE, day])
-    row, day = np.hstack(pairs)
+def _nearest_days(searches: pa.Table, days: pa.Table, matches: int) -> pa.Table:
+    """For each search, its nearest ``days`` on earlier dates, with their exact distance."""
+    shapes = _shapes(days)
+    pairs = _nearest(searches, shapes, _dates(days), matches)
+    row, day = np.hstack([np.empty((2, 0), int), *pairs])
     return pa.table(
         {
             **{name: searches[name].take(row) for name in _DAY},
-            **{f"match_{name}": days[name].take(day) for name in SERIES},
-            "match_day": days["bar_day"].take(day),
+            **{match: days[name].take(day) for match, name in zip(_MATCH, _DAY)},
             "cell": days["cell"].take(day),
             "distance": np.linalg.norm(_shapes(searches)[row] - shapes[day], axis=1),
         }
     )
 
 
-def _remoteness(searches, points: np.ndarray, dates: np.ndarray) -> np.ndarray:
+def _nearest(
+    searches: pa.Table, points: np.ndarray, dates: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Search and point numbers that pair each search with its ``count`` nearest earlier points."""
+    if not (count := min(count, len(points))):
+        return
+    for start in range(0, searches.num_rows, _ROWS_AT_ONCE):
+        remoteness = _remoteness(searches.slice(start, _ROWS_AT_ONCE), points, dates)
+        chosen = remoteness.argpartition(count - 1, axis=1)[:, :count]
+        rows, places = np.nonzero(np.isfinite(np.take_along_axis(remoteness, chosen, axis=1)))
+        yield start + rows, chosen[rows, places]
+
+
+def _remoteness(searches: pa.Table, points: np.ndarray, dates: np.ndarray) -> np.ndarray:
     """Numbers that order ``points`` by distance from each search; infinite where not earlier."""
     distances = (points**2).sum(axis=1) - 2 * _shapes(searches) @ points.T
     return np.where(dates < _dates(searches)[:, None], distances, np.inf)
 
 
-def _smallest(distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column numbers of each row's ``count`` smallest finite entries."""
-    count = min(count, distances.shape[1])
-    columns = distances.argpartition(count - 1, axis=1)[:, :count]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(distances, columns, axis=1)))
-    return rows, columns[rows, places]
-
-
-def _slices(rows):
-    return (rows.slice(start, _ROWS_AT_ONCE) for start in range(0, rows.num_rows, _ROWS_AT_ONCE))
-
-
-def _shapes(rows) -> np.ndarray:
-    return pc.list_flatten(rows["shape"]).to_numpy().reshape(-1, _STEPS)
+def _shapes(days: pa.Table) -> np.ndarray:
+    return pc.list_flatten(days["shape"]).to_numpy().reshape(-1, _STEPS)
 
 
-def _dates(rows) -> np.ndarray:
-    return rows["bar_day"].cast(pa.int32()).to_numpy()
+def _dates(days: pa.Table) -> np.ndarray:
+    return days["bar_day"].cast(pa.int32()).to_numpy()
