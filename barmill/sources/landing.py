@@ -51,7 +51,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
-        self.root = Folder.at(spark, location)
+        self.root = Folder.at(spark, location).for_executors()
 
     def feeds(self) -> DataFrame:
         """The ``feed_id`` of every folder."""

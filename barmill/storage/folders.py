@@ -1,15 +1,16 @@
-"""Folders on the storage that an application shares with its executors."""
+"""Folders whose files are listed, read and written by their literal names."""
 
 from __future__ import annotations
 
 import os
 import posixpath
 import re
-import tempfile
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
+
+from barmill.storage.hadoop import HadoopFiles
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?")
 # Hadoop's names for file systems that Arrow knows by another name.
@@ -17,13 +18,13 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Folder:
-    """A folder that Spark reaches by ``uri``, and Python code through Arrow.
+    """A folder that Spark reaches by ``uri``, and Python code through these methods.
 
     Spark's own file sources hide empty files and names that start with ``_`` or ``.``, and read
-    brackets as patterns. This class takes every name literally. It can be sent to executors.
+    brackets as patterns. This class takes every name literally.
     """
 
-    def __init__(self, uri: str, filesystem: fs.FileSystem, path: str):
+    def __init__(self, uri: str, filesystem: fs.FileSystem | HadoopFiles, path: str):
         self.uri = uri
         self._filesystem = filesystem
         self._path = path
@@ -37,14 +38,15 @@ class Folder:
         if not _URI.fullmatch(uri):
             default = _URI.fullmatch(spark.sql("SET fs.defaultFS").first().value)
             uri = f"{default['scheme']}://{default['host'] or ''}{os.path.abspath(uri)}"
-        scheme, host, path = _URI.fullmatch(uri).groups("")
-        if scheme == "file":
-            filesystem, root = fs.LocalFileSystem(), ""
-        else:
-            filesystem, root = fs.FileSystem.from_uri(
-                f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-            )
-        return cls(uri.rstrip("/"), filesystem, root.rstrip("/") + path.rstrip("/"))
+        scheme, _, path = _URI.fullmatch(uri).groups("")
+        filesystem = fs.LocalFileSystem() if scheme == "file" else HadoopFiles(spark, uri)
+        return cls(uri.rstrip("/"), filesystem, path.rstrip("/"))
+
+    def for_executors(self) -> Folder:
+        """The same folder through Arrow's connectors, since Python workers have no JVM."""
+        scheme, host, path = _URI.fullmatch(self.uri).groups("")
+        filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+        return Folder(self.uri, filesystem, root.rstrip("/") + path)
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}", self._filesystem, f"{self._path}/{name}")
@@ -111,45 +113,3 @@ class OwnFolder(Folder):
 
 
 Location = str | os.PathLike | Folder
-
-
-def work_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir``, which outlives any executor."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="barmill-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return Folder.at(spark, shared).new_subfolder(f"{label}-")
-
-
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that checks the size of its buffer every few rows if each row is a whole file."""
-    if "content" not in rows.columns:
-        return rows.write
-    check = "parquet.page.size.row.check"
-    return rows.write.option(f"{check}.min", 1).option(f"{check}.max", 4)
-
-
-class Scratch:
-    """Intermediate results of one job, as Parquet in the shared checkpoint folder.
-
-    A saved frame is computed once, survives the loss of executors and has a true size, from which
-    Spark decides whether a join may broadcast it. Leaving a ``with`` block removes the files;
-    without one they stay, as they must when a lazy result still reads them.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._folder = work_folder(spark, "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.remove()
-
-    def save(self, rows: DataFrame) -> DataFrame:
-        uri = self._folder.new_subfolder().uri
-        parquet_writer(rows).parquet(uri)
-        return rows.sparkSession.read.schema(rows.schema).parquet(uri)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
+from barmill.schemas import RAW_BY_DAY
 from barmill.storage import Folder, Scratch, work_folder
-from barmill.tables import Database
+from barmill.tables import Database, Warehouse
+from tests.support import assert_same, at, frame
 
 
-def cluster_session(checkpoint_dir):
-    """A stand-in for a session on a cluster."""
-    return SimpleNamespace(
+def on_cluster(spark, checkpoint_dir):
+    """The session, made to look like one on a cluster."""
+    return Mock(
+        wraps=spark,
         conf={"spark.checkpoint.dir": checkpoint_dir},
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
+        sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None),
     )
 
 
@@ -26,17 +29,31 @@ def test_spark_and_python_agree_on_a_location(spark, tmp_path, prefix):
     assert (tmp_path / "a b%20é" / "table").is_dir()
 
 
+def test_tables_and_scratch_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.test.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    given = frame(spark, [(1, "A", at(0), at(0), *[1.0] * 5)], RAW_BY_DAY.schema)
+
+    with Scratch(on_cluster(spark, "viewfs://test/shared")) as scratch:
+        for _ in range(2):
+            table = Warehouse(spark, "viewfs://test/shared/warehouse").table("raw", RAW_BY_DAY)
+            table.append(scratch.save(given))
+
+    assert_same(table.read(), given.union(given))
+    assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
+
+
 def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
     (tmp_path / "another job").mkdir()
-    with Scratch(cluster_session(tmp_path.as_uri())) as scratch:
+    with Scratch(on_cluster(spark, tmp_path.as_uri())) as scratch:
         saved = scratch.save(spark.range(3))
         assert all(str(tmp_path) in name for name in saved.inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["another job"]
 
 
-def test_a_cluster_never_falls_back_on_one_machine(tmp_path):
+def test_a_cluster_never_falls_back_on_one_machine(spark, tmp_path):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        work_folder(cluster_session(None), "work")
+        work_folder(on_cluster(spark, None), "work")
     with pytest.raises(RuntimeError, match="local runs only"):
-        with Database.embedded(cluster_session(tmp_path.as_uri())):
+        with Database.embedded(on_cluster(spark, tmp_path.as_uri())):
             pass
