@@ -46,13 +46,12 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
         *_tables(spark, options),
         formats=options.time_format,
     )
-    if options.replace:
-        return job.replace(_archives(spark, options))
-
-    def failures(log: DataFrame) -> int:
-        return log.where(F.col("status") != "ok").count()
-
-    return failures(job.log.read()) == failures(job.run(_archives(spark, options)))
+    archives, before = _archives(spark, options), job.failure_count()
+    if not options.replace:
+        job.run(archives)
+    elif not job.replace(archives):
+        return False
+    return job.failure_count() == before
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:

@@ -66,6 +66,7 @@ class DailyJob:
         self.raw = raw or self.warehouse.table("raw", TRACED_RAW)
         self.curated = curated or self.warehouse.table("curated", CURATED)
         self.log = self.warehouse.table("run_log", RUN_LOG)
+        self.rejected = self.warehouse.table("rejected_archives", REJECTED_ARCHIVES)
         self._backlog = self.warehouse.table("backlog", TableDefinition(ENTRIES))
         self._outcomes = self.warehouse.table("backlog_outcomes", TableDefinition(OUTCOMES))
         # A job that starts over with a new log must not take an earlier job's marks for its own.
@@ -107,6 +108,10 @@ class DailyJob:
                 self._replace_feeds(scratch.save(entries), scratch)
         return try_refresh(self.raw, self.curated)
 
+    def failure_count(self) -> int:
+        """How many runs have failed, and how many archives a replacement has rejected, so far."""
+        return self.log.read().where(F.col("status") != "ok").count() + self.rejected.read().count()
+
     def _mark(self, step: str) -> Mark:
         """The mark of a step for the current backlog, which is the first that is not logged."""
         return Mark(f"{self._name} {step}", self.log.last_step(f"{self._name} logged") + 1)
@@ -198,8 +203,8 @@ class DailyJob:
         fresh.write(files_in(entries), folder_by="archive_id")
         records = scratch.save(parse_entries(entries, formats=self._formats))
         verdicts = scratch.save(archive_verdicts(records))
-        rejected = self.warehouse.table("rejected_archives", REJECTED_ARCHIVES)
-        report(verdicts.where(F.col("problem").isNotNull()), "archives were rejected", rejected)
+        refused = verdicts.where(F.col("problem").isNotNull())
+        report(refused, "archives were rejected", self.rejected)
 
         old = self.raw.read()
         winners = scratch.save(

@@ -45,6 +45,15 @@ def test_each_new_download_is_one_daily_run(download, run, warehouse):
     assert values(warehouse.table("curated").read(), "price_usd") == [1, 1, 2]
 
 
+def test_replacing_keeps_the_rows_when_a_download_is_bad(download, run, warehouse):
+    daily = ("daily", "downloads", "landing", "warehouse")
+    download(1, zip_of({"A.csv": csv_of(1)}))
+    assert run(*daily, more=["--replace"]) == 0
+    download(2, b"")
+    assert run(*daily, more=["--replace"]) == 1
+    assert values(warehouse.table("curated").read(), "price_usd") == [1]
+
+
 def test_the_steps_run_alone_against_a_database(download, run, tmp_path, database):
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "jdbc_class": database.jdbc_class}))
