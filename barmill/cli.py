@@ -11,8 +11,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from barmill.plans import curate, extract, load
 from barmill.plans.daily import DailyJob
@@ -34,6 +33,7 @@ CURATED_FORMS = {"standard": CURATED, "portable": PORTABLE_CURATED}
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
     return 0 if options.command(get_session(), options) else 1
 
 
@@ -84,9 +84,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Bring the curated table in line with the raw table."""
+    raw, curated = _tables(spark, options)
+    if options.set_aside:
+        set_aside = Warehouse(spark, options.warehouse).table("unstorable_bars", raw.definition)
+        curate.set_aside_unstorable(raw, set_aside)
     refresh = curate.refresh_changes if options.changes_only else curate.refresh_curated
     try:
-        refresh(*_tables(spark, options))
+        refresh(raw, curated)
     except curate.RefreshFailed as failure:
         logger.error("%s", failure)
         return False
@@ -162,8 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_prepare, warehouse, tables)
     add(_extract, archives, landing, warehouse)
     add(_load, landing, warehouse, tables, times)
-    add(_refresh, warehouse, tables).add_argument(
-        "--changes-only", action="store_true", help="let unchanged rows keep their ids"
+    refresh = add(_refresh, warehouse, tables)
+    refresh.add_argument("--changes-only", action="store_true", help="keep unchanged rows' ids")
+    refresh.add_argument(
+        "--set-aside", action="store_true", help="first move unstorable closes out of the raw table"
     )
     stream = add(_stream, warehouse)
     stream.add_argument("name", choices=STREAM_JOBS)

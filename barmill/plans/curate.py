@@ -34,6 +34,7 @@ def refresh_curated(raw: RawSource, curated: Table, mark: Mark | None = None) ->
         return
     with Scratch(curated.spark) as scratch:
         curated.replace(new_prices(_storable_closes(raw, curated, scratch), curated), mark)
+    logger.info("refreshed %s", curated)
 
 
 def try_refresh(raw: RawSource, curated: Table, mark: Mark | None = None) -> bool:
@@ -73,6 +74,17 @@ def refresh_changes(raw: RawSource, curated: Table) -> None:
             curated.amend(deleted, inserted)
 
 
+def set_aside_unstorable(raw: Table, set_aside: Table) -> int:
+    """Move the raw rows whose close fails every refresh to ``set_aside``, and count them.
+
+    They are copied first, so a stop in between can list a row twice but never loses it.
+    """
+    bars = raw.read()
+    if count := report(bars.where(_fails_refresh(bars)), "raw rows were set aside", set_aside):
+        raw.replace(bars.where(F.isnull("close") | ~_fails_refresh(bars)))
+    return count
+
+
 def append_checked_batches(staged: DataFrame, curated: Table, refused: Table) -> None:
     """Append, in one commit, the staged batches whose ids are all set, unique and not yet in use.
 
@@ -116,12 +128,16 @@ def _storable_closes(raw: RawSource, curated: Table, scratch: Scratch) -> DataFr
         bars = scratch.save(raw.select(*needed))
     else:
         bars = curated.spark.read.parquet(str(raw)).select(*needed)
-    if bars.schema["close"].dataType == DOUBLE:
-        if count := bars.where(is_unstorable("close")).count():
-            raise RefreshFailed(f"{count} closes are infinite or too large; {curated} is unchanged")
+    if count := bars.where(_fails_refresh(bars)).count():
+        raise RefreshFailed(f"{count} closes are infinite or too large; {curated} is unchanged")
     return bars
 
 
+def _fails_refresh(bars: DataFrame) -> Column:
+    """A close that is a decimal already always fits."""
+    return is_unstorable("close") if bars.schema["close"].dataType == DOUBLE else F.lit(False)
+
+
 def _surplus_ids(old: DataFrame, differences: DataFrame) -> DataFrame:
     """The ids of the old rows beyond the wanted number of their date and price.
 

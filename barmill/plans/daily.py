@@ -160,6 +160,7 @@ class DailyJob:
             delivered = files_in(self._backlog.read()).where(F.col("fetched_at").isNotNull())
             self.landing.write(newest_files(delivered, scratch))
             self._backlog.record(landed)
+            logger.info("extracted the new archives into %s", self.landing.root)
 
     def _leftovers(self, entries: DataFrame) -> DataFrame:
         """The bar files that each feed's first accepted archive finds and does not overwrite.

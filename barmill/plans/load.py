@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from barmill.functions.conversions import to_price
 from barmill.operators.windows import with_group_totals
-from barmill.plans.reports import report
+from barmill.plans.reports import logger, report
 from barmill.schemas import (
     BYTES,
     DOUBLE_MEASURES,
@@ -109,6 +109,7 @@ def append_bars(bars: DataFrame, raw: Table, scratch: Scratch, mark: Mark | None
             {name: to_price(name, schema[name].dataType.scale) for name in MEASURES}
         )
     raw.append(bars, mark)
+    logger.info("appended bars to %s", raw)
 
 
 def stores_decimals(raw: Table) -> bool:

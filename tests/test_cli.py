@@ -70,6 +70,8 @@ def test_the_steps_run_alone_against_a_database(download, run, tmp_path, databas
     (tmp_path / "landing" / "1" / "A.csv").write_bytes(csv_of("1e20"))
     assert run("load", "landing", "warehouse", more=target) == 0
     assert run("refresh", "warehouse", more=target) == 1
+    assert run("refresh", "warehouse", more=[*target, "--set-aside"]) == 0
+    assert values(database.table("curated").read(), "id") == [3, 4]
 
 
 def test_a_stream_goes_on_from_its_last_start(run, tmp_path, warehouse):

@@ -151,6 +151,17 @@ def test_refreshing_by_difference_twice_writes_once(spark, warehouse):
     assert curated.read().inputFiles() == files
 
 
+def test_setting_unstorable_closes_aside_lets_the_refresh_work_again(spark, warehouse):
+    raw, set_aside = warehouse.table("raw", TRACED_RAW), warehouse.table("aside", TRACED_RAW)
+    raw.append(raw_frame(spark, None, 1.0, math.nan, -math.inf, 1e20))
+
+    assert [curate.set_aside_unstorable(raw, set_aside) for _ in range(2)] == [2, 0]
+
+    assert_same(raw.read(), raw_rows(None, 1.0, math.nan))
+    assert_same(set_aside.read(), raw_rows(-math.inf, 1e20))
+    assert curate.try_refresh(raw, warehouse.table("curated", CURATED))
+
+
 def test_refused_batches_are_reported(spark, warehouse):
     curated = warehouse.table("curated", CURATED)
     curated.append(frame(spark, [(1, None, None)], CURATED.schema))

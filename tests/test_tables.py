@@ -119,6 +119,14 @@ def test_an_audit_can_refuse_a_write(spark, tmp_path):
     assert table.unused_folders() == []
 
 
+def test_a_write_that_another_overtakes_is_refused(spark, tmp_path):
+    other = ParquetTable(spark, tmp_path, RAW)
+    slow = ParquetTable(spark, tmp_path, audit=lambda _: other.append(bars(spark, at(0))))
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.append(bars(spark, at(1)))
+    assert values(slow.read(), "datetime") == [at(0)]
+
+
 def test_upserting_leaves_the_files_of_other_periods(spark, warehouse):
     table = warehouse.table("raw", BY_WEEK)
     table.append(bars(spark, at(0), at(24), at(48), None))
