@@ -11,13 +11,21 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barmill.functions.clock import HOUR_MICROS, day_of, hour_number, hour_start, microsecond
-from barmill.functions.numbers import middle_of
-from barmill.operators.evaluation import compute_once
+from barmill.functions.clock import (
+    HOUR_MICROS,
+    day_of,
+    epoch_micros,
+    floor_div,
+    hour_number,
+    hour_start,
+    microsecond,
+)
+from barmill.operators.evaluation import never_null
 from barmill.operators.versions import is_dated
 from barmill.operators.windows import (
     accumulate,
     hours_earlier,
+    sum_between,
     time_block,
     with_group_totals,
     with_neighbours,
@@ -27,6 +35,8 @@ from barmill.schemas import BAR_KEY, SERIES
 
 # An hourly log return beyond this size is taken for a bad tick.
 BAD_TICK = 0.5
+# Far more than rounding can take from a deviation of logarithms.
+_ROUNDING_MARGIN = 0.02
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
@@ -174,23 +184,40 @@ def moving_averages(closes: DataFrame, short: int = 24, long: int = 168) -> Data
 def price_spikes(
     closes: DataFrame, hours: int = 12, factor: float = 2.0, min_bars: int = 5
 ) -> DataFrame:
-    """The closes more than ``factor`` times above or below the median of the ``hours`` around."""
-
-    def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        around = window.rangeBetween(-hours * HOUR_MICROS, hours * HOUR_MICROS)
-        return {"nearby": F.collect_list("close").over(around)}
+    """The closes more than ``factor`` times above or below the median of the ``hours`` around.
 
-    close, median = F.col("close"), F.col("median_close")
-    # Only a close that is this far from some neighbour can be so from the median; few need a sort.
-    suspects = with_neighbours(closes, neighbourhood, hours, hours).where(
-        (F.size("nearby") >= min_bars)
-        & ((close > F.array_min("nearby") * factor) | (close < F.array_max("nearby") / factor))
+    A median lies within one standard deviation of the mean. That clears nearly every bar from
+    running sums of logarithms, and only the rest meet their neighbours for an exact median.
+    """
+    close, median, reach = F.col("close"), F.col("median_close"), hours * HOUR_MICROS
+    level, at = F.col("level"), never_null(epoch_micros("datetime"))
+    logs = closes.withColumn("level", F.ln(close)).withColumn("square", level * level)
+
+    def sums(window: WindowSpec) -> dict[str, Column]:
+        terms = {"count": F.lit(1), "levels": "level", "squares": "square"}
+        return {name: sum_between(term, window, -reach, reach) for name, term in terms.items()}
+
+    mean = F.col("levels") / F.col("count")
+    deviation = F.sqrt(F.abs(F.col("squares") / F.col("count") - mean * mean))
+    spans = F.sequence(floor_div(at - reach, 2 * reach), floor_div(at + reach, 2 * reach))
+    suspects = (
+        with_neighbours(logs, sums, hours, hours)
+        .where(F.col("count") >= min_bars)
+        .where(F.abs(level - mean) + deviation > math.log(factor) - _ROUNDING_MARGIN)
+        .select(*BAR_KEY, close, F.explode(spans).alias("span"))
     )
-    measured = suspects.select(
-        *BAR_KEY, "close", middle_of(F.sort_array("nearby")).alias("median_close")
+    neighbours = closes.select(
+        *SERIES,
+        never_null(floor_div(at, 2 * reach)).alias("span"),
+        at.alias("nearby_at"),
+        close.alias("nearby_close"),
     )
-    return compute_once(measured, "median_close").where(
-        (close > median * factor) | (close < median / factor)
+    return (
+        suspects.join(neighbours, [*SERIES, "span"])
+        .where(F.abs(F.col("nearby_at") - at) <= reach)
+        .groupBy(*BAR_KEY, close)
+        .agg(F.median("nearby_close").alias("median_close"))
+        .where((close > median * factor) | (close < median / factor))
     )
 
 

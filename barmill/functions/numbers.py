@@ -45,9 +45,3 @@ def sum_of(terms: Iterable[Column]) -> Column:
 def count_of(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold; an unknown one does not."""
     return sum_of(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-
-def middle_of(ordered: Column) -> Column:
-    """The median of a sorted array: the mean of the middle two where its length is even."""
-    size = F.size(ordered)
-    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.series import BAD_TICK
 from barmill.functions.clock import HOUR_MICROS, hour_number, hour_start, hours
-from barmill.operators.windows import hours_earlier, time_block, with_group_totals, with_neighbours
+from barmill.operators.windows import (
+    hours_earlier,
+    sum_between,
+    time_block,
+    with_group_totals,
+    with_neighbours,
+)
 from barmill.schemas import BAR_KEY, SERIES
 
 _MIN_RETURNS = 24
@@ -35,8 +41,10 @@ def fit_close_models(closes: DataFrame) -> DataFrame:
 
     def returns(window: WindowSpec) -> dict[str, Column]:
         one, two = hours_earlier("level", window, 1), hours_earlier("level", window, 2)
-        now, last_day = _clean(F.col("level") - one), window.rangeBetween(-23 * HOUR_MICROS, 0)
-        return {"now": now, "before": _clean(one - two), "lately": F.variance(now).over(last_day)}
+        now, last_day = _clean(F.col("level") - one), (window, -23 * HOUR_MICROS, 0)
+        squares = sum_between(now * now, *last_day)
+        lately = F.try_divide(squares, sum_between(now.isNotNull().cast("int"), *last_day))
+        return {"now": now, "before": _clean(one - two), "lately": lately}
 
     levels = closes.select(*BAR_KEY, F.ln("close").alias("level"))
     count, pairs, spread = F.count("now"), F.regr_count("now", "before"), F.stddev("now")

@@ -10,12 +10,12 @@ import math
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import HOUR_MICROS, hours
 from barmill.models.moments import linear, moments
-from barmill.operators.windows import hours_earlier, with_neighbours
+from barmill.operators.windows import hours_earlier, sum_between, with_neighbours
 from barmill.schemas import BAR_KEY
 
 _LEVEL_HOURS = 72
@@ -47,14 +47,9 @@ def _features(bars: DataFrame) -> DataFrame:
     """Describe each bar by its time and by strictly earlier bars of its series."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        # Logarithms are small, so a difference of running sums is precise as well as fast.
-        def within(total: Column, count: int) -> Column:
-            now = window.rangeBetween(Window.unboundedPreceding, -1)
-            then = window.rangeBetween(Window.unboundedPreceding, -1 - count * HOUR_MICROS)
-            return total.over(now) - F.coalesce(total.over(then), F.lit(0))
-
         def mean(count: int) -> Column:
-            return F.try_divide(within(F.sum("actual"), count), within(F.count("*"), count))
+            span = (window, -count * HOUR_MICROS, -1)
+            return F.try_divide(sum_between("actual", *span), sum_between(F.lit(1), *span))
 
         recent = {f"last_{count}h": mean(count) for count in _RECENT_HOURS}
         return {"baseline": hours_earlier("actual", window), "level": mean(_LEVEL_HOURS), **recent}

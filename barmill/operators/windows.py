@@ -70,6 +70,20 @@ def hours_earlier(value: Column | str, window: WindowSpec, count: int = 1) -> Co
     return F.max(value).over(window.rangeBetween(-count * HOUR_MICROS, -count * HOUR_MICROS))
 
 
+def sum_between(value: Column | str, window: WindowSpec, first: int, last: int) -> Column:
+    """Within :func:`with_neighbours`: the sum from ``first`` to ``last`` microseconds ahead.
+
+    As a difference of two running sums, it takes one step per row however long the span. It is
+    only precise for values of moderate size, such as counts and logarithms.
+    """
+
+    def up_to(end: int) -> Column:
+        total = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, end))
+        return F.coalesce(total, F.lit(0))
+
+    return up_to(last) - up_to(first - 1)
+
+
 def with_trailing_totals(bars: DataFrame, hours: int, totals: Totals) -> DataFrame:
     """Add totals over each series' last ``hours``, which end with the bar itself.
 

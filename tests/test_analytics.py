@@ -64,6 +64,16 @@ def test_a_huge_close_leaves_no_trace_in_later_moving_averages(spark):
     assert [week == 1 for _, week in means] == [hour >= 168 for hour in range(401)]
 
 
+def test_screening_misses_no_spike_near_the_threshold(spark, tmp_path):
+    chance = random.Random(9)
+    bars = flat_bars("erratic", chance.choices([1, 1.01, 1.5, 2, 2.01, 3, 4.1], k=1500))
+    bars += flat_bars("calm", chance.choices([2] * 90 + [0.999, 1, 4, 4.001], k=1500))
+    folder = write_dataset(tmp_path, raw_bars=bars)
+    result = series.price_spikes(spark, folder)
+    assert_same(result, run_sql(folder, series.PRICE_SPIKES_SQL), tolerance=1e-12)
+    assert set(values(result.where("symbol = 'calm'"), "close")) == {0.999, 4.001}
+
+
 def test_the_sorted_median_equals_the_one_in_memory(spark, data_dir, scratch):
     result = consolidated_prices(raw_bars(spark, data_dir), scratch, max_feeds_in_memory=1)
     assert_same(result, run_sql(data_dir, market.CONSOLIDATED_PRICES_SQL), tolerance=1e-12)

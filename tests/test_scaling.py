@@ -44,6 +44,24 @@ def test_no_python_no_single_task_and_no_cross_join(spark, sample_dir, query):
     assert not re.search(unwanted, plan_of(query(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        series.missing_hours,
+        series.price_spikes,
+        series.max_drawdown,
+        series.exponential_averages,
+        market.market_beta,
+        market.return_correlations,
+    ],
+)
+def test_self_joins_scan_the_raw_table_once(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    executed = plan_of(result, "simple").partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1
+
+
 def test_the_filter_on_closes_reaches_the_scan(spark, sample_dir):
     plan = plan_of(series.hourly_returns(spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(close,0.0\)", plan)
