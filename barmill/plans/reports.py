@@ -12,8 +12,9 @@ logger = logging.getLogger("barmill")
 
 
 def report(problems: DataFrame, what: str, table: Table, mark: Mark | None = None) -> int:
-    """Store every problem in ``table``, and log and return how many there are."""
+    """Store every problem in ``table``, log one as an example, and return how many there are."""
     if count := problems.count():
         table.append(problems, mark)
-        logger.warning("%d %s, listed in %s", count, what, table)
+        example = problems.select(*table.definition.schema.names).drop("original").first()
+        logger.warning("%d %s, such as %s; all are in %s", count, what, example.asDict(), table)
     return count

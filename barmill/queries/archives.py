@@ -20,14 +20,22 @@ from barmill.tables import ParquetTable
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table after one run of the daily job for every download."""
+    """The curated table after one run of the daily job for every download.
+
+    A run extracts its archive over the feed's folder, appends all bar files there to the raw table,
+    and rebuilds the curated table. A failed run does not stop later ones.
+    """
     job = _new_job(spark)
     job.run(_archives(spark, data_dir))
     return job.curated.read()
 
 
 def daily_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job's log: how far each download got, and how many raw rows it added."""
+    """The daily job's log: how far each download got, and how many raw rows it added.
+
+    It tells which feeds need attention. ``status`` is "extract_failed", "load_failed",
+    "refresh_failed" or "ok".
+    """
     return _new_job(spark).run(_archives(spark, data_dir)).drop("fetched_at", "problem")
 
 
@@ -50,14 +58,20 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table after each feed's newest good snapshot has replaced its raw rows."""
+    """The curated table after each feed's newest good snapshot has replaced its raw rows.
+
+    Unlike the appending job, this one stores each snapshot once, however often it is run.
+    """
     job = _new_job(spark)
     job.replace(_archives(spark, data_dir))
     return job.curated.read()
 
 
 def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that lie in the landing folders once every archive has been extracted."""
+    """The files that lie in the landing folders once every archive has been extracted.
+
+    Each comes with the archive that wrote it last and a digest, by which a folder can be verified.
+    """
     warehouse = new_warehouse(spark)
     landed = warehouse.table("landed_files", extract.LANDED_FILES)
     extract.extract_archives(
@@ -85,12 +99,18 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that each download added, modified or removed."""
+    """The files that each download added, modified or removed.
+
+    A file that is not listed needs no reload, and a removed one is now a leftover in its folder.
+    """
     return snapshots.file_changes(unpack(_archives(spark, data_dir)), Scratch(spark))
 
 
 def snapshot_bar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that each download inserted, updated or deleted."""
+    """The bars that each download inserted, updated or deleted.
+
+    This gives consumers a change log from feeds that only ever publish their full history.
+    """
     return snapshots.bar_changes(unpack(_archives(spark, data_dir)), Scratch(spark))
 
 

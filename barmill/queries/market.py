@@ -32,7 +32,10 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of series that are copies of each other."""
+    """The groups of series that are copies of each other.
+
+    Renamed files and resold feeds would otherwise pass for independent sources.
+    """
     return copies.copied_series_groups(raw_bars(spark, data_dir), Scratch(spark))
 
 

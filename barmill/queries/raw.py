@@ -25,14 +25,20 @@ def union_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bars, numbered in order of their values from where the keyed table's ids end."""
+    """The raw bars, numbered in order of their values from where the keyed table's ids end.
+
+    The same rows always get the same ids, so a move to the keyed table can be repeated and checked.
+    """
     (last_id,) = read_table(spark, data_dir, "keyed_bars").agg(F.max("id")).first()
     rows = select_bars(spark, data_dir)
     return keys.assign_ids(rows, rows.columns, Scratch(spark), start=(last_id or 0) + 1)
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the newest version of each bar."""
+    """A stored table of the newest version of each bar.
+
+    Full reloads store most bars many times. This keeps the row of the last load, sound or not.
+    """
     latest = versions.latest_bars(raw_bars(spark, data_dir))
     table = new_warehouse(spark).table("latest_bars", TableDefinition(latest.schema))
     table.replace(latest)
@@ -40,7 +46,11 @@ def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of latest bars after the delivered records are merged in, with each ``outcome``."""
+    """The table of latest bars after the delivered records are merged in, with each ``outcome``.
+
+    A record replaces a bar only if it was received after that bar was loaded, so stale ones do no
+    harm.
+    """
     warehouse = new_warehouse(spark)
     table = warehouse.table("latest_bars", LATEST_BARS)
     table.replace(versions.latest_bars(raw_bars(spark, data_dir)))
@@ -54,7 +64,10 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each bar, with the period in which it was current."""
+    """Every version of each bar, with the period in which it was current.
+
+    Filtering on ``valid_from`` and ``valid_to`` gives the bars as they were known at any past time.
+    """
     return history.bar_history(raw_bars(spark, data_dir), Scratch(spark))
 
 
@@ -64,7 +77,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table as read back from one folder per day, after a backfill of the latest day."""
+    """The raw table as read back from one folder per day, after a backfill of the latest day.
+
+    In this layout, reading or correcting one day touches no file of another.
+    """
     raw, table = raw_bars(spark, data_dir), new_warehouse(spark).table("raw_by_day", RAW_BY_DAY)
     table.replace(raw)
     if latest_day := raw.agg(day_of(F.max("datetime"))).first()[0]:
@@ -78,17 +94,27 @@ def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that cannot be a real hourly bar, once for each rule they break."""
+    """The raw rows that cannot be a real hourly bar, once for each rule they break.
+
+    A load only checks types, so it lets through a high below the low or a time off the hour.
+    """
     return quality.implausible_bars(raw_bars(spark, data_dir))
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different bars each symbol has."""
+    """An estimate of how many different bars each symbol has.
+
+    Beside the row count, it shows how much reloads have swollen the table, without deduplicating
+    it.
+    """
     return quality.approx_distinct_bars(raw_bars(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each symbol's close and volume."""
+    """Estimated percentiles of each symbol's close and volume.
+
+    They show the usual range of each symbol, against which later loads can be checked.
+    """
     return quality.approx_quantiles(raw_bars(spark, data_dir))
 
 

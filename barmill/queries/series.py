@@ -26,7 +26,10 @@ def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_hourly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular hourly grid of closes, carried across gaps of up to a day."""
+    """A regular hourly grid of closes, carried across gaps of up to a day.
+
+    It lets series with holes be lined up. No hour takes its value from a later bar.
+    """
     return series.fill_hourly_closes(closes(raw_bars(spark, data_dir)))
 
 
@@ -51,7 +54,11 @@ def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes that are far from their neighbours in time."""
+    """The closes that are far from their neighbours in time.
+
+    A close over twice or under half the median of the day around it is most likely a slipped
+    decimal point.
+    """
     return series.price_spikes(closes(raw_bars(spark, data_dir)))
 
 

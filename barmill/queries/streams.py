@@ -12,27 +12,42 @@ from barmill.streaming.jobs import STREAM_JOBS
 
 
 def stream_archives_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table after every good archive has been appended to it once."""
+    """The curated table after every good archive has been appended to it once.
+
+    Prices appear as soon as their download does, and nothing is rebuilt.
+    """
     return _streamed(read_table(spark, data_dir, "snapshot_archives"), "archives", "curated")
 
 
 def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after every good landing file has been appended to it once."""
+    """The raw table after every good landing file has been appended to it once.
+
+    No folder is reloaded, and a faulty file holds back only itself.
+    """
     return _streamed(read_table(spark, data_dir, "landing_files"), "files", "raw")
 
 
 def stream_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each different version of each bar, once."""
+    """Each different version of each bar, once.
+
+    Re-sent rows are dropped however late they come, so consumers see only news.
+    """
     return _streamed(raw_bars(spark, data_dir), "distinct_bars", "distinct_bars")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest close of each series."""
+    """The latest close of each series.
+
+    A late bar never displaces a newer one, but a restatement of the newest does.
+    """
     return _streamed(raw_bars(spark, data_dir), "latest_prices", "latest_prices")
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars of each series."""
+    """The daily bars of each series.
+
+    They stay right when hourly bars are re-sent, restated or late.
+    """
     return _streamed(raw_bars(spark, data_dir), "daily_bars", "daily_bars")
 
 
