@@ -10,7 +10,7 @@ import pytest
 
 from barmill.cli import main
 from barmill.schemas import ARCHIVES
-from tests.support import arrow_table, at, csv_of, rows, values, zip_of
+from tests.support import HEADER, arrow_table, at, csv_of, rows, values, zip_of
 
 
 @pytest.fixture
@@ -45,6 +45,18 @@ def test_each_new_download_is_one_daily_run(download, run, warehouse):
     assert values(warehouse.table("curated").read(), "price_usd") == [1, 1, 2]
 
 
+def test_further_time_formats_and_a_catalog_name(spark, download, run):
+    records = ["10.03.2024 02:30,1,1,1,1,1", "2024-03-09,1,1,1,2,1"]
+    download(1, zip_of({"A.csv": "\n".join([HEADER, *records])}))
+    daily = ("daily", "downloads", "landing", "warehouse")
+    more = ["--time-format=dd.MM.yyyy HH:mm", "--catalog-name=prices"]
+    assert run(*daily, more=more) == 0
+    assert rows(spark.table("prices.curated").drop("id")) == [(at(0), 2), (at(26.5), 1)]
+
+    download(2, zip_of({"A.csv": f"{HEADER}\n1.3.2024 02:30 or so,1,1,1,1,1"}))
+    assert run(*daily, more=more) == 1
+
+
 def test_replacing_keeps_the_rows_when_a_download_is_bad(download, run, warehouse):
     daily = ("daily", "downloads", "landing", "warehouse")
     download(1, zip_of({"A.csv": csv_of(1)}))

@@ -15,10 +15,11 @@ from barmill.queries import streams
 from barmill.queries.dataset import INPUT_TABLES
 from barmill.schemas import BAR_COLUMNS, TRACED_RAW
 from barmill.streaming import bars, ingest
+from barmill.streaming.jobs import STREAM_JOBS
 from barmill.streaming.runner import Progress, read_inbox
 from barmill.tables import ParquetTable
 from tests import plain
-from tests.support import arrow_table, assert_fresh_ids, assert_same, run_sql, stored, values
+from tests.support import arrow_table, assert_fresh_ids, assert_same, at, run_sql, stored, values
 
 
 @pytest.fixture
@@ -116,3 +117,17 @@ def test_daily_bars(deliver, warehouse, awkward_dir):
     daily = warehouse.table("daily", bars.DAILY_BARS)
     deliver(partial(bars.keep_daily_bars, hourly=hourly, daily=daily), "raw_bars")
     assert_same(daily.read(), run_sql(awkward_dir, streams.DAILY_BARS_SQL), tolerance=1e-9)
+
+
+def test_a_running_stream_picks_up_new_files(warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    query = STREAM_JOBS["latest_prices"].start(tmp_path / "inbox", warehouse, "100 milliseconds")
+    try:
+        for hour in (1, 0):
+            bar = (1, "A", at(0), at(hour), *[hour + 1.0] * 5)
+            pq.write_table(arrow_table([bar], TRACED_RAW.schema), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / "inbox" / f"{hour}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(warehouse.table("latest_prices").read(), [(1, "A", at(1), at(0), 2.0, 2)])
