@@ -96,6 +96,14 @@ class Downloads:
         files = files_in(parts).join(rejected, "archive_id", "left_anti")
         return verdicts.unionByName(files, allowMissingColumns=True)
 
+    def manifest(self, scratch: Scratch) -> DataFrame:
+        """The verified files of every sound archive, with their unpacked sizes."""
+        listing = scratch.save(self.list())
+        files = files_in(self.unpack(listing, scratch)).select("archive_id", "path", "size_bytes")
+        return files.join(listing, "archive_id").select(
+            "feed_id", F.col("name").alias("archive"), "path", "size_bytes"
+        )
+
 
 def _open(root: Folder, download: dict):
     """Open an archive for random access. A small one is fetched with a single request."""
