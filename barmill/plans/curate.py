@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from barmill.functions.conversions import is_unstorable
 from barmill.operators.bars import close_prices
@@ -11,7 +12,7 @@ from barmill.operators.joins import look_up
 from barmill.operators.partitioning import expand_range
 from barmill.operators.windows import with_group_totals
 from barmill.plans.reports import logger, report
-from barmill.schemas import DOUBLE, LONG, TableDefinition, columns
+from barmill.schemas import DOUBLE, LONG, TIME, TableDefinition, columns
 from barmill.storage import Location, Scratch
 from barmill.tables import Mark, Table
 
@@ -128,6 +129,10 @@ def _storable_closes(raw: RawSource, curated: Table, scratch: Scratch) -> DataFr
         bars = scratch.save(raw.select(*needed))
     else:
         bars = curated.spark.read.parquet(str(raw)).select(*needed)
+    time, close = (column.dataType for column in bars.schema)
+    # Spark would cast other types silently, shifting zoned times and padding floats with noise.
+    if time != TIME or not (close == DOUBLE or isinstance(close, DecimalType)):
+        raise TypeError(f"raw bars need a zoneless time and a double or decimal, not {bars.dtypes}")
     if count := bars.where(_fails_refresh(bars)).count():
         raise RefreshFailed(f"{count} closes are infinite or too large; {curated} is unchanged")
     return bars

@@ -31,6 +31,8 @@ _SHARES = columns(
     archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, members=ArrayType(LONG)
 )
 _SMALL_BYTES = 1 << 20
+# The one decompressor that reports bad data as an OSError does so in these words.
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 class Downloads:
@@ -75,7 +77,6 @@ class Downloads:
 
         def unpack_share(row: dict) -> Iterator[dict]:
             download = {name: row[name] for name in DOWNLOAD}
-            # An OSError comes from the storage here, so it fails the task and not the archive.
             with _open(root, row) as source:
                 try:
                     archive = ZipFile(source)
@@ -86,7 +87,10 @@ class Downloads:
                         else:
                             verify(archive, member)
                     yield download
-                except DAMAGE as damage:
+                except (*DAMAGE, OSError) as damage:
+                    # Trouble with the storage must fail the task, not condemn the archive.
+                    if isinstance(damage, OSError) and str(damage) != _BZIP2_DAMAGE:
+                        raise
                     yield dict(download, error=repr(damage))
 
         shares = flat_map_rows(deal(listing), divide, _SHARES)

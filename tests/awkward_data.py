@@ -68,7 +68,8 @@ BAD_FILES = {
 
 def damaged_archives() -> list[bytes | None]:
     stored = zip_of([("a.csv", csv_of(77)), ("a.csv", csv_of(1))], zipfile.ZIP_STORED)
-    deflated = zip_of({"a.csv": csv_of(*range(50))})
+    methods = (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    compressed = [zip_of({"a.csv": csv_of(*range(50))}, method) for method in methods]
     return [
         None,
         b"",
@@ -76,7 +77,7 @@ def damaged_archives() -> list[bytes | None]:
         stored[:-10],
         stored[20:],
         stored.replace(b",77,", b",78,"),
-        deflated[:40] + bytes(20) + deflated[60:],
+        *[archive[:40] + bytes(20) + archive[60:] for archive in compressed],
         zip_of({"a.csv": csv_of(1), "sub/../../x.csv": b""}),
         zip_of({"/x.csv": csv_of(1)}),
         zip_of({"../": b""}),

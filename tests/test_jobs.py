@@ -143,6 +143,13 @@ def test_a_table_with_its_own_sequence_issues_the_ids(spark, database):
     assert rows(curated.read()) == [(72, at(0), Decimal("1.01")), (73, at(0), Decimal("1.01"))]
 
 
+@pytest.mark.parametrize("name, kind", [("datetime", "timestamp_ltz"), ("close", "float")])
+def test_a_refresh_refuses_raw_types_that_would_change_values(spark, warehouse, name, kind):
+    raw, curated = raw_frame(spark, 0.1), warehouse.table("curated", CURATED)
+    with pytest.raises(TypeError, match="raw bars need"):
+        curate.refresh_curated(raw.withColumn(name, raw[name].cast(kind)), curated)
+
+
 def test_refreshing_by_difference_twice_writes_once(spark, warehouse):
     curated, raw = warehouse.table("curated", CURATED), raw_frame(spark, 1.0, 1.0, None)
     curate.refresh_changes(raw, curated)
