@@ -150,6 +150,14 @@ def test_a_refresh_refuses_raw_types_that_would_change_values(spark, warehouse,
         curate.refresh_curated(raw.withColumn(name, raw[name].cast(kind)), curated)
 
 
+@pytest.mark.parametrize("wanted", [0, 4, 10])
+def test_the_smallest_ids_of_a_pair_stay_however_far_apart(spark, warehouse, wanted):
+    curated, ids = warehouse.table("curated", CURATED), list(range(0, 9_000_000, 300_000))
+    curated.append(frame(spark, [(number, None, None) for number in ids], CURATED.schema))
+    curate.refresh_changes(raw_frame(spark, *[math.nan] * wanted, time=None), curated)
+    assert values(curated.read(), "id") == ids[:wanted]
+
+
 def test_refreshing_by_difference_twice_writes_once(spark, warehouse):
     curated, raw = warehouse.table("curated", CURATED), raw_frame(spark, 1.0, 1.0, None)
     curate.refresh_changes(raw, curated)
