@@ -18,7 +18,7 @@ def look_up(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     salt_by: Sequence[str],
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,42 @@ from pyspark.sql import functions as F
 
 from barmill.functions.numbers import as_column
 from barmill.operators.evaluation import never_null
-from barmill.session import is_local
 
 SALTS = 4096
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks to occupy every core, also on a cluster that has yet to grow to its size."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads, as far as Spark knows it without running a job."""
+    unknown = _settings(rows).defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
 
 
-def deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of the rows, which Spark would keep together for their few bytes."""
-    return rows.repartition(task_count(rows), *keys)
+def task_count(rows: DataFrame, size: int | None = None) -> int:
+    """Enough tasks to occupy every core, and to give none more bytes than a scan's task gets.
+
+    ``size`` is the number of bytes that the rows stand for; by default, that of their input.
+    """
+    size = input_bytes(rows) if size is None else size
+    by_size = math.ceil(size / _settings(rows).filesMaxPartitionBytes())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
+def deal(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
+    """Share out rows over :func:`task_count` tasks, where Spark would keep them together."""
+    return rows.repartition(task_count(rows, size), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, unless their files already occupy every core."""
-    return deal(rows) if len(rows.inputFiles()) < task_count(rows) else rows
+    """Deal out rows that are costly to process, if they come from too few and too small files.
+
+    Any other input keeps its partitions, so this never lowers their number.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    splits = files + input_bytes(rows) // _settings(rows).filesMaxPartitionBytes()
+    return rows.repartition(cores) if files and splits < cores else rows
 
 
 def salt(columns: Sequence[str], salts: int = SALTS) -> Column:
@@ -52,3 +67,7 @@ def expand_range(
     )
     numbers = F.sequence("_from", F.least(F.col("_from") + (piece - 1), last))
     return deal(pieces).withColumn(into, F.explode(numbers)).drop("_from")
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from barmill.storage.folders import Folder, OwnFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which outlives any executor."""
@@ -46,6 +48,12 @@ class Scratch:
         self._folder.remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        uri = self._folder.new_subfolder().uri
-        parquet_writer(rows).parquet(uri)
-        return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+        """Write the rows and read them back. The shuffle files that led to them are freed."""
+        spark, uri = rows.sparkSession, self._folder.new_subfolder().uri
+        before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            parquet_writer(rows).parquet(uri, compression="zstd")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+        return spark.read.schema(rows.schema).parquet(uri)
