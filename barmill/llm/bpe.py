@@ -20,6 +20,8 @@ from barmill.storage import Scratch
 
 # A word has at most a few ids per byte, so this bounds the size of a broadcast row.
 _LONGEST_BROADCAST_WORD = 24
+# Ids that one row joins to their pieces. A row costs far more on its way to Python than a join.
+_IDS_PER_ROW = 8
 
 
 def encode(
@@ -88,9 +90,10 @@ def decode(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
 
     def assemble(batches: Batches) -> Batches:
         for rows, bounds in whole_groups(batches, _document_starts):
-            is_known = rows["piece"].is_valid().to_numpy(zero_copy_only=False)
-            offsets = pa.array(bounds_of(is_known)[bounds], pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, rows["piece"].drop_null())
+            joined = rows["pieces"].flatten()
+            known_before = bounds_of(joined.is_valid().to_numpy(zero_copy_only=False))
+            offsets = pa.array(known_before[_IDS_PER_ROW * bounds], pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, joined.drop_null())
             if decoder is None:
                 texts = pc.binary_join(lists, " ")
             else:
@@ -100,14 +103,15 @@ def decode(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
 
     # In a list, the other columns cost next to nothing in the rows that leave them out.
     carried = F.array(F.struct(F.lit(True), *[_named(name) for name in others.names]))
-    return (
-        encoded.select(carried.alias("carried"), "ids")
-        .select("carried", F.posexplode_outer("ids").alias("position", "id"))
-        .fillna({"position": 0})
-        .join(F.broadcast(pieces), "id", "left")
-        .select("position", "piece", _at_start("carried"))
-        .mapInArrow(assemble, StructType([*others, StructField("text", StringType())]))
-    )
+    positions = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    rows = encoded.select(carried.alias("carried"), "ids")
+    rows = rows.withColumn("position", F.explode(positions))
+    names = [f"piece_{step}" for step in range(_IDS_PER_ROW)]
+    for step, name in enumerate(names):
+        asked = rows.withColumn("id", F.get("ids", F.col("position") + step))
+        rows = asked.join(F.broadcast(pieces.toDF("id", name)), "id", "left")
+    rows = rows.select("position", F.array(*names).alias("pieces"), _at_start("carried"))
+    return rows.mapInArrow(assemble, StructType([*others, StructField("text", StringType())]))
 
 
 def _words(tokenizer: Tokenizer) -> Column:
@@ -134,7 +138,8 @@ def _named(name: str) -> Column:
 
 
 def _at_start(name: str) -> Column:
-    return F.when(F.col("position") == 0, F.col(name)).alias(name)
+    """A list in a document's first row. The others are empty, as a run of nulls is slow to send."""
+    return F.when(F.col("position") == 0, F.col(name)).otherwise(F.array()).alias(name)
 
 
 def _document_starts(rows: pa.RecordBatch) -> np.ndarray:
