@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from barmill.storage import Scratch
 
 # A word has at most a few ids per byte, so this bounds the size of a broadcast row.
 _LONGEST_BROADCAST_WORD = 24
-# Ids that one row joins to their pieces. A row costs far more on its way to Python than a join.
-_IDS_PER_ROW = 8
+# Words or ids that one row looks up; a power of two. A row costs far more on its way to Python
+# than a join does.
+_PER_ROW = 16
 
 
 def encode(
@@ -40,26 +42,20 @@ def encode(
     """
     tokenizer = load_tokenizer(tokenizer_path)
     texts = spread(docs.select(document_key(), text_or_empty()))
-    words = F.posexplode(_words(tokenizer)).alias("position", "word")
-    kept = Scratch(docs.sparkSession)
+    words, kept = _words(tokenizer), Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         table = scratch.save(word_table(texts, tokenizer))
         is_frequent = _is_frequent(table, broadcast_words)
-        frequent = F.broadcast(kept.save(table.where(is_frequent).select("word", "ids")))
+        frequent = kept.save(table.where(is_frequent).select("word", "ids"))
         rare = kept.save(
-            texts.select("key", words)
-            .join(frequent, "word", "left_anti")
+            texts.select("key", F.posexplode(words).alias("position", "word"))
+            .join(F.broadcast(frequent), "word", "left_anti")
             .join(table.where(~is_frequent), "word")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
         )
-    return (
-        texts.join(rare, "key", "left")
-        .select("key.doc_id", "rare", words)
-        .join(frequent, "word", "left")
-        .select("position", "doc_id", "ids", _at_start("rare"))
-        .mapInArrow(_assemble_ids, "doc_id long, ids array<int>, packed_ids binary")
-    )
+    rows = _join_each(texts.join(rare, "key", "left"), words, frequent, ["key.doc_id", "rare"])
+    return rows.mapInArrow(_assemble_ids, "doc_id long, ids array<int>, packed_ids binary")
 
 
 def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,36 +85,25 @@ def decode(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
     others = encoded.drop("ids", "text").schema
 
     def assemble(batches: Batches) -> Batches:
-        for rows, bounds in whole_groups(batches, _document_starts):
-            joined = rows["pieces"].flatten()
+        for joined, bounds, (_, *carried) in _documents(batches):
             known_before = bounds_of(joined.is_valid().to_numpy(zero_copy_only=False))
-            offsets = pa.array(known_before[_IDS_PER_ROW * bounds], pa.int32())
+            offsets = pa.array(known_before[bounds], pa.int32())
             lists = pa.ListArray.from_arrays(offsets, joined.drop_null())
             if decoder is None:
                 texts = pc.binary_join(lists, " ")
             else:
                 texts = pa.array([decoder.decode(each.as_py()) for each in lists], pa.string())
-            _, *carried = rows["carried"].flatten().flatten()
             yield pa.record_batch([*carried, texts], [*others.names, "text"])
 
-    # In a list, the other columns cost next to nothing in the rows that leave them out.
-    carried = F.array(F.struct(F.lit(True), *[_named(name) for name in others.names]))
-    positions = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
-    rows = encoded.select(carried.alias("carried"), "ids")
-    rows = rows.withColumn("position", F.explode(positions))
-    names = [f"piece_{step}" for step in range(_IDS_PER_ROW)]
-    for step, name in enumerate(names):
-        asked = rows.withColumn("id", F.get("ids", F.col("position") + step))
-        rows = asked.join(F.broadcast(pieces.toDF("id", name)), "id", "left")
-    rows = rows.select("position", F.array(*names).alias("pieces"), _at_start("carried"))
+    rows = _join_each(encoded, F.col("ids"), pieces, [F.lit(0), *map(_named, others.names)])
     return rows.mapInArrow(assemble, StructType([*others, StructField("text", StringType())]))
 
 
 def _words(tokenizer: Tokenizer) -> Column:
     """The words of ``text``, at least one; with their leading white space if that has ids."""
-    if tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids:
+    if tokenizer.encode(" \n", add_special_tokens=False).ids:
         return F.split("text", r"(?=[ \n])(?<=\P{IsWhite_Space})")
-    return F.split("text", r"[ \t-\r]")
+    return F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
 
 
 def _is_frequent(table: DataFrame, limit: int) -> Column:
@@ -137,20 +122,41 @@ def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _at_start(name: str) -> Column:
-    """A list in a document's first row. The others are empty, as a run of nulls is slow to send."""
-    return F.when(F.col("position") == 0, F.col(name)).otherwise(F.array()).alias(name)
+def _join_each(
+    docs: DataFrame, items: Column, table: DataFrame, carried: list[Column | str]
+) -> DataFrame:
+    """Join each of a document's ``items`` to the first column of a small table, for its second.
+
+    Exploding and joining by broadcast leave a document's rows together and in order, so
+    :func:`_documents` can put them together again without a shuffle.
+    """
+    position, count = F.col("position"), F.greatest(F.size("items"), F.lit(1))
+    rows = docs.select(items.alias("items"), F.struct(*carried).alias("carried"))
+    rows = rows.withColumn("position", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_PER_ROW))))
+    names = [f"value_{step}" for step in range(_PER_ROW)]
+    for step, name in enumerate(names):
+        asked = rows.withColumn("item", F.get("items", position.bitwiseOR(step)))
+        rows = asked.join(F.broadcast(table.toDF("item", name)), "item", "left")
+    # Later rows hold an empty list, because a long run of nulls is slow to send.
+    first_only = F.when(position == 0, F.array("carried")).otherwise(F.array())
+    values = F.when(count - position >= _PER_ROW, F.array(*names))
+    values = values.otherwise(F.slice(F.array(*names), 1, count - position))
+    return rows.select(values.alias("values"), first_only.alias("carried"))
+
+
+def _documents(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, list[pa.Array]]]:
+    """Some whole documents at a time: their joined values, their bounds, and what they carry."""
 
+    def starts(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["carried"].value_parent_indices().to_numpy()
 
-def _document_starts(rows: pa.RecordBatch) -> np.ndarray:
-    """Exploding and joining by broadcast leave a document's rows together and in order."""
-    return np.flatnonzero(rows["position"].to_numpy() == 0)
+    for rows, bounds in whole_groups(batches, starts, rows=20_000):
+        offsets = rows["values"].offsets.to_numpy()
+        yield rows["values"].flatten(), offsets[bounds], rows["carried"].flatten().flatten()
 
 
 def _assemble_ids(batches: Batches) -> Batches:
-    for words, bounds in whole_groups(batches, _document_starts):
-        ids = pc.replace_with_mask(words["ids"], words["ids"].is_null(), words["rare"].flatten())
-        data, id_bounds = flat_bytes(ids)
+    for ids, bounds, (doc_ids, rare) in _documents(batches):
+        data, id_bounds = flat_bytes(pc.replace_with_mask(ids, ids.is_null(), rare.flatten()))
         packed = binary_array(data, id_bounds[bounds])
-        doc_ids = words["doc_id"].take(bounds[:-1])
         yield pa.record_batch({"doc_id": doc_ids, "ids": unpack_ids(packed), "packed_ids": packed})
