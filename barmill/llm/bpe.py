@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from barmill.llm.batches import Batches, binary_array, bounds_of, flat_bytes, whole_groups
 from barmill.llm.documents import document_key, text_or_empty
-from barmill.llm.tokens import encode_each, load_tokenizer, shared_encoder, unpack_ids
+from barmill.llm.tokens import ID_BYTES, encode_each, load_tokenizer, shared_encoder, unpack_ids
 from barmill.operators.partitioning import spread
 from barmill.storage import Scratch
 
@@ -47,24 +48,32 @@ def encode(
         table = scratch.save(word_table(texts, tokenizer))
         is_frequent = _is_frequent(table, broadcast_words)
         frequent = kept.save(table.where(is_frequent).select("word", "ids"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = kept.save(
             texts.select("key", F.posexplode(words).alias("position", "word"))
             .join(F.broadcast(frequent), "word", "left_anti")
             .join(table.where(~is_frequent), "word")
             .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
+            .agg(F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("rare"))
         )
     rows = _join_each(texts.join(rare, "key", "left"), words, frequent, ["key.doc_id", "rare"])
-    return rows.mapInArrow(_assemble_ids, "doc_id long, ids array<int>, packed_ids binary")
+    assemble = partial(_assemble_ids, _word_end(tokenizer))
+    return rows.mapInArrow(assemble, "doc_id long, ids array<int>, packed_ids binary")
 
 
 def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` of the texts with its ``count`` and its packed ``ids``."""
-    encoder = shared_encoder(texts.sparkSession, tokenizer)
+    """Each distinct ``word`` of the texts with its ``count`` and its ``ids``.
+
+    These are bytes of the narrowest unsigned type that has a value to spare, which ends each word.
+    """
+    encoder, end = shared_encoder(texts.sparkSession, tokenizer), _word_end(tokenizer)
 
     def add_ids(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("ids", encode_each(encoder().tokenizer, batch["word"]))
+            data, bounds = flat_bytes(encode_each(encoder().tokenizer, batch["word"]))
+            narrow = data.view("<u4").astype(end.dtype)
+            ids = binary_array(narrow.view(np.uint8), bounds // ID_BYTES * end.itemsize)
+            yield batch.append_column("ids", pc.binary_join_element_wise(ids, end.tobytes(), b""))
 
     counts = texts.select(F.explode(_words(tokenizer)).alias("word")).groupBy("word").count()
     return counts.mapInArrow(add_ids, "word string, count long, ids binary")
@@ -155,8 +164,18 @@ def _documents(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, list[pa
         yield rows["values"].flatten(), offsets[bounds], rows["carried"].flatten().flatten()
 
 
-def _assemble_ids(batches: Batches) -> Batches:
-    for ids, bounds, (doc_ids, rare) in _documents(batches):
-        data, id_bounds = flat_bytes(pc.replace_with_mask(ids, ids.is_null(), rare.flatten()))
-        packed = binary_array(data, id_bounds[bounds])
+def _word_end(tokenizer: Tokenizer) -> np.unsignedinteger:
+    narrowest = np.min_scalar_type(max(tokenizer.get_vocab().values()) + 1)
+    return narrowest.type(np.iinfo(narrowest).max)
+
+
+def _assemble_ids(end: np.unsignedinteger, batches: Batches) -> Batches:
+    for frequent, bounds, (doc_ids, rare) in _documents(batches):
+        data, _ = flat_bytes(rare)
+        ends = np.append(0, np.flatnonzero(data.view(end.dtype) == end) + 1)
+        rare_words = binary_array(data, ends * end.itemsize)
+        data, ends = flat_bytes(pc.replace_with_mask(frequent, frequent.is_null(), rare_words))
+        ids = data.view(end.dtype)
+        id_bounds = ends[bounds] // end.itemsize - bounds
+        packed = binary_array(ids[ids != end].astype("<u4").view(np.uint8), ID_BYTES * id_bounds)
         yield pa.record_batch({"doc_id": doc_ids, "ids": unpack_ids(packed), "packed_ids": packed})
