@@ -39,13 +39,18 @@ class TableDefinition:
     """What a stored table holds.
 
     ``key`` names a bigint primary key that draws on the table's sequence. ``split_by`` names a
-    time column; each calendar ``period`` of it can then be read and replaced on its own.
+    time column; each calendar ``period`` of it can then be read and replaced on its own. Readers
+    see a period's first day as ``period_column``, if that is given, and a filter on it skips the
+    files of other periods. ``bucket_by`` splits each period further, by the hash of a column.
     """
 
     schema: StructType
     key: str | None = None
     split_by: str | None = None
     period: Literal["day", "week", "month"] = "day"
+    period_column: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
 
 
 DOUBLE_MEASURES = dict.fromkeys(MEASURES, DOUBLE)
@@ -66,7 +71,7 @@ KEYED_RAW = TableDefinition(
 TRACED_RAW = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, loaded_at=TIME, datetime=TIME, **DOUBLE_MEASURES)
 )
-RAW_BY_DAY = TableDefinition(TRACED_RAW.schema, split_by="datetime")
+RAW_BY_DAY = TableDefinition(TRACED_RAW.schema, split_by="datetime", period_column="bar_day")
 
 CURATED = TableDefinition(columns(id=LONG, date=TIME, price_usd=EXACT), key="id")
 # Some databases stop at 31 digits, which leaves 11 for the fraction.

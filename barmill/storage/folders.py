@@ -6,6 +6,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -84,16 +86,41 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Put a whole file in place in one step, so that a lost task leaves no half of one."""
+        with self.draft([content]) as draft:
+            self.publish(draft, name)
+
+    def write_new(self, name: str, content: bytes) -> None:
+        """Like :meth:`write`, but of several writers of one name all but the first fail.
+
+        That takes a file system with hard links, or one whose rename never overwrites, like HDFS.
+        """
+        if self.has_file(name):
+            raise FileExistsError(f"{self}/{name}")
+        with self.draft([content]) as draft:
+            if isinstance(self._filesystem, fs.LocalFileSystem):
+                os.link(f"{self._path}/{draft}", f"{self._path}/{name}")
+            else:
+                self.publish(draft, name)
+
+    @contextmanager
+    def draft(self, parts: Iterable[bytes]) -> Iterator[str]:
+        """Stream a new hidden file and give its name. It goes again unless it is published."""
+        name = f".{uuid.uuid4().hex}.partial"
+        path = f"{self._path}/{name}"
+        self.create()
+        try:
+            with self._filesystem.open_output_stream(path, compression=None) as sink:
+                for part in parts:
+                    sink.write(part)
+            yield name
+        finally:
+            if self.has_file(name):
+                self._filesystem.delete_file(path)
+
+    def publish(self, draft: str, name: str) -> None:
         target = f"{self._path}/{name}"
         self._filesystem.create_dir(posixpath.dirname(target))
-        draft = f"{self._path}/.{uuid.uuid4().hex}.partial"
-        with self._filesystem.open_output_stream(draft, compression=None) as sink:
-            sink.write(content)
-        try:
-            self._filesystem.move(draft, target)
-        except OSError:
-            self._filesystem.delete_file(draft)
-            raise
+        self._filesystem.move(f"{self._path}/{draft}", target)
 
     def new_subfolder(self, prefix: str = "") -> OwnFolder:
         """A subfolder under a name that nobody has used before."""

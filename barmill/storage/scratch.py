@@ -23,11 +23,15 @@ def work_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that checks the size of its buffer every few rows if each row is a whole file."""
+    """A writer that keeps pages and row groups to a few rows if each row holds a file's bytes.
+
+    Spark reads thousands of a row group's rows at once, however well they were compressed.
+    """
     if "content" not in rows.columns:
         return rows.write
     check = "parquet.page.size.row.check"
-    return rows.write.option(f"{check}.min", 1).option(f"{check}.max", 4)
+    limits = {f"{check}.min": 1, f"{check}.max": 4, "parquet.block.row.count.limit": 64}
+    return rows.write.options(**limits)
 
 
 class Scratch:

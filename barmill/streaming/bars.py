@@ -1,9 +1,11 @@
 """Tables kept current from a stream of raw rows that may be re-sent, restated or late.
 
 No row is ever too late, so no watermark could trim what must be remembered about a bar. That memory
-therefore lives in tables that are split by week and only appended to. A batch reads the weeks it
-touches, and shuffles only the stored rows of its own series and days. Spark's state store holds
-just what stays small: one row per series.
+therefore lives in tables that are only appended to, split by week and by a hash bucket of the feed.
+A batch reads the weeks of the buckets that it touches, and shuffles only the stored rows of its own
+series and days. Spark's state store holds just what stays small: one row per series.
+
+A table keeps the number of buckets it was created with; create it with more for many feeds.
 """
 
 from __future__ import annotations
@@ -31,19 +33,21 @@ from barmill.storage import Scratch
 from barmill.streaming.runner import Progress, start
 from barmill.tables import Mark, ParquetTable
 
+_SPLIT = {"period": "week", "bucket_by": "feed_id", "buckets": 8}
+
 DISTINCT_BARS = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **DOUBLE_MEASURES),
     split_by="datetime",
-    period="week",
+    **_SPLIT,
 )
 LATEST_PRICES = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, datetime=TIME, loaded_at=TIME, close=DOUBLE, rows_seen=LONG)
 )
-HOURLY_VERSIONS = TableDefinition(TRACED_RAW.schema, split_by="datetime", period="week")
+HOURLY_VERSIONS = TableDefinition(TRACED_RAW.schema, split_by="datetime", **_SPLIT)
 DAILY_BARS = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, bar_day=DAY, **DOUBLE_MEASURES, bar_count=LONG),
     split_by="bar_day",
-    period="week",
+    **_SPLIT,
 )
 
 _SERIES_DAY = [*SERIES, "bar_day"]
@@ -53,8 +57,9 @@ def keep_distinct_bars(raw: DataFrame, progress: Progress, bars: ParquetTable) -
     """Append each row to ``bars`` unless an earlier one had the same series, time and measures."""
 
     def append_new(batch: DataFrame, mark: Mark) -> None:
-        if periods := bars.periods_in(batch):
-            with Scratch(bars.spark) as scratch:
+        with Scratch(bars.spark) as scratch:
+            batch = scratch.save(batch)
+            if periods := bars.periods_in(batch):
                 known = _on_same_days(bars.read_periods(periods), batch, scratch)
                 new = (
                     known.withColumn("is_new", F.lit(False))
@@ -96,9 +101,10 @@ def keep_daily_bars(
     """
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
-        if periods := hourly.periods_in(batch):
-            hourly.append(latest_bars(batch), mark)
-            with Scratch(daily.spark) as scratch:
+        with Scratch(daily.spark) as scratch:
+            batch = scratch.save(latest_bars(batch))
+            if periods := hourly.periods_in(batch):
+                hourly.append(batch, mark)
                 versions = _on_same_days(hourly.read_periods(periods), batch, scratch)
                 daily.upsert(scratch.save(daily_bars(latest_bars(versions))), _SERIES_DAY, mark)
         hourly.compact(merge=latest_bars)

@@ -53,7 +53,7 @@ class Table(ABC):
 
     @abstractmethod
     def amend(self, deleted_keys: DataFrame, rows: DataFrame) -> None:
-        """Delete rows by primary key and add others, in one commit."""
+        """Delete the rows that match the one column of ``deleted_keys``, and add others at once."""
 
     @abstractmethod
     def next_id(self) -> int:

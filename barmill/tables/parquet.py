@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.clock import day_of
-from barmill.schemas import TableDefinition
+from barmill.schemas import TEXT, TableDefinition, columns
 from barmill.storage import Folder, Location, OwnFolder, Scratch, parquet_writer
 from barmill.tables.base import Mark, Table
 
+_WRITE = "write"
+
 
 @dataclass
 class _Commit:
@@ -65,7 +67,8 @@ class ParquetTable(Table):
         return self.folder.uri
 
     def read(self) -> DataFrame:
-        return self._scan(self._head().paths)
+        paths = self._head().paths
+        return self._dated(paths) if self.definition.period_column else self._scan(paths)
 
     def snapshot(self, scratch: Scratch, *columns: str) -> DataFrame:
         return self.read().select(*columns)
@@ -79,7 +82,7 @@ class ParquetTable(Table):
 
     def amend(self, deleted_keys: DataFrame, rows: DataFrame) -> None:
         """Only the files that hold a deleted row are rewritten."""
-        head, key = self._head(), self.definition.key
+        head, (key,) = self._head(), deleted_keys.columns
         stored = self._scan(head.paths)
         files, hit = set(map(_relative, stored.inputFiles())), set()
         if files:
@@ -100,7 +103,7 @@ class ParquetTable(Table):
         self._commit(head, head.paths, head.last_id, mark)
 
     def periods_in(self, rows: DataFrame) -> set[str]:
-        """The periods that ``rows`` fall into, by first day. The calendar bounds their number."""
+        """The periods that ``rows`` fall into. The calendar and the buckets bound their number."""
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
@@ -146,7 +149,9 @@ class ParquetTable(Table):
     ) -> None:
         if self.has(mark):
             return
-        target, last_id = self._data.new_subfolder(), head.last_id
+        # Spark finds periods across writes only if the writes look like partitions too.
+        prefix = f"{_WRITE}=" if self.definition.period_column else ""
+        target, last_id = self._data.new_subfolder(prefix), head.last_id
         try:
             added = self._write(self._conform(rows), target)
             if self.definition.key:
@@ -170,12 +175,30 @@ class ParquetTable(Table):
         return [f"{target.name}/{period}" for period in target.subfolders()]
 
     def _period(self) -> Column:
-        """The first day of a row's period. A table that is not split is one unnamed period."""
+        """A row's period, by first day and bucket. A table that is not split has one, unnamed."""
         if self.definition.split_by is None:
             return F.lit("")
         day, unit = day_of(self.definition.split_by), self.definition.period
         first_day = day if unit == "day" else F.trunc(day, unit)
-        return F.coalesce(first_day.cast("string"), F.lit("undated"))
+        name = F.coalesce(first_day.cast("string"), F.lit("undated"))
+        if column := self.definition.bucket_by:
+            return F.concat_ws(".", name, F.pmod(F.xxhash64(column), self.definition.buckets))
+        return name
+
+    def _dated(self, paths: list[str]) -> DataFrame:
+        """The rows with their period's first day, which comes from the names of their folders."""
+        if not paths:
+            return self.spark.sql(self._no_rows(dated=True))
+        schema = StructType([*self.definition.schema, *columns(**{self.definition.period: TEXT})])
+        reader = self.spark.read.schema(schema.add(_WRITE, TEXT)).option("basePath", self._data.uri)
+        rows = reader.parquet(*[(self._data / name).uri for name in paths])
+        return rows.selectExpr(*self._visible_columns())
+
+    def _visible_columns(self) -> list[str]:
+        names = list(map(_quoted, self.definition.schema.names))
+        if name := self.definition.period_column:
+            names.append(f"try_cast({self.definition.period} AS date) AS {_quoted(name)}")
+        return names
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -183,11 +206,11 @@ class ParquetTable(Table):
         uris = [(self._data / name).uri for name in paths]
         return self.spark.read.schema(self.definition.schema).parquet(*uris)
 
-    def _no_rows(self) -> str:
-        nulls = [
-            f"CAST(NULL AS {column.dataType.simpleString()}) AS {_quoted(column.name)}"
-            for column in self.definition.schema
-        ]
+    def _no_rows(self, dated: bool = False) -> str:
+        kinds = {column.name: column.dataType.simpleString() for column in self.definition.schema}
+        if dated and self.definition.period_column:
+            kinds[self.definition.period_column] = "date"
+        nulls = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in kinds.items()]
         return f"SELECT {', '.join(nulls)} WHERE FALSE"
 
     def _head(self) -> _Commit:
@@ -198,19 +221,23 @@ class ParquetTable(Table):
     def _commit(self, head: _Commit, paths: list[str], last_id: int, mark: Mark | None) -> None:
         steps = {**head.steps, mark.writer: mark.step} if mark else head.steps
         commit = _Commit(head.number + 1, paths, last_id, steps)
-        name = f"{commit.number}.json"
-        if self._commits.has_file(name):
-            raise RuntimeError(f"another writer changed {self} during this write")
-        self._commits.write(name, json.dumps(asdict(commit)).encode())
+        try:
+            self._commits.write_new(f"{commit.number}.json", json.dumps(asdict(commit)).encode())
+        except FileExistsError as clash:
+            raise RuntimeError(f"another writer changed {self} during this write") from clash
         self._update_view()
 
     def _update_view(self) -> None:
-        if self._view:
-            paths = self._head().paths
+        if not self._view:
+            return
+        rows = self._no_rows(dated=True)
+        if paths := self._head().paths:
             pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
-            files = _quoted((self._data / pattern).uri)
-            rows = f"SELECT * FROM parquet.{files}" if paths else self._no_rows()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
+            files = f"parquet.{_quoted((self._data / pattern).uri)}"
+            if self.definition.period_column:
+                files += f" WITH (basePath = {self._data.uri!r})"
+            rows = f"SELECT {', '.join(self._visible_columns())} FROM {files}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
 
 class Warehouse:

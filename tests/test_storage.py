@@ -39,7 +39,8 @@ def test_tables_and_scratch_work_on_a_file_system_that_only_spark_knows(spark, t
             table = Warehouse(spark, "viewfs://test/shared/warehouse").table("raw", RAW_BY_DAY)
             table.append(scratch.save(given))
 
-    assert_same(table.read(), given.union(given))
+    dated = given.selectExpr("*", "date(datetime)")
+    assert_same(table.read(), dated.union(dated))
     assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import partial, partialmethod
 
 import pyarrow.parquet as pq
@@ -131,3 +132,31 @@ def test_a_running_stream_picks_up_new_files(warehouse, tmp_path):
     finally:
         query.stop()
     assert_same(warehouse.table("latest_prices").read(), [(1, "A", at(1), at(0), 2.0, 2)])
+
+
+@pytest.mark.parametrize("name", ["distinct_bars", "daily_bars"])
+def test_a_full_resend_touches_only_its_own_bucket(warehouse, tmp_path, monkeypatch, name):
+    def send(number, feeds):
+        resent = [(n, "A", at(number), at(h), *[number + 1.0] * 5) for n in feeds for h in (0, 999)]
+        pq.write_table(arrow_table(resent, TRACED_RAW.schema), tmp_path / f"inbox/{number}.parquet")
+        STREAM_JOBS[name].start(tmp_path / "inbox", warehouse).awaitTermination()
+
+    def files():
+        tables = map(warehouse.table, STREAM_JOBS[name].tables)
+        return {file for table in tables for file in table.read().inputFiles()}
+
+    def buckets(paths):
+        return {re.search(r"week=[0-9-]+\.([0-9]+)", path)[1] for path in paths}
+
+    def record_scan(table, paths):
+        read.extend(paths)
+        return scan(table, paths)
+
+    (tmp_path / "inbox").mkdir()
+    send(0, feeds=range(20))
+    before, scan, read = files(), ParquetTable._scan, []
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "_scan", record_scan)
+        send(1, feeds=[3])
+    assert len(buckets(before)) > 4
+    assert len(buckets(read)) == 1 and buckets(before ^ files()) == buckets(read)

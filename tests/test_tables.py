@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barmill.schemas import KEYED_RAW, PORTABLE_CURATED, RAW
+from barmill.storage import Folder
 from barmill.tables import KeyViolation, Mark, ParquetTable, Warehouse
 from barmill.tables.database import Transaction
-from tests.support import assert_same, at, frame, rows, values
+from tests.support import assert_same, at, frame, plan_of, rows, values
 
 BY_WEEK = replace(RAW, split_by="datetime", period="week")
 
@@ -161,6 +163,53 @@ def test_sql_sees_every_commit_of_a_named_warehouse(spark, tmp_path, definition)
     assert spark.table("market.raw").isEmpty()
 
 
+def test_a_filter_on_the_day_reads_only_that_days_files(spark, tmp_path):
+    by_day = replace(RAW, split_by="datetime", period_column="bar_day")
+    table = Warehouse(spark, tmp_path, "days").table("raw", by_day)
+    assert spark.table("days.raw").dtypes == table.read().dtypes
+    table.append(bars(spark, at(0), at(24), None))
+    table.append(bars(spark, at(25), at(48)))
+    for stored in (table.read(), spark.table("days.raw")):
+        assert values(stored.where("bar_day IS NULL"), "datetime") == [None]
+        day = stored.where("bar_day = DATE '2024-03-10'").select("datetime")
+        assert sorted(day.collect()) == [(at(24),), (at(25),)]
+        assert re.search(r"PartitionFilters: \[.*2024-03-10", plan_of(day))
+        scan = day._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == 2
+
+
+def test_of_two_overlapping_writers_only_the_first_commits(spark, tmp_path, monkeypatch):
+    def overtake(written):
+        ParquetTable(spark, tmp_path).append(bars(spark, at(1)))
+        # As if that commit had come just after the other writer looked for it.
+        monkeypatch.setattr(Folder, "has_file", lambda folder, name: False)
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        ParquetTable(spark, tmp_path, RAW, audit=overtake).append(bars(spark, at(2)))
+    monkeypatch.undo()
+    assert values(ParquetTable(spark, tmp_path).read(), "datetime") == [at(1)]
+
+
+def test_outlying_dates_leave_the_readers_balanced(spark, database):
+    outliers = [datetime(1, 1, 9), datetime(9000, 1, 1)]
+    database.table("raw", RAW).append(bars(spark, *outliers, *map(at, range(798))))
+    result = replace(database, readers=4).table("raw").read()
+    counts = values(result.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(counts) == 800 and counts == pytest.approx([200] * 4, abs=50)
+
+
+def test_every_writer_stages_its_own_share(spark, database, monkeypatch):
+    write, tables = DataFrameWriter.jdbc, {}
+
+    def record(writer, url, table, *more):
+        tables[table] = writer._df.count()
+        write(writer, url, table, *more)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    database.table("raw", RAW).append(bars(spark, *[at(0)] * 400))
+    assert list(tables.values()) == pytest.approx([100] * database.writers, abs=30)
+
+
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: [write(*call), write(*call)])
