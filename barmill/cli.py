@@ -17,6 +17,7 @@ from barmill.plans import curate, extract, load
 from barmill.plans.daily import DailyJob
 from barmill.plans.prepare import describe_tables
 from barmill.plans.reports import logger
+from barmill.plans.single import run_archive
 from barmill.queries.catalog import all_queries
 from barmill.schemas import CURATED, KEYED_RAW, PORTABLE_CURATED, RAW, TRACED_RAW
 from barmill.session import get_session
@@ -39,14 +40,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Extract each new archive, load its feed's folder, and rebuild the curated table."""
+    archives = _archives(spark, options)
     job = DailyJob(
         spark,
-        options.landing,
+        _landing_for(spark, archives, options),
         options.warehouse,
         *_tables(spark, options),
         formats=options.time_format,
     )
-    archives, before = _archives(spark, options), job.failure_count()
+    before = job.failure_count()
     if not options.replace:
         job.run(archives)
     elif not job.replace(archives):
@@ -54,6 +56,12 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
     return job.failure_count() == before
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Extract one ZIP file into a flat folder, load that folder, and rebuild the curated table."""
+    places = (options.archive, options.landing, options.warehouse)
+    return run_archive(spark, *places, *_tables(spark, options), options.time_format) == "ok"
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the raw and curated tables if absent, and show their columns."""
     raw, curated = _tables(spark, options)
@@ -63,12 +71,12 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Extract archives into the landing folders."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse, archives = Warehouse(spark, options.warehouse), _archives(spark, options)
     with Scratch(spark) as scratch:
-        entries = extract.unpack_new(spark, _archives(spark, options), scratch)
+        entries = extract.unpack_new(spark, archives, scratch)
         return entries is None or not extract.extract_archives(
             entries,
-            Landing(spark, options.landing),
+            _landing_for(spark, archives, options),
             warehouse.table("landed_files", extract.LANDED_FILES),
             warehouse.table("rejected_archives", extract.REJECTED_ARCHIVES),
         )
@@ -78,7 +86,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append the landing folders to the raw table."""
     raw, _ = _tables(spark, options)
     faulty_files = Warehouse(spark, options.warehouse).table("faulty_files", load.FAULTY_FILES)
-    landing = Landing(spark, options.landing)
+    landing = Landing(spark, options.landing, options.flat)
     return not load.load_landing(landing, raw, faulty_files, formats=options.time_format)
 
 
@@ -118,6 +126,13 @@ def _archives(spark: SparkSession, options: argparse.Namespace) -> extract.Archi
     return Downloads(spark, options.downloads) if options.downloads else options.archives
 
 
+def _landing_for(
+    spark: SparkSession, archives: extract.Archives, options: argparse.Namespace
+) -> Landing:
+    """Archives that belong to no feed are extracted into one flat folder."""
+    return Landing(spark, options.landing, isinstance(archives, Downloads) and archives.flat)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Table, Table]:
     store: Store = Warehouse(spark, options.warehouse, options.catalog_name)
     if options.database:
@@ -143,9 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument(
         "--curated-form", choices=CURATED_FORMS, default="standard", help="if it is new"
     )
-    landing.add_argument("--landing", required=True, help="folder of the feeds' landing folders")
+    landing.add_argument("--landing", required=True, help="folder that the files land in")
     source = archives.add_mutually_exclusive_group(required=True)
-    source.add_argument("--downloads", help="folder of <feed number>/<name>.zip files")
+    source.add_argument("--downloads", help="a ZIP file, or a folder of [<feed number>/]<name>.zip")
     source.add_argument("--archives", help="Parquet table with the bytes of each download")
     times.add_argument(
         "--time-format", action="append", default=[], help="a further Spark datetime pattern"
@@ -163,9 +178,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_daily, archives, landing, warehouse, tables, times).add_argument(
         "--replace", action="store_true", help="let each feed's newest snapshot replace its rows"
     )
+    add(_run, landing, warehouse, tables, times).add_argument(
+        "--archive", required=True, help="the ZIP file"
+    )
     add(_prepare, warehouse, tables)
     add(_extract, archives, landing, warehouse)
-    add(_load, landing, warehouse, tables, times)
+    add(_load, landing, warehouse, tables, times).add_argument(
+        "--flat", action="store_const", const=True, help="even if subfolders are named like feeds"
+    )
     refresh = add(_refresh, warehouse, tables)
     refresh.add_argument("--changes-only", action="store_true", help="keep unchanged rows' ids")
     refresh.add_argument(

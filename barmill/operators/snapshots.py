@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barmill.operators.keys import assign_ids
 from barmill.schemas import MEASURES
 from barmill.sources.archives import DOWNLOAD, DOWNLOAD_ORDER, downloads_in
+from barmill.sources.chunks import is_last_chunk
 from barmill.sources.csv_files import is_bar, parse_bars
 from barmill.sources.landing import is_bar_file
 from barmill.storage import Scratch
@@ -47,11 +48,11 @@ def archive_verdicts(records: DataFrame) -> DataFrame:
 
 def file_changes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The files that each accepted archive added, modified or removed."""
-    state = F.struct("size_bytes", F.sha2("content", 256).alias("digest"))
+    state = F.struct("size_bytes", "sha256")
     saved = scratch.save(entries.withColumn("state", state).drop("content"))
     accepted = downloads_in(saved).where(F.col("error").isNull())
     return (
-        _old_and_new(saved.where(F.col("path").isNotNull()), accepted, ["path"], scratch)
+        _old_and_new(saved.where(is_last_chunk()), accepted, ["path"], scratch)
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             "archive_id",

@@ -9,9 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.operators.joins import look_up
 from barmill.operators.partitioning import spread
-from barmill.operators.snapshots import archive_verdicts, parse_entries
 from barmill.plans.curate import try_refresh
 from barmill.plans.extract import REJECTED_ARCHIVES, Archives, newest_files, unpack_new
 from barmill.plans.load import append_bars, stores_decimals
@@ -26,8 +24,8 @@ from barmill.sources.archives import (
     downloads_in,
     files_in,
 )
-from barmill.sources.csv_files import is_bar, parse_listed_bars
-from barmill.sources.landing import Landing, discover_csv, stand_in_name, symbol_of
+from barmill.sources.csv_files import file_verdicts, is_bar, parse_listed_bars
+from barmill.sources.landing import Landing, discover_csv, symbol_of
 from barmill.storage import Location, Scratch
 from barmill.tables import Mark, Table, Warehouse
 
@@ -49,25 +47,27 @@ class DailyJob:
     """The job over one landing area and one warehouse, whose tables it creates if absent.
 
     Pass ``raw`` and ``curated`` to use tables of another form or place, such as in a relational
-    database. The run log and the job's progress always stay in the warehouse.
+    database. The run log and the job's progress always stay in the warehouse. A ``landing`` that
+    is given as a location gets a folder per feed.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        landing: Location,
+        landing: Landing | Location,
         warehouse: Location,
         raw: Table | None = None,
         curated: Table | None = None,
         formats: Sequence[str] = (),
     ):
         self.spark, self._formats = spark, formats
-        self.landing, self.warehouse = Landing(spark, landing), Warehouse(spark, warehouse)
+        self.landing = landing if isinstance(landing, Landing) else Landing(spark, landing, False)
+        self.warehouse = Warehouse(spark, warehouse)
         self.raw = raw or self.warehouse.table("raw", TRACED_RAW)
         self.curated = curated or self.warehouse.table("curated", CURATED)
         self.log = self.warehouse.table("run_log", RUN_LOG)
         self.rejected = self.warehouse.table("rejected_archives", REJECTED_ARCHIVES)
-        self._backlog = self.warehouse.table("backlog", TableDefinition(ENTRIES))
+        self._backlog = self.warehouse.table("backlog_entries", TableDefinition(ENTRIES))
         self._outcomes = self.warehouse.table("backlog_outcomes", TableDefinition(OUTCOMES))
         # A job that starts over with a new log must not take an earlier job's marks for its own.
         if not self.log.folder.has_file("job_id"):
@@ -97,9 +97,10 @@ class DailyJob:
     def replace(self, archives: Archives) -> bool:
         """Let each feed's newest good archive replace its raw rows, then refresh once.
 
-        Every archive is extracted into an empty folder of its own, so this form of the job can be
-        rerun at will. It needs a raw table that keeps ``feed_id`` and ``loaded_at``. Returns
-        whether the refresh worked.
+        Every archive is extracted into an empty folder of its own, which is removed after its load,
+        so this form of the job can be rerun at will. Only raw files that hold a replaced feed are
+        rewritten. It needs a raw table that keeps ``feed_id`` and ``loaded_at``. Returns whether
+        the refresh worked.
         """
         if self.raw.definition.schema.names != TRACED_RAW.schema.names:
             raise ValueError(f"{self.raw} does not tell which feed a row belongs to")
@@ -142,7 +143,7 @@ class DailyJob:
         entries = self._backlog.read()
         records = parse_listed_bars(
             discover_csv(files_in(entries)),
-            lambda files: spread(files.select(*MEMBER, "content")),
+            lambda files: spread(files.select(*MEMBER, "content", "chunk")),
             stores_decimals(self.raw),
             self._formats,
         )
@@ -153,7 +154,7 @@ class DailyJob:
         noted, landed = self._mark("leftovers noted"), self._mark("landed")
         if not self._backlog.has(noted):
             if self.landing.root.exists():
-                self._backlog.append(self._leftovers(self._backlog.read()), noted)
+                self._backlog.append(self._leftovers(self._backlog.read(), scratch), noted)
             else:
                 self._backlog.record(noted)
         if not self._backlog.has(landed):
@@ -162,7 +163,7 @@ class DailyJob:
             self._backlog.record(landed)
             logger.info("extracted the new archives into %s", self.landing.root)
 
-    def _leftovers(self, entries: DataFrame) -> DataFrame:
+    def _leftovers(self, entries: DataFrame, scratch: Scratch) -> DataFrame:
         """The bar files that each feed's first accepted archive finds and does not overwrite.
 
         They count as files of that archive, except that they have no ``fetched_at``.
@@ -174,18 +175,9 @@ class DailyJob:
             .groupBy("feed_id")
             .agg(first.alias("archive_id"))
         )
-        # A file that lies under a stand-in name is overwritten by a member of its true name.
-        delivered = discover_csv(files_in(entries)).withColumnRenamed("path", "true_name")
-        names = delivered.select("feed_id", "true_name", stand_in_name("true_name").alias("path"))
-        staying = (
-            discover_csv(self.landing.list(feeds))
-            .join(names.distinct(), ["feed_id", "path"], "left")
-            .withColumn("true_name", F.coalesce("true_name", "path"))
-            .join(delivered, ["archive_id", "true_name"], "left_anti")
-        )
-        return self.landing.read(staying).withColumns(
-            {"path": F.col("true_name"), "fetched_at": F.lit(None), "error": F.lit(None)}
-        )
+        staying = discover_csv(self.landing.list(feeds)).join(entries, list(MEMBER), "left_anti")
+        chunks = self.landing.read(scratch.save(staying))
+        return chunks.withColumns({"fetched_at": F.lit(None), "error": F.lit(None)})
 
     def _log_runs(self, outcomes: DataFrame, unrefreshed: list[int]) -> None:
         stale = F.col("phase").isin(unrefreshed)
@@ -199,11 +191,29 @@ class DailyJob:
         if failed := runs.where(F.col("status") != "ok").count():
             logger.warning("%d runs failed, listed with their archives in %s", failed, self.log)
 
+    def _load_alone(self, entries: DataFrame, scratch: Scratch) -> DataFrame:
+        """The parsed records of each accepted archive, by way of a folder named after its id."""
+        folder = self.landing.root.new_subfolder("snapshots-")
+        try:
+            fresh = Landing(self.spark, folder, flat=False)
+            fresh.write(files_in(entries), folder_by="archive_id")
+            folders = downloads_in(entries).select(F.col("archive_id").alias("feed_id"))
+            listing = scratch.save(discover_csv(fresh.list(folders)).drop("modified_at"))
+            records = parse_listed_bars(listing, fresh.read, formats=self._formats)
+            return scratch.save(records.withColumnRenamed("feed_id", "archive_id"))
+        finally:
+            folder.remove()
+
     def _replace_feeds(self, entries: DataFrame, scratch: Scratch) -> None:
-        fresh = Landing(self.spark, self.landing.root.new_subfolder("snapshots-"))
-        fresh.write(files_in(entries), folder_by="archive_id")
-        records = scratch.save(parse_entries(entries, formats=self._formats))
-        verdicts = scratch.save(archive_verdicts(records))
+        records = self._load_alone(entries, scratch)
+        faults = (
+            file_verdicts(records, MEMBER)
+            .where(F.col("verdict") != "ok")
+            .groupBy("archive_id")
+            .agg(F.min(F.concat_ws(": ", "path", "verdict")).alias("fault"))
+        )
+        verdicts = downloads_in(entries).join(faults, "archive_id", "left")
+        verdicts = scratch.save(verdicts.withColumn("problem", F.coalesce("error", "fault")))
         refused = verdicts.where(F.col("problem").isNotNull())
         report(refused, "archives were rejected", self.rejected)
 
@@ -219,8 +229,7 @@ class DailyJob:
         )
         new = (
             records.where(is_bar())
-            .join(winners, "archive_id", "left_semi")
+            .join(winners, "archive_id")
             .withColumns({"symbol": symbol_of("path"), "loaded_at": F.col("fetched_at")})
         )
-        kept = look_up(old, winners, ["feed_id"], "left_anti", salt_by=["symbol", "datetime"])
-        self.raw.replace(kept.unionByName(new.select(*old.columns)))
+        self.raw.amend(winners.select("feed_id"), new)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmill.plans.reports import report
 from barmill.schemas import ARCHIVES, LONG, TEXT, TIME, TableDefinition, columns
 from barmill.sources.archives import DOWNLOAD_ORDER, MEMBER, downloads_in, files_in, unpack
+from barmill.sources.chunks import is_last_chunk
 from barmill.sources.downloads import Downloads
 from barmill.sources.landing import Landing
 from barmill.storage import Location, Scratch
@@ -52,7 +53,7 @@ def extract_archives(entries: DataFrame, landing: Landing, landed: Table, reject
         entries = scratch.save(entries)
         files = newest_files(files_in(entries), scratch)
         landing.write(files)
-        landed.append(files.withColumn("sha256", F.sha2("content", 256)))
+        landed.append(files.where(is_last_chunk()))
         downloads = downloads_in(entries).withColumnRenamed("error", "problem")
         damaged = downloads.where(F.col("problem").isNotNull())
         return report(damaged, "archives were rejected", rejected)
@@ -64,6 +65,7 @@ def newest_files(files: DataFrame, scratch: Scratch) -> DataFrame:
     Unless there is a long backlog, few files are superseded, and no content is shuffled.
     """
     last = F.max(F.struct(*DOWNLOAD_ORDER))["archive_id"]
-    newest = files.groupBy("feed_id", "path").agg(last.alias("archive_id"))
-    superseded = scratch.save(files.select(*MEMBER).join(newest, list(MEMBER), "left_anti"))
+    names = files.where(is_last_chunk())
+    newest = names.groupBy("feed_id", "path").agg(last.alias("archive_id"))
+    superseded = scratch.save(names.select(*MEMBER).join(newest, list(MEMBER), "left_anti"))
     return files.join(superseded, list(MEMBER), "left_anti")

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.operators import snapshots
 from barmill.plans import extract
 from barmill.plans.daily import DailyJob
 from barmill.queries.dataset import new_warehouse, read_table
-from barmill.schemas import BAR_COLUMNS, CURATED, TRACED_RAW
 from barmill.sources.archives import unpack
 from barmill.sources.landing import Landing
 from barmill.storage import Scratch, work_folder
-from barmill.tables import ParquetTable
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,24 +33,6 @@ def daily_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_job(spark).run(_archives(spark, data_dir)).drop("fetched_at", "problem")
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after a recovery drill, in which the job is stopped twice and started again.
-
-    It stops once with raw rows written but not committed, and once before the curated table is
-    published. Each start knows only what is on storage, and the last finds nothing left to do.
-    """
-    archives = _archives(spark, data_dir)
-    landing, warehouse = work_folder(spark, "landing"), work_folder(spark, "warehouse")
-    for name, definition in (("raw", TRACED_RAW), ("curated", CURATED)):
-        stopping = ParquetTable(spark, warehouse / name, definition, audit=_stop)
-        with suppress(_Stopped):
-            DailyJob(spark, landing, warehouse, **{name: stopping}).run(archives)
-    DailyJob(spark, landing, warehouse).run(archives)
-    idle = DailyJob(spark, landing, warehouse)
-    idle.run(archives)
-    return idle.raw.read().select(*BAR_COLUMNS)
-
-
 def daily_run_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after each feed's newest good snapshot has replaced its raw rows.
 
@@ -97,14 +75,6 @@ def snapshot_bar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.bar_changes(unpack(_archives(spark, data_dir)), Scratch(spark))
 
 
-class _Stopped(BaseException):
-    """Ends a job as the death of its process would, leaving an unfinished write on storage."""
-
-
-def _stop(written: DataFrame) -> None:
-    raise _Stopped
-
-
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_archives")
 

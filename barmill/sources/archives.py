@@ -1,9 +1,10 @@
 """Unpacking downloaded ZIP archives on the executors.
 
-Unpacking gives *entries*: for each archive one row with a null ``path``, whose ``error`` says why
-it was rejected, and for an accepted archive one row per file. An archive is rejected whole if it
-is no complete ZIP, if a member is damaged, or if a name points outside the target folder.
-Directories are left out, and of a repeated name the last member counts.
+Unpacking inflates each member once and gives *entries*: the :mod:`~barmill.sources.chunks` of the
+files, and for each archive at least one row with a null ``path``, whose ``error`` says why it was
+rejected. An archive is rejected whole if it is no complete ZIP, if a member is damaged, or if a
+name points outside the target folder. As damage may only show in the last byte, entries can hold
+files of rejected archives too. Directories are left out, and of a repeated name the last counts.
 """
 
 from __future__ import annotations
@@ -12,28 +13,28 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from barmill.operators.joins import look_up
 from barmill.operators.partitioning import spread
-from barmill.schemas import ARCHIVES, BYTES, LONG, TEXT, TIME, columns
+from barmill.schemas import ARCHIVES, LONG, TEXT, TIME, columns
+from barmill.sources.chunks import CHUNK_BYTES, CHUNK_COLUMNS, read_chunks
+from barmill.sources.landing import is_bar_name
 from barmill.sources.tasks import flat_map_rows
 
 DOWNLOAD = ("archive_id", "feed_id", "fetched_at")
 DOWNLOAD_ORDER = ("fetched_at", "archive_id")
 MEMBER = ("archive_id", "path")
-ENTRIES = columns(
-    archive_id=LONG,
-    feed_id=LONG,
-    fetched_at=TIME,
-    error=TEXT,
-    path=TEXT,
-    size_bytes=LONG,
-    content=BYTES,
+_NAMED = columns(
+    archive_id=LONG, feed_id=LONG, fetched_at=TIME, error=TEXT, path=TEXT, size_bytes=LONG
 )
+ENTRIES = StructType([*_NAMED, *CHUNK_COLUMNS])
 
 # What the ZIP reader raises on damaged bytes. Running out of memory is not among them, so that it
 # fails the task, which is retried, instead of condemning a sound archive.
@@ -47,24 +48,56 @@ DAMAGE = (
     struct.error,
     zlib.error,
 )
+# The one decompressor that reports bad data as an OSError does so in these words.
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
-def unpack(archives: DataFrame) -> DataFrame:
+def unpack(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The entries of archives whose bytes are in a ``content`` column."""
-    return flat_map_rows(spread(archives.select(*ARCHIVES.names)), _entries, ENTRIES)
+
+    def unpack_row(row: dict) -> Iterator[dict]:
+        return read_entries(row, io.BytesIO(row["content"] or b""), chunk_bytes)
+
+    return flat_map_rows(spread(archives.select(*ARCHIVES.names)), unpack_row, ENTRIES)
 
 
 def downloads_in(entries: DataFrame) -> DataFrame:
     """One row per archive, with a null ``error`` if it was accepted."""
-    return entries.where(F.col("path").isNull()).select(*DOWNLOAD, "error")
+    verdicts = entries.where(F.col("path").isNull())
+    return verdicts.groupBy(*DOWNLOAD).agg(F.min("error").alias("error"))
 
 
 def files_in(entries: DataFrame) -> DataFrame:
-    """One row per file of an accepted archive."""
-    return entries.where(F.col("path").isNotNull()).drop("error")
+    """Of saved entries, the chunks of the files of accepted archives."""
+    rejected = entries.where(F.col("error").isNotNull()).select("archive_id")
+    files = entries.where(F.col("path").isNotNull()).drop("error")
+    return look_up(files, rejected, ["archive_id"], "left_anti", salt_by=["path", "chunk.offset"])
 
 
-def members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
+def read_entries(
+    row: dict, source: BinaryIO, chunk_bytes: int, numbers: Iterable[int] | None = None
+) -> Iterator[dict]:
+    """The entries of one archive, or of the members with the given ``numbers``."""
+    download = {name: row[name] for name in DOWNLOAD}
+    try:
+        archive = ZipFile(source)
+        files, members = _members_by_path(archive), archive.infolist()
+        for member in members if numbers is None else map(members.__getitem__, numbers):
+            file = dict(download, path=member.filename, size_bytes=min(member.file_size, 2**62))
+            with archive.open(member) as stream:
+                # A member that does not count is still read, for its checksum.
+                for chunk in read_chunks(stream, is_bar_name(member.filename), chunk_bytes):
+                    if files.get(member.filename) is member:
+                        yield file | chunk
+        yield download
+    except (*DAMAGE, OSError) as damage:
+        # Trouble with the storage must fail the task, not condemn the archive.
+        if isinstance(damage, OSError) and str(damage) != _BZIP2_DAMAGE:
+            raise
+        yield dict(download, error=repr(damage))
+
+
+def _members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
     """The members that count as the archive's files. Raises if any member is unsafe."""
     for member in archive.infolist():
         if member.filename.startswith("/") or ".." in member.filename.split("/"):
@@ -72,30 +105,3 @@ def members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
         if not 0 <= member.header_offset <= archive.start_dir:
             raise BadZipFile(f"Member {member.filename!r} lies outside the archive")
     return {member.filename: member for member in archive.infolist() if not member.is_dir()}
-
-
-def unpacked(archive: ZipFile, member: ZipInfo) -> dict:
-    content = archive.read(member)
-    return {"path": member.filename, "size_bytes": len(content), "content": content}
-
-
-def verify(archive: ZipFile, member: ZipInfo) -> None:
-    """Read a member to its end, where the checksum is compared, without keeping it."""
-    with archive.open(member) as stream:
-        while stream.read(1 << 20):
-            pass
-
-
-def _entries(row: dict) -> Iterator[dict]:
-    download = {name: row[name] for name in DOWNLOAD}
-    try:
-        archive = ZipFile(io.BytesIO(row["content"] or b""))
-        files = members_by_path(archive)
-        for member in archive.infolist():
-            verify(archive, member)
-    except (*DAMAGE, OSError) as damage:
-        yield dict(download, error=repr(damage))
-        return
-    yield download
-    for member in files.values():
-        yield download | unpacked(archive, member)

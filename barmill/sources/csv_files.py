@@ -3,7 +3,7 @@
 Spark's CSV reader binds all files of a scan by position, cannot number records, and lets bad
 encodings and open quotes pass. So files arrive here as rows with a binary ``content`` and are
 taken apart by built-in string functions, without Python. Every function passes the other columns
-of a file on to its result.
+of a file on to its result. :func:`parse_bars` also takes :mod:`~barmill.sources.chunks` of files.
 
 Text is UTF-8 with an optional byte-order mark. LF or CRLF ends a record, and empty lines are
 skipped. A field that starts with a double quote may hold commas, line breaks and doubled quotes.
@@ -22,6 +22,7 @@ from barmill.operators.bars import conversion_fault, converted_cells
 from barmill.operators.evaluation import compute_once
 from barmill.operators.partitioning import deal, spread
 from barmill.schemas import BAR_COLUMNS
+from barmill.sources.chunks import CHUNK_COLUMNS, is_last_chunk, whole_file
 
 # A longer file is cut into slices of this many records, which separate tasks can convert.
 SLICE_RECORDS = 16_384
@@ -88,11 +89,13 @@ def parse_bars(
     reason keep the ``original`` bytes. With ``exact``, a measure that no decimal column can hold
     is a bad one too. ``formats`` are further patterns for the time. ``distribute`` may repartition
     the files' slices before they are converted.
+
+    A file in several chunks may give rows for its first records before it proves malformed.
     """
     fault, is_record = F.col("_fault"), F.col("record_no") > 0
     split = _split(files).withColumns(
         {
-            "_count": F.when(F.col("_header").isNotNull(), F.size("_records") - 1).cast("long"),
+            "_count": F.when(F.col("_header").isNotNull(), F.col("_count")),
             "_unusable": F.when(fault.isNotNull(), F.col("content")),
         }
     )
@@ -120,13 +123,17 @@ def parse_listed_bars(
 ) -> DataFrame:
     """Like :func:`parse_bars`, for files whose ``size_bytes`` a stored listing tells beforehand.
 
-    ``read`` turns listed files into rows with content. Each is parsed in the task that reads it,
-    except that the slices of large files are dealt out. The original bytes are not kept.
+    ``read`` turns listed files into chunks. These are parsed in the task that reads them, except
+    that those of large files are dealt out. The original bytes are not kept.
     """
+
+    def parse(chunks: DataFrame) -> DataFrame:
+        return parse_bars(chunks, exact, formats, lambda slices: slices)
+
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    records = parse_bars(read(listing.where(~is_large)), exact, formats, lambda slices: slices)
-    if not (large := listing.where(is_large)).isEmpty():
-        records = records.unionByName(parse_bars(read(large), exact, formats, deal))
+    records, large = parse(read(listing.where(~is_large))), listing.where(is_large)
+    if size := _chunked(large).where(is_last_chunk()).agg(F.sum("size_bytes")).first()[0]:
+        records = records.unionByName(parse(deal(read(large), size=size)))
     return records.drop("original")
 
 
@@ -152,29 +159,38 @@ def file_verdicts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
             verdict.alias("verdict"),
             F.max("record_count").alias("record_count"),
             F.when(fault.isNull(), bad_count).alias("bad_count"),
-            F.min(F.when(is_bad, F.col("record_no"))).alias("first_bad"),
-            F.bool_or(is_bar()).alias("unstorable_close"),
+            F.when(fault.isNull(), F.min(F.when(is_bad, F.col("record_no")))).alias("first_bad"),
+            (fault.isNull() & F.bool_or(is_bar())).alias("unstorable_close"),
         )
     )
 
 
 def _carried(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "content"]
+    return [name for name in files.columns if name not in CHUNK_COLUMNS.names]
+
+
+def _chunked(files: DataFrame) -> DataFrame:
+    """A row that has no ``chunk`` is a whole file."""
+    own = ["chunk"] if "chunk" in files.columns else []
+    return files.withColumn("chunk", F.coalesce(*own, whole_file()))
 
 
 def _split(files: DataFrame) -> DataFrame:
     """Add each file's records, its header (null if malformed) and what makes it unusable."""
     text, records, header = F.col("_text"), F.col("_records"), F.col("_header")
-    decoded = F.try_validate_utf8(F.col("content").cast("string"))
+    content = F.when(~F.col("chunk.is_broken"), F.concat("chunk.header", "content"))
+    decoded = F.try_validate_utf8(content.cast("string"))
     lines = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD))).otherwise(
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     )
     # An open quote swallows the rest of the file, so only the last record can hold one.
     complete = F.get(records, F.size(records) - 1).rlike(_CLOSED_RECORD)
-    lacks_column = (F.size("_missing") > 0) & (F.size(records) > 1)
+    lacks_column = (F.size("_missing") > 0) & (F.col("_count") > 0)
     return (
-        files.withColumn("_text", F.regexp_replace(decoded, "\\A\ufeff", ""))
+        _chunked(files)
+        .withColumn("_text", F.regexp_replace(decoded, "\\A\ufeff", ""))
         .withColumn("_records", F.array_remove(lines, ""))
+        .withColumn("_count", F.col("chunk.records_before") + F.array_size(records) - 1)
         .withColumn("_header", F.when(complete, _fields(F.get(records, 0))))
         .withColumn("_missing", F.array_except(F.lit(list(BAR_COLUMNS)), header))
         .withColumn(
@@ -191,15 +207,17 @@ def _cells(split: DataFrame, records: Column, distribute: Transform) -> DataFram
     starts = F.sequence(F.lit(1), F.array_size(records), F.lit(SLICE_RECORDS))
     slices = F.transform(starts, lambda start: F.slice(records, start, SLICE_RECORDS))
     position = F.col("_slice_no").cast("long") * SLICE_RECORDS + F.col("_position")
+    before = F.col("chunk.records_before")
     return (
         split.withColumns({**positions, "_width": F.size("_header")})
         .select("*", F.posexplode_outer(slices).alias("_slice_no", "_slice"))
         .transform(distribute)
         .select("*", F.posexplode_outer("_slice").alias("_position", "_record"))
+        .where((position > 0) | is_last_chunk())
         .withColumn("_fields", _fields(F.col("_record")))
         .withColumns(
             {
-                "record_no": F.coalesce(position, F.lit(0)),
+                "record_no": F.when(position > 0, before + position).otherwise(0),
                 "surplus": F.size("_fields") > F.col("_width"),
                 **{name: F.get("_fields", f"_{name}_at") for name in BAR_COLUMNS},
             }

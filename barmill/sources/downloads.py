@@ -13,44 +13,46 @@ from pyspark.sql.types import ArrayType
 
 from barmill.operators.partitioning import deal
 from barmill.schemas import LONG, TEXT, TIME, columns
-from barmill.sources.archives import (
-    DAMAGE,
-    DOWNLOAD,
-    ENTRIES,
-    downloads_in,
-    files_in,
-    members_by_path,
-    unpacked,
-    verify,
-)
-from barmill.sources.landing import Landing
+from barmill.sources.archives import DAMAGE, ENTRIES, files_in, read_entries
+from barmill.sources.chunks import CHUNK_BYTES, is_last_chunk
+from barmill.sources.landing import FeedFolders, Landing
 from barmill.sources.tasks import flat_map_rows
 from barmill.storage import Folder, Location, Scratch
 
 _SHARES = columns(
-    archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, members=ArrayType(LONG)
+    archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, members=ArrayType(LONG), size=LONG
 )
 _SMALL_BYTES = 1 << 20
-# The one decompressor that reports bad data as an OSError does so in these words.
-_BZIP2_DAMAGE = "Invalid data stream"
+_SUFFIX = ".zip"
 
 
 class Downloads:
-    """The ``.zip`` files under ``location``, in one folder per feed that is named by its number.
+    """One ``.zip`` file, or those in a folder that is laid out like a landing area.
 
-    Large archives are opened in place and never held whole. Their members are unpacked in shares
-    of about ``share_bytes``, so the cores of the whole cluster can work on a single archive.
+    Archives are opened in place and never held whole, nor are their members. These are unpacked in
+    shares of about ``share_bytes``, so the cores of the whole cluster can work on a single archive.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, share_bytes: int = 64 << 20):
-        self._folders = Landing(spark, location)
-        self._share_bytes = share_bytes
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        share_bytes: int = 16 << 20,
+        chunk_bytes: int = CHUNK_BYTES,
+    ):
+        parent, _, name = Folder.at(spark, location).uri.rpartition("/")
+        if name.endswith(_SUFFIX):
+            self._area, self._is_archive = Landing(spark, parent, flat=True), F.col("path") == name
+        else:
+            self._area, self._is_archive = Landing(spark, location), F.col("path").endswith(_SUFFIX)
+        self.flat = self._area.folders.flat
+        self._share_bytes, self._chunk_bytes = share_bytes, chunk_bytes
 
     def list(self) -> DataFrame:
         """One row per archive. A file that is downloaded anew gets a new ``archive_id``."""
         return (
-            self._folders.list()
-            .where(F.col("path").endswith(".zip"))
+            self._area.list()
+            .where(self._is_archive)
             .select(
                 F.xxhash64("feed_id", "path", "modified_at", "size_bytes").alias("archive_id"),
                 "feed_id",
@@ -61,57 +63,44 @@ class Downloads:
 
     def unpack(self, listing: DataFrame, scratch: Scratch) -> DataFrame:
         """The entries of the listed archives, as :func:`barmill.sources.archives.unpack` gives."""
-        root, share_bytes = self._folders.root, self._share_bytes
+        folders, share_bytes, chunk_bytes = self._area.folders, self._share_bytes, self._chunk_bytes
 
         def divide(row: dict) -> Iterator[dict]:
-            with _open(root, row) as source:
+            with _open(folders, row) as source:
                 try:
-                    sizes = [member.file_size for member in ZipFile(source).infolist()]
+                    members = ZipFile(source).infolist()
                 except DAMAGE:
-                    sizes = []
+                    members = []
+            # One task inflates a member, so none stands for more than one share.
+            sizes = [min(member.file_size, share_bytes) for member in members]
             ends = list(accumulate(sizes))
             for _, share in groupby(range(len(ends)), lambda number: ends[number] // share_bytes):
-                yield dict(row, members=list(share))
+                numbers = list(share)
+                yield dict(row, members=numbers, size=sum(sizes[number] for number in numbers))
             if not sizes:
-                yield dict(row, members=[])
+                yield dict(row, members=[], size=0)
 
         def unpack_share(row: dict) -> Iterator[dict]:
-            download = {name: row[name] for name in DOWNLOAD}
-            with _open(root, row) as source:
-                try:
-                    archive = ZipFile(source)
-                    files = members_by_path(archive)
-                    for member in (archive.infolist()[number] for number in row["members"]):
-                        if files.get(member.filename) is member:
-                            yield download | unpacked(archive, member)
-                        else:
-                            verify(archive, member)
-                    yield download
-                except (*DAMAGE, OSError) as damage:
-                    # Trouble with the storage must fail the task, not condemn the archive.
-                    if isinstance(damage, OSError) and str(damage) != _BZIP2_DAMAGE:
-                        raise
-                    yield dict(download, error=repr(damage))
-
-        shares = flat_map_rows(deal(listing), divide, _SHARES)
-        parts = scratch.save(flat_map_rows(deal(shares), unpack_share, ENTRIES))
-        verdicts = downloads_in(parts).groupBy(*DOWNLOAD).agg(F.min("error").alias("error"))
-        rejected = scratch.save(verdicts.where(F.col("error").isNotNull()).select("archive_id"))
-        files = files_in(parts).join(rejected, "archive_id", "left_anti")
-        return verdicts.unionByName(files, allowMissingColumns=True)
+            with _open(folders, row) as source:
+                yield from read_entries(row, source, chunk_bytes, row["members"])
+
+        shares = scratch.save(flat_map_rows(deal(listing), divide, _SHARES))
+        size = shares.agg(F.sum("size")).first()[0] or 0
+        return flat_map_rows(deal(shares, size=size), unpack_share, ENTRIES)
 
     def manifest(self, scratch: Scratch) -> DataFrame:
-        """The verified files of every sound archive, with their unpacked sizes."""
+        """The verified files of every sound archive, with their sizes. No content is stored."""
         listing = scratch.save(self.list())
-        files = files_in(self.unpack(listing, scratch)).select("archive_id", "path", "size_bytes")
+        entries = scratch.save(self.unpack(listing, scratch).drop("content"))
+        files = files_in(entries).where(is_last_chunk()).select("archive_id", "path", "size_bytes")
         return files.join(listing, "archive_id").select(
             "feed_id", F.col("name").alias("archive"), "path", "size_bytes"
         )
 
 
-def _open(root: Folder, download: dict):
+def _open(folders: FeedFolders, download: dict):
     """Open an archive for random access. A small one is fetched with a single request."""
-    source = (root / str(download["feed_id"])).open(download["name"])
+    source = folders.open(download["feed_id"], download["name"])
     if source.size() > _SMALL_BYTES:
         return source
     with source:

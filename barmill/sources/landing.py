@@ -1,10 +1,14 @@
-"""Landing folders: one folder of files per feed on shared storage, handled by the executors."""
+"""Landing folders on shared storage, whose files are listed, read and written by the executors."""
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +17,21 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.numbers import as_column
 from barmill.operators.partitioning import deal, spread
-from barmill.schemas import BYTES, LONG, TEXT, TIME, columns
+from barmill.schemas import LONG, TEXT, TIME, columns
+from barmill.sources.chunks import CHUNK_BYTES, CHUNK_COLUMNS, is_last_chunk, read_chunks
 from barmill.sources.tasks import flat_map_rows
 from barmill.storage import Folder, Location
 
-_SUFFIX = ".csv"
-_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 768
+# The feed of all files in a flat folder.
+ONLY_FEED = 0
+
+_SUFFIX, _NAME_SUFFIX = ".csv", ".name"
+_FEED_NAME = re.compile(r"0|-?[1-9][0-9]*")
+_STAND_IN = re.compile(r"~[0-9a-f]{64}")
+# Common file systems and object stores refuse names and paths beyond these lengths.
+_LONG_NAME_BYTES, _LONG_PATH_BYTES = 255, 1024
+
+logger = logging.getLogger("barmill")
 
 
 def is_bar_file(path: Column | str = "path") -> Column:
@@ -27,70 +40,148 @@ def is_bar_file(path: Column | str = "path") -> Column:
     return path.endswith(_SUFFIX) & ~path.contains("/")
 
 
+def is_bar_name(path: str) -> bool:
+    """:func:`is_bar_file` for one name."""
+    return path.endswith(_SUFFIX) and "/" not in path
+
+
 def symbol_of(path: Column | str = "path") -> Column:
     """A bar file is named after its symbol."""
     return F.left(path, F.length(path) - len(_SUFFIX))
 
 
-def stand_in_name(path: Column | str = "path") -> Column:
-    """The name under which a file is written if its folder cannot hold the true one.
+def discover_csv(files: DataFrame) -> DataFrame:
+    """Keep the rows of a file listing that a load picks up."""
+    return files.where(is_bar_file())
+
 
-    That is so for overlong names, and where one name is needed for both a file and a subfolder.
-    A load picks the stand-in up exactly if it would have picked up the original.
+@dataclass(frozen=True)
+class FeedFolders:
+    """Where each feed's files lie, in a form that travels to the executors.
+
+    Storage may refuse a name for its length, or because it is needed for both a file and a folder.
+    Such a file lies under ``~<SHA-256 of the name>``, beside a ``.name`` file with the true one.
     """
-    return F.concat_ws("", F.lit("~"), F.sha2(path, 256), F.when(is_bar_file(path), _SUFFIX))
 
+    root: Folder
+    flat: bool
 
-def discover_csv(files: DataFrame) -> DataFrame:
-    """Keep the rows of a file listing that a load picks up."""
-    return files.where(is_bar_file())
+    def of(self, feed_id: int) -> Folder:
+        return self.root if self.flat else self.root / str(feed_id)
+
+    def files(self, feed_id: int) -> Iterator[dict]:
+        folder = self.of(feed_id)
+        files = {file.base_name: file for file in folder.files()}
+        for name in [name for name in files if _STAND_IN.fullmatch(name)]:
+            if files.pop(name + _NAME_SUFFIX, None):
+                files[folder.read(name + _NAME_SUFFIX).decode()] = files.pop(name)
+        for name, file in files.items():
+            yield {"path": name, "size_bytes": file.size, "modified_at": file.mtime}
+
+    def open(self, feed_id: int, path: str):
+        folder = self.of(feed_id)
+        try:
+            return folder.open(path if _is_plain(path) else _stand_in(path))
+        except OSError:
+            if not folder.has_file(_stand_in(path)):
+                raise
+        return folder.open(_stand_in(path))
+
+    def write(self, feed_id: int, path: str, parts: Iterable[bytes]) -> None:
+        folder = self.of(feed_id)
+        with folder.draft(parts) as draft:
+            try:
+                if _is_plain(path):
+                    return folder.publish(draft, path)
+            except OSError:
+                if not _is_refused(folder, path):
+                    raise
+            folder.write(_stand_in(path) + _NAME_SUFFIX, path.encode())
+            folder.publish(draft, _stand_in(path))
 
 
 class Landing:
-    """The landing area at ``location``, in which each folder is named by a feed's number."""
+    """The landing area at ``location``: a folder per feed, named by its number, or one flat folder.
 
-    def __init__(self, spark: SparkSession, location: Location):
-        self.spark = spark
+    Unless ``flat`` says which, it is flat if it holds files but no feed's folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        flat: bool | None = None,
+        chunk_bytes: int = CHUNK_BYTES,
+    ):
+        self.spark, self._chunk_bytes = spark, chunk_bytes
         self.root = Folder.at(spark, location).for_executors()
+        if flat is None:
+            has_feeds = any(map(_FEED_NAME.fullmatch, self.root.subfolders()))
+            flat = not has_feeds and bool(self._loose_files())
+        self.folders = FeedFolders(self.root, flat)
 
     def feeds(self) -> DataFrame:
-        """The ``feed_id`` of every folder."""
-        names = [name for name in self.root.subfolders() if re.fullmatch(r"0|-?[1-9][0-9]*", name)]
-        ids = pa.array(map(int, names), pa.int64())
+        """The ``feed_id`` of every folder. What is :meth:`skipped` is reported."""
+        if skipped := self.skipped():
+            logger.warning("skipped %d entries of %s: %s", len(skipped), self.root, skipped[:20])
+        names = filter(_FEED_NAME.fullmatch, self.root.subfolders())
+        ids = pa.array([ONLY_FEED] if self.folders.flat else map(int, names), pa.int64())
         return self.spark.createDataFrame(pa.table({"feed_id": ids}))
 
+    def skipped(self) -> list[str]:
+        """The folders, and the loose CSV and ZIP files, that belong to no feed."""
+        names = self.root.subfolders()
+        if self.folders.flat:
+            return sorted(names)
+        return sorted(name for name in names if not _FEED_NAME.fullmatch(name)) + self._loose_files()
+
     def list(self, feeds: DataFrame | None = None) -> DataFrame:
         """One row per top-level file of ``feeds``, by default all, with its path, size and time."""
-        root, feeds = self.root, self.feeds() if feeds is None else feeds
+        folders, feeds = self.folders, self.feeds() if feeds is None else feeds
 
         def list_folder(feed: dict) -> Iterator[dict]:
-            for file in (root / str(feed["feed_id"])).files():
-                yield dict(feed, path=file.base_name, size_bytes=file.size, modified_at=file.mtime)
+            return (feed | file for file in folders.files(feed["feed_id"]))
 
         added = columns(path=TEXT, size_bytes=LONG, modified_at=TIME)
         return flat_map_rows(deal(feeds), list_folder, StructType([*feeds.schema, *added]))
 
     def read(self, listing: DataFrame) -> DataFrame:
-        """Add the ``content`` of each listed file. The files of one feed spread over all tasks."""
-        root = self.root
+        """The :mod:`~barmill.sources.chunks` of the files in a saved listing, on many tasks."""
+        folders, chunk_bytes = self.folders, self._chunk_bytes
 
         def read_file(file: dict) -> Iterator[dict]:
-            yield dict(file, content=(root / str(file["feed_id"])).read(file["path"]))
+            with folders.open(file["feed_id"], file["path"]) as stream:
+                for chunk in read_chunks(stream, is_bar_name(file["path"]), chunk_bytes):
+                    yield file | chunk
 
-        schema = StructType([*listing.schema, *columns(content=BYTES)])
-        return flat_map_rows(deal(listing), read_file, schema)
+        size = listing.agg(F.sum("size_bytes")).first()[0] or 0
+        schema = StructType([*listing.schema, *CHUNK_COLUMNS])
+        return flat_map_rows(deal(listing, size=size), read_file, schema)
 
     def write(self, files: DataFrame, folder_by: str = "feed_id") -> None:
-        """Write each row's ``content`` to its ``path``, overwriting a file of the same name."""
-        root = self.root
-
-        def write_file(file: dict) -> Iterator[dict]:
-            _put(root / str(file[folder_by]), file["path"], file["stand_in"], file["content"])
-            yield {"path": file["path"]}
-
-        files = files.select(folder_by, "path", stand_in_name().alias("stand_in"), "content")
-        written = flat_map_rows(spread(files), write_file, columns(path=TEXT))
-        written.write.format("noop").mode("append").save()
+        """Write files, whole or in chunks, to their ``path``, overwriting those of the same name.
+
+        Only the chunks of files that have several are shuffled, to pass through one task in order.
+        """
+        folders, file_key = self.folders, [folder_by, "path"]
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for (number, path), chunks in groupby(rows, itemgetter(*file_key)):
+                folders.write(number, path, map(itemgetter("content"), chunks))
+            yield from ()
+
+        def write_in_order(rows: DataFrame) -> None:
+            written = rows.select(*file_key, "content").mapInArrow(write_files, "path string")
+            written.write.format("noop").mode("append").save()
+
+        if "chunk" in files.columns:
+            is_whole = is_last_chunk() & (F.col("chunk.offset") == 0)
+            if count := files.where(~is_whole).count():
+                parts = deal(files.where(~is_whole), *file_key, size=count * self._chunk_bytes)
+                write_in_order(parts.sortWithinPartitions(*file_key, "chunk.offset"))
+            files = files.where(is_whole)
+        write_in_order(spread(files))
 
     def restore(self, files: DataFrame) -> None:
         """Write out a table of files. Those that share a name get their ``file_id`` before it."""
@@ -101,19 +192,25 @@ class Landing:
             files = files.withColumn("path", F.concat_ws("~", prefix, "path"))
         self.write(files)
 
+    def _loose_files(self) -> list[str]:
+        names = (file.base_name for file in self.root.files())
+        return sorted(name for name in names if name.endswith((_SUFFIX, ".zip")))
 
-def _put(folder: Folder, path: str, stand_in: str, content: bytes) -> None:
-    segments = path.encode().split(b"/")
-    if len(path.encode()) <= _MAX_PATH_BYTES and all(map(_is_plain_name, segments)):
-        try:
-            folder.write(path, content)
-            return
-        except OSError:
-            parents = accumulate(path.split("/")[:-1], "{}/{}".format)
-            if not ((folder / path).exists() or any(map(folder.has_file, parents))):
-                raise
-    folder.write(stand_in, content)
+
+def _stand_in(path: str) -> str:
+    return f"~{hashlib.sha256(path.encode()).hexdigest()}"
+
+
+def _is_plain(path: str) -> bool:
+    """Whether storage would take the path as it is, rather than as another."""
+    return "\0" not in path and not {"", ".", ".."} & set(path.split("/"))
 
 
-def _is_plain_name(name: bytes) -> bool:
-    return name not in (b"", b".", b"..") and b"\0" not in name and len(name) <= _MAX_NAME_BYTES
+def _is_refused(folder: Folder, path: str) -> bool:
+    """Whether a failure to write ``path`` is due to the name, so that a retry cannot help."""
+    if max(map(len, path.encode().split(b"/"))) > _LONG_NAME_BYTES:
+        return True
+    if len((folder / path).uri.encode()) > _LONG_PATH_BYTES:
+        return True
+    parents = accumulate(path.split("/")[:-1], "{}/{}".format)
+    return (folder / path).exists() or any(map(folder.has_file, parents))

@@ -45,6 +45,21 @@ def test_each_new_download_is_one_daily_run(download, run, warehouse):
     assert values(warehouse.table("curated").read(), "price_usd") == [1, 1, 2]
 
 
+def test_one_zip_and_a_flat_folder(run, tmp_path, warehouse, caplog):
+    archive = tmp_path / "bars.zip"
+    archive.write_bytes(zip_of({"A.csv": csv_of(1), "old/B.csv": csv_of(2)}))
+    assert run("run", "landing", "warehouse", more=[f"--archive={archive}"]) == 0
+    assert (tmp_path / "landing" / "A.csv").is_file() and "['old']" in caplog.text
+    assert run("load", "landing", "warehouse") == 0
+    assert run("daily", "landing", "warehouse", more=[f"--downloads={archive}"]) == 0
+    assert values(warehouse.table("curated").read(), "price_usd") == [1, 1, 1]
+
+    for content, cause in ((b"", "rejected_archives"), (zip_of({"C.csv": b""}), "faulty_files")):
+        archive.write_bytes(content)
+        assert run("run", "landing", "warehouse", more=[f"--archive={archive}"]) == 1
+        assert [warehouse.table(name).read().count() for name in (cause, "raw")] == [1, 3]
+
+
 def test_further_time_formats_and_a_catalog_name(spark, download, run):
     records = ["10.03.2024 02:30,1,1,1,1,1", "2024-03-09,1,1,1,2,1"]
     download(1, zip_of({"A.csv": "\n".join([HEADER, *records])}))

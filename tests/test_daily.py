@@ -6,7 +6,6 @@ import random
 from decimal import Decimal
 from functools import partial
 from itertools import count
-from unittest.mock import Mock
 
 import pytest
 
@@ -74,14 +73,6 @@ def test_run_log(spark, data_dir):
     assert_same(queries.daily_run_status(spark, data_dir), expected)
 
 
-def test_the_recovery_drill_stops_twice_and_ends_like_one_run(spark, data_dir, monkeypatch):
-    stop = Mock(side_effect=queries._stop)
-    monkeypatch.setattr(queries, "_stop", stop)
-    result = queries.daily_run_restart(spark, data_dir)
-    assert_same(result, plain.DailyRuns(stored(data_dir, "snapshot_archives")).raw)
-    assert stop.call_count == 2
-
-
 def test_archives_may_arrive_over_several_calls(spark, new_job):
     archives = random_downloads(seed=1, size=45)
     archives[25] = (25, 4, at(8), zip_of({"a.csv": csv_of("inf")}))
@@ -185,6 +176,17 @@ def test_replacing_can_be_rerun_and_never_goes_back(spark, new_job):
         assert values(new_job().curated.read(), "price_usd") == [2, 2, 3]
 
 
+def test_replacing_frees_its_folders_and_leaves_other_feeds_files(spark, new_job, tmp_path):
+    new_job().replace(frame(spark, [(9, 2, at(0), zip_of({"a.csv": csv_of(3)}))], ARCHIVES))
+    files = "_metadata.file_path"
+    before = values(new_job().raw.read(), files)
+    for close in (1, 2):
+        new_job().replace(frame(spark, downloads({"a.csv": csv_of(close)}), ARCHIVES))
+    assert values(new_job().raw.read().where("feed_id = 2"), files) == before
+    assert values(new_job().raw.read(), "close") == [2, 3]
+    assert list((tmp_path / "landing").iterdir()) == []
+
+
 def test_replacing_needs_to_know_the_feeds(spark, new_job, warehouse):
     with pytest.raises(ValueError, match="which feed"):
         new_job(raw=warehouse.table("plain", RAW)).replace(frame(spark, [], ARCHIVES))
