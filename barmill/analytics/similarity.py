@@ -1,51 +1,21 @@
-"""Finding earlier days whose prices moved alike, through an inverted-file index.
-
-k-means divides the day shapes into cells, and a day is only compared with the days in the cells
-nearest to it. How many cells that takes is measured, not guessed: a fixed number of searches is
-also done exactly, in one pass over the days, to see where their true matches lie.
-"""
+"""Finding earlier days whose prices moved alike, through a k-means tree over all days."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of, is_whole_hour
 from barmill.functions.numbers import finite_or_null
-from barmill.operators.partitioning import deal
+from barmill.operators.cell_tree import CellTree
 from barmill.schemas import SERIES
 from barmill.storage import Scratch
 
 _STEPS = 23
 _DAY = [*SERIES, "bar_day"]
-_MATCH = ["match_feed_id", "match_symbol", "match_day"]
-_PROBES = "feed_id long, symbol string, bar_day date, shape array<double>, cell int"
-_MATCHES = (
-    "feed_id long, symbol string, bar_day date, "
-    "match_feed_id long, match_symbol string, match_day date, cell int, distance double"
-)
-# These bound all that is collected or sent to every task: under 2 MB.
-_MAX_CELLS, _TRIAL_SEARCHES = 8192, 256
-_TRAINING_DAYS_PER_CELL = 40
-# Searches that one matrix product serves.
-_ROWS_AT_ONCE = 256
-
-
-class _Cells(NamedTuple):
-    """Per cell: its centre, its number of days, and the earliest of them as a day number."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    first_days: np.ndarray
+_MATCH = {"match_feed_id": "feed_id", "match_symbol": "symbol", "match_day": "since"}
 
 
 def day_shapes(closes: DataFrame) -> DataFrame:
@@ -67,152 +37,31 @@ def day_shapes(closes: DataFrame) -> DataFrame:
 
 
 def similar_days(
-    closes: DataFrame,
-    scratch: Scratch,
-    matches: int = 5,
-    recall: float = 0.92,
-    tile_size: int = 4096,
+    closes: DataFrame, scratch: Scratch, matches: int = 5, reach: float = 0.5, leaf_size: int = 1024
 ) -> DataFrame:
     """For each series' latest full day, the nearest full days of any series on earlier dates.
 
-    Distances are exact. About ``recall`` of the true nearest days are found; the others give way
-    to the next best. A cell with more than ``tile_size`` days or searches is split between tasks.
+    Distances are exact. A search first finds its matches in its own leaf, and then goes to every
+    leaf within ``reach`` times the distance of the last. The way to a neighbour spreads over all 23
+    axes and so rarely crosses a border that far off; if it does, the next best takes its place.
     """
-    days = scratch.save(day_shapes(closes))
-    latest = [F.max("bar_day").alias("bar_day"), F.max_by("shape", "bar_day").alias("shape")]
-    searches = scratch.save(days.groupBy(*SERIES).agg(*latest))
-    if not (search_count := searches.count()):
-        return _best(closes.sparkSession.createDataFrame([], _MATCHES), matches).drop("cell")
-
-    cells, indexed = _build_index(days, matches, scratch)
-    probes, popularity = _calibrate(searches, cells, indexed, matches, recall)
-    splits = closes.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "cell": np.arange(len(cells.sizes), dtype="int32"),
-                "day_parts": cells.sizes // tile_size + 1,
-                "search_parts": (search_count * popularity).astype("int64") // tile_size + 1,
-            }
-        )
-    )
-    found = (
-        _tiled(_probe(searches, cells, probes), splits, "search_part", "day_part")
-        .cogroup(_tiled(indexed, splits, "day_part", "search_part"))
-        .applyInArrow(lambda left, right: _nearest_days(left, right, matches), _MATCHES)
-    )
-    return _best(found, matches).drop("cell")
-
-
-def _build_index(days: DataFrame, matches: int, scratch: Scratch) -> tuple[_Cells, DataFrame]:
-    """The cells, and the days worth finding with their ``cell``."""
-    day_count = days.count()
-    wanted = min(_MAX_CELLS, max(2, math.isqrt(day_count)))
-    points = days.withColumn("features", array_to_vector("shape"))
-    # Only the row solver copes with fewer distinct points than cells.
-    model = KMeans(
-        k=wanted, predictionCol="cell", initMode="random", maxIter=5, solver="row", seed=1
-    ).fit(points.sample(min(1.0, _TRAINING_DAYS_PER_CELL * wanted / day_count), seed=1))
-
+    days = scratch.save(day_shapes(closes).toDF(*SERIES, "since", "point"))
     # Of identical days, the earliest few serve every search as well as all of them would.
-    age = F.row_number().over(Window.partitionBy("shape").orderBy("bar_day", *SERIES))
-    needed = model.transform(points.withColumn("age", age).where(F.col("age") <= matches))
-    indexed = scratch.save(needed.drop("age", "features"))
-
-    centres = np.array(model.clusterCenters())
-    cells = _Cells(centres, np.zeros(len(centres), "int64"), np.full(len(centres), np.inf))
-    extents = indexed.groupBy("cell").agg(F.count("*"), F.unix_date(F.min("bar_day")))
-    for cell, size, first_day in extents.collect():
-        cells.sizes[cell], cells.first_days[cell] = size, first_day
-    return cells, indexed
-
-
-def _calibrate(
-    searches: DataFrame, cells: _Cells, indexed: DataFrame, matches: int, recall: float
-) -> tuple[int, np.ndarray]:
-    """How many cells a search must visit, and about what share of searches each cell will get."""
-    trials = searches.orderBy(F.xxhash64(*SERIES)).limit(_TRIAL_SEARCHES).toArrow()
-
-    def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest_days(trials, pa.table(batch), matches).to_batches()
-
-    truth = _best(indexed.mapInArrow(search_exactly, _MATCHES), matches).collect()
-    ranks = _remoteness(trials, cells.centres, cells.first_days).argsort(axis=1).argsort(axis=1)
-    row_of = {tuple(row.values()): n for n, row in enumerate(trials.select(SERIES).to_pylist())}
-    needed = [ranks[row_of[match.feed_id, match.symbol], match.cell] + 1 for match in truth]
-    # Every visited cell has an earlier day, so as many cells as matches always fill the result.
-    probes = max(matches, int(np.quantile(needed or [ranks.shape[1]], recall, method="higher")))
-    return probes, ((ranks < probes).sum(axis=0) + 1) / trials.num_rows
-
-
-def _probe(searches: DataFrame, cells: _Cells, probes: int) -> DataFrame:
-    """Repeat each search for its nearest cells among those that hold an earlier day."""
-
-    def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, cell in _nearest(pa.table(batch), cells.centres, cells.first_days, probes):
-                yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))
-
-    return searches.mapInArrow(choose_cells, _PROBES)
-
-
-def _tiled(rows: DataFrame, splits: DataFrame, own: str, other: str) -> GroupedData:
-    """Put each row in one part of its side of a cell, beside every part of the other side.
-
-    ``splits`` has one row per cell, so at most ``_MAX_CELLS``.
-    """
-    tile = ["cell", "search_part", "day_part"]
-    parts = (
-        rows.join(F.broadcast(splits), "cell")
-        .withColumn(own, F.pmod(F.xxhash64(*_DAY), F.col(f"{own}s")))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-    )
-    return deal(parts.select(*tile, *_DAY, "shape"), *tile).groupBy(*tile)
-
-
-def _best(found: DataFrame, matches: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("distance", *_MATCH))
-    ranked = found.select(*SERIES, place.alias("place"), "bar_day", *_MATCH, "distance", "cell")
-    return ranked.where(F.col("place") <= matches)
-
-
-def _nearest_days(searches: pa.Table, days: pa.Table, matches: int) -> pa.Table:
-    """For each search, its nearest ``days`` on earlier dates, with their exact distance."""
-    shapes = _shapes(days)
-    pairs = _nearest(searches, shapes, _dates(days), matches)
-    row, day = np.hstack([np.empty((2, 0), int), *pairs])
-    return pa.table(
-        {
-            **{name: searches[name].take(row) for name in _DAY},
-            **{match: days[name].take(day) for match, name in zip(_MATCH, _DAY)},
-            "cell": days["cell"].take(day),
-            "distance": np.linalg.norm(_shapes(searches)[row] - shapes[day], axis=1),
-        }
-    )
-
-
-def _nearest(
-    searches: pa.Table, points: np.ndarray, dates: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Search and point numbers that pair each search with its ``count`` nearest earlier points."""
-    if not (count := min(count, len(points))):
-        return
-    for start in range(0, searches.num_rows, _ROWS_AT_ONCE):
-        remoteness = _remoteness(searches.slice(start, _ROWS_AT_ONCE), points, dates)
-        chosen = remoteness.argpartition(count - 1, axis=1)[:, :count]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(remoteness, chosen, axis=1)))
-        yield start + rows, chosen[rows, places]
-
-
-def _remoteness(searches: pa.Table, points: np.ndarray, dates: np.ndarray) -> np.ndarray:
-    """Numbers that order ``points`` by distance from each search; infinite where not earlier."""
-    distances = (points**2).sum(axis=1) - 2 * _shapes(searches) @ points.T
-    return np.where(dates < _dates(searches)[:, None], distances, np.inf)
-
-
-def _shapes(days: pa.Table) -> np.ndarray:
-    return pc.list_flatten(days["shape"]).to_numpy().reshape(-1, _STEPS)
-
-
-def _dates(days: pa.Table) -> np.ndarray:
-    return days["bar_day"].cast(pa.int32()).to_numpy()
+    age = F.row_number().over(Window.partitionBy("point").orderBy("since", *SERIES))
+    needed = days.withColumn("age", age).where(F.col("age") <= matches).drop("age")
+    tree = CellTree(needed, _STEPS, max(leaf_size, matches), scratch)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("distance", *_MATCH))
+        found = found.withColumns({name: F.col("found")[field] for name, field in _MATCH.items()})
+        return found.select(
+            *SERIES, place.alias("place"), F.col("since").alias("bar_day"), *_MATCH, "distance"
+        ).where(F.col("place") <= matches)
+
+    latest = [F.max("since").alias("since"), F.max_by("point", "since").alias("point")]
+    searches = days.groupBy(*SERIES).agg(*latest)
+    last = ranked(tree.visit(searches, F.lit(0.0))).where(F.col("place") == matches)
+    radii = last.select(*SERIES, F.col("distance").alias("radius"))
+    searches = scratch.save(searches.join(radii, list(SERIES), "left").fillna({"radius": math.inf}))
+    found = tree.visit(searches, reach * F.col("radius"))
+    return ranked(found.where(F.col("distance") <= F.col("radius")))

@@ -1,0 +1,119 @@
+"""A k-means tree over points, held as tables, that gets as many levels as the points need.
+
+Points are rows with a ``point`` array and a ``since`` value. A search has the same two columns, and
+only sees the points whose ``since`` is less than its own.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barmill.functions.numbers import sum_of
+from barmill.storage import Scratch
+
+_ROOT, _BRANCHES = 0, 16
+# Points that may be broadcast, be they centres or members of cells; some tens of megabytes.
+_MAX_BROADCAST_POINTS = 100_000
+
+
+class CellTree:
+    """Splits each cell of more than ``leaf_size`` points into up to 16, until none is left.
+
+    A split is seeded with some of the cell's points, and its centres are then the means of all the
+    points nearest to each seed. No more than ``leaf_size`` points may be equal.
+    """
+
+    def __init__(self, points: DataFrame, dimensions: int, leaf_size: int, scratch: Scratch):
+        self._dimensions, self._scratch, self._levels = dimensions, scratch, []
+        self.points = scratch.save(points.withColumn("cell", F.lit(_ROOT).cast("long")))
+        self._size = self.points.count()
+        crowded, previous = self.points.groupBy("cell").agg(F.count("*").alias("size")), None
+        for depth in count():
+            crowded = crowded.where(F.col("size") > leaf_size)
+            cells, _ = state = tuple(crowded.agg(F.count("*"), F.sum("size")).first())
+            if not cells:
+                return
+            # Means of points that differ in their last digits may fail to part them; seeds cannot.
+            crowded = self._split(crowded.select("cell"), cells, depth, refine=state != previous)
+            previous = state
+
+    def _squared_distance(self, one: Column, other: Column) -> Column:
+        return sum_of(F.pow(one[axis] - other[axis], 2) for axis in range(self._dimensions))
+
+    def visit(self, searches: DataFrame, reach: Column) -> DataFrame:
+        """Join each search to the points, as ``found``, of the leaves within its ``reach``.
+
+        Going to another than the nearest centre of a split costs the distance to the plane halfway
+        between the two. These costs add up by Pythagoras along the way down, and a search stops
+        where they exceed its reach. With a reach of 0 it visits just its own leaf.
+        """
+        point, spare = F.col("point"), F.col("spare")
+        visits = searches.withColumns({"cell": F.lit(_ROOT).cast("long"), "spare": reach * reach})
+        for level in self._levels:
+            seen = F.filter("children", lambda child: child.since < F.col("since"))
+            lead = F.col("own.distance") - F.col("nearest.distance")
+            gap = self._squared_distance(F.col("own.centre"), F.col("nearest.centre"))
+            cost = F.coalesce(F.try_divide(lead * lead, 4 * gap), F.lit(0))
+            visits = (
+                visits.join(level, "cell", "left")
+                .withColumn("children", self._measured(seen))
+                .withColumn("nearest", F.array_min("children"))
+                .withColumn("own", F.explode_outer("children"))
+                .withColumns({"cell": F.coalesce("own.cell", "cell"), "spare": spare - cost})
+                .select(*searches.columns, F.inline(F.array(F.struct("cell", "spare"))))
+                .where(spare >= 0)
+            )
+        members = self.points.select("cell", F.struct(*self.points.columns).alias("found"))
+        return (
+            visits.join(_broadcast_if_few(members, self._size), "cell")
+            .where(F.col("found.since") < F.col("since"))
+            .withColumn("distance", F.sqrt(self._squared_distance(point, F.col("found.point"))))
+        )
+
+    def _split(self, crowded: DataFrame, cells: int, depth: int, refine: bool) -> DataFrame:
+        """Move the points of the crowded cells one level down, and give the new cells' sizes."""
+
+        def by_parent(centres: DataFrame) -> DataFrame:
+            children = F.collect_list(F.struct(*centres.drop("parent").columns)).alias("children")
+            level = self._scratch.save(centres.groupBy(F.col("parent").alias("cell")).agg(children))
+            return _broadcast_if_few(level, cells * _BRANCHES)
+
+        parent, drawn = F.col("cell").alias("parent"), F.xxhash64("point", F.lit(depth))
+        nearest = F.coalesce(F.array_min(self._measured("children")).cell, "cell")
+        slot = F.xxhash64("cell", F.pmod(drawn, _BRANCHES))
+        members = self.points.join(_broadcast_if_few(crowded, cells), "cell", "left_semi")
+        seeds = members.groupBy(parent, slot.alias("cell"))
+        level = by_parent(seeds.agg(F.min_by("point", drawn).alias("centre")))
+        if refine:
+            mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(self._dimensions)])
+            groups = self.points.join(level, "cell").select(parent, nearest.alias("cell"), "point")
+            level = by_parent(groups.groupBy("parent", "cell").agg(mean.alias("centre")))
+
+        moved = self.points.join(level, "cell", "left").withColumn("cell", nearest)
+        self.points = self._scratch.save(moved.drop("children"))
+        extents = self.points.groupBy("cell").agg(
+            F.count("*").alias("size"), F.min("since").alias("since")
+        )
+        level = by_parent(level.select(parent, F.inline("children")).join(extents, "cell"))
+        self._levels.append(level)
+        return level.select(F.inline("children"))
+
+    def _measured(self, children: Column | str) -> Column:
+        """The children, each led by its squared distance from ``point``."""
+
+        def measure(child: Column) -> Column:
+            squares = F.zip_with("point", child.centre, lambda a, b: (a - b) * (a - b))
+            distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+            return F.struct(distance.alias("distance"), child.cell, child.centre)
+
+        return F.transform(children, measure).cast(
+            "array<struct<distance: double, cell: bigint, centre: array<double>>>"
+        )
+
+
+def _broadcast_if_few(rows: DataFrame, points: int) -> DataFrame:
+    """Beyond the limit the join shuffles, and adaptive execution splits a popular cell."""
+    return F.broadcast(rows) if points <= _MAX_BROADCAST_POINTS else rows
