@@ -1,8 +1,8 @@
 """Clustering trading days by where they opened and closed within their range.
 
-The days are points in the unit square. Spark sums them up into a grid with a bounded number of
-cells, k-means is restarted many times on those weighted cells, and Spark assigns each day to the
-nearest centre. That takes a few passes over the days, not one per iteration and restart.
+The days are points in the unit square. k-means runs on all of them in Spark until it converges. It
+starts from seeds that are the best of many trials on a coarse grid of the days, so it takes few
+passes and does not end in a poor local optimum.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of
@@ -19,10 +19,12 @@ from barmill.schemas import PRICES, SERIES
 from barmill.storage import Scratch
 
 _LEVELS = ("open_level", "close_level")
-_MAX_CELLS = 8192
-# The share of the clustering's cost that the grid may hide inside its cells.
+_SEEDING_CELLS = 8192
+# A grid that hides more than this share of the cost inside its cells is refined while it is sparse.
 _MAX_BLUR = 0.01
 _RESTARTS, _MAX_ITERATIONS = 12, 100
+# k-means has converged when moving the centres saves no more than this share of the cost.
+_TOLERANCE = 1e-5
 
 
 def day_levels(bars: DataFrame) -> DataFrame:
@@ -51,22 +53,56 @@ def cluster_trading_days(bars: DataFrame, scratch: Scratch, clusters: int = 6) -
     days = scratch.save(day_levels(bars))
     if days.isEmpty():
         return days.withColumn("cluster_no", F.lit(0))
-    centres = sorted(_fit_centres(days, clusters).tolist())
+    centres = _converge(days, _seeds(days, clusters).tolist(), clusters)
+    return days.withColumn("cluster_no", _nearest(sorted(centres))["number"])
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """A day's squared distance from the nearest centre as ``cost``, and that centre's number."""
     opened, closed = map(F.col, _LEVELS)
-    distances = F.array(*[F.hypot(opened - x, closed - y) for x, y in centres])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return days.withColumn("cluster_no", nearest.cast("int"))
+    options = [
+        F.struct(((opened - x) ** 2 + (closed - y) ** 2).alias("cost"), F.lit(at).alias("number"))
+        for at, (x, y) in enumerate(centres)
+    ]
+    return F.array_min(F.array(*options))
 
 
-def _fit_centres(days: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several fits, on a grid that is refined for as long as it blurs the result."""
-    random, side = np.random.default_rng(0), math.isqrt(_MAX_CELLS) - 1.0
+def _converge(days: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Lloyd's steps over all days. While centres lack, a cluster of unequal days is split."""
+    point, previous_cost = F.struct(*_LEVELS), math.inf
+    while True:
+        groups = (
+            days.select(*_LEVELS, _nearest(centres).alias("own"))
+            .groupBy("own.number")
+            .agg(
+                F.array(*map(F.avg, _LEVELS)).alias("mean"),
+                F.count("*").alias("days"),
+                F.sum("own.cost").alias("cost"),
+                F.array_distinct(F.array(F.min(point), F.max(point))).alias("ends"),
+            )
+            .collect()
+        )
+        cost = sum(group.cost for group in groups)
+        saving = sum(g.days * math.dist(g.mean, centres[g.number]) ** 2 for g in groups)
+        widest = max(groups, key=lambda group: (len(group.ends), group.cost))
+        moved = [group.mean if len(group.ends) > 1 else list(*group.ends) for group in groups]
+        if len(groups) < clusters and len(widest.ends) > 1 and cost > 0:
+            moved.remove(widest.mean)
+            moved, cost = [*moved, *map(list, widest.ends)], math.inf
+        elif saving <= _TOLERANCE * cost or cost >= previous_cost:
+            return [centres[group.number] for group in groups]
+        centres, previous_cost = moved, cost
+
+
+def _seeds(days: DataFrame, clusters: int) -> np.ndarray:
+    """The best of several fits to the occupied cells of a grid."""
+    random, side = np.random.default_rng(0), math.isqrt(_SEEDING_CELLS) - 1.0
     while True:
         cells = _grid(days, side)
         points, weights, variances = cells[:, :2], cells[:, 2], cells[:, 3]
         fits = [_k_means(points, weights, clusters, random) for _ in range(_RESTARTS)]
         cost, centres = min(fits, key=lambda fit: fit[0])
-        factor = math.isqrt(_MAX_CELLS // len(cells))
+        factor = math.isqrt(_SEEDING_CELLS // len(cells))
         if weights @ variances <= _MAX_BLUR * cost or factor < 2:
             return centres
         side *= factor

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barmill.models import day_shapes
 from barmill.models.close import backtest_close, fit_close_models, forecast_close
 from barmill.models.day_shapes import cluster_trading_days
 from barmill.models.unusual import score_unusual_bars
@@ -153,6 +154,15 @@ def test_day_clusters_are_near_the_best(spark, data_dir):
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == owners) >= 0.99
 
 
+def test_clusters_converge_on_all_days_from_a_single_seed(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(day_shapes, "_seeds", lambda days, clusters: np.array([[0.5, 0.5]]))
+    result = rows(models.cluster_trading_days(spark, sample_dir))
+    points, owners = np.array([row[3:5] for row in result]), np.array([row[5] for row in result])
+    means = np.array([points[owners == number].mean(axis=0) for number in range(6)])
+    assert ((points - means[owners]) ** 2).sum() <= 1.3 * best_clustering_cost(points)
+    assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == owners) >= 0.99
+
+
 @pytest.mark.parametrize("distinct, used", [(1, 1), (4, 4), (6, 6), (9, 6)])
 def test_days_that_barely_differ_still_fill_the_clusters(spark, scratch, distinct, used):
     bars = [
