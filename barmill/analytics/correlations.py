@@ -1,29 +1,34 @@
 """Correlations between the symbols of a feed, as tiled matrix products.
 
 Joining returns on their time would shuffle a row for every pair of symbols and every hour. Instead
-each task multiplies two tiles of a feed's symbols over one block of hours, and hands on six sums
-per pair. A feed with more symbols gets more tiles, so no task grows with it.
+each task multiplies two tiles of a feed's symbols over one block of hours, and hands on each pair's
+means and centred moments. A feed with more symbols gets more tiles, so no task grows with it.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.analytics.series import clean_returns
 from barmill.functions.clock import HOUR_MICROS, epoch_micros, hour_number
+from barmill.functions.numbers import all_of
 from barmill.operators.evaluation import never_null
 from barmill.operators.partitioning import deal
 from barmill.operators.windows import BLOCK_HOURS, time_block, with_group_totals
 
 # Returns can only meet within one feed, block and offset from the whole hour.
 _PANEL = ["feed_id", "block", "offset"]
-_SUMS = ("n", "a", "b", "aa", "bb", "ab")
-# A variance this far below the sum of squares is what rounding leaves of a constant.
-_CONSTANT = 1e-12
+# A pair's shared hours, its two means there, and the sums of products of deviations from those.
+_MOMENTS = ("n", "a", "b", "aa", "bb", "ab")
+# A spread this far below the squares that it was taken from has lost too many digits.
+_CANCELLED = 1e-4
+_PAIRS_AT_ONCE = 1024
 
 
 def return_correlations(closes: DataFrame, min_shared: int = 24, tile_size: int = 512) -> DataFrame:
@@ -46,33 +51,48 @@ def return_correlations(closes: DataFrame, min_shared: int = 24, tile_size: int
     )
     task = [*_PANEL, "left", "right"]
     schema = "feed_id long, symbol_a string, symbol_b string, " + ", ".join(
-        f"{name} double" for name in _SUMS
-    )
-    n, a, b, aa, bb, ab = map(F.col, _SUMS)
-    spread_a, spread_b = aa - a * a / n, bb - b * b / n
-    correlation = F.when(
-        (spread_a > aa * _CONSTANT) & (spread_b > bb * _CONSTANT),
-        F.greatest(F.least((ab - a * b / n) / F.sqrt(spread_a * spread_b), F.lit(1)), F.lit(-1)),
+        f"{name} double" for name in _MOMENTS
     )
+    n = F.col("shared_count")
+    means = {f"mean_{side}": F.sum(F.col("n") * F.col(side)) / F.sum("n") for side in "ab"}
+    varies = all_of((F.max(side * 2) > 0) | (F.min(side) < F.max(side)) for side in "ab")
+    correlation = F.try_divide(_merged("a", "b"), F.sqrt(_merged("a", "a") * _merged("b", "b")))
     return (
         deal(tiled, *task)
         .groupBy(*task)
         .applyInArrow(_multiply_tiles, schema)
         .groupBy("feed_id", "symbol_a", "symbol_b")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+        .agg(
+            F.sum("n").cast("long").alias("shared_count"),
+            *[mean.alias(name) for name, mean in means.items()],
+            varies.alias("varies"),
+            F.collect_list(F.struct(*_MOMENTS)).alias("panels"),
+        )
         .where(n >= min_shared)
         .select(
             "feed_id",
             "symbol_a",
             "symbol_b",
-            n.cast("long").alias("shared_count"),
-            correlation.alias("correlation"),
+            n,
+            F.when(F.col("varies"), F.greatest(F.least(correlation, F.lit(1)), F.lit(-1))).alias(
+                "correlation"
+            ),
         )
     )
 
 
+def _merged(one: str, other: str) -> Column:
+    """A sum of products of deviations over all of a pair's panels, from those within each."""
+
+    def add(total: Column, panel: Column) -> Column:
+        shifts = (panel[side] - F.col(f"mean_{side}") for side in (one, other))
+        return total + panel[one + other] + panel.n * math.prod(shifts)
+
+    return F.aggregate("panels", F.lit(0.0), add)
+
+
 def _multiply_tiles(strips: pa.Table) -> pa.Table:
-    """The sums over shared hours for each pair with one symbol in either tile."""
+    """The moments over shared hours for each pair with one symbol in either tile."""
     strips = strips.sort_by("symbol").combine_chunks()
     cells = (
         pc.list_parent_indices(strips["slot"]).to_numpy(),
@@ -85,13 +105,40 @@ def _multiply_tiles(strips: pa.Table) -> pa.Table:
     one_tile = strips["left"][0] == strips["right"][0]
     shared = present @ present.T
     a, b = np.nonzero(np.triu((shared > 0) & (one_tile | (tile[:, None] != tile)), 1))
-    sums, squares, products = values @ present.T, values**2 @ present.T, values @ values.T
-    found = (shared[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b])
+    found = _moments(values, present, shared[a, b], a, b)
     return pa.table(
         {
             "feed_id": strips["feed_id"].take(a),
             "symbol_a": strips["symbol"].take(a),
             "symbol_b": strips["symbol"].take(b),
-            **dict(zip(_SUMS, found)),
+            **dict(zip(_MOMENTS, found)),
         }
     )
+
+
+def _moments(
+    values: np.ndarray, present: np.ndarray, n: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    """The moments of the rows ``a`` and ``b`` that share ``n`` hours, by matrix products.
+
+    A return that hardly varies over a pair's hours leaves too few digits. Such a pair is done again
+    on its own, around its first shared values, which gives a constant a spread of exactly 0.
+    """
+    centres = values.sum(axis=1) / present.sum(axis=1)
+    centred = (values - centres[:, None]) * present
+    sums, squares, products = centred @ present.T, centred**2 @ present.T, centred @ centred.T
+    off_a, off_b = sums[a, b] / n, sums[b, a] / n
+    aa, bb = squares[a, b] - n * off_a**2, squares[b, a] - n * off_b**2
+    ab = products[a, b] - n * off_a * off_b
+    moments = np.stack([n, centres[a] + off_a, centres[b] + off_b, aa, bb, ab])
+
+    unsure = np.flatnonzero((aa <= _CANCELLED * squares[a, b]) | (bb <= _CANCELLED * squares[b, a]))
+    for start in range(0, len(unsure), _PAIRS_AT_ONCE):
+        pairs = unsure[start : start + _PAIRS_AT_ONCE]
+        both, sides = present[a[pairs]] * present[b[pairs]], values[np.stack([a[pairs], b[pairs]])]
+        firsts = sides[:, np.arange(len(pairs)), both.argmax(axis=1)]
+        shifted = (sides - firsts[..., None]) * both
+        offsets = shifted.sum(axis=2) / n[pairs]
+        x, y = (shifted - offsets[..., None]) * both
+        moments[1:, pairs] = [*(firsts + offsets), *np.sum([x * x, y * y, x * y], axis=2)]
+    return moments
