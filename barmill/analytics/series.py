@@ -1,12 +1,14 @@
 """Analytics within each series, which is one symbol of one feed.
 
 ``closes`` and ``bars`` arguments hold one row per bar, as :mod:`barmill.operators.versions` gives
-them. Every window works on blocks of time, so a long series spreads over many tasks.
+them; where a function takes such a ``merge``, they may be raw rows. Every window works on blocks of
+time, so a long series spreads over many tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ from barmill.functions.clock import (
 from barmill.operators.evaluation import never_null
 from barmill.operators.versions import is_dated
 from barmill.operators.windows import (
+    Merge,
     accumulate,
     hours_earlier,
+    in_overlapping_spans,
     sum_between,
     time_block,
     with_group_totals,
@@ -129,10 +133,12 @@ def fill_hourly_closes(closes: DataFrame, max_age_hours: int = 24) -> DataFrame:
     )
 
 
-def hourly_returns(closes: DataFrame) -> DataFrame:
+def hourly_returns(closes: DataFrame, merge: Merge | None = None) -> DataFrame:
     """Each bar's return on the bar exactly one hour earlier; null where there is none."""
     quotient = F.col("close") / F.col("earlier")
-    bars = with_neighbours(closes, lambda window: {"earlier": hours_earlier("close", window)}, 1)
+    bars = with_neighbours(
+        closes, lambda window: {"earlier": hours_earlier("close", window)}, 1, merge=merge
+    )
     return bars.select(
         *BAR_KEY,
         "close",
@@ -161,7 +167,9 @@ def daily_volatility(closes: DataFrame) -> DataFrame:
     )
 
 
-def moving_averages(closes: DataFrame, short: int = 24, long: int = 168) -> DataFrame:
+def moving_averages(
+    closes: DataFrame, short: int = 24, long: int = 168, merge: Merge | None = None
+) -> DataFrame:
     """The mean close over two trailing spans of hours, and the count and range of the shorter."""
     one = F.lit(1)
     recent = {
@@ -171,7 +179,12 @@ def moving_averages(closes: DataFrame, short: int = 24, long: int = 168) -> Data
         "max": ("max", "close"),
     }
     longer = {"long_count": ("sum", one), "long_sum": ("sum", "close")}
-    return with_trailing_totals(with_trailing_totals(closes, long, longer), short, recent).select(
+
+    def add_totals(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        spans = with_trailing_totals(spans, long, longer, keys)
+        return with_trailing_totals(spans, short, recent, keys)
+
+    return in_overlapping_spans(closes, add_totals, max(short, long), merge=merge).select(
         *BAR_KEY,
         F.col("count").alias(f"bars_{short}h"),
         (F.col("sum") / F.col("count")).alias(f"mean_{short}h"),

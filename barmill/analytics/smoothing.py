@@ -2,20 +2,18 @@
 
 The recurrence is linear. After ``k`` steps into a stretch of bars, the average is ``decay**k``
 times the average before the stretch, plus a weighted sum of the stretch's own closes. Those sums
-need no other stretch, and the starting averages follow from one summary row per stretch.
+need no other stretch. The starting averages follow from folding one summary per stretch within
+each block of time, and one summary per block along the series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import floor_div
-from barmill.operators.partitioning import deal
 from barmill.operators.windows import time_block
 from barmill.schemas import BAR_KEY, SERIES
 
@@ -63,7 +61,7 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (12, 26)) ->
 
     return (
         steps.withColumn("sums", F.array(*[weighted_sum(decay).over(so_far) for decay in decays]))
-        .join(_starting_averages(summaries, np.array(decays)), _BLOCK, "left")
+        .join(_starting_averages(summaries, decays), _BLOCK)
         .select(
             *BAR_KEY,
             "close",
@@ -72,26 +70,36 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (12, 26)) ->
     )
 
 
-def _starting_averages(summaries: DataFrame, decays: np.ndarray) -> DataFrame:
-    """Per block, a map from each of its stretches to the averages just before that stretch."""
+def _starting_averages(summaries: DataFrame, decays: Sequence[float]) -> DataFrame:
+    """Per block, the averages just before each of its stretches, in order, as ``starts``."""
 
-    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series = averages = None
-        for batch in batches:
-            starts = []
-            for row in batch.itertuples():
-                if (row.feed_id, row.symbol) != series:
-                    series = (row.feed_id, row.symbol)
-                    averages = np.full(len(decays), row.first_close)
-                starts.append(averages)
-                averages = averages * decays**row.steps + row.gains
-            yield batch[[*_BLOCK, "stretch"]].assign(start=starts)
+    def in_order(*fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*fields)))
 
-    schema = "feed_id long, symbol string, block long, stretch long, start array<double>"
-    return (
-        deal(summaries, *SERIES)
-        .sortWithinPartitions(*_BLOCK, "stretch")
-        .mapInPandas(carry, schema)
-        .groupBy(*_BLOCK)
-        .agg(F.map_from_entries(F.collect_list(F.struct("stretch", "start"))).alias("starts"))
+    def advance(averages: Column, summary: Column) -> Column:
+        kept = [averages[n] * F.pow(F.lit(decay), summary.steps) for n, decay in enumerate(decays)]
+        return F.zip_with(F.array(*kept), summary.gains, lambda old, gain: old + gain)
+
+    def before_each(summaries: str, start: Column) -> Column:
+        return F.aggregate(
+            summaries,
+            F.array(start),
+            lambda done, summary: F.array_append(done, advance(F.element_at(done, -1), summary)),
+        )
+
+    blocks = summaries.groupBy(*_BLOCK).agg(
+        in_order("stretch", "steps", "first_close", "gains").alias("stretches"),
+        F.sum("steps").alias("steps"),
+    )
+    gains = F.aggregate("stretches", F.lit([0.0] * len(decays)), advance).alias("gains")
+    first_close = F.col("stretches")[0].first_close.alias("first_close")
+    opening = F.array_repeat(F.col("blocks")[0].first_close, len(decays))
+    starts = F.slice(before_each("blocks", opening), 1, F.size("blocks"))
+    carried = (
+        blocks.select(*_BLOCK, "steps", first_close, gains)
+        .groupBy(*SERIES)
+        .agg(in_order("block", "steps", "first_close", "gains").alias("blocks"))
+        .select(*SERIES, F.inline(F.arrays_zip("blocks.block", starts)).alias("block", "start"))
     )
+    within = before_each("stretches", F.col("start")).alias("starts")
+    return blocks.join(carried, _BLOCK).select(*_BLOCK, within)

@@ -47,7 +47,7 @@ def sound_bars(raw: DataFrame) -> DataFrame:
     return latest_bars(raw.where(is_sound())).drop("copies")
 
 
-def closes(raw: DataFrame) -> DataFrame:
-    """The newest finite, positive ``close`` of each bar."""
+def closes(raw: DataFrame, *within: str) -> DataFrame:
+    """The newest finite, positive ``close`` of each bar, per value of the columns ``within``."""
     newest = F.max(F.struct("loaded_at", "close"))
-    return raw.where(has_close()).groupBy(*BAR_KEY).agg(newest["close"].alias("close"))
+    return raw.where(has_close()).groupBy(*BAR_KEY, *within).agg(newest["close"].alias("close"))

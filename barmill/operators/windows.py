@@ -22,15 +22,18 @@ from barmill.schemas import SERIES
 
 BLOCK_HOURS = 1024
 
-Fold = Literal["min", "max", "sum"]
+Fold = Literal["min", "max", "sum", "product"]
 # Columns to add, each with its fold and the value to fold.
 Totals = Mapping[str, tuple[Fold, Column | str]]
+# Turns the versions of each bar into one row per value of a further column.
+Merge = Callable[[DataFrame, str], DataFrame]
 
 # For each fold: its aggregate, and how two partial results combine when either may be null.
 _FOLDS = {
     "min": (F.min, F.least),
     "max": (F.max, F.greatest),
     "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
+    "product": (F.product, lambda left, right: F.coalesce(left * right, left, right)),
 }
 
 
@@ -39,30 +42,48 @@ def time_block(time: Column | str) -> Column:
     return never_null(floor_div(hour_number(time), BLOCK_HOURS))
 
 
-def with_neighbours(
+def in_overlapping_spans(
     bars: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    compute: Callable[[DataFrame, Sequence[str]], DataFrame],
     hours_before: int,
     hours_after: int = 0,
+    merge: Merge | None = None,
 ) -> DataFrame:
-    """Add window columns that look a limited time back and ahead within each series.
+    """Let ``compute`` add columns that look a limited time back and ahead within each series.
 
-    ``columns`` receives a window ordered by ``datetime`` in microseconds, and sets its own range
-    frames on it. They must stay within the reach declared here.
+    It receives the bars in spans of time that overlap by that much, and the keys of a span. With
+    ``merge``, the bars may still come in several versions. Those then travel in the windows' own
+    shuffle, which saves another.
     """
     length = max(BLOCK_HOURS, 4 * (hours_before + hours_after)) * HOUR_MICROS
-    at = F.col("_at")
+    at, keys = epoch_micros("datetime"), [*SERIES, "_span"]
     seen_from = F.sequence(
         floor_div(at - hours_after * HOUR_MICROS, length),
         floor_div(at + hours_before * HOUR_MICROS, length),
     )
-    return (
-        bars.withColumn("_at", epoch_micros("datetime"))
-        .withColumn("_block", F.explode(seen_from))
-        .withColumns(dict(columns(Window.partitionBy(*SERIES, "_block").orderBy(at))))
-        .where(F.col("_block") == floor_div(at, length))
-        .drop("_at", "_block")
-    )
+    spans = bars.withColumn("_span", F.explode(seen_from)).repartition(*keys)
+    computed = compute(merge(spans, "_span") if merge else spans, keys)
+    return computed.where(F.col("_span") == floor_div(at, length)).drop("_span")
+
+
+def with_neighbours(
+    bars: DataFrame,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    hours_before: int,
+    hours_after: int = 0,
+    merge: Merge | None = None,
+) -> DataFrame:
+    """Add window columns :func:`in_overlapping_spans`.
+
+    ``columns`` receives a window ordered by ``datetime`` in microseconds, and sets its own range
+    frames on it. They must stay within the reach declared here.
+    """
+
+    def add_columns(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        added = dict(columns(Window.partitionBy(*keys).orderBy("_at")))
+        return spans.withColumn("_at", epoch_micros("datetime")).withColumns(added).drop("_at")
+
+    return in_overlapping_spans(bars, add_columns, hours_before, hours_after, merge)
 
 
 def hours_earlier(value: Column | str, window: WindowSpec, count: int = 1) -> Column:
@@ -84,15 +105,17 @@ def sum_between(value: Column | str, window: WindowSpec, first: int, last: int)
     return up_to(last) - up_to(first - 1)
 
 
-def with_trailing_totals(bars: DataFrame, hours: int, totals: Totals) -> DataFrame:
-    """Add totals over each series' last ``hours``, which end with the bar itself.
+def with_trailing_totals(
+    bars: DataFrame, hours: int, totals: Totals, keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """Add totals over each key's last ``hours``, which end with the bar itself.
 
     With blocks as long as the window, a window is the tail of one block and the head of the next.
     Both are running totals. So a bar costs the same however many its window holds, where a sliding
     frame would add them all up again, and nothing is subtracted that could cost precision.
     """
     length, at, is_own = hours * HOUR_MICROS, epoch_micros("datetime"), F.col("_shift") == 0
-    block, so_far = Window.partitionBy(*SERIES, "_block"), (Window.unboundedPreceding, 0)
+    block, so_far = Window.partitionBy(*keys, "_block"), (Window.unboundedPreceding, 0)
     tail = block.orderBy(F.desc("_offset"), "_shift").rowsBetween(*so_far)
     head = block.orderBy("_offset").rowsBetween(*so_far)
     tails, wholes = {}, {}
@@ -123,7 +146,7 @@ def accumulate(
     include_own: bool = True,
     backwards: bool = False,
 ) -> DataFrame:
-    """Add the running minimum, maximum or sum of ``value`` per key, along ``order``.
+    """Add the running minimum, maximum, sum or product of ``value`` per key, along ``order``.
 
     ``block`` must never fall as ``order`` rises, and keys must not be null. ``backwards`` runs
     from the last row to the first; so the minimum of ``order`` itself, backwards and without the
