@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import schemas
 from barmill.storage import work_folder
-from barmill.tables import Warehouse
+from barmill.tables import Database, Warehouse
 
 INPUT_TABLES = {
     "snapshot_archives": schemas.ARCHIVES,
@@ -37,6 +41,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
+@contextmanager
+def finite_database(spark: SparkSession, given: Database | None) -> Iterator[Database]:
+    """The given database or else an embedded one, set to store NaN and infinities as null."""
+    with nullcontext(given) if given else Database.embedded(spark) as database:
+        yield replace(database, finite_only=True)
+
+
 def for_measures(template: str, separator: str = ", ") -> str:
     """A piece of SQL once per measure, with ``{0}`` standing for its name."""
     return separator.join(template.format(name) for name in schemas.MEASURES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of
-from barmill.operators import bars, history, keys, quality, versions
+from barmill.operators import bars, history, keys, origins, quality, versions
 from barmill.plans import merge
 from barmill.queries.cells import CONVERTED_COLUMNS_SQL
 from barmill.queries.dataset import for_measures, new_warehouse, raw_bars, read_table
@@ -24,6 +24,15 @@ def union_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.union_bars(raw_bars(spark, data_dir), read_table(spark, data_dir, "keyed_bars"))
 
 
+def recover_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbol and feed of each keyed bar, where the traced raw table leaves just one.
+
+    The keyed table's loader kept no file name, so equal values are all there is to go by.
+    """
+    keyed = read_table(spark, data_dir, "keyed_bars")
+    return origins.recover_symbols(keyed, raw_bars(spark, data_dir), Scratch(spark))
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bars, numbered in order of their values from where the keyed table's ids end.
 
@@ -85,7 +94,7 @@ def partition_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(raw)
     if latest_day := raw.agg(day_of(F.max("datetime"))).first()[0]:
         merge.backfill_day(raw, table, latest_day)
-    return table.read().withColumn("bar_day", day_of("datetime"))
+    return table.read()
 
 
 def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +140,15 @@ SELECT NULL::BIGINT AS id, * FROM ({BAR_COLUMNS_SQL})
 UNION ALL SELECT id, datetime, {for_measures("{0}::VARCHAR::DOUBLE")} FROM keyed_bars
 """
 
+BAR_ORIGINS_SQL = f"""
+SELECT id, CASE WHEN count(DISTINCT symbol) = 1 THEN min(symbol) END AS symbol,
+       CASE WHEN count(DISTINCT feed_id) = 1 THEN min(feed_id) END AS feed_id,
+       count(DISTINCT symbol) AS symbol_count, count(DISTINCT feed_id) AS feed_count
+FROM keyed_bars LEFT JOIN raw_bars ON keyed_bars.datetime = raw_bars.datetime
+     AND {for_measures("keyed_bars.{0}::VARCHAR::DOUBLE = raw_bars.{0}", " AND ")}
+GROUP BY id
+"""
+
 NUMBERED_BARS_SQL = f"""
 SELECT (SELECT coalesce(max(id), 0) FROM keyed_bars)
        + row_number() OVER (ORDER BY datetime NULLS FIRST, {for_measures("{0} NULLS FIRST")}) AS id,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.analytics import series, smoothing
+from barmill.analytics import backtest, series, smoothing
 from barmill.operators.versions import closes, sound_bars
 from barmill.queries.dataset import for_measures, raw_bars
 from barmill.queries.raw import GREATEST_FIRST_SQL
+from barmill.storage import Scratch
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def fill_hourly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour-on-hour return of every close."""
-    return series.hourly_returns(closes(raw_bars(spark, data_dir)))
+    return series.hourly_returns(raw_bars(spark, data_dir), merge=closes)
 
 
 def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing one-day and one-week means of the close, and its one-day range."""
-    return series.moving_averages(closes(raw_bars(spark, data_dir)))
+    return series.moving_averages(raw_bars(spark, data_dir), merge=closes)
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,14 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_drawdown(closes(raw_bars(spark, data_dir)))
 
 
+def backtest_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of a rule that holds a series while its 12-bar average is above its 26-bar one.
+
+    Each comes with its growth and the series' compounded result so far. Price spikes are left out.
+    """
+    return backtest.backtest_crossover(closes(raw_bars(spark, data_dir)), Scratch(spark))
+
+
 CLOSES_SQL = """
 SELECT feed_id, symbol, datetime, close FROM raw_bars
 WHERE datetime IS NOT NULL AND isfinite(close) AND close > 0

@@ -95,6 +95,41 @@ def test_a_steady_return_has_no_correlation(spark):
     assert rows(result) == [(1, "A", "B", 29, None)]
 
 
+@pytest.mark.parametrize("noise", [5e-10, 3e-9])
+def test_steadily_accruing_prices_correlate_by_their_noise(spark, noise):
+    common, *own = np.random.default_rng(5).normal(0, noise, (3, 2500))
+    prices = np.exp(np.cumsum([0.001 + common + 0.5 * part for part in own], axis=1))
+    unshared = flat_bars("A", [1, 1.3, 1, 1.3], first_hour=-9)
+    bars = flat_bars("A", prices[0]) + flat_bars("B", prices[1]) + unshared
+    result = return_correlations(closes(frame(spark, bars, TRACED_RAW.schema)))
+    expected = np.corrcoef(np.log(prices[:, 1:] / prices[:, :-1]))[0, 1]
+    assert values(result, "correlation") == pytest.approx([expected], abs=1e-8)
+
+
+def test_a_return_that_is_steady_just_where_it_is_shared_has_no_correlation(spark):
+    steady = flat_bars("A", [1.5**hour for hour in range(30)] + [1e5, 1.1e5, 0.9e5])
+    bars = frame(spark, steady + flat_bars("B", range(50, 80)), TRACED_RAW.schema)
+    assert rows(return_correlations(closes(bars))) == [(1, "A", "B", 29, None)]
+
+
+def test_trades_equal_those_of_acting_bar_by_bar(spark, data_dir):
+    spikes = {row[:3] for row in rows(run_sql(data_dir, series.PRICE_SPIKES_SQL))}
+    bars = [bar for bar in rows(run_sql(data_dir, series.CLOSES_SQL)) if bar[:3] not in spikes]
+    expected = []
+    for key, history in by_series(recurrence(bars, [12, 26])):
+        trades, invested, signalled, equity = [], False, False, 1.0
+        for *_, time, close, fast, slow in history:
+            if signalled and not invested:
+                trades.append([time, close, None, None])
+            elif invested and not signalled:
+                trades[-1][2:] = time, close
+            invested, signalled = signalled, fast > 1.000001 * slow
+        for number, trade in enumerate(trades, 1):
+            growth = (trade[3] or history[-1][3]) / trade[1]
+            expected.append((*key, number, *trade, growth, equity := equity * growth))
+    assert_same(series.backtest_crossover(spark, data_dir), expected, tolerance=1e-12)
+
+
 @pytest.mark.parametrize("fan_out", [1, 1000])
 def test_copy_groups_are_exact_whatever_the_fan_out(spark, tmp_path, scratch, fan_out):
     def stretch(symbol, feed_id, first, length):
@@ -126,10 +161,21 @@ def full_days(data_dir):
     return {day: np.diff(np.log(prices)) for day, prices in full.items() if len(set(prices)) > 1}
 
 
-@pytest.mark.parametrize("tile_size", [4096, 10])
-def test_similar_days_finds_most_true_neighbours(spark, data_dir, scratch, tile_size):
-    shapes = full_days(data_dir)
-    result = similar_days(closes(raw_bars(spark, data_dir)), scratch, tile_size=tile_size)
+@pytest.mark.parametrize("leaf_size", [4096, 10])
+def test_similar_days_finds_most_true_neighbours(spark, data_dir, scratch, leaf_size):
+    result = similar_days(closes(raw_bars(spark, data_dir)), scratch, leaf_size=leaf_size)
+    assert_similar_days(result, full_days(data_dir))
+
+
+def test_similar_days_among_many_unrelated_series(spark, scratch, tmp_path):
+    walks = np.exp(np.random.default_rng(2).normal(0, 0.01, (300, 7 * 24)).cumsum(axis=1))
+    bars = [bar for number, walk in enumerate(walks) for bar in flat_bars("A", walk, number)]
+    folder = write_dataset(tmp_path, raw_bars=bars)
+    result = similar_days(closes(raw_bars(spark, folder)), scratch, leaf_size=50)
+    assert_similar_days(result, full_days(folder))
+
+
+def assert_similar_days(result, shapes):
     found, hits = dict(by_series(rows(result))), []
     for key, days in by_series(sorted(shapes)):
         latest = days[-1]

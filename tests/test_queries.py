@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barmill.queries import cells, curated, landing, market, raw, series, streams
 from barmill.queries.catalog import all_queries
+from barmill.tables import Database
 from tests.support import assert_fresh_ids, assert_same, run_sql, stored, values, write_dataset
 
 EXACT = [
@@ -23,12 +24,13 @@ EXACT = [
     (landing.load_raw_database, landing.LOADED_FINITE_BARS_SQL),
     (landing.load_with_quarantine, landing.LOADED_AND_QUARANTINED_SQL),
     (curated.prepare_tables, curated.STORED_COLUMNS_SQL),
-    (curated.close_prices, curated.KEYED_CLOSE_PRICES_SQL),
+    (curated.close_prices, curated.RAW_CLOSE_PRICES_SQL),
     (curated.append_checked_batches, curated.APPENDED_BATCHES_SQL),
     (curated.check_key, curated.KEY_VIOLATIONS_SQL),
     (curated.reconcile_curated, curated.DAILY_DRIFT_SQL),
     (raw.select_bars, raw.BAR_COLUMNS_SQL),
     (raw.union_raw_tables, raw.BOTH_RAW_TABLES_SQL),
+    (raw.recover_symbols, raw.BAR_ORIGINS_SQL),
     (raw.assign_ids, raw.NUMBERED_BARS_SQL),
     (raw.latest_bars, raw.LATEST_BARS_SQL),
     (raw.upsert_bars, raw.MERGED_BARS_SQL),
@@ -116,3 +118,16 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
         assert values(result, "row_count") == [0] * 16
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (landing.load_raw_database, landing.LOADED_FINITE_BARS_SQL),
+        (curated.refresh_curated_database, curated.PORTABLE_CLOSE_PRICES_SQL),
+    ],
+    ids=["load", "refresh"],
+)
+def test_a_given_database_gets_null_for_nan_and_inf(spark, awkward_dir, database, query, sql):
+    result = query(spark, awkward_dir, Database(spark, database.url, database.jdbc_class))
+    assert_same(result.drop("id"), run_sql(awkward_dir, sql))

@@ -8,9 +8,11 @@ import pytest
 
 from barmill.operators.bars import close_prices
 from barmill.operators.keys import number_rows
+from barmill.operators.partitioning import deal, spread
 from barmill.queries import cells, landing, market, raw, series
 from barmill.queries.dataset import raw_bars, read_table
 from barmill.sources.csv_files import is_bar, parse_bars
+from barmill.sources.landing import Landing
 from tests.support import configured, plan_of
 
 
@@ -35,6 +37,8 @@ def test_a_refresh_reads_two_columns_and_shuffles_nothing(spark, sample_dir):
         series.missing_hours,
         series.fill_hourly_closes,
         series.moving_average,
+        series.exponential_averages,
+        series.backtest_crossover,
         series.max_drawdown,
         market.market_beta,
     ],
@@ -62,6 +66,33 @@ def test_self_joins_scan_the_raw_table_once(spark, sample_dir, query):
     assert executed.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("query", [series.hourly_returns, series.moving_average])
+def test_versions_and_windows_share_one_shuffle(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir), "simple").count("Exchange") == 1
+
+
+def test_tasks_grow_with_the_bytes_and_spreading_never_lowers_them(spark, tmp_path):
+    def tasks(rows) -> int:
+        return rows.rdd.getNumPartitions()
+
+    cores, dealt = spark.sparkContext.defaultParallelism, []
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        for thousands in (0, 2 * cores, 8 * cores):
+            folder = str(tmp_path / str(thousands))
+            numbers = spark.range(0, 1000 * thousands + 9, numPartitions=1)
+            numbers.selectExpr("xxhash64(id)").write.parquet(folder)
+            given = spark.read.parquet(folder)
+            assert tasks(spread(given)) == max(cores, tasks(given))
+            dealt.append(tasks(deal(given)))
+    assert dealt == pytest.approx([cores, 2 * cores, 8 * cores], rel=0.1, abs=1)
+
+
+def test_files_are_read_by_as_many_tasks_as_their_listed_bytes_need(spark, tmp_path):
+    listing = spark.range(1000).selectExpr("id feed_id", "'a.csv' path", "20000000L size_bytes")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100000000"}):
+        assert "RoundRobinPartitioning(200)" in plan_of(Landing(spark, tmp_path).read(listing))
+
+
 def test_the_filter_on_closes_reaches_the_scan(spark, sample_dir):
     plan = plan_of(series.hourly_returns(spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(close,0.0\)", plan)
