@@ -88,9 +88,9 @@ def decode(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
     """
     spark, tokenizer = encoded.sparkSession, load_tokenizer(tokenizer_path)
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    pieces = spark.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
+    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    # Unsaved, its rows would be part of the plan once for every join.
+    pieces = Scratch(spark).save(spark.createDataFrame(table))
     others = encoded.drop("ids", "text").schema
 
     def assemble(batches: Batches) -> Batches:
