@@ -74,9 +74,10 @@ def drop_near_duplicates(
     """
     rows = _with_roots(docs, shingle_words, max_distance, Scratch(docs.sparkSession))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    keepers = rows.groupBy("root").agg(first.alias("key"))
-    kept = keyed_rows(docs).join(keepers, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    keepers = rows.groupBy("root").agg(first.cast("string").alias("name"))
+    # As text, a key needs no cast in the join, so repeated rows can go without another shuffle.
+    named = keyed_rows(docs).withColumn("name", F.col("key").cast("string"))
+    return named.join(keepers, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def link_fingerprints(
