@@ -73,14 +73,19 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.BinaryArray:
         """The packed ids of each text, followed by ``end_id`` if one is given."""
+        packed = self._encode_words(texts)
+        if end_id is not None:
+            packed = pc.binary_join_element_wise(packed, end_id.to_bytes(ID_BYTES, "little"), b"")
+        # Arrow would otherwise hold on to its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return packed
+
+    def _encode_words(self, texts: pa.Array) -> pa.BinaryArray:
         data, text_bounds = flat_bytes(texts)
         cuts = _word_bounds(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
         ids, id_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        packed = binary_array(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
-        if end_id is None:
-            return packed
-        return pc.binary_join_element_wise(packed, end_id.to_bytes(ID_BYTES, "little"), b"")
+        return binary_array(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
