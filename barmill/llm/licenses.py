@@ -47,7 +47,7 @@ class LicenseModel:
     def with_logits(self, paragraphs: DataFrame) -> DataFrame:
         """Give each distinct row its ``logits``, and cut its ``ngrams`` down to those known."""
         table = _constant(self.weights, "map<string, array<double>>")
-        weights = _one_row(paragraphs.sparkSession).select(F.explode(table).alias("ngram", "weight"))
+        weights = _one_row(paragraphs.sparkSession).select(F.explode(table)).toDF("ngram", "weight")
         known = F.when(F.col("weight").isNotNull(), F.struct("ngram", "weight"))
         keys = [name for name in paragraphs.columns if name != "ngrams"]
         logits = F.aggregate(

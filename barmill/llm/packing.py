@@ -56,7 +56,7 @@ class RoundRobin:
     def __init__(self, sizes: Mapping[int, int], weights: Mapping[int, float], length: int):
         self.length = length
         self.total = sum(sizes.values())
-        order = sorted(sizes, key=lambda queue: (sizes[queue] / weights[queue], sizes[queue], queue))
+        order = sorted(sizes, key=lambda each: (sizes[each] / weights[each], sizes[each], each))
         # Per turn: the queue, its size, its share in fixed point, and the tokens of later queues.
         self.turns = [
             (

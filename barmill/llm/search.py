@@ -68,7 +68,8 @@ def top_k(
     def tiled(vectors: DataFrame, own: int, step: int, others: int, stride: int) -> GroupedData:
         first = F.pmod(F.xxhash64("id", "entries"), own) * step
         tiles = F.sequence(first, first + (others - 1) * stride, F.lit(stride))
-        return vectors.withColumn("tile", F.explode(tiles)).repartition(tasks, "tile").groupBy("tile")
+        copies = vectors.withColumn("tile", F.explode(tiles))
+        return copies.repartition(tasks, "tile").groupBy("tile")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k, skip_own_id)

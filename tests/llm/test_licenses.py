@@ -1,4 +1,4 @@
-"""The licence scan, on wordings that it was not trained on. All notices are made up for the test."""
+"""The licence scan, also on wordings that it never saw. All notices are made up for the test."""
 
 import pytest
 

@@ -14,7 +14,8 @@ from tests.support import configured, rows
 
 
 def stored(spark, records, folder, **layout):
-    write_token_store(documents(spark, records), folder, tokenizer_file(WORD_TOKENIZER), 2, **layout)
+    docs = documents(spark, records)
+    write_token_store(docs, folder, tokenizer_file(WORD_TOKENIZER), 2, **layout)
     return read_token_store(spark, folder)
 
 

@@ -57,7 +57,8 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 
 def test_the_sample_pages_match_a_search_word_by_word(spark, sample_dir):
     pages = rows(pq.read_table(f"{sample_dir}/pages.parquet", columns=["page_id", "url"]))
-    result, known = url_verdicts(spark, sample_dir), {*UrlVocabulary().strict, *UrlVocabulary().soft}
+    result = url_verdicts(spark, sample_dir)
+    known = {*UrlVocabulary().strict, *UrlVocabulary().soft}
     assert rows(result.select("page_id", "terms")) == [
         (page_id, sorted(known & set(re.findall("[a-z]+", url.lower())))) for page_id, url in pages
     ]
