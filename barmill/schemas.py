@@ -41,7 +41,7 @@ class TableDefinition:
     ``key`` names a bigint primary key that draws on the table's sequence. ``split_by`` names a
     time column; each calendar ``period`` of it can then be read and replaced on its own. Readers
     see a period's first day as ``period_column``, if that is given, and a filter on it skips the
-    files of other periods. ``bucket_by`` splits each period further, by the hash of a column.
+    files of other periods. ``bucket_by`` splits the table or its periods by the hash of a column.
     """
 
     schema: StructType

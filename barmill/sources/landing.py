@@ -7,7 +7,7 @@ import logging
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, filterfalse, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -133,7 +133,7 @@ class Landing:
         names = self.root.subfolders()
         if self.folders.flat:
             return sorted(names)
-        return sorted(name for name in names if not _FEED_NAME.fullmatch(name)) + self._loose_files()
+        return sorted(filterfalse(_FEED_NAME.fullmatch, names)) + self._loose_files()
 
     def list(self, feeds: DataFrame | None = None) -> DataFrame:
         """One row per top-level file of ``feeds``, by default all, with its path, size and time."""

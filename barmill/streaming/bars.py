@@ -33,7 +33,8 @@ from barmill.storage import Scratch
 from barmill.streaming.runner import Progress, start
 from barmill.tables import Mark, ParquetTable
 
-_SPLIT = {"period": "week", "bucket_by": "feed_id", "buckets": 8}
+_BUCKETED = {"bucket_by": "feed_id", "buckets": 8}
+_SPLIT = {"period": "week", **_BUCKETED}
 
 DISTINCT_BARS = TableDefinition(
     columns(feed_id=LONG, symbol=TEXT, datetime=TIME, **DOUBLE_MEASURES),
@@ -41,7 +42,8 @@ DISTINCT_BARS = TableDefinition(
     **_SPLIT,
 )
 LATEST_PRICES = TableDefinition(
-    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, loaded_at=TIME, close=DOUBLE, rows_seen=LONG)
+    columns(feed_id=LONG, symbol=TEXT, datetime=TIME, loaded_at=TIME, close=DOUBLE, rows_seen=LONG),
+    **_BUCKETED,
 )
 HOURLY_VERSIONS = TableDefinition(TRACED_RAW.schema, split_by="datetime", **_SPLIT)
 DAILY_BARS = TableDefinition(

@@ -165,25 +165,25 @@ class ParquetTable(Table):
         self._commit(head, staying + added, last_id, mark)
 
     def _write(self, rows: DataFrame, target: Folder) -> list[str]:
-        if self.definition.split_by is None:
+        if not (self.definition.split_by or self.definition.bucket_by):
             parquet_writer(rows).parquet(target.uri)
             return [target.name]
         # Rebalancing gives a period few, large files, yet splits one too large for a single task.
-        unit = self.definition.period
+        unit = self.definition.period if self.definition.split_by else "bucket"
         split = rows.withColumn(unit, self._period()).hint("rebalance", unit)
         parquet_writer(split).partitionBy(unit).parquet(target.uri)
         return [f"{target.name}/{period}" for period in target.subfolders()]
 
     def _period(self) -> Column:
         """A row's period, by first day and bucket. A table that is not split has one, unnamed."""
-        if self.definition.split_by is None:
-            return F.lit("")
-        day, unit = day_of(self.definition.split_by), self.definition.period
-        first_day = day if unit == "day" else F.trunc(day, unit)
-        name = F.coalesce(first_day.cast("string"), F.lit("undated"))
-        if column := self.definition.bucket_by:
-            return F.concat_ws(".", name, F.pmod(F.xxhash64(column), self.definition.buckets))
-        return name
+        definition, parts = self.definition, []
+        if definition.split_by:
+            day = day_of(definition.split_by)
+            first_day = day if definition.period == "day" else F.trunc(day, definition.period)
+            parts.append(F.coalesce(first_day.cast("string"), F.lit("undated")))
+        if definition.bucket_by:
+            parts.append(F.pmod(F.xxhash64(definition.bucket_by), definition.buckets))
+        return F.concat_ws(".", *parts)
 
     def _dated(self, paths: list[str]) -> DataFrame:
         """The rows with their period's first day, which comes from the names of their folders."""

@@ -88,7 +88,7 @@ def test_a_weekend_and_a_monday_roll_up_into_two_weeks(run):
 def test_symbols_are_recovered_only_where_they_are_unique(run):
     bars = [bar("A", 0, 1), bar("A", 0, 1), bar("A", 0, 1, feed_id=2), bar("A", None, 3)]
     bars += [bar("A", 0, 2, loaded=1), bar("a", 0, 2)]
-    keyed = [(n, time, *[close] * 5) for n, (time, close) in enumerate([(at(0), 1), (at(0), 2)] * 2)]
+    keyed = [(n, at(0), *[n % 2 + 1] * 5) for n in range(4)]
     assert_same(
         run(raw.recover_symbols, bars, keyed_bars=[*keyed, (4, None, *[3] * 5)]),
         [(n, "A", None, 1, 2) for n in (0, 2)]
