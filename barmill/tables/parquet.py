@@ -264,7 +264,8 @@ def _relative(uri: str) -> str:
 
 
 def _period_of(path: str) -> str:
-    return path.partition("=")[2].partition("/")[0]
+    within_write = path.partition("/")[2]
+    return within_write.partition("=")[2].partition("/")[0]
 
 
 def _quoted(name: str) -> str:

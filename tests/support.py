@@ -61,9 +61,9 @@ def stored(data_dir: str, name: str) -> list[tuple]:
     return rows(pq.read_table(f"{data_dir}/{name}.parquet", columns=INPUT_TABLES[name].names))
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, *more_tables: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in (*INPUT_TABLES, *more_tables):
             connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
