@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -52,6 +52,17 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, tmp_p
     assert [path.name for path in tmp_path.iterdir()] == ["another job"]
 
 
+def test_a_local_session_removes_the_temporary_folder_that_it_made(spark, tmp_path):
+    local = on_cluster(spark, None)
+    local.sparkContext.master = "local[2]"
+    with patch("tempfile.tempdir", str(tmp_path)), patch("atexit.register") as at_exit:
+        work_folder(local, "work").write("note", b"")
+    (remove, made), options = at_exit.call_args
+    assert [str(path) for path in tmp_path.iterdir()] == [made]
+    remove(made, **options)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_never_falls_back_on_one_machine(spark, tmp_path):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(on_cluster(spark, None), "work")
