@@ -5,11 +5,15 @@ exactly what they share with every series outside their group. That settles the
 bar whose holders are now all in one group can link nothing more and drops out as well, so a large
 family of copies collapses after one linear pass. The fan-out grows until nothing is left, which
 makes the result exact.
+
+The holders of a *crowded* bar are cut into slices, so no task gets them all. And as a link takes
+``min_shared`` bars, a pivot can leave one fewer of its most crowded ones out of the search for
+partners. Series that share nothing but a few such bars never meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import all_of, is_finite
@@ -25,18 +29,19 @@ _BAR = [*MEASURES, "datetime"]
 
 
 def copied_series_groups(
-    raw: DataFrame, scratch: Scratch, min_shared: int = 24, fan_out: int = 4
+    raw: DataFrame, scratch: Scratch, min_shared: int = 24, fan_out: int = 4, crowd: int = 1024
 ) -> DataFrame:
     """Name each series' group after its least member, and give the group's size.
 
     Two series are linked if they have identical traded bars at ``min_shared`` different times, in
-    any load. A group is everything that chains of links connect.
+    any load. A group is everything that chains of links connect. A bar with more than ``crowd``
+    holders is crowded; like ``fan_out``, that changes the work and never the result.
     """
     series = F.struct(*SERIES).alias("series")
     traded = all_of([is_dated(), F.col("volume") > 0, *map(is_finite, MEASURES)])
     holdings = _shared_bars(raw.where(traded), scratch).select(series, *_BAR)
     members = raw.select(*SERIES).distinct().select(series)
-    grouped = _with_group(members, _link_up(holdings, scratch, min_shared, fan_out))
+    grouped = _with_group(members, _link_up(holdings, scratch, min_shared, fan_out, crowd))
     size = {"group_size": ("sum", F.lit(1))}
     return with_group_totals(grouped, ["group"], size, salt_by=["series"]).select(
         "series.*",
@@ -56,28 +61,30 @@ def _shared_bars(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(rows.select(*SERIES, *_BAR).distinct().join(shared, _BAR, "left_semi"))
 
 
-def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: int) -> DataFrame:
+def _link_up(
+    holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: int, crowd: int
+) -> DataFrame:
     """The ``root`` of every linked series that is not one itself."""
     holders = {"holders": ("sum", F.lit(1))}
-    counted = with_group_totals(holdings, _BAR, holders, salt_by=["series"])
-    holdings = holdings.withColumn("group", F.col("series"))
+    counted = scratch.save(with_group_totals(holdings, _BAR, holders, salt_by=["series"]))
+    holdings = counted.withColumn("group", F.col("series"))
     roots = None
     while True:
         is_pivot = F.pmod(F.xxhash64("series", F.lit(fan_out)), F.max("holders")) < fan_out
         contenders = scratch.save(
-            counted.groupBy("series")
+            holdings.groupBy("series")
             .agg(F.count("*").alias("bars"), is_pivot.alias("is_pivot"))
             .where(F.col("bars") >= min_shared)
         )
         holdings = look_up(holdings, contenders, ["series"], salt_by=["datetime"])
-        links = _links_of_pivots(holdings, min_shared)
+        links = _links_of_pivots(holdings, min_shared, crowd, scratch)
         roots = connected_components(links if roots is None else links.union(roots), scratch)
         if contenders.where(~F.col("is_pivot")).count() < 2:
             return roots
 
         waiting = _with_group(holdings.where(~F.col("is_pivot")).select("series", *_BAR), roots)
         groups = {**holders, "least": ("min", "group"), "greatest": ("max", "group")}
-        holdings = counted = scratch.save(
+        holdings = scratch.save(
             with_group_totals(waiting, _BAR, groups, salt_by=["series"])
             .where(F.col("least") != F.col("greatest"))
             .drop("least", "greatest")
@@ -87,21 +94,43 @@ def _link_up(holdings: DataFrame, scratch: Scratch, min_shared: int, fan_out: in
         fan_out *= 4
 
 
-def _links_of_pivots(holdings: DataFrame, min_shared: int) -> DataFrame:
+def _links_of_pivots(
+    holdings: DataFrame, min_shared: int, crowd: int, scratch: Scratch
+) -> DataFrame:
     pivots = holdings.where("is_pivot").select(
-        *_BAR, F.col("series").alias("pivot"), F.col("group").alias("pivot_group")
+        *_BAR, "holders", F.col("series").alias("pivot"), F.col("group").alias("pivot_group")
     )
-    counted_here = ~F.col("is_pivot") | (F.col("pivot") < F.col("series"))
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.desc("holders"), *_BAR))
+    crowded = pivots.where(F.col("holders") > crowd).withColumn("place", place)
+    left_out = scratch.save(crowded.where(F.col("place") < min_shared).select("pivot", *_BAR))
+    if left_out.isEmpty():
+        shared = _meetings(pivots, holdings, crowd)
+    else:
+        searched = pivots.join(left_out, ["pivot", *_BAR], "left_anti")
+        met = scratch.save(_meetings(searched, holdings, crowd))
+        asked = met.select("pivot", "series").distinct().join(left_out, "pivot")
+        shared = met.union(asked.join(holdings, ["series", *_BAR], "left_semi").select(met.columns))
     return (
-        holdings.join(pivots, _BAR)
-        .where((F.col("group") != F.col("pivot_group")) & counted_here)
-        .groupBy("pivot", "series")
+        shared.groupBy("pivot", "series")
         .agg(F.count_distinct("datetime").alias("times"))
         .where(F.col("times") >= min_shared)
         .select("pivot", "series")
     )
 
 
+def _meetings(pivots: DataFrame, holdings: DataFrame, crowd: int) -> DataFrame:
+    """For each bar of a ``pivot``, its ``datetime`` with every ``series`` outside that holds it."""
+    slices = F.ceil(F.col("holders") / crowd)
+    sliced = holdings.withColumn("slice", F.pmod(F.xxhash64("series"), slices))
+    copied = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    counted_here = ~F.col("is_pivot") | (F.col("pivot") < F.col("series"))
+    return (
+        sliced.join(copied, [*_BAR, "slice"])
+        .where((F.col("group") != F.col("pivot_group")) & counted_here)
+        .select("pivot", "series", "datetime")
+    )
+
+
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots.withColumnRenamed("node", "series"), "series", "left").select(
         *rows.columns, F.coalesce("root", "series").alias("group")

@@ -130,8 +130,8 @@ def test_trades_equal_those_of_acting_bar_by_bar(spark, data_dir):
     assert_same(series.backtest_crossover(spark, data_dir), expected, tolerance=1e-12)
 
 
-@pytest.mark.parametrize("fan_out", [1, 1000])
-def test_copy_groups_are_exact_whatever_the_fan_out(spark, tmp_path, scratch, fan_out):
+@pytest.mark.parametrize("fan_out, crowd", [(1, 1024), (1000, 1), (8, 20)])
+def test_copy_groups_are_exact_however_the_work_is_cut(spark, tmp_path, scratch, fan_out, crowd):
     def stretch(symbol, feed_id, first, length):
         return flat_bars(symbol, range(first + 1, first + length + 1), feed_id, first)
 
@@ -146,7 +146,7 @@ def test_copy_groups_are_exact_whatever_the_fan_out(spark, tmp_path, scratch, fa
         bars += flat_bars("restated", [1] * 12, number, 4000)
     folder = write_dataset(tmp_path, raw_bars=bars)
 
-    result = copied_series_groups(raw_bars(spark, folder), scratch, fan_out=fan_out)
+    result = copied_series_groups(raw_bars(spark, folder), scratch, fan_out=fan_out, crowd=crowd)
 
     assert_same(result, run_sql(folder, market.COPIED_SERIES_GROUPS_SQL))
     assert {60, 12, 1} < set(values(result, "group_size"))
