@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from barmill.llm.batches import Batches, binary_array, bounds_of, flat_bytes, whole_groups
 from barmill.llm.documents import document_key, text_or_empty
-from barmill.llm.tokens import ID_BYTES, encode_each, load_tokenizer, shared_encoder, unpack_ids
+from barmill.llm.tokens import load_tokenizer, shared_encoder, unpack_ids
+from barmill.llm.words import ID_BYTES
 from barmill.operators.partitioning import spread
 from barmill.storage import Scratch
 
@@ -70,7 +71,7 @@ def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def add_ids(batches: Batches) -> Batches:
         for batch in batches:
-            data, bounds = flat_bytes(encode_each(encoder().tokenizer, batch["word"]))
+            data, bounds = flat_bytes(encoder().word_encoder.encode(batch["word"]))
             narrow = data.view("<u4").astype(end.dtype)
             ids = binary_array(narrow.view(np.uint8), bounds // ID_BYTES * end.itemsize)
             yield batch.append_column("ids", pc.binary_join_element_wise(ids, end.tobytes(), b""))

@@ -27,7 +27,8 @@ from barmill.llm.batches import (
     small_batches,
 )
 from barmill.llm.documents import doc_id, text_bytes
-from barmill.llm.tokens import ENCODING_BYTES, ID_BYTES, load_tokenizer, shared_encoder
+from barmill.llm.tokens import ENCODING_BYTES, load_tokenizer, shared_encoder
+from barmill.llm.words import ID_BYTES
 from barmill.operators.joins import look_up
 from barmill.operators.partitioning import spread
 from barmill.storage import Scratch

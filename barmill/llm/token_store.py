@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from barmill.llm.batches import Batches, bounds_of, byte_lengths, small_batches
 from barmill.llm.documents import doc_id, text_bytes
-from barmill.llm.tokens import ENCODING_BYTES, ID_BYTES, load_tokenizer, shared_encoder, unpack_ids
+from barmill.llm.tokens import ENCODING_BYTES, load_tokenizer, shared_encoder, unpack_ids
+from barmill.llm.words import ID_BYTES
 from barmill.operators.joins import look_up
 from barmill.operators.partitioning import task_count
 from barmill.storage import Location

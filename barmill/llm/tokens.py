@@ -6,9 +6,7 @@ Token ids travel *packed*: as one binary value of little-endian unsigned 32-bit
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from barmill.llm.batches import binary_array, bounds_of, byte_lengths, flat_bytes, slices
+from barmill.llm.batches import binary_array, byte_lengths, flat_bytes
+from barmill.llm.words import ID_BYTES, WordEncoder
 
-ID_BYTES = 4
 # Bytes of text that a task encodes at a time.
 ENCODING_BYTES = 4 << 20
 
-_BYTES_PER_CALL = 1 << 11
 _PROBE = "It's 12  naïve words,\n\n\tone (more) line. \n"
 
 
@@ -35,23 +32,12 @@ def load_tokenizer(path: str | os.PathLike) -> Tokenizer:
     tokenizer = Tokenizer.from_file(os.fspath(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = pa.array([_PROBE], pa.binary())
-    if TextEncoder(tokenizer).encode(probe) != encode_each(tokenizer, probe):
+    (ids,) = unpack_ids(TextEncoder(tokenizer).encode(pa.array([_PROBE]))).tolist()
+    if ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{path} cannot be applied word by word")
     return tokenizer
 
 
-def encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.BinaryArray:
-    """The packed ids of each value, straight from the library and without special tokens added."""
-    divider, ids, counts = _divider(tokenizer), array("I"), array("q")
-    for part in slices(byte_lengths(words) + 1, _BYTES_PER_CALL):
-        texts = [word.decode(errors="replace") for word in words[part].cast(pa.binary()).tolist()]
-        own, sizes = _encode_together(tokenizer, texts, divider) or _encode_apart(tokenizer, texts)
-        ids.extend(own)
-        counts.extend(sizes)
-    return binary_array(np.asarray(ids, "<u4").view(np.uint8), ID_BYTES * bounds_of(counts))
-
-
 def unpack_ids(packed: pa.Array) -> pa.ListArray:
     data, bounds = flat_bytes(packed)
     return pa.ListArray.from_arrays(pa.array(bounds // ID_BYTES, pa.int32()), data.view("<i4"))
@@ -66,7 +52,7 @@ class TextEncoder:
     _LONGEST_REMEMBERED = 48
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = 1_500_000):
-        self.tokenizer = tokenizer
+        self.word_encoder = WordEncoder(tokenizer)
         self._capacity = capacity
         self._words = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
@@ -97,7 +83,7 @@ class TextEncoder:
         source[new] = len(known) + np.arange(len(new))
 
         new_words = distinct.take(new)
-        new_ids = encode_each(self.tokenizer, new_words)
+        new_ids = self.word_encoder.encode(new_words)
         ids = pa.concat_arrays([self._ids.take(known), new_ids]).take(source)
         short = byte_lengths(new_words) <= self._LONGEST_REMEMBERED
         self._remember(new_words.filter(short), new_ids.filter(short))
@@ -131,34 +117,6 @@ def shared_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], Te
     return encoder
 
 
-def _divider(tokenizer: Tokenizer) -> str | None:
-    """An added token that always stands alone, so that the texts around it are encoded apart."""
-    for token in tokenizer.get_added_tokens_decoder().values():
-        is_literal = not (token.normalized or token.single_word or token.lstrip or token.rstrip)
-        if is_literal and token.content[0] not in token.content[1:]:
-            return token.content
-    return None
-
-
-def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> tuple[list[int], list[int]]:
-    """The ids of all texts, and how many each has."""
-    lists = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return list(chain.from_iterable(lists)), list(map(len, lists))
-
-
-def _encode_together(
-    tokenizer: Tokenizer, texts: list[str], divider: str | None
-) -> tuple[list[int], list[int]] | None:
-    """The same from one divided text, which is faster; None if a text holds the divider itself."""
-    if divider is None:
-        return None
-    (whole,) = tokenizer.encode_batch_fast([divider.join([*texts, ""])], add_special_tokens=False)
-    ids = np.array(whole.ids)
-    is_end = ids == tokenizer.token_to_id(divider)
-    sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-    return (ids[~is_end].tolist(), sizes.tolist()) if len(sizes) == len(texts) else None
-
-
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, and where a space or line break follows a character that is not white.
 

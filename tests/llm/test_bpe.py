@@ -1,16 +1,19 @@
 """Encoding and decoding, against the tokenizers library on whole texts."""
 
 from hashlib import sha256
+from itertools import product
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from barmill.llm import bpe
 from barmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, tokenizer_file
 from barmill.llm.tokens import TextEncoder, load_tokenizer
+from barmill.llm.words import WordEncoder
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, library_tokenizer, packed, table
 from tests.support import configured, plan_of, rows
 
@@ -72,6 +75,31 @@ def test_an_encoder_that_keeps_forgetting_words_stays_exact(name):
     check()
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_every_character_has_the_ids_of_the_library_in_every_place_of_a_word(name):
+    tokenizer = library_tokenizer(name)
+    encoder = WordEncoder(tokenizer)
+    shapes = ["{0}", " {0}{0}.", "\n{0}s,", "\n\nThe{0}?", " é{0}Σ"]
+    for shape, point in product(shapes, range(0x600)):
+        word = shape.format(chr(point))
+        assert encoder.ids_of(word) == ids_of(tokenizer, word), word
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_only_words_that_are_not_plain_take_the_long_way(name):
+    tokenizer = Mock(wraps=library_tokenizer(name), normalizer=library_tokenizer(name).normalizer)
+    WordEncoder(tokenizer).encode(pa.array([" Größe,", "\nслово", "it's"]))
+    tokenizer.encode_batch_fast.assert_called_once_with(["it's"], add_special_tokens=False)
+
+
+def test_added_words_and_rules_on_pairs_of_letters_are_heeded():
+    added, replacing = library_tokenizer(BYTE_TOKENIZER), library_tokenizer(BYTE_TOKENIZER)
+    added.add_tokens(["aphi"])
+    replacing.normalizer = normalizers.Replace("ph", "f")
+    for tokenizer in (added, replacing):
+        assert WordEncoder(tokenizer).ids_of(" graphic") == ids_of(tokenizer, " graphic")
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")])).save(str(tmp_path / "own.json"))
     with pytest.raises(ValueError, match="word by word"):
