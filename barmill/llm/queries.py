@@ -60,17 +60,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` in their own mixture of sources, and give each piece's ids as a checksum."""
+    """Pack ``docs`` in their own mixture of sources, and give each piece's ids with a checksum."""
     pieces = packing.pack(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_LENGTH)
-    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    in_document = ["doc_id", "start", "length", F.crc32("packed_ids").alias("ids_crc32")]
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+        *in_document, "doc_tokens", "sequence_id", "offset", "source", "packed_ids"
     )
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(read_corpus_table(spark, data_dir))
+    return packed_pieces(read_corpus_table(spark, data_dir)).drop("packed_ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
