@@ -3,15 +3,20 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents``;
 other columns are left behind. An empty table passes through every stage.
+
+As a job that can be stopped and resumed: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.llm import language, quality, queries, repeats, simhash
-from barmill.storage import Scratch
+from barmill.llm import language, packing, quality, queries, repeats, simhash
+from barmill.session import get_session
+from barmill.storage import Folder, Location, Scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -55,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out every row's tokens in sequences of one mixture of sources; one row per piece.
 
-    A null text counts as empty, and a null source as a rare one.
+    A piece carries its ``packed_ids``. A null text counts as empty, and a null source as rare.
     """
     return queries.packed_pieces(docs)
 
@@ -77,3 +82,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = between.save(stage(spark, docs, sf_dir))
         return Scratch(spark).save(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output: Location) -> dict[str, str]:
+    """Keep each stage's result below ``output``, then the padded ``sequences``; give their places.
+
+    A step writes a new folder, and then a file ``<step>.done`` that names it. A later call goes on
+    at the first step without such a file, so a stop costs one step at most. Nothing is overwritten
+    or removed, and an output that was begun from other tables is refused.
+    """
+
+    def assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+        return packing.assemble_sequences(pieces, queries.SEQUENCE_LENGTH)
+
+    output, source = Folder.at(spark, output), Folder.at(spark, sf_dir).uri
+    if not output.has_file("source"):
+        output.write_new("source", source.encode())
+    if (begun_from := output.read("source").decode()) != source:
+        raise ValueError(f"{output} holds a corpus made from {begun_from}")
+
+    rows, places = queries.read_corpus_table(spark, sf_dir), {}
+    for name, step in [*STAGES, ("sequences", assemble)]:
+        if not output.has_file(f"{name}.done"):
+            target = output.new_subfolder(f"{name}-")
+            step(spark, rows, sf_dir).write.parquet(target.uri, compression="zstd")
+            output.write_new(f"{name}.done", target.name.encode())
+        places[name] = (output / output.read(f"{name}.done").decode()).uri
+        rows = spark.read.parquet(places[name])
+    return places
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; give it again to resume")
+    given, spark = parser.parse_args(arguments), get_session()
+    for name, place in build(spark, given.data_dir, given.output).items():
+        print(f"{name}: {spark.read.parquet(place).count()} rows in {place}")
+
+
+if __name__ == "__main__":
+    main()
