@@ -1,12 +1,16 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from unittest.mock import Mock
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from barmill.llm.queries import BYTE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_LENGTH
+from tests.llm.corpus import ODD_ROWS, documents, ids_of, library_tokenizer, prose
 from tests.llm.test_packing import assert_packs
 from tests.support import rows, values
 
@@ -70,3 +74,29 @@ def test_each_stage_on_odd_rows(spark, tmp_path, name, copies, null_texts):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_build_resumes_and_ends_in_padded_sequences(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path, CLEAN[:12])
+    first = Mock(side_effect=lambda spark, docs, folder: docs.where(F.col("lang") == "en"))
+    data_dir, output = str(tmp_path), str(tmp_path / "output")
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), corpus_pipeline.STAGES[-1]])
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
+        broken.delenv("TOKENIZER_DIR")
+        corpus_pipeline.build(spark, data_dir, output)
+
+    corpus_pipeline.main([data_dir, output])
+
+    assert "first: 6 rows" in capsys.readouterr().out
+    stored, tokenizer = [], library_tokenizer(BYTE_TOKENIZER)
+    places = corpus_pipeline.build(spark, data_dir, output)
+    for _, lengths, content in rows(spark.read.parquet(places["sequences"])):
+        ids = np.frombuffer(content, "<u4").tolist()
+        assert ids[sum(lengths) :] == [0] * (SEQUENCE_LENGTH - sum(lengths))
+        stored += ids[: sum(lengths)]
+    expected = [[*ids_of(tokenizer, text), SEQUENCE_END_ID] for _, text, _ in CLEAN[:12:2]]
+    assert sorted(stored) == sorted(sum(expected, []))
+    assert first.call_count == 1
+    with pytest.raises(ValueError, match="made from"):
+        corpus_pipeline.build(spark, str(tmp_path / "other tables"), output)
