@@ -1,8 +1,8 @@
 """Encoding single words with a tokenizer of the tokenizers library.
 
 The library spends most of a word's time before its model: it normalizes and splits the text, and
-keeps track of offsets. For a *plain* word, a run of letters with a blank before it and a mark after
-it at most, the outcome of those steps is known from its letters, so it goes straight to the model.
+keeps track of offsets. A *plain* word is a run of letters, perhaps after a blank and before some
+punctuation marks. What those steps make of it is known, so it goes straight to the model.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import product
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from barmill.llm.batches import binary_array
 ID_BYTES = 4
 
 # The Latin, Greek and Cyrillic letters. Unicode composes no two of them into one.
-_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
-_BLANKS, _MARKS = ("", " ", "\n", "\n\n"), ("", *".,;:!?")
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_BLANKS, _MARKS = ("", " ", "\n", "\n\n"), f"[{re.escape(punctuation)}]{{0,8}}"
+_PART_OF_PLAIN_WORD = re.compile(f"[ \n]*[{_LETTERS}]*{_MARKS}")
 
 
 class WordEncoder:
@@ -39,7 +41,7 @@ class WordEncoder:
         self._spelling: dict[int, str] = {}
         # Per blank: its own ids, and what it puts in front of the letters.
         self._blanks: dict[str, tuple[list[int], str]] = {}
-        self._marks: dict[str, list[int]] = {}
+        self._marks = lru_cache(4096)(self._ids_of_marks)
         self._plain = re.compile(self._plain_pattern() or "(?!)").fullmatch
 
     def encode(self, words: pa.Array) -> pa.BinaryArray:
@@ -51,17 +53,18 @@ class WordEncoder:
         return binary_array(np.asarray(ids, "<u4").view(np.uint8), ID_BYTES * np.asarray(bounds))
 
     def ids_of(self, word: str) -> list[int]:
-        if not (match := self._plain(word)):
+        match = self._plain(word)
+        if not match or (after := self._marks(match[3])) is None:
             return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        blank, letters, mark = match.groups()
-        before, prefix = self._blanks[blank]
-        tokens = self._tokenize(prefix + letters.translate(self._spelling))
-        return before + [token.id for token in tokens] + self._marks[mark]
+        before, prefix = self._blanks[match[1]]
+        tokens = self._tokenize(prefix + match[2].translate(self._spelling))
+        return before + [token.id for token in tokens] + after
 
     def _plain_pattern(self) -> str | None:
-        """Learn the letters, blanks and marks that are plain, and give the pattern of such words."""
-        alone = self._pieces("a")
-        if len(alone) != 1 or not alone[0].endswith("a") or self._has_wordlike_added_token():
+        """Learn the letters and blanks of plain words, and give their pattern."""
+        alone, added = self._pieces("a"), self._tokenizer.get_added_tokens_decoder().values()
+        has_added_words = any(_PART_OF_PLAIN_WORD.fullmatch(token.content) for token in added)
+        if len(alone) != 1 or not alone[0].endswith("a") or has_added_words:
             return None
         for letter in _LETTERS:
             pieces = self._pieces(f"a{letter}a")
@@ -70,22 +73,18 @@ class WordEncoder:
         for blank in _BLANKS:
             *own, last = self._pieces(f"{blank}a")
             self._blanks[blank] = self._ids_of_pieces(own), last.removesuffix("a")
-        for mark in _MARKS:
-            first, *own = self._pieces(f"a{mark}")
-            if [first] == alone:
-                self._marks[mark] = self._ids_of_pieces(own)
 
         letters = "".join(map(chr, self._spelling))
         pairs = "".join(map("".join, product(sorted({*letters} & {*ascii_letters}), repeat=2)))
         spelled = alone[0] + (letters + pairs).translate(self._spelling)
         if not letters or self._pieces(f"a{letters}{pairs}") != [spelled]:
             return None
-        return f"({_one_of(self._blanks)})([{letters}]+)({_one_of(self._marks)})"
+        return f"({'|'.join(_BLANKS)})([{letters}]+)({_MARKS})"
 
-    def _has_wordlike_added_token(self) -> bool:
-        characters = {*_LETTERS, *_BLANKS, *_MARKS}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return any(characters.issuperset(token.content) for token in added)
+    def _ids_of_marks(self, marks: str) -> list[int] | None:
+        """Their ids at the end of a word, or None if the tokenizer does not part them from it."""
+        first, *own = self._pieces(f"a{marks}")
+        return self._ids_of_pieces(own) if [first] == self._pieces("a") else None
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer hands to its model."""
@@ -98,7 +97,3 @@ class WordEncoder:
 
     def _ids_of_pieces(self, pieces: Iterable[str]) -> list[int]:
         return [token.id for piece in pieces for token in self._tokenize(piece)]
-
-
-def _one_of(texts: Iterable[str]) -> str:
-    return "|".join(map(re.escape, texts))

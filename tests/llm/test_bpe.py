@@ -79,7 +79,7 @@ def test_an_encoder_that_keeps_forgetting_words_stays_exact(name):
 def test_every_character_has_the_ids_of_the_library_in_every_place_of_a_word(name):
     tokenizer = library_tokenizer(name)
     encoder = WordEncoder(tokenizer)
-    shapes = ["{0}", " {0}{0}.", "\n{0}s,", "\n\nThe{0}?", " é{0}Σ"]
+    shapes = ["{0}", " {0}{0}.", "\n{0}s,", "\n\nThe{0}?", " é{0}Σ", " it{0}{0}'", "x,{0}!"]
     for shape, point in product(shapes, range(0x600)):
         word = shape.format(chr(point))
         assert encoder.ids_of(word) == ids_of(tokenizer, word), word
@@ -88,7 +88,7 @@ def test_every_character_has_the_ids_of_the_library_in_every_place_of_a_word(nam
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_only_words_that_are_not_plain_take_the_long_way(name):
     tokenizer = Mock(wraps=library_tokenizer(name), normalizer=library_tokenizer(name).normalizer)
-    WordEncoder(tokenizer).encode(pa.array([" Größe,", "\nслово", "it's"]))
+    WordEncoder(tokenizer).encode(pa.array([" Größe,***", "\nслово", "it's"]))
     tokenizer.encode_batch_fast.assert_called_once_with(["it's"], add_special_tokens=False)
 
 
