@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.operators.partitioning import task_count
 from barmill.operators.windows import with_group_totals
 from barmill.storage import Scratch
 
@@ -22,7 +23,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         edges = scratch.save(edges.distinct())
         if _are_stars(edges):
             return edges
-        edges = _attach_smaller(_attach_larger(edges))
+        # More salts than tasks would spread a hub no further, but leave its minima unmerged.
+        salts = task_count(edges)
+        edges = _attach_smaller(_attach_larger(edges, salts), salts)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,20 +43,21 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def _attach_larger(edges: DataFrame) -> DataFrame:
+def _attach_larger(edges: DataFrame, salts: int) -> DataFrame:
     """Move each node's larger neighbours to the least node it knows."""
     least = {"least": ("min", F.least("node", "other"))}
     return (
-        with_group_totals(_both_ways(edges), ["node"], least, salt_by=["other"])
+        with_group_totals(_both_ways(edges), ["node"], least, salt_by=["other"], salts=salts)
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("node"), F.col("least").alias("root"))
         .distinct()
     )
 
 
-def _attach_smaller(edges: DataFrame) -> DataFrame:
+def _attach_smaller(edges: DataFrame, salts: int) -> DataFrame:
     """Move each node and its smaller neighbours to the least of those."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return with_group_totals(edges, ["node"], {"least": ("min", "root")}, salt_by=["root"]).select(
+    least = {"least": ("min", "root")}
+    return with_group_totals(edges, ["node"], least, salt_by=["root"], salts=salts).select(
         moved.alias("node"), F.col("least").alias("root")
     )
