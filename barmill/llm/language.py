@@ -8,7 +8,8 @@ profiles of texts that share trigrams point the same way, whatever the size of t
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.batches import Batches, byte_lengths, slices, small_batches
+from barmill.llm.batches import Batches, bounds_of, byte_lengths, slices, small_batches
 from barmill.llm.documents import doc_id, keep_rows, text_bytes
 from barmill.operators.partitioning import spread
 
@@ -25,7 +26,9 @@ MAX_LANGUAGES = 1024
 
 # Texts are profiled a megabyte at a time, and at most some 256 together.
 _GROUP_BYTES, _TEXT_OVERHEAD = 1 << 20, 1 << 12
-_TRIGRAMS_AT_ONCE = 512
+_CHARACTERS_AT_ONCE, _TRIGRAMS_AT_ONCE = 1 << 20, 512
+# Binding a trigram takes about as long as adding it to this many profiles.
+_BINDING_COST = 16
 
 
 @dataclass(frozen=True)
@@ -42,21 +45,17 @@ class LetterSpace:
         others. Weights are whole, which makes the sums exact in any order.
         """
         letters, owners, codes, counts = _count_trigrams(texts)
-        trigrams, columns = np.unique(codes, return_inverse=True)
-        weights = np.zeros((groups.max() + 1, len(trigrams)), np.float32)
-        cells = groups[owners] * len(trigrams) + columns
-        np.add.at(weights.ravel(), cells, np.ceil(np.sqrt(counts, dtype=np.float32)))
+        rows, weights = groups[owners], np.ceil(np.sqrt(counts, dtype=np.float32))
 
         # A sign is held as a bit, so multiplying is XOR, and a rotation moves whole bytes.
         vectors = np.stack([self._vector(letter) for letter in letters])
         first, second, third = (np.roll(vectors, place, axis=1) for place in (2, 1, 0))
-        negative = np.zeros((len(weights), self.dimensions))
-        for at in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-            part = slice(at, at + _TRIGRAMS_AT_ONCE)
-            a, b, c = np.unravel_index(trigrams[part], (len(letters),) * 3)
+        negative = np.zeros((groups.max() + 1, self.dimensions))
+        for holders, trigrams, block in _weight_blocks(rows, codes, weights, len(negative)):
+            a, b, c = np.unravel_index(trigrams, (len(letters),) * 3)
             bound = np.unpackbits(first[a] ^ second[b] ^ third[c], axis=1)
-            negative += weights[:, part] @ bound.astype(np.float32)
-        return weights.sum(axis=1, keepdims=True, dtype=float) - 2 * negative
+            negative[holders] += block @ bound.astype(np.float32)
+        return np.bincount(rows, weights, len(negative))[:, None] - 2 * negative
 
     def _vector(self, letter: int) -> np.ndarray:
         digest = hashlib.shake_128(f"{self.seed} {letter}".encode()).digest(self.dimensions // 8)
@@ -164,18 +163,68 @@ def _count_trigrams(texts: pa.Array) -> tuple[list[int], np.ndarray, np.ndarray,
     A trigram is a letter between its two neighbours. All that is no letter counts as one blank.
     """
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.tolist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
-    present = np.flatnonzero(np.bincount(points))
-    letters = [ord(" "), *(point for point in present.tolist() if chr(point).isalpha())]
-    numbers = np.zeros(present[-1] + 1, np.int64)
-    numbers[letters] = np.arange(len(letters))
-
-    base, symbols = len(letters), numbers[points]
-    owners = np.repeat(np.arange(len(padded)), [len(text) for text in padded])
-    keys = ((owners[1:-1] * base + symbols[:-2]) * base + symbols[1:-1]) * base + symbols[2:]
-    keys, counts = np.unique(keys[symbols[1:-1] > 0], return_counts=True)
+    joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+
+    def stretches() -> Iterator[tuple[int, np.ndarray]]:
+        for at in range(0, len(joined) - 2, _CHARACTERS_AT_ONCE):
+            stretch = joined[at : at + _CHARACTERS_AT_ONCE + 2]
+            yield at, np.frombuffer(stretch.encode("utf-32-le"), np.int32)
+
+    occurs = np.zeros(sys.maxunicode + 1, bool)
+    for _, points in stretches():
+        occurs[points] = True
+    present = np.flatnonzero(occurs).tolist()
+    letters = [ord(" "), *(point for point in present if chr(point).isalpha())]
+    base, numbers = len(letters), np.zeros(len(occurs), np.int32)
+    numbers[letters] = np.arange(base)
+
+    keys = counts = np.zeros(0, np.int64)
+    for at, points in stretches():
+        symbols = numbers[points]
+        sizes = np.diff(bounds.clip(at + 1, at + len(points) - 1))
+        owners = np.repeat(np.arange(len(padded)), sizes)
+        found = ((owners * base + symbols[:-2]) * base + symbols[1:-1]) * base + symbols[2:]
+        keys, counts = _tally(keys, counts, found[symbols[1:-1] > 0])
     return letters, *np.divmod(keys, base**3), counts
 
 
+def _tally(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ``keys`` and their ``counts``, after ``more`` occurrences."""
+    new_keys, new_counts = np.unique(more, return_counts=True)
+    if not len(keys):
+        return new_keys, new_counts
+    places = np.searchsorted(keys, new_keys)
+    is_known = keys.take(places, mode="clip") == new_keys
+    counts = counts.copy()
+    counts[places[is_known]] += new_counts[is_known]
+    gaps, new_keys, new_counts = (each[~is_known] for each in (places, new_keys, new_counts))
+    return np.insert(keys, gaps, new_keys), np.insert(counts, gaps, new_counts)
+
+
+def _weight_blocks(
+    rows: np.ndarray, codes: np.ndarray, weights: np.ndarray, profiles: int
+) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
+    """Cut sparse weights of profiles by trigrams into dense blocks, as (rows, trigrams, weights).
+
+    A common trigram is bound once for all profiles. A rare one is bound for each text that has it,
+    as nearly all are in a script of thousands of letters, so the work follows the texts' length.
+    """
+    trigrams, columns, holders = np.unique(codes, return_inverse=True, return_counts=True)
+    is_common = holders * _BINDING_COST >= profiles
+    common, shared = trigrams[is_common], is_common[columns]
+    dense = np.zeros((profiles, len(common)), np.float32)
+    cells = rows[shared] * len(common) + bounds_of(is_common)[columns[shared]]
+    np.add.at(dense.ravel(), cells, weights[shared])
+    for at in range(0, len(common), _TRIGRAMS_AT_ONCE):
+        part = slice(at, at + _TRIGRAMS_AT_ONCE)
+        yield slice(None), common[part], dense[:, part]
+
+    rare = np.flatnonzero(~shared)
+    for at in range(0, len(rare), _TRIGRAMS_AT_ONCE):
+        part = rare[at : at + _TRIGRAMS_AT_ONCE]
+        present = np.unique(rows[part])
+        yield present, codes[part], (present[:, None] == rows[part]) * weights[part]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

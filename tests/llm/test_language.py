@@ -1,6 +1,7 @@
 """Language identification: the vector algebra, held-out accuracy and odd rows."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -34,6 +35,18 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     assert profiles[1].tolist() == expected.tolist()
 
 
+def test_profiles_do_not_depend_on_how_texts_are_grouped_or_cut(monkeypatch):
+    # Made-up texts; those in a large script share hardly any trigram.
+    space, draw = LetterSpace(dimensions=64), random.Random(0)
+    wide = ["".join(chr(0x4E00 + draw.randrange(900)) for _ in range(50)) for _ in range(40)]
+    texts = pa.array(["", "12", *wide, *(prose(at, 20) for at in range(40))], pa.binary())
+    groups = np.arange(len(texts)) % 41
+    alone = np.vstack([space.profiles(texts[at : at + 1], groups[:1]) for at in range(len(texts))])
+    monkeypatch.setattr("barmill.llm.language._CHARACTERS_AT_ONCE", 7)
+    assert space.profiles(texts, np.arange(len(texts))).tolist() == alone.tolist()
+    assert space.profiles(texts, groups).tolist() == (alone[:41] + alone[41:]).tolist()
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_documents):
     found = rows(document_languages(spark, sample_dir))
     assert [row[:2] for row in found] == [
