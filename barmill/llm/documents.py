@@ -5,6 +5,9 @@ Operators select the columns they need before they add any, so other columns may
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from barmill.operators.partitioning import spread
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
+_PIECE = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -27,6 +32,11 @@ def text_bytes() -> Column:
     return text_or_empty().cast("binary").alias("text")
 
 
+def pieces_of(text: bytes) -> Iterator[bytes]:
+    """The text in pieces that cut no word, so that a long one is never held as a list of words."""
+    return (piece[0] for piece in _PIECE.finditer(text))
+
+
 def document_key() -> Column:
     """A key for joining results back that tells texts apart even where ids are null or repeated."""
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("digest")).alias("key")

@@ -13,6 +13,7 @@ an index of its own. No close pair is lost, and unrelated fingerprints hardly ev
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, repeat
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barmill.llm.batches import Batches, ranges, run_bounds, slices, whole_groups
-from barmill.llm.documents import document_key, keyed_rows, text_bytes
+from barmill.llm.documents import document_key, keyed_rows, pieces_of, text_bytes
 from barmill.operators.components import connected_components
 from barmill.operators.joins import look_up
 from barmill.operators.partitioning import deal, input_bytes, spread
@@ -41,11 +42,12 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words lie between ASCII white space, and A to Z are lower-cased. A text with too few words is
     one shingle, and a text with none has the fingerprint 0.
     """
-    words = text.lower().split()
-    shifted = [words[skipped:] for skipped in range(min(shingle_words, len(words)))]
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, count = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(votes > count // 2).tobytes(), "little", signed=True)
 
 
 def near_duplicate_groups(
@@ -130,6 +132,18 @@ def _with_roots(
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The text's shingles, those of one piece at a time."""
+    words, is_short = [], True
+    for piece in pieces_of(text):
+        words += piece.lower().split()
+        if len(words) >= width:
+            yield zip(*(words[skipped:] for skipped in range(width)))
+            words, is_short = words[len(words) - width + 1 :], False
+    if is_short and words:
+        yield [words]
+
+
 def _fingerprints(shingle_words: int) -> Column:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")

@@ -1,4 +1,6 @@
-"""The sample corpus, as plain rows."""
+"""The sample corpus as plain rows, and a setting that makes every text a long one."""
+
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,3 +12,8 @@ from tests.support import rows
 def sample_documents(sample_dir):
     columns = ["doc_id", "text", "lang", "source"]
     return rows(pq.read_table(f"{sample_dir}/documents.parquet", columns=columns))
+
+
+@pytest.fixture
+def tiny_pieces(monkeypatch):
+    monkeypatch.setattr("barmill.llm.documents._PIECE", re.compile(rb".{1,3}\S*", re.DOTALL))

@@ -31,6 +31,13 @@ def prose(seed: int, words: int = 120, lang: str = "en") -> str:
     return "".join(word + draw.choices([" ", ", ", ".\n"], [30, 2, 1])[0] for word in made)
 
 
+def stammers(count: int = 400) -> list[str]:
+    """Short texts of very few different words, so that windows of them repeat and overlap."""
+    draw, blanks = random.Random(0), [" ", " ", "\n", "\t\r", " " * 12]
+    drawn = (draw.choices(["a", "B", "längeres#"], [8, 2, 1], k=at % 50) for at in range(count))
+    return ["".join(draw.choice(blanks) + word for word in words) for words in drawn]
+
+
 # Rows of doc_id, text, lang and source with every oddity that the operators promise to handle.
 ODD_ROWS = [
     (1, None, "en", "web"),

@@ -8,8 +8,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from barmill.llm.queries import near_duplicates
-from barmill.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.llm.corpus import ODD_ROWS, documents, prose, table
+from barmill.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    link_fingerprints,
+    near_duplicate_groups,
+)
+from tests.llm.corpus import ODD_ROWS, documents, prose, stammers, table
 from tests.support import rows
 
 
@@ -50,6 +55,12 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents):
     assert rows(near_duplicates(spark, sample_dir)) == expected
 
 
+def test_shingles_span_the_pieces_of_a_long_text(tiny_pieces):
+    for text in stammers():
+        assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+    assert fingerprint(b"Same same SAME other", 1) == fingerprint(b"same")
+
+
 def test_odd_rows(spark):
     found = rows(near_duplicate_groups(documents(spark, ODD_ROWS)))
     assert rows((a, value % 2**64, b) for a, value, b in found) == plain_groups(ODD_ROWS)
