@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
+import itertools
 import string
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.documents import doc_id, keep_rows, text_bytes
+from barmill.llm.documents import doc_id, keep_rows, pieces_of, text_bytes
 from barmill.llm.risk import allowed_rejections, documents_needed
 from barmill.operators.joins import MAX_BROADCAST_ROWS
 from barmill.operators.partitioning import spread
@@ -62,7 +61,7 @@ def count_text(text: bytes) -> TextCounts:
     def occurrences(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
 
-    words, lines = text.split(), list(filter(bytes.strip, text.split(b"\n")))
+    words, lines = _number_words(text), list(filter(bytes.strip, text.split(b"\n")))
     return TextCounts(
         n_words=len(words),
         word_chars=len(text) - occurrences(_NO_WORD_CHARACTER),
@@ -70,7 +69,7 @@ def count_text(text: bytes) -> TextCounts:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_repeated_words(words),
         n_lines=len(lines),
-        n_echoes=sum(map(operator.eq, words, words[1:])),
+        n_echoes=int(np.count_nonzero(words[1:] == words[:-1])),
         n_capitals=occurrences(string.ascii_uppercase.encode()),
         n_punctuation=occurrences(string.punctuation.encode()),
         n_digits=occurrences(string.digits.encode()),
@@ -167,13 +166,20 @@ def keep_quality(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     return keep_rows(docs, cutoffs.keeps(_text_counts(), F.col(cutoffs.column)))
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[skipped:] for skipped in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), int) > 1)
-    return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
+def _number_words(text: bytes) -> np.ndarray:
+    """For each word, the place of the first that equals it."""
+    words = itertools.chain.from_iterable(map(bytes.split, pieces_of(text)))
+    return np.fromiter(map({}.setdefault, words, itertools.count()), np.int64)
+
+
+def _repeated_words(words: np.ndarray) -> int:
+    """Equal windows get equal numbers, from those of their halves: widths double up to eight."""
+    windows, width = words, 1
+    while width < REPEAT_WINDOW:
+        halves = windows[:-width] * len(words) + windows[width:]
+        windows, width = np.unique(halves, return_inverse=True)[1], 2 * width
+    starts = np.flatnonzero((np.bincount(windows) > 1)[windows])
+    return int(np.minimum(np.diff(starts, append=len(words)), REPEAT_WINDOW).sum())
 
 
 def _text_counts() -> Column:
