@@ -23,6 +23,8 @@ from barmill.operators.partitioning import spread
 from barmill.storage import Scratch
 
 UNKNOWN = "unknown"
+# A line break after a sentence, or after a line that is blank or too short to have been wrapped.
+PARAGRAPH_END = r"\n(?:(?<=[.!?][ \r]{0,2}\n)|(?<![^\n]{10}\n))"
 
 # Each template is learned in this many forms, of which all but the first lack some words.
 _FORMS, _DROPPED_PERCENT = 24, 12
@@ -113,32 +115,40 @@ def fit_licenses(
 def find_notices(
     docs: DataFrame,
     model: LicenseModel,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_END,
     min_probability: float = 0.5,
     min_overlap: float = 0.6,
 ) -> DataFrame:
     """Classify the paragraphs, between matches of ``separator``, that share a pair with a template.
 
-    No other paragraph could be confirmed. Returns ``doc_id``, the ``paragraph`` number from 0, the
-    likeliest ``family`` with its ``probability``, the ``overlap`` (the largest share of one of its
-    templates' word pairs in the paragraph), and whether both are enough to be ``confirmed``. Ties
-    go to ``unknown``, then to the first family of the alphabet. Repeated rows are reported once.
+    No other paragraph could be confirmed. Each is read whole, since a notice may be wrapped over
+    lines, and also line by line, since it may list several notices.
+
+    Returns ``doc_id``, the ``paragraph`` number from 0, and each ``family`` that is the likeliest
+    for a reading. The best such reading gives its ``probability``, the ``overlap`` (the largest
+    share of one of its templates' word pairs), and whether both are enough to be ``confirmed``.
+    Ties go to ``unknown``, then to the first family of the alphabet. Repeated rows count once.
     """
     pairs = sorted({pair for each in model.templates.values() for own in each for pair in own})
     openers = sorted({pair.split()[0] for pair in pairs})
+
+    def with_template_pair(texts: DataFrame) -> DataFrame:
+        return (
+            compute_once(texts.withColumn("words", _words("text")), "words")
+            .where(F.exists("words", lambda word: word.isin(openers)))
+            .where(F.exists(_pairs(F.col("words")), lambda pair: pair.isin(pairs)))
+        )
+
     paragraphs = spread(docs.select(doc_id(), "text")).select(
         "doc_id", F.posexplode(F.split(text_or_empty(), separator)).alias("paragraph", "text")
     )
-    candidates = (
-        compute_once(paragraphs.withColumn("words", _words("text")), "words")
-        .where(F.exists("words", lambda word: word.isin(openers)))
-        .where(F.exists(_pairs(F.col("words")), lambda pair: pair.isin(pairs)))
-        .select(
-            "doc_id",
-            "paragraph",
-            F.xxhash64("words").alias("digest"),
-            _ngrams(F.col("words")).alias("ngrams"),
-        )
+    whole_and_lines = F.array_union(F.array("text"), F.split("text", "\n"))
+    readings = with_template_pair(paragraphs).withColumn("text", F.explode(whole_and_lines))
+    candidates = with_template_pair(readings).select(
+        "doc_id",
+        "paragraph",
+        F.xxhash64("words").alias("digest"),
+        _ngrams(F.col("words")).alias("ngrams"),
     )
     chances = _probabilities(F.lit(model.temperature), F.lit(model.unknown_shift))
     best = F.array_position("chances", F.col("probability")).cast("int")
@@ -155,7 +165,9 @@ def find_notices(
         .withColumn("family", F.element_at(F.lit(list(model.classes)), best))
         .withColumn("overlap", F.coalesce(F.array_max(overlaps), F.lit(0.0)))
         .withColumn("confirmed", is_confirmed & (F.col("family") != UNKNOWN))
-        .select("doc_id", "paragraph", "family", "probability", "overlap", "confirmed")
+        .groupBy("doc_id", "paragraph", "family")
+        .agg(F.max(F.struct("confirmed", "probability", "overlap")).alias("best"))
+        .select("doc_id", "paragraph", "family", "best.*")
     )
 
 

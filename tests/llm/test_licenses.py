@@ -1,5 +1,7 @@
 """The licence scan, also on wordings that it never saw. All notices are made up for the test."""
 
+import textwrap
+
 import pytest
 
 from barmill.llm.license_notices import TEMPLATES
@@ -46,6 +48,24 @@ def test_templates_and_unseen_wordings_amid_prose(spark, model):
     assert dict(zip(known, licenses_of(spark, texts, model))) == known
 
 
+def test_notices_that_are_wrapped_over_lines(spark, model):
+    wrapped = [
+        (family, joint.join(textwrap.wrap(f"{text}.", width, break_long_words=False)))
+        for family, texts in TEMPLATES.items()
+        for text in texts
+        for width, joint in [(30, "\n * "), (45, "\r\n"), (72, "\n")]
+    ]
+    texts = [(at, f"{prose(at)}\n{text}\n{prose(-at)}") for at, (_, text) in enumerate(wrapped)]
+    found = scan_licenses(documents(spark, texts), model).select("doc_id", "families")
+    assert rows(found) == [(at, [family]) for at, (family, _) in enumerate(wrapped)]
+
+
+def test_a_paragraph_may_list_several_notices(spark, model):
+    header = "// SPDX-License-Identifier: MIT\n// Licensed under the Apache License\nint main() {}"
+    found = scan_licenses(documents(spark, [(1, header)]), model)
+    assert rows(found.select("families", "n_notices")) == [(["apache", "mit"], 2)]
+
+
 def test_a_prediction_needs_its_template(spark, model):
     docs = documents(spark, [(1, "first\nWe debated the MIT license and Apache Kafka at MIT")])
     (notice,) = find_notices(docs, model).collect()
