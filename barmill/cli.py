@@ -133,10 +133,17 @@ def _landing_for(
     return Landing(spark, options.landing, isinstance(archives, Downloads) and archives.flat)
 
 
+def _database(spark: SparkSession, create: dict[str, str] | None = None, **settings) -> Database:
+    database = Database(spark, **settings)
+    if create:
+        database.create_if_absent(**create)
+    return database
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Table, Table]:
     store: Store = Warehouse(spark, options.warehouse, options.catalog_name)
     if options.database:
-        store = Database(spark, **json.loads(options.database.read_text()))
+        store = _database(spark, **json.loads(options.database.read_text()))
     return (
         store.table(options.raw, RAW_FORMS[options.raw_form]),
         store.table(options.curated, CURATED_FORMS[options.curated_form]),
