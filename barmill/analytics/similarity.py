@@ -1,15 +1,13 @@
-"""Finding earlier days whose prices moved alike, through a k-means tree over all days."""
+"""Finding earlier days whose prices moved alike, through a tiled search of all days."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import day_of, is_whole_hour
 from barmill.functions.numbers import finite_or_null
-from barmill.operators.cell_tree import CellTree
+from barmill.operators.nearest import nearest_earlier
 from barmill.schemas import SERIES
 from barmill.storage import Scratch
 
@@ -37,31 +35,24 @@ def day_shapes(closes: DataFrame) -> DataFrame:
 
 
 def similar_days(
-    closes: DataFrame, scratch: Scratch, matches: int = 5, reach: float = 0.5, leaf_size: int = 1024
+    closes: DataFrame, scratch: Scratch, matches: int = 5, leaf_size: int = 1024
 ) -> DataFrame:
     """For each series' latest full day, the nearest full days of any series on earlier dates.
 
-    Distances are exact. A search first finds its matches in its own leaf, and then goes to every
-    leaf within ``reach`` times the distance of the last. The way to a neighbour spreads over all 23
-    axes and so rarely crosses a border that far off; if it does, the next best takes its place.
+    Matches and distances are exact, and ties go to the least feed, symbol and day. A task compares
+    its searches with ``leaf_size`` days at a time, which does not affect the result.
     """
     days = scratch.save(day_shapes(closes).toDF(*SERIES, "since", "point"))
     # Of identical days, the earliest few serve every search as well as all of them would.
     age = F.row_number().over(Window.partitionBy("point").orderBy("since", *SERIES))
     needed = days.withColumn("age", age).where(F.col("age") <= matches).drop("age")
-    tree = CellTree(needed, _STEPS, max(leaf_size, matches), scratch)
-
-    def ranked(found: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*SERIES).orderBy("distance", *_MATCH))
-        found = found.withColumns({name: F.col("found")[field] for name, field in _MATCH.items()})
-        return found.select(
-            *SERIES, place.alias("place"), F.col("since").alias("bar_day"), *_MATCH, "distance"
-        ).where(F.col("place") <= matches)
-
     latest = [F.max("since").alias("since"), F.max_by("point", "since").alias("point")]
-    searches = days.groupBy(*SERIES).agg(*latest)
-    last = ranked(tree.visit(searches, F.lit(0.0))).where(F.col("place") == matches)
-    radii = last.select(*SERIES, F.col("distance").alias("radius"))
-    searches = scratch.save(searches.join(radii, list(SERIES), "left").fillna({"radius": math.inf}))
-    found = tree.visit(searches, reach * F.col("radius"))
-    return ranked(found.where(F.col("distance") <= F.col("radius")))
+    searches = scratch.save(days.groupBy(*SERIES).agg(*latest))
+    found = nearest_earlier(searches, scratch.save(needed), matches, [*SERIES, "since"], leaf_size)
+    return found.select(
+        *[F.col("search")[name].alias(name) for name in SERIES],
+        "place",
+        F.col("search.since").alias("bar_day"),
+        *[F.col("found")[field].alias(name) for name, field in _MATCH.items()],
+        "distance",
+    )
