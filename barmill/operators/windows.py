@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from barmill.functions.clock import HOUR_MICROS, epoch_micros, floor_div, hour_number
 from barmill.functions.numbers import as_column
 from barmill.operators.evaluation import never_null
-from barmill.operators.partitioning import SALTS, salt
+from barmill.operators.partitioning import SALTS, input_bytes, salt, task_count
 from barmill.schemas import SERIES
 
 BLOCK_HOURS = 1024
+# About how many times their stored size bars take up in the sorts of a window.
+_SORTED_SIZE = 16
 
 Fold = Literal["min", "max", "sum", "product"]
 # Columns to add, each with its fold and the value to fold.
@@ -61,7 +63,7 @@ def in_overlapping_spans(
         floor_div(at - hours_after * HOUR_MICROS, length),
         floor_div(at + hours_before * HOUR_MICROS, length),
     )
-    spans = bars.withColumn("_span", F.explode(seen_from)).repartition(*keys)
+    spans = _dealt_for_sorting(bars.withColumn("_span", F.explode(seen_from)), keys)
     computed = compute(merge(spans, "_span") if merge else spans, keys)
     return computed.where(F.col("_span") == floor_div(at, length)).drop("_span")
 
@@ -195,3 +197,15 @@ def with_group_totals(
         .withColumns({name: aggregates[name](name).over(group) for name in totals})
     )
     return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)
+
+
+def _dealt_for_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as keep each one's sorts small.
+
+    Spark sizes tasks by their compressed bytes, and never makes more than its shuffle partitions.
+    It only decides where the input is small or of unknown size.
+    """
+    tasks = task_count(rows, _SORTED_SIZE * input_bytes(rows))
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)

@@ -8,12 +8,12 @@ import pytest
 
 from barmill.operators.bars import close_prices
 from barmill.operators.keys import number_rows
-from barmill.operators.partitioning import deal, spread
+from barmill.operators.partitioning import deal, input_bytes, spread
 from barmill.queries import cells, landing, market, raw, series
 from barmill.queries.dataset import raw_bars, read_table
 from barmill.sources.csv_files import is_bar, parse_bars
 from barmill.sources.landing import Landing
-from tests.support import configured, plan_of
+from tests.support import assert_same, at, configured, plan_of, run_sql, write_dataset
 
 
 def test_a_refresh_reads_two_columns_and_shuffles_nothing(spark, sample_dir):
@@ -71,6 +71,26 @@ def test_versions_and_windows_share_one_shuffle(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir), "simple").count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (series.hourly_returns, series.HOURLY_RETURNS_SQL),
+        (series.moving_average, series.MOVING_AVERAGES_SQL),
+    ],
+    ids=["returns", "averages"],
+)
+def test_windows_get_more_tasks_as_the_bars_outgrow_them(spark, tmp_path, query, sql):
+    bars = [(n % 50, "A", at(0), at(n // 50), *[1.0 + n] * 5) for n in range(1500)]
+    folder, cores = write_dataset(tmp_path, raw_bars=bars), spark.sparkContext.defaultParallelism
+    size, tasks = input_bytes(raw_bars(spark, folder)), []
+    for task_bytes in (8 * size // cores, 2 * size // cores):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+            result = query(spark, folder)
+            tasks.append(result.rdd.getNumPartitions())
+            assert_same(result, run_sql(folder, sql), tolerance=1e-9)
+    assert tasks == pytest.approx([2 * cores, 8 * cores], abs=1)
+
+
 def test_tasks_grow_with_the_bytes_and_spreading_never_lowers_them(spark, tmp_path):
     def tasks(rows) -> int:
         return rows.rdd.getNumPartitions()
