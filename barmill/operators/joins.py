@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.partitioning import salt
@@ -13,6 +13,11 @@ from barmill.operators.partitioning import salt
 # The tables looked up hold a key and a few numbers, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
+# Keys are counted in this many buckets. One is crowded with so many times its share of the rows.
+_BUCKETS, _CROWDED = 1 << 15, 8
+# A Bloom filter of this density lets about 2% of the other keys pass; more once it is at its limit.
+_KEYS_PER_WORD, _BITS_PER_KEY, _MAX_WORDS = 6, 4, 1 << 20
+
 
 def look_up(
     rows: DataFrame,
@@ -21,14 +26,48 @@ def look_up(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     salt_by: Sequence[str],
+    few_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a saved frame with one narrow row per key.
 
-    That frame is counted, and broadcast if it is small. Otherwise the rows are salted by the hash
-    of ``salt_by``, and each key's row is copied only to the salts that the key really has.
+    That frame is counted, and broadcast if it is small. Otherwise both are shuffled. The rows of
+    frequent keys are then salted by the hash of ``salt_by``, and such a key's row is copied only to
+    the salts that the key really has. With ``few_match``, an inner or semi join drops most rows
+    without a partner before the shuffle.
     """
-    if per_key.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(per_key), list(keys), how)
-    salted = rows.withColumn("_salt", salt(salt_by))
-    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
+    keys, count = list(keys), per_key.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), keys, how)
+    common = rows.select(keys).union(per_key.select(keys)).schema
+    digest = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+    bucket = F.pmod(digest, _BUCKETS)
+    crowded = _crowded(rows, bucket)
+    if few_match and how in ("inner", "left_semi"):
+        rows = _sieved(rows, per_key, digest, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
+    if not crowded:
+        return rows.join(per_key, keys, how)
+    is_crowded = bucket.isin(crowded)
+    salted = rows.withColumn("_salt", F.when(is_crowded, salt(salt_by)).otherwise(0))
+    copies = salted.where(is_crowded).select(*keys, "_salt").distinct()
+    copies = copies.join(per_key.where(is_crowded), keys).unionByName(
+        per_key.where(~is_crowded).withColumn("_salt", F.lit(0))
+    )
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _crowded(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that hold far more than their share of the rows."""
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    limit = _CROWDED * sum(sizes["count"]) / _BUCKETS
+    return sorted(number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit)
+
+
+def _sieved(rows: DataFrame, per_key: DataFrame, digest: Column, words: int) -> DataFrame:
+    """All rows with a partner and a few others, by a Bloom filter of so many 64-bit words."""
+    word, mask = F.pmod(F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY), words), F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftrightunsigned(digest, 6 * number).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bits = per_key.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bits), is_set, "left_semi")

@@ -18,8 +18,9 @@ def recover_symbols(keyed: DataFrame, traced: DataFrame, scratch: Scratch) -> Da
     """
     bars = keyed.withColumns({name: F.col(name).cast("double") for name in MEASURES})
     wanted = scratch.save(bars.select(*BAR_COLUMNS).dropna().distinct())
+    complete = traced.dropna(subset=BAR_COLUMNS)
     origins = scratch.save(
-        look_up(traced.dropna(subset=BAR_COLUMNS), wanted, BAR_COLUMNS, salt_by=traced.columns)
+        look_up(complete, wanted, BAR_COLUMNS, salt_by=traced.columns, few_match=True)
         .groupBy(*BAR_COLUMNS)
         .agg(
             F.min("symbol").alias("symbol"),

@@ -14,7 +14,7 @@ from barmill.operators.components import connected_components
 from barmill.operators.keys import assign_ids, check_key, number_rows, summarize_key
 from barmill.operators.partitioning import expand_range
 from barmill.operators.windows import accumulate, with_group_totals
-from barmill.schemas import LONG, columns
+from barmill.schemas import DOUBLE, LONG, columns
 from tests.support import assert_same, configured, frame, plan_of, rows, values
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -91,6 +91,34 @@ def test_a_look_up_is_salted_when_too_large_to_broadcast(spark, monkeypatch, how
     assert_same(result, given.join(per_key, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key, is_salted", [("id", False), ("nullif(least(id, 30000), 7)", True)])
+def test_a_large_look_up_salts_only_frequent_keys(spark, monkeypatch, how, key, is_salted):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    given = spark.range(100_000).selectExpr("id", f"int({key}) AS key")
+    per_key = spark.range(0, 200_000, 100).selectExpr("id AS key", "-id AS value")
+    result = joins.look_up(given, per_key, ["key"], how, salt_by=["id"], few_match=True)
+    assert ("_salt" in plan_of(result)) == is_salted
+    expected = given.join(per_key, "key", how).toArrow().sort_by("id")
+    assert result.toArrow().sort_by("id").to_pydict() == expected.to_pydict()
+
+
+def test_few_rows_without_a_partner_reach_the_shuffle(spark):
+    wanted = range(0, 60_000, 100)
+    per_key = spark.range(wanted.start, wanted.stop, wanted.step)
+    passed = values(joins._sieved(spark.range(60_000), per_key, F.xxhash64("id"), 100), "id")
+    assert set(wanted) <= set(passed)
+    assert len(passed) < 3000
+
+
+def test_a_large_look_up_takes_both_zeros_as_equal(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    given = frame(spark, [(1, -0.0), (2, 0.0), (3, None), (4, 1.0)], columns(id=LONG, key=DOUBLE))
+    per_key = frame(spark, [(0.0,)], columns(key=DOUBLE))
+    result = joins.look_up(given, per_key, ["key"], salt_by=["id"], few_match=True)
+    assert values(result, "id") == [1, 2]
+
+
 def test_a_long_range_is_expanded_by_many_tasks(spark):
     given = frame(spark, [(1, 1000), (5, 5), (3, 2)], columns(first=LONG, last=LONG))
     result = expand_range(given, "first", "last", "number", piece=30)
