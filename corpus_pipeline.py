@@ -19,6 +19,7 @@ from barmill.session import get_session
 from barmill.storage import Folder, Location, Scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+PASSAGE_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +50,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long strings that occur twice, drop the texts they empty, and recount ``n_chars``.
+    """Cut out passages that occur twice, drop the texts they empty, and recount ``n_chars``.
 
-    Rows without such a string stay, whatever is null in them. Repeated rows repeat each other.
+    A passage is long by its bytes or by its words. Rows without one stay, whatever is null in them.
+    Repeated rows repeat each other.
     """
-    cut = repeats.without_repeats(docs.select(*COLUMNS), queries.REPEAT_BYTES)
+    cut = repeats.without_repeats(docs.select(*COLUMNS), queries.REPEAT_BYTES, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

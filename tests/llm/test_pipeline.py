@@ -71,6 +71,16 @@ def test_each_stage_on_odd_rows(spark, tmp_path, name, copies, null_texts):
     assert {prose(11), prose(12), prose(15, 30_000)} <= set(texts)
 
 
+def test_a_shared_passage_of_many_short_words_is_cut(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    assert len(passage) < 400
+    records = [(1, f"{prose(1)} {passage} end"), (2, f"start {passage} {prose(2)}"), CLEAN[0]]
+    docs = write_tables(spark, tmp_path, records)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    expected = [(1, f"{prose(1)}  end"), (2, f"start  {prose(2)}"), CLEAN[0][:2]]
+    assert rows(cut.select("doc_id", "text")) == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
