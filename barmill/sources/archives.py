@@ -50,6 +50,10 @@ DAMAGE = (
 )
 # The one decompressor that reports bad data as an OSError does so in these words.
 _BZIP2_DAMAGE = "Invalid data stream"
+_EMPTY_ZIP = b"PK\5\6" + bytes(18)
+
+# A member's directory record, and whether it counts as one of the archive's files.
+Member = tuple[ZipInfo, bool]
 
 
 def unpack(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -75,19 +79,20 @@ def files_in(entries: DataFrame) -> DataFrame:
 
 
 def read_entries(
-    row: dict, source: BinaryIO, chunk_bytes: int, numbers: Iterable[int] | None = None
+    row: dict, source: BinaryIO, chunk_bytes: int, members: Iterable[Member] | None = None
 ) -> Iterator[dict]:
-    """The entries of one archive, or of the members with the given ``numbers``."""
+    """The entries of one archive, or of some ``members``, for which no directory is read."""
     download = {name: row[name] for name in DOWNLOAD}
     try:
-        archive = ZipFile(source)
-        files, members = _members_by_path(archive), archive.infolist()
-        for member in members if numbers is None else map(members.__getitem__, numbers):
+        # The reader parses the whole directory of what it is opened on, but needs none to inflate.
+        archive = ZipFile(io.BytesIO(_EMPTY_ZIP))
+        archive.fp = source
+        for member, counts in list_members(source) if members is None else members:
             file = dict(download, path=member.filename, size_bytes=min(member.file_size, 2**62))
             with archive.open(member) as stream:
                 # A member that does not count is still read, for its checksum.
                 for chunk in read_chunks(stream, is_bar_name(member.filename), chunk_bytes):
-                    if files.get(member.filename) is member:
+                    if counts:
                         yield file | chunk
         yield download
     except (*DAMAGE, OSError) as damage:
@@ -97,11 +102,13 @@ def read_entries(
         yield dict(download, error=repr(damage))
 
 
-def _members_by_path(archive: ZipFile) -> dict[str, ZipInfo]:
-    """The members that count as the archive's files. Raises if any member is unsafe."""
+def list_members(source: BinaryIO) -> list[Member]:
+    """Read an archive's directory. Raises if it is damaged, or if any member is unsafe."""
+    archive = ZipFile(source)
     for member in archive.infolist():
         if member.filename.startswith("/") or ".." in member.filename.split("/"):
             raise BadZipFile(f"Member {member.filename!r} points outside the folder")
         if not 0 <= member.header_offset <= archive.start_dir:
             raise BadZipFile(f"Member {member.filename!r} lies outside the archive")
-    return {member.filename: member for member in archive.infolist() if not member.is_dir()}
+    files = {member.filename: member for member in archive.infolist() if not member.is_dir()}
+    return [(member, files.get(member.filename) is member) for member in archive.infolist()]

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import io
+import pickle
 from collections.abc import Iterator
 from itertools import accumulate, groupby
-from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barmill.operators.partitioning import deal
-from barmill.schemas import LONG, TEXT, TIME, columns
-from barmill.sources.archives import DAMAGE, ENTRIES, files_in, read_entries
+from barmill.schemas import BYTES, LONG, TEXT, TIME, columns
+from barmill.sources.archives import DAMAGE, ENTRIES, files_in, list_members, read_entries
 from barmill.sources.chunks import CHUNK_BYTES, is_last_chunk
 from barmill.sources.landing import FeedFolders, Landing
 from barmill.sources.tasks import flat_map_rows
 from barmill.storage import Folder, Location, Scratch
 
+# A share's content is its own part of the directory; null if there is none, or if it is damaged.
 _SHARES = columns(
-    archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, members=ArrayType(LONG), size=LONG
+    archive_id=LONG, feed_id=LONG, fetched_at=TIME, name=TEXT, content=BYTES, size=LONG
 )
 _SMALL_BYTES = 1 << 20
 _SUFFIX = ".zip"
@@ -31,6 +31,7 @@ class Downloads:
 
     Archives are opened in place and never held whole, nor are their members. These are unpacked in
     shares of about ``share_bytes``, so the cores of the whole cluster can work on a single archive.
+    Its directory is read once, and a share is handed only the records of its own members.
     """
 
     def __init__(
@@ -68,21 +69,23 @@ class Downloads:
         def divide(row: dict) -> Iterator[dict]:
             with _open(folders, row) as source:
                 try:
-                    members = ZipFile(source).infolist()
+                    members = list_members(source)
                 except DAMAGE:
                     members = []
             # One task inflates a member, so none stands for more than one share.
-            sizes = [min(member.file_size, share_bytes) for member in members]
+            sizes = [min(member.file_size, share_bytes) for member, _ in members]
             ends = list(accumulate(sizes))
             for _, share in groupby(range(len(ends)), lambda number: ends[number] // share_bytes):
                 numbers = list(share)
-                yield dict(row, members=numbers, size=sum(sizes[number] for number in numbers))
+                records = pickle.dumps([members[number] for number in numbers])
+                yield dict(row, content=records, size=sum(sizes[number] for number in numbers))
             if not sizes:
-                yield dict(row, members=[], size=0)
+                yield dict(row, size=0)
 
         def unpack_share(row: dict) -> Iterator[dict]:
+            members = row["content"] and pickle.loads(row["content"])
             with _open(folders, row) as source:
-                yield from read_entries(row, source, chunk_bytes, row["members"])
+                yield from read_entries(row, source, chunk_bytes, members)
 
         shares = scratch.save(flat_map_rows(deal(listing), divide, _SHARES))
         size = shares.agg(F.sum("size")).first()[0] or 0
