@@ -22,7 +22,7 @@ from barmill.storage import work_folder
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 SEQUENCE_LENGTH, SEQUENCE_END_ID, STORE_END_ID = 2048, 1, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
-REPEAT_BYTES = 400
+REPEAT_BYTES, PASSAGE_WORDS = 400, 50
 URL_RULES = {
     "org/": urls.ALLOW,
     "example.org/es/": urls.BLOCK,
@@ -145,12 +145,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long repeated strings, with a digest of the rest."""
-    cut = repeats.remove_repeats(read_corpus_table(spark, data_dir), REPEAT_BYTES)
+    """How much of each document lies in long repeated strings, with a digest of the rest.
+
+    ``n_passage_bytes`` tells how much lies in repeated passages of many words, removed or not.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    cut = repeats.remove_repeats(docs, REPEAT_BYTES, words=PASSAGE_WORDS)
+    in_passages = F.aggregate("passages", F.lit(0), lambda size, at: size + (at.stop - at.start))
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.cast("long").alias("n_passage_bytes"),
     )

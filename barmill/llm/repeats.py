@@ -33,11 +33,14 @@ from barmill.operators.partitioning import spread
 from barmill.storage import Scratch
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+_SPANS_TYPE = "array<struct<start: int, stop: int>>"
 _CODE_BYTES = 8
 _IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 40_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_rows: int = 40_000, words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
     Returns per row its ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal (start, stop) in
@@ -45,22 +48,27 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 40_000
     occurrences overlap; no string crosses documents. A null text counts as empty. Repeated rows
     repeat each other, and ids may be null or shared.
 
+    With ``words``, ``passages`` are the maximal spans of the runs of so many words that also start
+    elsewhere, however few bytes they have. They are reported, and do not change what is kept.
+
     A task sorts about ``bucket_rows`` suffixes, and needs ten times ``length`` bytes for each.
     """
 
-    @F.arrow_udf("spans array<struct<start: int, stop: int>>, kept binary")
-    def cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"spans {_SPANS_TYPE}, kept binary, passages {_SPANS_TYPE}")
+    def cut_spans(texts: pa.Array, found: pa.Array, runs: pa.Array) -> pa.Array:
         spans = [_merge(_ends(each)) for each in found]
         kept = [b"".join(_between(text.as_py(), each)) for text, each in zip(texts, spans)]
-        columns = [pa.array(spans, _SPANS), pa.array(kept, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+        passages = [_merge(_in_bytes(text.as_py(), _ends(each))) for text, each in zip(texts, runs)]
+        columns = [pa.array(spans, _SPANS), pa.array(kept, pa.binary()), pa.array(passages, _SPANS)]
+        return pa.StructArray.from_arrays(columns, ["spans", "kept", "passages"])
 
     texts = spread(docs.select(document_key(), text_bytes()))
-    return (
-        texts.join(_repeated_spans(texts, length, bucket_rows), "key", "left")
-        .withColumn("cut", cut_spans("text", "found"))
+    cut = (
+        _with_repeats(texts, texts, length, bucket_rows, words)
+        .withColumn("cut", cut_spans("text", "found", "runs"))
         .select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "cut.*")
     )
+    return cut.drop("passages") if words is None else cut
 
 
 def without_repeats(
@@ -85,11 +93,7 @@ def without_repeats(
         return pa.array([rest if rest.strip() else None for rest in rests], pa.string())
 
     texts = spread(docs.select(document_key(), text_bytes()))
-    rows = spread(keyed_rows(docs)).join(_repeated_spans(texts, length, bucket_rows), "key", "left")
-    if words is None:
-        rows = rows.withColumn("runs", F.lit(None).cast(rows.schema["found"].dataType))
-    else:
-        rows = rows.join(_repeated_runs(texts, words, bucket_rows), "key", "left")
+    rows = _with_repeats(spread(keyed_rows(docs)), texts, length, bucket_rows, words)
     is_cut = F.col("found").isNotNull() | F.col("runs").isNotNull()
     text = F.col("row.text").cast("string")
     rows = rows.withColumn("rest", cut_text(F.when(is_cut, text.cast("binary")), "found", "runs"))
@@ -101,6 +105,16 @@ def without_repeats(
     )
 
 
+def _with_repeats(
+    rows: DataFrame, texts: DataFrame, length: int, bucket_rows: int, words: int | None
+) -> DataFrame:
+    """Add to each ``key`` the byte spans ``found`` and the ``runs`` of words, null for none."""
+    rows = rows.join(_repeated_spans(texts, length, bucket_rows), "key", "left")
+    if words is None:
+        return rows.withColumn("runs", F.lit(None).cast(_SPANS_TYPE))
+    return rows.join(_repeated_runs(texts, words, bucket_rows), "key", "left")
+
+
 def _repeated_runs(texts: DataFrame, words: int, bucket_rows: int) -> DataFrame:
     """For each ``key`` with a repeat of so many ``words``, its ``runs``, counted in words."""
     if words < 1:

@@ -19,7 +19,6 @@ from barmill.session import get_session
 from barmill.storage import Folder, Location, Scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-PASSAGE_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A passage is long by its bytes or by its words. Rows without one stay, whatever is null in them.
     Repeated rows repeat each other.
     """
-    cut = repeats.without_repeats(docs.select(*COLUMNS), queries.REPEAT_BYTES, words=PASSAGE_WORDS)
+    docs = docs.select(*COLUMNS)
+    cut = repeats.without_repeats(docs, queries.REPEAT_BYTES, words=queries.PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
