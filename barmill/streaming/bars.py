@@ -62,7 +62,7 @@ def keep_distinct_bars(raw: DataFrame, progress: Progress, bars: ParquetTable) -
         with Scratch(bars.spark) as scratch:
             batch = scratch.save(batch)
             if periods := bars.periods_in(batch):
-                known = _on_same_days(bars.read_periods(periods), batch, scratch)
+                known = _on_same_days(bars.read_periods(periods), scratch.save(_days_in(batch)))
                 new = (
                     known.withColumn("is_new", F.lit(False))
                     .unionByName(batch.withColumn("is_new", F.lit(True)))
@@ -104,18 +104,30 @@ def keep_daily_bars(
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
         with Scratch(daily.spark) as scratch:
-            batch = scratch.save(latest_bars(batch))
-            if periods := hourly.periods_in(batch):
-                hourly.append(batch, mark)
-                versions = _on_same_days(hourly.read_periods(periods), batch, scratch)
+            newest, before = latest_bars(batch).drop("copies"), hourly.version()
+            if hourly.has(mark):
+                # A batch that is repeated after a stop writes nothing that could be read back.
+                arrived = scratch.save(newest)
+            else:
+                hourly.append(newest, mark)
+                arrived = hourly.read_since(before)
+            days = scratch.save(_days_in(arrived))
+            if periods := hourly.periods_in(days):
+                known = _on_same_days(hourly.read_periods(periods, before), days)
+                versions = known.unionByName(arrived)
                 daily.upsert(scratch.save(daily_bars(latest_bars(versions))), _SERIES_DAY, mark)
         hourly.compact(merge=latest_bars)
 
     return start(raw.where(is_sound()), progress, upsert)
 
 
-def _on_same_days(stored: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored rows of the series and days for which rows have arrived, undated ones included."""
+def _days_in(rows: DataFrame) -> DataFrame:
+    """Each series and day that has a row, with the day as its ``datetime``."""
+    return rows.select(*SERIES, day_of("datetime").alias("datetime")).distinct()
+
+
+def _on_same_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored rows of the given series and days, undated ones included."""
     series_day = F.struct(*SERIES, day_of("datetime").alias("bar_day"))
-    touched = scratch.save(arrived.select(series_day.alias("series_day")).distinct())
+    touched = days.select(series_day.alias("series_day"))
     return stored.join(touched, series_day == touched["series_day"], "left_semi")

@@ -106,9 +106,19 @@ class ParquetTable(Table):
         """The periods that ``rows`` fall into. The calendar and the buckets bound their number."""
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def read_periods(self, periods: Collection[str]) -> DataFrame:
-        """The rows of some periods; no other folder is even listed."""
-        return self._scan([name for name in self._head().paths if _period_of(name) in periods])
+    def version(self) -> int:
+        """The number of the last commit, or 0 if there is none."""
+        return self._head().number
+
+    def read_since(self, version: int) -> DataFrame:
+        """The committed rows that were written after ``version``."""
+        older = set(self._paths_at(version))
+        return self._scan([name for name in self._head().paths if name not in older])
+
+    def read_periods(self, periods: Collection[str], version: int | None = None) -> DataFrame:
+        """The rows of some periods, now or at ``version``; no other folder is even listed."""
+        paths = self._head().paths if version is None else self._paths_at(version)
+        return self._scan([name for name in paths if _period_of(name) in periods])
 
     def replace_periods(
         self, periods: Collection[str], rows: DataFrame, mark: Mark | None = None
@@ -218,6 +228,9 @@ class ParquetTable(Table):
             self._known = _Commit(**json.loads(self._commits.read(name)))
         return self._known
 
+    def _paths_at(self, version: int) -> list[str]:
+        return json.loads(self._commits.read(f"{version}.json"))["paths"] if version else []
+
     def _commit(self, head: _Commit, paths: list[str], last_id: int, mark: Mark | None) -> None:
         steps = {**head.steps, mark.writer: mark.step} if mark else head.steps
         commit = _Commit(head.number + 1, paths, last_id, steps)

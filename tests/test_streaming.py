@@ -15,6 +15,7 @@ from barmill.plans.load import RECORD_RAW
 from barmill.queries import streams
 from barmill.queries.dataset import INPUT_TABLES
 from barmill.schemas import BAR_COLUMNS, TRACED_RAW
+from barmill.storage import Scratch
 from barmill.streaming import bars, ingest
 from barmill.streaming.jobs import STREAM_JOBS
 from barmill.streaming.runner import Progress, read_inbox
@@ -120,6 +121,52 @@ def test_daily_bars(deliver, warehouse, awkward_dir):
     assert_same(daily.read(), run_sql(awkward_dir, streams.DAILY_BARS_SQL), tolerance=1e-9)
 
 
+def send_hourly(warehouse, inbox, number, records):
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(records, TRACED_RAW.schema), inbox / f"{number}.parquet")
+    STREAM_JOBS["daily_bars"].start(inbox, warehouse).awaitTermination()
+
+
+def test_a_batch_of_hourly_bars_is_not_copied_to_scratch(warehouse, tmp_path, monkeypatch):
+    def record_save(scratch, rows):
+        saved = save(scratch, rows)
+        sizes.append(saved.count())
+        return saved
+
+    save, sizes = Scratch.save, []
+    monkeypatch.setattr(Scratch, "save", record_save)
+    for number in range(2):
+        two_days = [(1, "A", at(number), at(hour), *[number + 1.0] * 5) for hour in range(48)]
+        send_hourly(warehouse, tmp_path / "inbox", number, two_days)
+    assert set(sizes) == {2}
+    assert values(warehouse.table("daily_bars").read(), "volume") == [48.0, 48.0]
+
+
+def test_daily_bars_from_null_keys_repeats_and_batches_without_a_sound_row(warehouse, tmp_path):
+    def bar(feed, symbol, load, time, price):
+        return (feed, symbol, load, time, *[price] * 5)
+
+    first = [bar(1, "A", at(0), at(0), 9.0), bar(1, "A", None, at(1), 8.0)]
+    batches = [
+        [bar(1, "A", at(0), None, 1.0)],
+        [*first, *first, bar(None, "A", at(0), at(0), 4.0), bar(1, None, at(0), at(0), 5.0)],
+        [],
+        [bar(1, "A", at(2), at(0), -1.0), bar(1, "A", at(2), at(1), None)],
+        [bar(1, "A", at(1), at(0), 2.0), bar(1, None, at(1), at(1), 6.0)],
+    ]
+    for number, records in enumerate(batches):
+        send_hourly(warehouse, tmp_path / "inbox", number, records)
+    day = at(0).date()
+    # A null key finds its hourly versions, but matches no daily row that it could replace.
+    expected = [
+        (1, "A", day, 2.0, 8.0, 2.0, 8.0, 10.0, 2),
+        (None, "A", day, 4.0, 4.0, 4.0, 4.0, 4.0, 1),
+        (1, None, day, 5.0, 5.0, 5.0, 5.0, 5.0, 1),
+        (1, None, day, 5.0, 6.0, 5.0, 6.0, 11.0, 2),
+    ]
+    assert_same(warehouse.table("daily_bars").read(), expected)
+
+
 def test_a_running_stream_picks_up_new_files(warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     query = STREAM_JOBS["latest_prices"].start(tmp_path / "inbox", warehouse, "100 milliseconds")
