document_languages: build the same trigram profiles with less work

Symptom: Language identification took 506 CPU seconds a GB, 487 of them in Python workers.
Evidence: A profile put two thirds of prediction into bundling, whose matrix products were mostly over zeros and which bound a rare trigram again for each text. Counting trigrams as 64-bit keys came next.
Fix: Keep only common trigrams in the matrix product, bind each rare one once and add it just to the texts that have it, and count with 32-bit keys where they fit. Profiles and scores do not change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 666 -> 432 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5402 -> 3196 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 91 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 366 -> 261 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,13 +11,14 @@ import hashlib
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.batches import Batches, bounds_of, byte_lengths, slices, small_batches
+from barmill.llm.batches import Batches, bounds_of, byte_lengths, run_bounds, slices, small_batches
 from barmill.llm.documents import doc_id, keep_rows, text_bytes
 from barmill.operators.partitioning import spread
 
@@ -26,9 +27,13 @@ MAX_LANGUAGES = 1024
 
 # Texts are profiled a megabyte at a time, and at most some 256 together.
 _GROUP_BYTES, _TEXT_OVERHEAD = 1 << 20, 1 << 12
-_CHARACTERS_AT_ONCE, _TRIGRAMS_AT_ONCE = 1 << 20, 512
-# Binding a trigram takes about as long as adding it to this many profiles.
-_BINDING_COST = 16
+_CHARACTERS_AT_ONCE, _COMMON_AT_ONCE, _RARE_AT_ONCE = 1 << 20, 512, 2048
+# A matrix product adds a trigram to about this many profiles in the time of adding it to one alone.
+_PRODUCT_GAIN = 3
+# Preparing a trigram for that product takes about as long as this many more profiles in it.
+_COLUMN_COST = 8
+# Rare trigrams are added up in 8-bit integers, so a heavier one always counts as common.
+_MAX_RARE_WEIGHT = 128
 
 
 @dataclass(frozen=True)
@@ -43,18 +48,29 @@ class LetterSpace:
 
         A trigram weighs the root of its count in a text, so that no repeated word outvotes the
         others. Weights are whole, which makes the sums exact in any order.
+
+        Each trigram is bound once. Common ones are added to all profiles by a matrix product, and
+        rare ones only to the profiles that have them.
         """
         letters, owners, codes, counts = _count_trigrams(texts)
         rows, weights = groups[owners], np.ceil(np.sqrt(counts, dtype=np.float32))
+        trigrams, columns = np.unique(codes, return_inverse=True)
 
         # A sign is held as a bit, so multiplying is XOR, and a rotation moves whole bytes.
         vectors = np.stack([self._vector(letter) for letter in letters])
         first, second, third = (np.roll(vectors, place, axis=1) for place in (2, 1, 0))
+
+        def bind(part: np.ndarray) -> np.ndarray:
+            a, b, c = np.unravel_index(trigrams[part], (len(letters),) * 3)
+            return np.unpackbits(first[a] ^ second[b] ^ third[c], axis=1)
+
         negative = np.zeros((groups.max() + 1, self.dimensions))
-        for holders, trigrams, block in _weight_blocks(rows, codes, weights, len(negative)):
-            a, b, c = np.unravel_index(trigrams, (len(letters),) * 3)
-            bound = np.unpackbits(first[a] ^ second[b] ^ third[c], axis=1)
-            negative[holders] += block @ bound.astype(np.float32)
+        least = min((len(negative) + _COLUMN_COST) / _PRODUCT_GAIN, _MAX_RARE_WEIGHT)
+        is_common = np.bincount(columns, weights) >= least
+        for part, block in _weight_blocks(rows, columns, weights, is_common, len(negative)):
+            negative += block @ bind(part).astype(np.float32)
+        for part, cells, places in _rare_blocks(rows, columns, ~is_common):
+            _add_rare(negative, bind(part), rows[cells], places, weights[cells].astype(np.uint8))
         return np.bincount(rows, weights, len(negative))[:, None] - 2 * negative
 
     def _vector(self, letter: int) -> np.ndarray:
@@ -175,14 +191,17 @@ def _count_trigrams(texts: pa.Array) -> tuple[list[int], np.ndarray, np.ndarray,
         occurs[points] = True
     present = np.flatnonzero(occurs).tolist()
     letters = [ord(" "), *(point for point in present if chr(point).isalpha())]
-    base, numbers = len(letters), np.zeros(len(occurs), np.int32)
+    base = len(letters)
+    # Sorting the keys is most of the work, and 32-bit keys sort twice as fast.
+    key_type = np.int32 if len(padded) * base**3 < 2**31 else np.int64
+    numbers = np.zeros(len(occurs), np.int32)
     numbers[letters] = np.arange(base)
 
     keys = counts = np.zeros(0, np.int64)
     for at, points in stretches():
-        symbols = numbers[points]
+        symbols = numbers.take(points)
         sizes = np.diff(bounds.clip(at + 1, at + len(points) - 1))
-        owners = np.repeat(np.arange(len(padded)), sizes)
+        owners = np.repeat(np.arange(len(padded), dtype=key_type), sizes)
         found = ((owners * base + symbols[:-2]) * base + symbols[1:-1]) * base + symbols[2:]
         keys, counts = _tally(keys, counts, found[symbols[1:-1] > 0])
     return letters, *np.divmod(keys, base**3), counts
@@ -202,28 +221,45 @@ def _tally(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.n
 
 
 def _weight_blocks(
-    rows: np.ndarray, codes: np.ndarray, weights: np.ndarray, profiles: int
-) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
-    """Cut sparse weights of profiles by trigrams into dense blocks, as (rows, trigrams, weights).
-
-    A common trigram is bound once for all profiles. A rare one is bound for each text that has it,
-    as nearly all are in a script of thousands of letters, so the work follows the texts' length.
-    """
-    trigrams, columns, holders = np.unique(codes, return_inverse=True, return_counts=True)
-    is_common = holders * _BINDING_COST >= profiles
-    common, shared = trigrams[is_common], is_common[columns]
+    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, is_common: np.ndarray, profiles: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut the common columns of sparse weights into dense blocks, as (columns, weights)."""
+    common, shared = np.flatnonzero(is_common), is_common[columns]
     dense = np.zeros((profiles, len(common)), np.float32)
     cells = rows[shared] * len(common) + bounds_of(is_common)[columns[shared]]
     np.add.at(dense.ravel(), cells, weights[shared])
-    for at in range(0, len(common), _TRIGRAMS_AT_ONCE):
-        part = slice(at, at + _TRIGRAMS_AT_ONCE)
-        yield slice(None), common[part], dense[:, part]
-
-    rare = np.flatnonzero(~shared)
-    for at in range(0, len(rare), _TRIGRAMS_AT_ONCE):
-        part = rare[at : at + _TRIGRAMS_AT_ONCE]
-        present = np.unique(rows[part])
-        yield present, codes[part], (present[:, None] == rows[part]) * weights[part]
+    for at in range(0, len(common), _COMMON_AT_ONCE):
+        part = slice(at, at + _COMMON_AT_ONCE)
+        yield common[part], dense[:, part]
+
+
+def _rare_blocks(
+    rows: np.ndarray, columns: np.ndarray, is_rare: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut the rare columns into blocks, as (columns, their cells, each cell's place among them).
+
+    Nearly all trigrams are rare in a script of thousands of letters. They are ordered by a row that
+    has them, so that a profile meets few blocks and the work follows the texts' length.
+    """
+    holders, places = np.zeros((2, len(is_rare)), np.int32)
+    holders[columns] = rows
+    rare = np.flatnonzero(is_rare)[np.argsort(holders[is_rare])]
+    places[rare] = np.arange(len(rare))
+    cells = np.flatnonzero(is_rare[columns])
+    blocks = places[columns[cells]] // _RARE_AT_ONCE
+    cells = np.split(cells[np.argsort(blocks, kind="stable")], np.cumsum(np.bincount(blocks)))
+    for at, own in zip(range(0, len(rare), _RARE_AT_ONCE), cells):
+        yield rare[at : at + _RARE_AT_ONCE], own, places[columns[own]] - at
+
+
+def _add_rare(
+    sums: np.ndarray, bound: np.ndarray, rows: np.ndarray, places: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add each ``weight * bound[place]`` to ``sums[row]``, in runs that weigh less than 256."""
+    by_weight = run_bounds(np.cumsum(weights, dtype=np.int64) // (256 - int(weights.max())))
+    for start, stop in pairwise(np.union1d(run_bounds(rows), by_weight).tolist()):
+        run = slice(start, stop)
+        sums[rows[start]] += np.einsum("t,td->d", weights[run], bound.take(places[run], axis=0))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -47,6 +47,41 @@ def test_profiles_do_not_depend_on_how_texts_are_grouped_or_cut(monkeypatch):
     assert space.profiles(texts, groups).tolist() == (alone[:41] + alone[41:]).tolist()
 
 
+def plain_profile(space, text):
+    words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.decode(errors="replace").lower())]
+    trigrams = Counter(word[at : at + 3] for word in words for at in range(len(word) - 2))
+    profile = np.zeros(space.dimensions)
+    for trigram, count in trigrams.items():
+        a, b, c = (1 - 2.0 * np.unpackbits(space._vector(ord(letter))) for letter in trigram)
+        profile += math.ceil(math.sqrt(count)) * np.roll(a, 16) * np.roll(b, 8) * c
+    return profile
+
+
+@pytest.mark.parametrize("letters", [20, 3000])
+@pytest.mark.parametrize("groups", [1, 3, 600])
+def test_profiles_are_exact_for_odd_texts_and_heavy_trigrams(letters, groups):
+    # Made-up texts: no letters, broken UTF-8, copies, and words that weigh around 128 and 256.
+    space, draw = LetterSpace(dimensions=64), random.Random(0)
+    varied = "".join(chr(0x4E00 + draw.randrange(letters)) for _ in range(5000)).encode()
+    heavy = [f"{word} ".encode() * n**2 for word, n in (("abcde", 127), ("fg", 128), ("hi", 257))]
+    texts = [b"12", b"\xffab\xc3", varied, varied, *heavy, *[b""] * 593]
+    numbers, expected = np.arange(len(texts)) % groups, np.zeros((groups, 64))
+    np.add.at(expected, numbers, [plain_profile(space, text) for text in texts])
+    assert space.profiles(pa.array(texts, pa.binary()), numbers).tolist() == expected.tolist()
+
+
+def test_a_trigram_is_bound_once_however_few_texts_share_it(monkeypatch):
+    def record_binding(packed, axis):
+        bound.append(len(packed))
+        return unpack(packed, axis=axis)
+
+    unpack, bound = np.unpackbits, []
+    monkeypatch.setattr(np, "unpackbits", record_binding)
+    texts = pa.array([f"a {chr(0x4E00 + at // 2)}" for at in range(100)], pa.binary())
+    LetterSpace(dimensions=64).profiles(texts, np.arange(100))
+    assert sum(bound) == 51
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, sample_documents):
     found = rows(document_languages(spark, sample_dir))
     assert [row[:2] for row in found] == [
