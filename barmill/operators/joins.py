@@ -36,6 +36,8 @@ def look_up(
     without a partner before the shuffle.
     """
     keys, count = list(keys), per_key.count()
+    if not count and how == "left_anti":
+        return rows.select(*keys, *rows.drop(*keys).columns)
     if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(per_key), keys, how)
     common = rows.select(keys).union(per_key.select(keys)).schema

@@ -22,8 +22,9 @@ from barmill.schemas import (
 )
 from barmill.sources.csv_files import LARGE_FILE_BYTES
 from barmill.sources.landing import Landing, discover_csv
+from barmill.storage import Scratch
 from barmill.tables import Mark
-from tests.support import assert_same, at, csv_of, frame, rows, values, write_dataset
+from tests.support import assert_same, at, csv_of, frame, plan_of, rows, values, write_dataset
 
 
 def raw_rows(*closes, time=at(0)):
@@ -76,6 +77,21 @@ def test_a_faulty_file_holds_back_its_folder_only_and_is_reported_once(landing,
     ]
 
 
+def test_a_load_scans_its_records_once_for_the_verdicts(landing, warehouse, monkeypatch):
+    def record_save(scratch, result):
+        if "verdict" in result.columns:
+            result.collect()
+            final = plan_of(result, "simple").partition("== Initial Plan ==")[0]
+            scans.append((final.count("FileScan"), final.count("ReusedExchange")))
+        return save(scratch, result)
+
+    save, scans = Scratch.save, []
+    monkeypatch.setattr(Scratch, "save", record_save)
+    raw, faulty = warehouse.table("raw", TRACED_RAW), warehouse.table("faulty", load.FAULTY_FILES)
+    assert load.load_landing(landing, raw, faulty) == 2
+    assert scans == [(1, 1)]
+
+
 def test_a_large_file_loads_in_slices_beside_small_ones(landing, warehouse, tmp_path):
     (tmp_path / "landing/1/large.csv").write_bytes(csv_of(*range(3, 70_000)))
     (tmp_path / "landing/2/large.csv").write_bytes(csv_of(*range(69_999), "halted"))
@@ -130,6 +146,37 @@ def test_refresh_queries_return_the_old_rows_after_a_failure(spark, tmp_path, ca
     assert "too large" in caplog.text
 
 
+def test_a_refresh_checks_and_counts_the_raw_rows_in_one_pass(spark, warehouse, monkeypatch):
+    def recording(action):
+        def run(result):
+            passes.append(set(result.inputFiles()))
+            return action(result)
+
+        return run
+
+    raw, passes = warehouse.table("raw", TRACED_RAW), []
+    raw.append(raw_frame(spark, 1.0, 2.0))
+    frames = type(raw.read())
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    curate.refresh_curated(raw, warehouse.table("curated", CURATED))
+    assert passes.count(set(raw.read().inputFiles())) == 1
+
+
+def test_a_refresh_of_empty_null_repeated_and_unstorable_rows(spark, warehouse):
+    raw, curated = warehouse.table("raw", TRACED_RAW), warehouse.table("curated", CURATED)
+    for closes in [(), (None, math.nan, 2.0, 2.0)]:
+        curate.refresh_curated(raw, curated)
+        assert rows(curated.read()) == []
+        raw.append(raw_frame(spark, *closes, time=None))
+    curate.refresh_curated(raw, curated)
+    for close in (math.inf, -1e20):
+        raw.append(raw_frame(spark, 1.0, close))
+    with pytest.raises(curate.RefreshFailed, match="^2 closes"):
+        curate.refresh_curated(raw, curated)
+    assert rows(curated.read()) == [(1, None, None), (2, None, None), (3, None, 2), (4, None, 2)]
+
+
 def test_a_table_with_its_own_sequence_issues_the_ids(spark, database):
     with database.transaction() as transaction:
         transaction.execute(

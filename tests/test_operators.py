@@ -134,3 +134,10 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, scratch):
     result = connected_components(frame(spark, links, columns(one=LONG, other=LONG)), scratch)
     expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in range(301, 401)]
     assert rows(result) == [*expected, (501, 500), (502, 500)]
+
+
+def test_excluding_no_key_keeps_all_rows_without_another_scan(spark, scratch):
+    given = spark.createDataFrame([("a", 1), ("a", 1), (None, None)], "name string, id long")
+    kept = joins.look_up(given, scratch.save(spark.range(0)), ["id"], "left_anti", salt_by=["name"])
+    assert rows(kept) == [(None, None), (1, "a"), (1, "a")]
+    assert kept.inputFiles() == []
